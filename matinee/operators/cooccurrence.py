@@ -66,7 +66,7 @@ def _count_tile(rows: pa.Table) -> pa.Table:
     left_ids, left, left_lengths = _coded(rows["left_movies"])
     right_ids, right, right_lengths = _coded(rows["right_movies"])
     # Each left element meets a run of right ones: its user's whole array or, where a block meets
-    # itself, the part after its own position.
+    # itself, the part of that sorted array after its own position.
     ends = np.repeat(np.cumsum(right_lengths), left_lengths)
     if rows["same_block"][0].as_py():
         runs = ends - np.arange(1, len(left) + 1)
@@ -116,8 +116,9 @@ def count_pairs(
 
     # Counted entries get blocks of their own, above the others, and two such blocks form no tile.
     block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) + F.col("counted").cast("int") * blocks
-    baskets = _with_counted(entries).groupBy("user_id", block.alias("block"))
-    baskets = materialize(baskets.agg(F.collect_list("movie_id").alias("movies")), "baskets")
+    movies = F.sort_array(F.collect_list("movie_id")).alias("movies")
+    baskets = _with_counted(entries).groupBy("user_id", block.alias("block")).agg(movies)
+    baskets = materialize(baskets, "baskets")
     hot = _hot_block_shards(baskets, blocks) if blocks > 2 else []
     shard_table = small_table(entries.sparkSession, hot, "block bigint, shards bigint")
     baskets = baskets.join(shard_table, "block", "left").fillna({"shards": 1})
