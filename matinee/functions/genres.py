@@ -24,8 +24,12 @@ def split_genres(genres: Column) -> Column:
 
 def name_flags(names: Column, vocabulary: Sequence[str]) -> Column:
     """A 0 or 1 per vocabulary entry: whether the array of names holds it."""
-    entries = constant_array(vocabulary, "string")
-    return F.transform(entries, lambda entry: F.array_contains(names, entry).cast("int"))
+    # Used inside the lambda, `names` would be computed again for every entry.
+    return F.zip_with(
+        F.array_repeat(names, len(vocabulary)),
+        constant_array(vocabulary, "string"),
+        lambda own, entry: F.array_contains(own, entry).cast("int"),
+    )
 
 
 def genre_flags(genres: Column, vocabulary: Sequence[str], match: GenreMatch = "name") -> Column:

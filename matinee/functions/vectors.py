@@ -1,6 +1,7 @@
 """Vectors as array columns, and as NumPy matrices inside tasks."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant_array(values: Sequence, dtype: str) -> Column:
-    """An array literal that keeps its type even when empty."""
-    return F.lit(list(values)).cast(f"array<{dtype}>")
+def constant_array(values: Iterable, dtype: str) -> Column:
+    """An array literal. As JSON it reaches the JVM in one call, and keeps its type when empty."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{dtype}>")
+
+
+def look_up(key: Column, table: Mapping[str, float], dtype: str) -> Column:
+    """The value that a small table has for a string column; null if it has none."""
+    entries = F.map_from_arrays(constant_array(table, "string"), constant_array(table.values(), dtype))
+    return F.try_element_at(entries, key)
 
 
 def position_in(value: Column, categories: Sequence, dtype: str) -> Column:

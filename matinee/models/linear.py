@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee import schemas
 from matinee.defaults import RIDGE_MAX_ITERATIONS, RIDGE_PENALTY
 from matinee.functions.ratings import has_rating, residual
-from matinee.functions.vectors import constant_array, total
+from matinee.functions.vectors import look_up, total
 from matinee.operators.features import (
     AGE,
     GENDER,
@@ -119,12 +119,12 @@ class LinearRanker:
         return scored.select(*schemas.PAIR, "rating", residual().alias("residual"))
 
     def _weight_of(self, prefix: str, value: Column) -> Column:
-        names = [name for name in self.weights if name.startswith(prefix)]
-        table = F.map_from_arrays(
-            constant_array([name.removeprefix(prefix) for name in names], "string"),
-            constant_array([self.weights[name] for name in names], "double"),
-        )
-        return F.coalesce(F.try_element_at(table, value), F.lit(0.0))
+        weights = {
+            name.removeprefix(prefix): weight
+            for name, weight in self.weights.items()
+            if name.startswith(prefix)
+        }
+        return F.coalesce(look_up(value, weights, "double"), F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -153,7 +153,12 @@ def fit_ranker(
     regression = LinearRegression(
         regParam=penalty, elasticNetParam=elastic_net, maxIter=max_iterations
     )
-    model = regression.fit(examples)
+    # MLlib runs the plan of its input four times, which would repeat both joins.
+    examples.persist()
+    try:
+        model = regression.fit(examples)
+    finally:
+        examples.unpersist()
     weights = dict(zip(space.names, model.coefficients.toArray().tolist(), strict=True))
     summary = model.summary
     report = TrainingReport(

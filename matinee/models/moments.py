@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from matinee.defaults import RIDGE_PENALTY
 from matinee.functions.vectors import from_matrix, to_matrix
 from matinee.models.linear import LinearRanker
 from matinee.operators.features import INTERCEPT, MAX_FEATURES
@@ -71,7 +72,7 @@ class Moments:
         variances = np.diag(self._covariances())
         return np.sqrt(np.where(variances > _NOISE * self.means**2, variances, 0.0))
 
-    def ridge(self, penalty: float) -> LinearRanker:
+    def ridge(self, penalty: float = RIDGE_PENALTY) -> LinearRanker:
         """The ranker that `fit_ranker` gives on the same examples.
 
         It minimises the mean squared error plus penalty / sd(label) · Σ var(feature) · weight².
@@ -96,5 +97,10 @@ class Moments:
         error = np.array([*(ranker.weights.get(name, 0.0) for name in (INTERCEPT, *self.names)), -1])
         return math.sqrt(max(error @ self.sums @ error, 0.0) / self.count)
 
+    def r2(self, ranker: LinearRanker) -> float | None:
+        """The share of the label's variance that the ranker explains; None if it has none."""
+        deviation = float(self.deviations[-1])
+        return 1 - (self.rmse(ranker) / deviation) ** 2 if deviation else None
+
     def _covariances(self) -> np.ndarray:
         return self.sums[1:, 1:] / max(self.count, 1) - np.outer(self.means, self.means)

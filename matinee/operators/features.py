@@ -123,7 +123,8 @@ class FeatureSpace:
             F.transform("genres", lambda genre: F.concat(F.lit(GENRE), genre)),
         )
         rows = ratings.where(has_rating()).join(profiles, "user_id").join(catalogue, "movie_id")
-        found = collect_bounded(rows.select(F.explode(names)).distinct(), MAX_FEATURES, "features")
+        kinds = rows.select("gender", "occupation", "genres").distinct()
+        found = collect_bounded(kinds.select(F.explode(names)).distinct(), MAX_FEATURES, "features")
 
         def values(prefix: str) -> list[str]:
             return sorted(name.removeprefix(prefix) for (name,) in found if name.startswith(prefix))

@@ -76,7 +76,6 @@ def similar_users(
         return neighbours.join(pilots, "user_id").agg(F.sum("similarity")).first()[0] or 0.0
 
     true_total = pilot_total(_nearest(_meetings(entries.join(pilots, "user_id"), entries), "user_id", k))
-    # A user's entries leave one row together, so their nominations are added up before the shuffle.
     askers = pieces.repartition(task_count(pieces)).withColumn("movie_id", F.explode("movies"))
     depth = k + 2
     while True:

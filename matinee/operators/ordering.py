@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import constant_array
 from matinee.operators.partitioning import task_count
 from matinee.sources.scratch import materialize
-from matinee.sources.tables import small_table
 
 Order = Sequence[Column | str]
 
@@ -43,12 +43,12 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     The rows are range-sorted and stored; only one count per sorted partition is collected.
     """
     tagged = rows.orderBy(*order).withColumn("tag", F.monotonically_increasing_id())
-    stored = materialize(tagged, "numbered").withColumn("part", F.shiftright("tag", _ROW_BITS))
+    stored = materialize(tagged, "numbered")
+    part = F.shiftright("tag", _ROW_BITS).cast("int")
+    counts = dict(stored.groupBy(part).count().collect())
     shifts, before = [], 0
-    for part, count in sorted(stored.groupBy("part").count().collect()):
-        shifts.append((part, before - (part << _ROW_BITS)))
-        before += count
-    shift_table = small_table(rows.sparkSession, shifts, "part bigint, shift bigint")
-    return stored.join(shift_table, "part").select(
-        *rows.columns, (F.col("tag") + F.col("shift")).alias("number")
-    )
+    for index in range(max(counts, default=0) + 1):
+        shifts.append(before - (index << _ROW_BITS))
+        before += counts.get(index, 0)
+    number = F.col("tag") + F.get(constant_array(shifts, "bigint"), part)
+    return stored.select(*rows.columns, number.alias("number"))

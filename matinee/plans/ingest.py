@@ -60,10 +60,9 @@ def prepare_rating_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def libsvm_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the ranker's examples as LibSVM text and return them as another learner reads them."""
     space, path = inputs.feature_space(spark, sf_dir), scratch_folder(spark, "libsvm")
-    width = len(space.names)
-    write_libsvm(space.examples(inputs.spread_ratings(spark, sf_dir)), path, width)
+    write_libsvm(space.examples(inputs.spread_ratings(spark, sf_dir)), path)
     vector = F.unwrap_udt("features")
-    return read_libsvm(spark, path, width).select(
+    return read_libsvm(spark, path, len(space.names)).select(
         "label",
         vector["size"].alias("width"),
         F.transform(vector["indices"], lambda index: index + 1).alias("indices"),

@@ -1,5 +1,8 @@
 """The input tables of a folder, in the forms that the jobs take."""
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +81,7 @@ def workspace_with_features(spark: SparkSession, folder: str) -> Workspace:
     return workspace
 
 
-def serving_database(spark: SparkSession) -> ServingDatabase:
-    """The database that the session names or, in a local session without one, an embedded one."""
-    return ServingDatabase.from_settings(spark) or ServingDatabase.embedded(spark)
+def new_database_table(spark: SparkSession) -> ServingDatabase:
+    """An unused table in the session's database or, on one machine without any, an embedded one."""
+    database = ServingDatabase.from_settings(spark) or ServingDatabase.embedded(spark)
+    return replace(database, table=f"{database.table}_{uuid.uuid4().hex[:12]}")

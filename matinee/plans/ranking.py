@@ -7,7 +7,6 @@ from matinee.functions.ratings import is_usable
 from matinee.jobs.features import store_splits
 from matinee.jobs.models import train_rank, use_rank
 from matinee.models.factorisation_machine import FactorisationMachine
-from matinee.models.linear import fit_ranker
 from matinee.models.moments import Moments
 from matinee.models.wide_deep import WideDeepRanker
 from matinee.operators.features import FeatureSpace
@@ -30,24 +29,30 @@ def train_ranker(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(*PAIR, "rating", "split_name", "prediction")
 
 
+def _history_moments(spark: SparkSession, sf_dir: str) -> tuple[FeatureSpace, Moments]:
+    space = inputs.feature_space(spark, sf_dir)
+    return space, Moments.of(space.examples(inputs.spread_ratings(spark, sf_dir)), space.names)
+
+
 def ridge_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the ridge ranker on profile, genres and year, and list its weights by feature."""
-    ranker, _ = fit_ranker(inputs.spread_ratings(spark, sf_dir), inputs.feature_space(spark, sf_dir))
-    return ranker.to_table(spark)
+    _, moments = _history_moments(spark, sf_dir)
+    return moments.ridge().to_table(spark)
 
 
 def ridge_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show the ridge ranker's miss on each training example, beside its overall RMSE and R²."""
-    space = inputs.feature_space(spark, sf_dir)
-    ranker, report = fit_ranker(inputs.spread_ratings(spark, sf_dir), space)
-    overall = {"rmse": F.lit(report.rmse), "r2": F.lit(report.r2).cast("double")}
-    return ranker.residuals(read_input(spark, sf_dir, "ratings"), space).withColumns(overall)
+    space, moments = _history_moments(spark, sf_dir)
+    ranker = moments.ridge()
+    overall = {"rmse": moments.rmse(ranker), "r2": moments.r2(ranker)}
+    return ranker.residuals(read_input(spark, sf_dir, "ratings"), space).withColumns(
+        {name: F.lit(value).cast("double") for name, value in overall.items()}
+    )
 
 
 def ridge_penalty_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare training and later error under several penalties, reading each table only once."""
-    space = inputs.feature_space(spark, sf_dir)
-    train = Moments.of(space.examples(inputs.spread_ratings(spark, sf_dir)), space.names)
+    space, train = _history_moments(spark, sf_dir)
     holdout = Moments.of(space.examples(read_input(spark, sf_dir, "new_ratings")), space.names)
     rankers = {penalty: train.ridge(penalty) for penalty in SWEPT_PENALTIES}
     rows = [(penalty, train.rmse(fit), holdout.rmse(fit)) for penalty, fit in rankers.items()]

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_libsvm(examples: DataFrame, path: str, width: int) -> None:
+def write_libsvm(examples: DataFrame, path: str) -> None:
     """Write `label index:value ...` lines with 1-based indices, leaving out ids and zeros.
 
     Spark's own writer prints the zeros of a dense vector, which are most of a one-hot row.
     """
-    entries = "".join(
-        f", if(features[{slot}] = 0, null, concat('{slot + 1}:', features[{slot}]))"
-        for slot in range(width)
+    entries = F.transform(
+        "features", lambda value, slot: F.when(value != 0, F.concat(slot + 1, F.lit(":"), value))
     )
-    examples.selectExpr(f"concat_ws(' ', string(label){entries})").write.text(path)
+    examples.select(F.concat_ws(" ", "label", entries)).write.text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, width: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -82,6 +83,22 @@ def rows_of(table):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def matrix(column):
     return np.array(column.to_pylist(), dtype=float)
 
