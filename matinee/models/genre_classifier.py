@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.titles import title_keywords
 from matinee.functions.vectors import constant_array
 from matinee.operators.catalogue import MAX_GENRES
+from matinee.operators.lookups import attach
 from matinee.operators.partitioning import collect_bounded, sum_arrays
 from matinee.sources.scratch import materialize
 
@@ -70,7 +71,7 @@ class GenreClassifier:
     def predict(self, movies: DataFrame) -> DataFrame:
         """Add `predicted_genre` to movies with unique ids; with no known word, the commonest one."""
         words = movies.select("movie_id", F.explode(title_keywords(F.col("title"))).alias("word"))
-        evidence = sum_arrays(words.join(self.lifts, "word"), "lifts", ["movie_id"])
+        evidence = sum_arrays(attach(words, word=self.lifts), "lifts", ["movie_id"])
         scores = F.zip_with(
             constant_array([round(share * _UNIT) for share in self.shares], "bigint"),
             F.coalesce("lifts", F.array()),

@@ -25,6 +25,7 @@ from matinee.operators.features import (
     YEAR,
     FeatureSpace,
 )
+from matinee.operators.lookups import attach
 from matinee.operators.partitioning import collect_bounded
 from matinee.sources.files import read_json, require_absent, write_json
 from matinee.sources.tables import read_table, small_table, write_table
@@ -103,11 +104,12 @@ class LinearRanker:
         Each user and each movie is scored once, so only one number per side is joined to the pairs.
         """
         how = {"drop": "inner", "keep": "left", "error": "left"}[on_missing]
-        scored = (
-            pairs.join(profiles.select("user_id", self.user_term()), "user_id", how)
-            .join(catalogue.select("movie_id", self.movie_term()), "movie_id", how)
-            .select(*pairs.columns, summed_terms())
-        )
+        scored = attach(
+            pairs,
+            how,
+            user_id=profiles.select("user_id", self.user_term()),
+            movie_id=catalogue.select("movie_id", self.movie_term()),
+        ).select(*pairs.columns, summed_terms())
         if on_missing != "error":
             return scored
         message = F.format_string("no features for user %s and movie %s", "user_id", "movie_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.genres import split_genres
 from matinee.functions.titles import release_year
+from matinee.operators.lookups import attach
 from matinee.operators.partitioning import collect_bounded
 
 # Every genre becomes a feature and a column, so a longer list means that the input is broken.
@@ -42,7 +43,7 @@ def movies_in_genre(catalogue: DataFrame, genre: str) -> DataFrame:
 
 def with_genres(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the `genres` of each row's movie; an unknown movie has none."""
-    joined = rows.join(catalogue.select("movie_id", "genres"), "movie_id", "left")
+    joined = attach(rows, "left", movie_id=catalogue.select("movie_id", "genres"))
     return joined.withColumn("genres", F.coalesce("genres", F.array()))
 
 

@@ -12,9 +12,11 @@ from matinee.functions.genres import name_flags
 from matinee.functions.ratings import has_rating
 from matinee.functions.vectors import one_hot
 from matinee.operators.catalogue import describe_movies, genre_vocabulary
+from matinee.operators.lookups import attach
 from matinee.operators.partitioning import collect_bounded
 from matinee.operators.profiles import rankable_profiles
 from matinee.schemas import PAIR
+from matinee.sources.libsvm import libsvm_entries, write_libsvm
 
 # The most features that MLlib solves in closed form. Layouts and weights are collected, so this is
 # also the bound on their size.
@@ -122,7 +124,7 @@ class FeatureSpace:
             F.array(F.concat(F.lit(GENDER), "gender"), F.concat(F.lit(OCCUPATION), "occupation")),
             F.transform("genres", lambda genre: F.concat(F.lit(GENRE), genre)),
         )
-        rows = ratings.where(has_rating()).join(profiles, "user_id").join(catalogue, "movie_id")
+        rows = attach(_labelled(ratings), user_id=profiles, movie_id=catalogue.drop("title"))
         kinds = rows.select("gender", "occupation", "genres").distinct()
         found = collect_bounded(kinds.select(F.explode(names)).distinct(), MAX_FEATURES, "features")
 
@@ -145,10 +147,24 @@ class FeatureSpace:
         """
         movies = self.catalogue.select("movie_id", self.movie_layout.vector().alias("movie_vector"))
         features = F.concat(self.user_layout.vector(), "movie_vector").alias("features")
-        joined = pairs.join(self.profiles, "user_id").join(movies, "movie_id")
+        joined = attach(pairs, user_id=self.profiles, movie_id=movies)
         return joined.select(*pairs.columns, features)
 
     def examples(self, ratings: DataFrame) -> DataFrame:
         """`user_id`, `movie_id`, `label` and `features` of each rating that can be learned from."""
-        labelled = ratings.where(has_rating()).select(*PAIR, F.col("rating").alias("label"))
-        return self.with_features(labelled)
+        return self.with_features(_labelled(ratings))
+
+    def export_libsvm(self, ratings: DataFrame, path: str) -> None:
+        """Write the examples as LibSVM text, formatting each user and each movie only once."""
+        user_text = libsvm_entries(self.user_layout.vector())
+        movie_text = libsvm_entries(self.movie_layout.vector(), len(self.user_layout.names) + 1)
+        joined = attach(
+            _labelled(ratings),
+            user_id=self.profiles.select("user_id", user_text.alias("user_text")),
+            movie_id=self.catalogue.select("movie_id", movie_text.alias("movie_text")),
+        )
+        write_libsvm(joined.withColumn("entries", F.concat("user_text", "movie_text")), path)
+
+
+def _labelled(ratings: DataFrame) -> DataFrame:
+    return ratings.where(has_rating()).select(*PAIR, F.col("rating").alias("label"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import has_ids, is_rankable
+from matinee.operators.lookups import attach
 from matinee.schemas import PAIR
 from matinee.sources.scratch import materialize
 
@@ -38,20 +39,19 @@ def distinct_users(rows: DataFrame) -> DataFrame:
 def active_users(recent: DataFrame) -> DataFrame:
     """The users of some recent ratings, stored for use with `user_history`.
 
-    Once their number is known, Spark filters the history in place if they are few, and can split a
-    hot user's rows between tasks if they are many.
+    Once their number is known, Spark filters the history without a shuffle if they are few.
     """
     return materialize(distinct_users(recent), "active-users")
 
 
 def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """The ratings of the given users."""
-    return ratings.join(users, "user_id", "left_semi")
+    return attach(ratings, "left_semi", user_id=users.select("user_id"))
 
 
 def seen_by_active_users(history: DataFrame, recent: DataFrame) -> DataFrame:
     """Each pair of a user in `recent`, with `in_history` and `in_new` telling where it occurs."""
-    old = user_history(history, active_users(recent)).select(*PAIR, F.lit(False).alias("is_new"))
+    old = user_history(history.select(*PAIR, F.lit(False).alias("is_new")), active_users(recent))
     new = recent.select(*PAIR, F.lit(True).alias("is_new"))
     return (
         old.union(new)

@@ -3,21 +3,29 @@
 Similarity is the cosine of two sets: their overlap over the root of the product of their sizes.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee.defaults import SEED
 from matinee.functions.ratings import tie_key
 from matinee.operators.cooccurrence import frequent_pairs, join_both_movies
-from matinee.operators.history import rated_pairs
+from matinee.operators.history import rated_pairs, user_history
+from matinee.operators.lookups import attach
 from matinee.operators.ordering import top_k
 from matinee.operators.partitioning import task_count
 from matinee.sources.scratch import materialize
 
 # Movies per stored piece of a user's set, and candidates checked per level of depth.
-_PIECE_SIZE = 1024
+PIECE_SIZE = 4096
 _CHECKS_PER_DEPTH = 3
 
+_TALLY_ROWS = 256
+
 
 def _cosine(overlap: str, size: str, other_size: str) -> Column:
     return (F.col(overlap) / F.sqrt(F.col(size).cast("double") * F.col(other_size))).alias("similarity")
@@ -51,6 +59,7 @@ def similar_users(
     quality: float = 0.88,
     pilot_count: int = 100,
     seed: int = SEED,
+    piece_size: int = PIECE_SIZE,
 ) -> DataFrame:
     """About the `k` most similar users for each user, with their exact similarity.
 
@@ -65,9 +74,9 @@ def similar_users(
     """
     pairs = materialize(rated_pairs(ratings), "entries")
     sizes = materialize(pairs.groupBy("user_id").agg(F.count("*").alias("size")), "set-sizes")
-    piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("size") / _PIECE_SIZE))
-    entries = pairs.join(sizes, "user_id").withColumn("piece", piece)
-    pieces = entries.groupBy("user_id", "size", "piece").agg(F.collect_list("movie_id").alias("movies"))
+    piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("size") / piece_size))
+    entries = attach(pairs, user_id=sizes).withColumn("piece", piece)
+    pieces = _by_piece(entries).agg(F.collect_list("movie_id").alias("movies"))
     pieces = materialize(pieces, "set-pieces")
 
     pilots = sizes.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(pilot_count).select("user_id")
@@ -75,26 +84,27 @@ def similar_users(
     def pilot_total(neighbours: DataFrame) -> float:
         return neighbours.join(pilots, "user_id").agg(F.sum("similarity")).first()[0] or 0.0
 
-    true_total = pilot_total(_nearest(_meetings(entries.join(pilots, "user_id"), entries), "user_id", k))
-    askers = pieces.repartition(task_count(pieces)).withColumn("movie_id", F.explode("movies"))
+    true_total = pilot_total(_nearest(_all_similarities(pilots, entries), "user_id", k))
     depth = k + 2
     while True:
-        nominees = materialize(top_k(entries, depth, ["movie_id"], ["size", "user_id"]), "nominees")
-        candidates = _nearest(_meetings(askers, nominees), "user_id", _CHECKS_PER_DEPTH * depth)
-        found = materialize(_nearest(_checked(candidates, pieces), "user_id", k), "similar-users")
+        checked = _checked(_candidates(entries, depth), pieces)
+        found = materialize(_nearest(checked, "user_id", k), "similar-users")
         if pilot_total(found) >= quality * true_total - 1e-6:
             return found.select("user_id", "list_rank", "neighbour_id", "similarity")
         depth *= 3
 
 
-def _meetings(askers: DataFrame, partners: DataFrame) -> DataFrame:
-    """The similarity of each asker and partner, as far as the given entries show it."""
-    partners = partners.select(
-        "movie_id", F.col("user_id").alias("neighbour_id"), F.col("size").alias("neighbour_size")
-    )
+def _by_piece(entries: DataFrame) -> GroupedData:
+    """Group a user's entries in pieces of bounded size, which go to different tasks."""
+    dealt = entries.repartition(task_count(entries), "user_id", "piece")
+    return dealt.groupBy("user_id", "size", "piece")
+
+
+def _all_similarities(users: DataFrame, entries: DataFrame) -> DataFrame:
+    """The similarity of a few users to everyone who shares a movie with them."""
+    partners = entries.selectExpr("movie_id", "user_id AS neighbour_id", "size AS neighbour_size")
     return (
-        askers.select("movie_id", "user_id", "size")
-        .join(partners, "movie_id")
+        attach(partners, movie_id=materialize(user_history(entries, users), "pilot-entries"))
         .where(F.col("user_id") != F.col("neighbour_id"))
         .groupBy("user_id", "neighbour_id", "size", "neighbour_size")
         .count()
@@ -102,13 +112,45 @@ def _meetings(askers: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
+def _tally(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """For each row, the `count` other users with the greatest total weight among its `votes`."""
+    rows = np.asarray(pc.list_parent_indices(batch["votes"]))
+    nominees, weights = (np.asarray(part) for part in pc.list_flatten(batch["votes"]).flatten())
+    users = np.asarray(batch["user_id"])
+    others = nominees != users[rows]
+    ids, codes = np.unique(nominees[others], return_inverse=True)
+    keys, slots = np.unique(rows[others] * len(ids) + codes, return_inverse=True)
+    rows, codes = np.divmod(keys, max(len(ids), 1))
+    codes = codes[np.lexsort((-np.bincount(slots, weights[others]), rows))]
+    leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    return pa.record_batch({"user_id": users[rows[leading]], "neighbour_id": ids[codes[leading]]})
+
+
+def _candidates(entries: DataFrame, depth: int) -> DataFrame:
+    """The users whom the movies in each piece of a user's set nominate most strongly."""
+    vote = F.struct("user_id", (1 / F.sqrt("size")).alias("weight"))
+    smallest = top_k(entries, depth, ["movie_id"], ["size", "user_id"])
+    nominees = smallest.groupBy("movie_id").agg(F.collect_list(vote).alias("votes"))
+    ballots = _by_piece(attach(entries, movie_id=materialize(nominees, "nominees"))).agg(
+        F.flatten(F.collect_list("votes")).alias("votes")
+    )
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _TALLY_ROWS):
+                yield _tally(batch.slice(first, _TALLY_ROWS), _CHECKS_PER_DEPTH * depth)
+
+    return ballots.mapInArrow(tally, "user_id bigint, neighbour_id bigint").distinct()
+
+
 def _checked(candidates: DataFrame, pieces: DataFrame) -> DataFrame:
     """The candidates' similarity over their whole sets."""
     own = pieces.select("user_id", "size", "movies")
     theirs = own.toDF("neighbour_id", "neighbour_size", "neighbour_movies")
+    # A blockbuster's nominees are hot keys. Their join comes first, where Spark can split it.
     return (
-        candidates.join(own, "user_id")
-        .join(theirs, "neighbour_id")
+        candidates.join(theirs, "neighbour_id")
+        .join(own, "user_id")
         .groupBy("user_id", "neighbour_id", "size", "neighbour_size")
         .agg(F.sum(F.size(F.array_intersect("movies", "neighbour_movies"))).alias("common"))
         .select("user_id", "neighbour_id", _cosine("common", "size", "neighbour_size"))

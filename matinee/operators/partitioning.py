@@ -1,5 +1,6 @@
 """Ways to share work between tasks, and to bring small results back from them."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,6 +27,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def tile_count(rows: DataFrame, work: float, least: float, most: float) -> int:
+    """Into how many tiles to cut some work, so that none exceeds `most` and no core idles.
+
+    Work that would give each core less than `least` is not worth sharing between all of them.
+    """
+    cores, needed = core_count(rows), math.ceil(work / most)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, int(work // least)))
+
+
 def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
     """Group by the numbered `tile` column, dealing tiles to tasks in turn.
 

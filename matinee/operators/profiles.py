@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import is_rankable
+from matinee.operators.lookups import attach
 
 FIELDS = {"gender": "string", "age": "int", "occupation": "int"}
 
@@ -32,4 +33,4 @@ def with_imputed_profiles(rows: DataFrame, viewers: DataFrame) -> DataFrame:
         name: F.coalesce(name, F.lit(typical[name]).cast(dtype)) for name, dtype in FIELDS.items()
     }
     missing = sum(F.col(name).isNull().cast("int") for name in FIELDS)
-    return rows.join(given, "user_id", "left").withColumns({**filled, "filled_fields": missing})
+    return attach(rows, "left", user_id=given).withColumns({**filled, "filled_fields": missing})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.parsing import parse_field
 from matinee.functions.ratings import has_ids, has_rating, is_rankable
+from matinee.operators.lookups import attach
 from matinee.sources.raw_files import field_types
 
 OK = "ok"
@@ -41,8 +42,10 @@ def with_verdict(ratings: DataFrame, viewers: DataFrame, movies: DataFrame) -> D
         .when(F.col("listed").isNull(), "unknown_movie")
         .otherwise(OK)
     )
-    return (
-        ratings.join(viewers.select("user_id", is_rankable().alias("rankable")), "user_id", "left")
-        .join(movies.select("movie_id", F.lit(True).alias("listed")), "movie_id", "left")
-        .select(*ratings.columns, verdict.alias("verdict"))
+    joined = attach(
+        ratings,
+        "left",
+        user_id=viewers.select("user_id", is_rankable().alias("rankable")),
+        movie_id=movies.select("movie_id", F.lit(True).alias("listed")),
     )
+    return joined.select(*ratings.columns, verdict.alias("verdict"))

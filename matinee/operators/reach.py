@@ -98,26 +98,30 @@ def expected_hits(
     `targets` are the movies that the user went on to rate for the first time, `eligible` those
     that recall could draw, and `reachable` the ones that are both.
     """
-    history = user_history(history, active_users(later))
+    history = materialize(user_history(history, active_users(later)), "history")
     seen = rated_pairs(history)
     targets = exclude_seen(rated_pairs(later), seen)
     movies = seen.withColumn("is_target", F.lit(False)).unionByName(
         targets.withColumn("is_target", F.lit(True))
     )
-    seeds = with_genres(last_rated(history), catalogue).withColumnRenamed("movie_id", "seed_movie_id")
-    seeds = with_overlap_count(materialize(seeds, "seeds"), catalogue, "alike", _most_genres(catalogue))
+    seeds = materialize(with_genres(last_rated(history), catalogue), "seeds")
+    seeds = with_overlap_count(seeds, catalogue, "alike", _most_genres(catalogue))
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     is_alike, is_target = F.arrays_overlap("genres", "movie_genres"), F.col("is_target")
     chance = F.least(F.lit(1.0), F.try_divide(F.lit(n), "eligible"))
     return (
         with_genres(movies, catalogue)
-        .withColumnRenamed("genres", "movie_genres")
+        .groupBy("user_id", "is_target", F.col("genres").alias("movie_genres"))
+        .count()
         .join(seeds, "user_id")
-        .groupBy("user_id", "seed_movie_id")
+        .groupBy("user_id", F.col("movie_id").alias("seed_movie_id"))
         .agg(
-            F.count_if(is_target).alias("targets"),
-            (F.max("alike") - F.count_if(is_alike & ~is_target)).alias("eligible"),
-            F.count_if(is_alike & is_target).alias("reachable"),
+            count_where(is_target).alias("targets"),
+            (F.max("alike") - count_where(is_alike & ~is_target)).alias("eligible"),
+            count_where(is_alike & is_target).alias("reachable"),
         )
         .where(F.col("targets") > 0)
         .withColumn("expected_hits", F.col("reachable") * chance)

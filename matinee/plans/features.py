@@ -16,6 +16,7 @@ from matinee.operators import catalogue
 from matinee.operators.feature_tables import MovieFeatureTable, UserFeatureTable
 from matinee.operators.features import title_columns
 from matinee.operators.history import distinct_users
+from matinee.operators.lookups import attach
 from matinee.operators.profiles import FIELDS, with_imputed_profiles
 from matinee.operators.splits import TRAIN, draw_split
 from matinee.plans import inputs
@@ -122,11 +123,13 @@ def encode_new_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ratings_with_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show each rating with its user's and movie's attributes, null where either is unknown."""
     ratings, viewers = read_inputs(spark, sf_dir, "ratings", "viewers")
-    return (
-        ratings.join(viewers, "user_id", "left")
-        .join(inputs.catalogue(spark, sf_dir), "movie_id", "left")
-        .select(*PAIR, "rating", *FIELDS, "release_year", F.col("genres").alias("genre_names"))
+    joined = attach(
+        ratings.select(*PAIR, "rating"),
+        "left",
+        user_id=viewers.select("user_id", *FIELDS),
+        movie_id=inputs.catalogue(spark, sf_dir).drop("title"),
     )
+    return joined.select(*PAIR, "rating", *FIELDS, "release_year", F.col("genres").alias("genre_names"))
 
 
 def training_examples(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from matinee.operators.history import tag_sources
 from matinee.operators.partitioning import spread
 from matinee.operators.quality import OK, count_field_faults, with_verdict
 from matinee.plans import inputs
-from matinee.sources.libsvm import read_libsvm, write_libsvm
+from matinee.sources.libsvm import read_libsvm
 from matinee.sources.raw_files import KEPT, parse_movie_lines, read_lines
 from matinee.sources.scratch import materialize, scratch_folder
 from matinee.sources.tables import read_input, read_inputs, write_table
@@ -60,7 +60,7 @@ def prepare_rating_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def libsvm_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the ranker's examples as LibSVM text and return them as another learner reads them."""
     space, path = inputs.feature_space(spark, sf_dir), scratch_folder(spark, "libsvm")
-    write_libsvm(space.examples(inputs.spread_ratings(spark, sf_dir)), path)
+    space.export_libsvm(read_input(spark, sf_dir, "ratings"), path)
     vector = F.unwrap_udt("features")
     return read_libsvm(spark, path, len(space.names)).select(
         "label",

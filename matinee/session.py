@@ -7,10 +7,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lookups by user or movie count on adaptive execution to split the partitions of hot keys.
+    # The hottest keys are salted; adaptive execution splits the partitions of the merely warm. With
+    # thousands of partitions it only sees them if their blocks' sizes are recorded exactly.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Late ratings always count, so streaming state never expires and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

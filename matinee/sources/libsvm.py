@@ -1,18 +1,28 @@
 """Training examples as LibSVM text, for exchange with other learners."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def libsvm_entries(vector: Column | str, first_index: int = 1) -> Column:
+    """The text ` index:value` for each nonzero element of an array, joined together."""
+    entries = F.transform(
+        vector,
+        lambda value, slot: F.when(
+            value != 0, F.concat(F.lit(" "), slot + first_index, F.lit(":"), value)
+        ),
+    )
+    return F.array_join(entries, "")
+
+
 def write_libsvm(examples: DataFrame, path: str) -> None:
-    """Write `label index:value ...` lines with 1-based indices, leaving out ids and zeros.
+    """Write `label index:value ...` lines from `label` and `features`, leaving out ids and zeros.
 
-    Spark's own writer prints the zeros of a dense vector, which are most of a one-hot row.
+    Rows may bring their text as `entries` instead of a `features` array. Spark's own writer is not
+    used because it prints the zeros of a dense vector, which are most of a one-hot row.
     """
-    entries = F.transform(
-        "features", lambda value, slot: F.when(value != 0, F.concat(slot + 1, F.lit(":"), value))
-    )
-    examples.select(F.concat_ws(" ", "label", entries)).write.text(path)
+    entries = F.col("entries") if "entries" in examples.columns else libsvm_entries("features")
+    examples.select(F.concat(F.col("label").cast("string"), entries)).write.text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, width: int) -> DataFrame:

@@ -14,6 +14,7 @@ from matinee.models.linear import LinearRanker
 from matinee.models.moments import Moments
 from matinee.operators.features import FeatureSpace
 from matinee.operators.history import active_users, combine_ratings, user_history
+from matinee.operators.lookups import attach
 from matinee.sources.tables import small_table
 from matinee.streaming.job import AggregateJob, StreamJob
 from matinee.streaming.tables import HISTORY, BatchLog, UpsertTable
@@ -112,7 +113,8 @@ class UserFoldIn(StreamJob):
         self.factors = UpsertTable(spark, f"{folder}/factors", schema, self._newest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        usable = batch.where(is_usable()).join(self.movie_factors, "movie_id", "left_semi")
+        known_movies = self.movie_factors.select("movie_id")
+        usable = attach(batch.where(is_usable()), "left_semi", movie_id=known_movies)
         users = active_users(self.log.append(batch_id, usable))
         ratings = user_history(combine_ratings(self.history, self.log.read(through=batch_id)), users)
         self.factors.upsert(batch_id, fold_in(ratings, self.movie_factors, self.penalty))

@@ -1,5 +1,8 @@
 """Jobs that keep popularity up to date."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,12 @@ _HOUR = 3600
 _SKETCH_BITS = 12
 
 
+def _drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a voting script's repeats early; a stream is only deduplicated after its shuffle."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+
 class TrendingMovies(StreamJob):
     """Each hour's movies with most distinct raters, by when they were rated.
 
@@ -34,9 +43,10 @@ class TrendingMovies(StreamJob):
         self.lists = UpsertTable(spark, f"{folder}/lists", schema, self._top_lists)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        votes = stream.select(round_down("rated_at", _HOUR).alias("hour_start"), "movie_id", "user_id")
         counts = (
-            stream.select(round_down("rated_at", _HOUR).alias("hour_start"), "movie_id", "user_id")
-            .dropna()
+            votes.dropna()
+            .mapInArrow(_drop_repeats, votes.schema)
             .dropDuplicates()
             .groupBy("hour_start", "movie_id")
             .agg(F.count("*").alias("raters"))

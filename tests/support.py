@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from matinee import schemas
 from matinee.sources.tables import INPUT_SCHEMAS, input_path
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Tables:
     """A folder of input tables, which DuckDB sees as views."""

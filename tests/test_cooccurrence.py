@@ -84,5 +84,5 @@ def test_streamed_counts_survive_replays_and_a_change_of_the_busiest_user(spark,
 def test_the_user_search_goes_deeper_when_small_sets_mislead_it(spark):
     twins = {(user, movie) for user in range(30) for movie in range(16)}
     passers_by = {(100 + 4 * movie + copy, movie) for movie in range(16) for copy in range(4)}
-    found = similar_users(small_table(spark, twins | passers_by, PAIRS), k=1)
+    found = similar_users(small_table(spark, twins | passers_by, PAIRS), k=1, piece_size=6)
     assert rows_of(found.where("user_id < 30").select("similarity").distinct()) == [(1.0,)]
