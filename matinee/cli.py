@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
 
     use = commands.add_parser("use", help="score pairs, or recall movies, with a saved model")
     use.add_argument("model", choices=_MODELS)
-    use.add_argument("--ratings", help="Parquet pairs or users to work on (default: the test split)")
+    use.add_argument("--ratings", help="Parquet ratings to work on (default: the test split)")
     use.add_argument("--output", required=True, help="a new folder for the result")
     use.set_defaults(run=_use)
 

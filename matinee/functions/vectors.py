@@ -17,8 +17,8 @@ def constant_array(values: Iterable, dtype: str) -> Column:
 
 def look_up(key: Column, table: Mapping[str, float], dtype: str) -> Column:
     """The value that a small table has for a string column; null if it has none."""
-    entries = F.map_from_arrays(constant_array(table, "string"), constant_array(table.values(), dtype))
-    return F.try_element_at(entries, key)
+    keys, values = constant_array(table, "string"), constant_array(table.values(), dtype)
+    return F.try_element_at(F.map_from_arrays(keys, values), key)
 
 
 def position_in(value: Column, categories: Sequence, dtype: str) -> Column:

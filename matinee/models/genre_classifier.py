@@ -69,7 +69,7 @@ class GenreClassifier:
         return cls(genres, shares, materialize(table, "genre-lifts"))
 
     def predict(self, movies: DataFrame) -> DataFrame:
-        """Add `predicted_genre` to movies with unique ids; with no known word, the commonest one."""
+        """Add `predicted_genre` to movies with unique ids; with no known word, the commonest."""
         words = movies.select("movie_id", F.explode(title_keywords(F.col("title"))).alias("word"))
         evidence = sum_arrays(attach(words, word=self.lifts), "lifts", ["movie_id"])
         scores = F.zip_with(

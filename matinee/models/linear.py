@@ -151,7 +151,8 @@ def fit_ranker(
 
     A pure ridge penalty is solved in closed form, which MLlib reports as zero iterations.
     """
-    examples = space.examples(ratings).select("label", array_to_vector("features").alias("features"))
+    features = array_to_vector("features").alias("features")
+    examples = space.examples(ratings).select("label", features)
     regression = LinearRegression(
         regParam=penalty, elasticNetParam=elastic_net, maxIter=max_iterations
     )

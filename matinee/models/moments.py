@@ -44,13 +44,8 @@ class Moments:
         """The moments of a table of `label` and `features`."""
         if len(names) > MAX_FEATURES:
             raise ValueError(f"more than {MAX_FEATURES} features")
-        partial = examples.select("label", "features").mapInArrow(_sum_products, "sums array<double>")
-        return cls.from_table(partial, names)
-
-    @classmethod
-    def from_table(cls, partial: DataFrame, names: Sequence[str]) -> Self:
-        """The total of a table whose rows each hold a flattened matrix of `sums`."""
-        side = len(names) + 2
+        rows, side = examples.select("label", "features"), len(names) + 2
+        partial = rows.mapInArrow(_sum_products, "sums array<double>")
         return cls(names, collect_sum(partial, "sums", side * side).reshape(side, side))
 
     def __add__(self, other: Self) -> Self:
@@ -94,7 +89,7 @@ class Moments:
         """The ranker's root mean squared error on the examples; None if there are none."""
         if not self.count:
             return None
-        error = np.array([*(ranker.weights.get(name, 0.0) for name in (INTERCEPT, *self.names)), -1])
+        error = np.append([ranker.weights.get(name, 0.0) for name in (INTERCEPT, *self.names)], -1)
         return math.sqrt(max(error @ self.sums @ error, 0.0) / self.count)
 
     def r2(self, ranker: LinearRanker) -> float | None:

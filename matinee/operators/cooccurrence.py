@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.partitioning import by_tile, core_count
+from matinee.operators.partitioning import by_tile, tile_count
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import small_table
 
@@ -94,8 +94,8 @@ def _hot_block_shards(baskets: DataFrame, blocks: int) -> list[tuple[int, int]]:
     for kind in {block // blocks for block in loads}:
         alike = {block: load for block, load in loads.items() if block // blocks == kind}
         limit = 2 * fmean(alike.values())
-        shards += [(block, math.ceil(load / limit)) for block, load in alike.items() if load > limit]
-    return shards
+        shards += [(block, math.ceil(load / limit)) for block, load in alike.items()]
+    return [(block, count) for block, count in shards if count > 1]
 
 
 def count_pairs(
@@ -110,9 +110,8 @@ def count_pairs(
     The result then holds increments, possibly several for a pair, and `min_common` must be 1.
     """
     workload = workload or measure_workload(entries)
-    fair_share = max(_FEWEST_PAIRS_PER_TILE, workload.pairs / core_count(entries))
-    tiles_needed = workload.pairs / min(pairs_per_tile, fair_share)
-    blocks = max(1, math.ceil(max(math.sqrt(2 * tiles_needed), workload.busiest_size / _LONGEST_ARRAY)))
+    tiles = tile_count(entries, workload.pairs, _FEWEST_PAIRS_PER_TILE, pairs_per_tile)
+    blocks = math.ceil(max(math.sqrt(2 * tiles), workload.busiest_size / _LONGEST_ARRAY))
 
     # Counted entries get blocks of their own, above the others, and two such blocks form no tile.
     block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) + F.col("counted").cast("int") * blocks
@@ -122,9 +121,10 @@ def count_pairs(
     hot = _hot_block_shards(baskets, blocks) if blocks > 2 else []
     shard_table = small_table(entries.sparkSession, hot, "block bigint, shards bigint")
     baskets = baskets.join(shard_table, "block", "left").fillna({"shards": 1})
+    baskets = baskets.select("user_id", "block", "movies", "shards")
 
     left, right = (
-        baskets.withColumnsRenamed({name: f"{side}_{name}" for name in ("block", "movies", "shards")})
+        baskets.toDF("user_id", f"{side}_block", f"{side}_movies", f"{side}_shards")
         for side in ("left", "right")
     )
     low, high = F.col("left_block"), F.col("right_block")

@@ -31,9 +31,10 @@ def rated_pairs(*tables: DataFrame) -> DataFrame:
     return pairs.where(has_ids()).distinct()
 
 
-def distinct_users(rows: DataFrame) -> DataFrame:
-    """The `user_id` values of a table, once each and without null."""
-    return rows.select("user_id").dropna().distinct()
+def distinct_users(*tables: DataFrame) -> DataFrame:
+    """The `user_id` values of the tables, once each and without null."""
+    users = reduce(DataFrame.union, (table.select("user_id") for table in tables))
+    return users.dropna().distinct()
 
 
 def active_users(recent: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def last_rated(ratings: DataFrame) -> DataFrame:
 
 
 def route_users(viewers: DataFrame, history: DataFrame, recent: DataFrame) -> DataFrame:
-    """Decide per user: `refresh` after new ratings, `keep` with only old ones, else `cold_start`."""
+    """Route each user: `refresh` after new ratings, `keep` with old ones, else `cold_start`."""
     has_movie, no = F.col("movie_id").isNotNull(), F.lit(False)
     signs = (
         history.select("user_id", has_movie, no, no)

@@ -48,6 +48,6 @@ def attach(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFram
             continue
         is_hot = F.isnull(key) | F.col(key).isin([value for value in hot[key] if value is not None])
         salted = rows.withColumn("salt", F.when(is_hot, F.col("share")).otherwise(0))
-        salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-        rows = salted.join(table.withColumn("salt", F.explode(salts)), [key, "salt"], how).drop("salt")
+        salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+        rows = salted.join(table.withColumn("salt", salts), [key, "salt"], how).drop("salt")
     return rows.drop("share")

@@ -28,7 +28,8 @@ _TALLY_ROWS = 256
 
 
 def _cosine(overlap: str, size: str, other_size: str) -> Column:
-    return (F.col(overlap) / F.sqrt(F.col(size).cast("double") * F.col(other_size))).alias("similarity")
+    root = F.sqrt(F.col(size).cast("double") * F.col(other_size))
+    return (F.col(overlap) / root).alias("similarity")
 
 
 def _nearest(pairs: DataFrame, key: str, k: int) -> DataFrame:
@@ -38,14 +39,14 @@ def _nearest(pairs: DataFrame, key: str, k: int) -> DataFrame:
 def movie_neighbours(ratings: DataFrame, k: int = 20, min_common: int = 2) -> DataFrame:
     """Exactly each movie's `k` most similar ones among those with `min_common` common users."""
     entries = materialize(rated_pairs(ratings), "entries")
-    audiences = materialize(entries.groupBy("movie_id").agg(F.count("*").alias("size")), "audiences")
+    sizes = materialize(entries.groupBy("movie_id").agg(F.count("*").alias("size")), "audiences")
     directions = F.array(
         *(
             F.struct(F.col(one).alias("movie_id"), F.col(other).alias("neighbour_id"))
             for one, other in (("movie_a", "movie_b"), ("movie_b", "movie_a"))
         )
     )
-    pairs = join_both_movies(frequent_pairs(entries, min_common), audiences).select(
+    pairs = join_both_movies(frequent_pairs(entries, min_common), sizes).select(
         F.inline(directions), "common_users", _cosine("common_users", "size_a", "size_b")
     )
     return _nearest(pairs, "movie_id", k).select(

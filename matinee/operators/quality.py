@@ -12,7 +12,7 @@ OK = "ok"
 
 
 def count_field_faults(lines: DataFrame, schema: str) -> DataFrame:
-    """Per field of a raw file, the nonblank lines where it is `parsed`, `absent` or `unparsable`."""
+    """Per field of a file, the nonblank lines where it is `parsed`, `absent` or `unparsable`."""
     types = field_types(schema)
     split = lines.where(F.trim("raw_line") != "").select(
         F.split("raw_line", ",", len(types) + 1).alias("fields")

@@ -77,7 +77,7 @@ def _most_genres(catalogue: DataFrame) -> int:
 
 
 def count_candidates(seeds: DataFrame, catalogue: DataFrame, seen: DataFrame) -> DataFrame:
-    """Per seed, the movies that share a genre with it (`alike`) and the unseen ones (`eligible`)."""
+    """Per seed, the movies sharing a genre with it (`alike`) and the unseen ones (`eligible`)."""
     most_genres = _most_genres(catalogue)
     rows = materialize(with_genres(seeds, catalogue), "seeds")
     rows = with_overlap_count(rows, with_genres(seen, catalogue), "rated", most_genres, ["user_id"])

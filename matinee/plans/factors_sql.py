@@ -24,16 +24,20 @@ SELECT source_name,
        count(*) FILTER (u.factors IS NULL) AS cold_user,
        count(*) FILTER (u.factors IS NOT NULL AND m.factors IS NULL) AS cold_movie,
        sqrt(avg(pow(rating - {_PREDICTION}, 2))) AS rmse
-FROM usable_ratings LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors m USING (movie_id)
+FROM usable_ratings
+LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors m USING (movie_id)
 GROUP BY source_name
 """
 
-ALS_RECALL_SAVED_MODEL = f"WITH {_RECALLED} SELECT * FROM recalled SEMI JOIN ratings USING (user_id)"
+ALS_RECALL_SAVED_MODEL = f"""
+WITH {_RECALLED} SELECT * FROM recalled SEMI JOIN ratings USING (user_id)
+"""
 
 ALS_USER_SUBSET = f"""
 WITH {_RECALLED}
 SELECT user_id,
-       list(struct_pack(movie_id := movie_id, rating := score) ORDER BY list_rank) AS recommendations
+       list(struct_pack(movie_id := movie_id, rating := score) ORDER BY list_rank)
+           AS recommendations
 FROM recalled SEMI JOIN ratings USING (user_id)
 GROUP BY user_id ORDER BY user_id LIMIT 3
 """
@@ -53,7 +57,8 @@ FROM scored QUALIFY list_rank <= 10
 
 ALS_SIMILAR_MOVIES = """
 WITH vectors AS (
-    SELECT movie_id, CAST(factors AS DOUBLE[]) AS vector, sqrt(list_dot_product(vector, vector)) AS size
+    SELECT movie_id, CAST(factors AS DOUBLE[]) AS vector,
+           sqrt(list_dot_product(vector, vector)) AS size
     FROM movie_factors),
 pairs AS (
     SELECT a.movie_id, b.movie_id AS neighbour_id,

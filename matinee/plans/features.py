@@ -28,7 +28,7 @@ from matinee.sources.tables import read_input, read_inputs, read_table, small_ta
 
 def build_movie_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the raw catalogue into the stored movie features: genre flags, year and title vector."""
-    workspace = inputs.workspace_with_files(spark, sf_dir, "movie_lines")
+    workspace = inputs.workspace_with_files(spark, sf_dir, "movie")
     build_features(spark, workspace, "movie")
     stored = MovieFeatureTable(spark, workspace.movie_features)
     return stored.decoded().withColumnRenamed("genres", "flags_set")
@@ -36,14 +36,14 @@ def build_movie_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the raw user file into the stored user features, gender and occupation one-hot."""
-    workspace = inputs.workspace_with_files(spark, sf_dir, "user_lines")
+    workspace = inputs.workspace_with_files(spark, sf_dir, "user")
     build_features(spark, workspace, "user")
     return UserFeatureTable(spark, workspace.user_features).rows()
 
 
 def build_all_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the feature job over all three raw files, and compare lines read with rows stored."""
-    workspace = inputs.workspace_with_files(spark, sf_dir, "movie_lines", "user_lines", "rating_lines")
+    workspace = inputs.workspace_with_files(spark, sf_dir, "all")
     build_features(spark, workspace, "all")
     sources = {
         "movie": (workspace.movie_file, read_table(spark, workspace.movie_features)),
@@ -68,7 +68,8 @@ def genre_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
         (genre.name, slot, genres.flag_name(genre.name), genre.movie_count)
         for slot, genre in enumerate(vocabulary)
     ]
-    return small_table(spark, rows, "genre string, slot int, flag_column string, movie_count bigint")
+    schema = "genre string, slot int, flag_column string, movie_count bigint"
+    return small_table(spark, rows, schema)
 
 
 def genre_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def title_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encode_new_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Add a delivery of raw movies to the catalogue's feature table, without changing its layout."""
+    """Add a delivery of raw movies to the catalogue's feature table, keeping its layout."""
     path = scratch_folder(spark, "movie-features")
     MovieFeatureTable.create(read_input(spark, sf_dir, "movies"), path, title_size=0)
     table = MovieFeatureTable(spark, path)
@@ -129,7 +130,8 @@ def ratings_with_features(spark: SparkSession, sf_dir: str) -> DataFrame:
         user_id=viewers.select("user_id", *FIELDS),
         movie_id=inputs.catalogue(spark, sf_dir).drop("title"),
     )
-    return joined.select(*PAIR, "rating", *FIELDS, "release_year", F.col("genres").alias("genre_names"))
+    genre_names = F.col("genres").alias("genre_names")
+    return joined.select(*PAIR, "rating", *FIELDS, "release_year", genre_names)
 
 
 def training_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,12 +142,11 @@ def training_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
 def impute_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Complete the profile of every viewer and every active user with typical values."""
     viewers, new_ratings = read_inputs(spark, sf_dir, "viewers", "new_ratings")
-    users = distinct_users(viewers.select("user_id").union(new_ratings.select("user_id")))
-    return with_imputed_profiles(users, viewers)
+    return with_imputed_profiles(distinct_users(viewers, new_ratings), viewers)
 
 
 def predict_missing_genres(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Suggest a genre for every movie from its title; the `test` movies show how well that works."""
+    """Suggest a genre from each movie's title; the `test` movies show how well that works."""
     real_genres = F.array_remove("genres", genres.NO_GENRES)
     split = F.when(F.size("genres") == 0, "unlabelled").otherwise(draw_split("movie_id"))
     movies = inputs.catalogue(spark, sf_dir).withColumn("genres", real_genres)

@@ -17,7 +17,8 @@ kept_users AS (
 MOVIE_FLAGS_AND_YEARS = f"""
 WITH {MOVIE_LINES},
 known AS (SELECT list_sort(list_distinct(flatten(list(genre_names)))) AS all_genres FROM delivered)
-SELECT movie_id, list_filter(all_genres, lambda g: contains(genre_text, g)) AS flags_set, release_year
+SELECT movie_id, list_filter(all_genres, lambda g: contains(genre_text, g)) AS flags_set,
+       release_year
 FROM delivered, known
 """
 

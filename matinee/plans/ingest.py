@@ -20,7 +20,7 @@ def repair_movie_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Kept and rejected lines are stored apart, so that the latter can be fixed and sent again.
     """
-    workspace = inputs.workspace_with_files(spark, sf_dir, "movie_lines")
+    workspace = inputs.workspace_with_files(spark, sf_dir, "movie")
     parsed = parse_movie_lines(read_lines(spark, workspace.movie_file))
     output, is_kept = scratch_folder(spark, "repaired"), F.col("status") == KEPT
     kept = write_table(parsed.where(is_kept), f"{output}/kept")
@@ -52,7 +52,7 @@ def rating_integrity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prepare_rating_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the raw rating file, store it as a random 70/30 split, and return the stored rows."""
-    workspace = inputs.workspace_with_files(spark, sf_dir, "rating_lines")
+    workspace = inputs.workspace_with_files(spark, sf_dir, "rating")
     build_features(spark, workspace, "rating")
     return workspace.read_splits(spark)
 

@@ -2,10 +2,14 @@
 
 import uuid
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.concurrency import run_together
+from matinee.functions.ratings import is_usable
+from matinee.jobs.features import store_splits
 from matinee.jobs.workspace import Workspace
 from matinee.models.factors import FactorModel
 from matinee.models.linear import LinearRanker
@@ -37,7 +41,9 @@ def feature_space(spark: SparkSession, folder: str) -> FeatureSpace:
     return FeatureSpace.fit(*read_inputs(spark, folder, "viewers", "movies"))
 
 
-def ranker_in_service(spark: SparkSession, folder: str) -> tuple[LinearRanker, DataFrame, DataFrame]:
+def ranker_in_service(
+    spark: SparkSession, folder: str
+) -> tuple[LinearRanker, DataFrame, DataFrame]:
     """The stored ranker, with the profiles and the catalogue that it scores."""
     weights, viewers = read_inputs(spark, folder, "ranker_weights", "viewers")
     return LinearRanker.from_table(weights), rankable_profiles(viewers), catalogue(spark, folder)
@@ -60,24 +66,26 @@ def new_workspace(spark: SparkSession) -> Workspace:
     return Workspace.under(scratch_folder(spark, "workspace"))
 
 
-def workspace_with_files(spark: SparkSession, folder: str, *tables: str) -> Workspace:
-    """A new workspace whose raw files hold the lines of the named tables, unchanged."""
+def workspace_with_files(spark: SparkSession, folder: str, mode: str) -> Workspace:
+    """A new workspace with the `movie`, `user` or `rating` lines, or `all`, as its raw files."""
     workspace = new_workspace(spark)
-    files = {
-        "movie_lines": workspace.movie_file,
-        "user_lines": workspace.user_file,
-        "rating_lines": workspace.rating_file,
-    }
-    for name in tables:
-        write_lines(spread(read_input(spark, folder, name)), files[name])
+    for source in ("movie", "user", "rating") if mode == "all" else (mode,):
+        lines = spread(read_input(spark, folder, f"{source}_lines"))
+        write_lines(lines, getattr(workspace, f"{source}_file"))
     return workspace
 
 
-def workspace_with_features(spark: SparkSession, folder: str) -> Workspace:
-    """A new workspace with feature tables built from the viewers and the movies."""
+def workspace_with_features(spark: SparkSession, folder: str, split: bool = False) -> Workspace:
+    """A new workspace with the features of the viewers and movies and, if asked, a rating split."""
     workspace = new_workspace(spark)
-    UserFeatureTable.create(read_input(spark, folder, "viewers"), workspace.user_features)
-    MovieFeatureTable.create(read_input(spark, folder, "movies"), workspace.movie_features)
+    viewers, movies, ratings = read_inputs(spark, folder, "viewers", "movies", "ratings")
+    steps = [
+        partial(MovieFeatureTable.create, movies, workspace.movie_features),
+        partial(UserFeatureTable.create, viewers, workspace.user_features),
+    ]
+    if split:
+        steps.append(partial(store_splits, ratings.where(is_usable()), workspace))
+    run_together(spark, *steps)
     return workspace
 
 

@@ -54,7 +54,8 @@ raw_users AS (
 
 # Defines profiles.
 PROFILES = """
-profiles AS (SELECT * FROM viewers WHERE gender IS NOT NULL AND age IS NOT NULL AND occupation >= 0)"""
+profiles AS (
+    SELECT * FROM viewers WHERE gender IS NOT NULL AND age IS NOT NULL AND occupation >= 0)"""
 
 # Defines typical, with its one row.
 TYPICAL_PROFILE = """
@@ -79,7 +80,9 @@ profiles AS (
 # Defines user_terms and movie_terms. Needs CATALOGUE and profiles.
 SCORE_TERMS = """
 user_terms AS (
-    SELECT user_id, coalesce(sum(weight * CASE WHEN feature = 'age' THEN age ELSE 1 END), 0) AS user_term
+    SELECT user_id,
+           coalesce(sum(weight * CASE WHEN feature = 'age' THEN age ELSE 1 END), 0)
+               AS user_term
     FROM profiles LEFT JOIN ranker_weights
       ON feature IN ('intercept', 'age', 'gender=' || gender, 'occupation=' || occupation)
     GROUP BY user_id),
@@ -97,7 +100,8 @@ all_ratings AS (
     FROM ratings
     UNION ALL SELECT 'new_ratings', user_id, movie_id, rating, rated_at FROM new_ratings),
 usable_ratings AS (
-    SELECT * FROM all_ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND isfinite(rating)),
+    SELECT * FROM all_ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND isfinite(rating)),
 seen AS (
     SELECT user_id, movie_id, bool_or(source_name = 'ratings') AS in_history,
            bool_or(source_name = 'new_ratings') AS in_new
@@ -130,7 +134,7 @@ examples AS (
            CAST([age]
                 || list_transform(all_genders, lambda g: CAST(g = gender AS INTEGER))
                 || list_transform(all_codes, lambda c: CAST(c = occupation AS INTEGER))
-                || list_transform(all_genres, lambda g: CAST(list_contains(genre_names, g) AS INTEGER))
+                || list_transform(all_genres, lambda g: CAST(g IN genre_names AS INTEGER))
                 || [release_year] AS DOUBLE[]) AS features
     FROM ratings JOIN profiles USING (user_id) JOIN catalogue USING (movie_id),
          gender_order, codes, genre_order

@@ -1,12 +1,14 @@
 """Queries that train rankers and score with them."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import is_usable
-from matinee.jobs.features import store_splits
+from matinee.functions.ratings import rmse
 from matinee.jobs.models import train_rank, use_rank
 from matinee.models.factorisation_machine import FactorisationMachine
+from matinee.models.linear import fit_ranker
 from matinee.models.moments import Moments
 from matinee.models.wide_deep import WideDeepRanker
 from matinee.operators.features import FeatureSpace
@@ -21,14 +23,38 @@ SWEPT_PENALTIES = (0.003, 0.03, 0.3, 3.0)
 
 
 def train_ranker(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store features and a split, train and save the ranker, and score both splits after reloading."""
-    workspace = inputs.workspace_with_features(spark, sf_dir)
-    store_splits(read_input(spark, sf_dir, "ratings").where(is_usable()), workspace)
+    """Store features and a split, train and save the ranker, reload it and score both splits."""
+    workspace = inputs.workspace_with_features(spark, sf_dir, split=True)
     train_rank(spark, workspace)
     scored = use_rank(spark, workspace, workspace.read_splits(spark))
     return scored.select(*PAIR, "rating", "split_name", "prediction")
 
 
+def ranker_training_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit the ranker, title vector included, and list its weights and how the fit went.
+
+    `section` is `weight`, `objective` (named by iteration), `train` or `test`.
+    """
+    workspace = inputs.workspace_with_features(spark, sf_dir, split=True)
+    space = workspace.read_features(spark)
+    ranker, report = fit_ranker(workspace.read_train(spark), space)
+    held_out = ranker.score(workspace.read_test(spark), space.profiles, space.catalogue)
+    test_examples, test_rmse = held_out.agg(F.count("*"), rmse()).first()
+    measures = asdict(report)
+    sections = {
+        "weight": ranker.weights,
+        "objective": dict(enumerate(measures.pop("objective_history"))),
+        "train": measures,
+        "test": {"examples": test_examples, "rmse": test_rmse},
+    }
+    rows = [
+        (section, str(name), value)
+        for section, values in sections.items()
+        for name, value in values.items()
+    ]
+    return small_table(spark, rows, "section string, name string, value double")
+
+
 def _history_moments(spark: SparkSession, sf_dir: str) -> tuple[FeatureSpace, Moments]:
     space = inputs.feature_space(spark, sf_dir)
     return space, Moments.of(space.examples(inputs.spread_ratings(spark, sf_dir)), space.names)
@@ -68,7 +94,7 @@ def fm_ranker(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def wide_deep_ranker(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train a wide and deep ranker on the history, and predict the new ratings after reloading it."""
+    """Train a wide and deep ranker on the history, reload it and predict the new ratings."""
     space = FeatureSpace.observed(*read_inputs(spark, sf_dir, "viewers", "movies", "ratings"))
     path = scratch_folder(spark, "wide-deep")
     WideDeepRanker.fit(inputs.spread_ratings(spark, sf_dir), space).save(spark, path)

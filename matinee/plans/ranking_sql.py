@@ -10,7 +10,8 @@ FROM ratings JOIN user_terms USING (user_id) JOIN movie_terms USING (movie_id)
 
 SCORE_COLD_USERS = f"""
 WITH {CATALOGUE}, {IMPUTED_PROFILES}, {SCORE_TERMS}
-SELECT DISTINCT user_id, movie_id, filled_fields > 0 AS imputed, user_term + movie_term AS prediction
+SELECT DISTINCT user_id, movie_id, filled_fields > 0 AS imputed,
+       user_term + movie_term AS prediction
 FROM new_ratings JOIN profiles USING (user_id)
 JOIN user_terms USING (user_id) JOIN movie_terms USING (movie_id)
 """

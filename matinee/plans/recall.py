@@ -21,7 +21,8 @@ from matinee.sources.tables import read_input, read_inputs
 
 def _by_popularity(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Order]:
     catalogue = inputs.catalogue(spark, sf_dir).select("movie_id", "genres")
-    return with_raters(catalogue, read_input(spark, sf_dir, "ratings")), [F.desc("raters"), "movie_id"]
+    catalogue = with_raters(catalogue, read_input(spark, sf_dir, "ratings"))
+    return catalogue, [F.desc("raters"), "movie_id"]
 
 
 def seen_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def movies_by_genre(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def genre_candidate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each newly rated movie, count those of a shared genre, and those the user has not seen."""
+    """For each newly rated movie, count those of a shared genre, and the unseen among them."""
     seeds, seen = inputs.seeds_and_seen(spark, sf_dir)
     return count_candidates(seeds, inputs.catalogue(spark, sf_dir), seen)
 
@@ -51,7 +52,7 @@ def genre_recall_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rating_aware_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Recall the 100 most-rated unseen movies from genres just rated high, avoiding those rated low."""
+    """Recall the 100 most-rated unseen movies of genres just rated high, and of none rated low."""
     _, seen = inputs.seeds_and_seen(spark, sf_dir)
     tastes = genre_tastes(read_input(spark, sf_dir, "new_ratings"), inputs.catalogue(spark, sf_dir))
     catalogue, order = _by_popularity(spark, sf_dir)
@@ -71,7 +72,7 @@ def merged_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def genre_recall_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate how many of each user's new movies a draw from their last old one would have held."""
+    """Estimate how many of each user's new movies a draw from their last old one would hold."""
     ratings, new_ratings = read_inputs(spark, sf_dir, "ratings", "new_ratings")
     return expected_hits(ratings, new_ratings, inputs.catalogue(spark, sf_dir))
 

@@ -54,7 +54,8 @@ popular AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY raters DESC, movie_id) <= 100),
 modelled AS (
     SELECT user_id, movie_id
-    FROM factor_scores SEMI JOIN new_ratings USING (user_id) ANTI JOIN seen USING (user_id, movie_id)
+    FROM factor_scores SEMI JOIN new_ratings USING (user_id)
+    ANTI JOIN seen USING (user_id, movie_id)
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) <= 100)
 SELECT user_id, movie_id, p.user_id IS NOT NULL AS by_genre, m.user_id IS NOT NULL AS by_factors
 FROM popular p FULL JOIN modelled m USING (user_id, movie_id)
@@ -64,7 +65,8 @@ GENRE_RECALL_HIT_RATE = f"""
 WITH {CATALOGUE}, {RATINGS},
 latest AS (
     SELECT user_id, movie_id AS seed_movie_id FROM ratings WHERE movie_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, movie_id) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, movie_id) = 1),
 judged AS (
     SELECT user_id, seed_movie_id, count(*) AS targets
     FROM latest JOIN seen USING (user_id) WHERE NOT in_history GROUP BY user_id, seed_movie_id),
@@ -85,7 +87,8 @@ REFRESH_ROUTING = """
 WITH old AS (SELECT user_id, count(movie_id) AS n FROM ratings GROUP BY user_id),
 recent AS (SELECT user_id, count(movie_id) AS n FROM new_ratings GROUP BY user_id)
 SELECT user_id, coalesce(old.n, 0) AS history_rows, coalesce(recent.n, 0) AS new_rows,
-       CASE WHEN recent.n > 0 THEN 'refresh' WHEN old.n > 0 THEN 'keep' ELSE 'cold_start' END AS route,
+       CASE WHEN recent.n > 0 THEN 'refresh' WHEN old.n > 0 THEN 'keep'
+            ELSE 'cold_start' END AS route,
        coalesce(gender IS NOT NULL AND age IS NOT NULL AND occupation >= 0, false) AS rankable
 FROM viewers FULL JOIN old USING (user_id) FULL JOIN recent USING (user_id)
 WHERE user_id IS NOT NULL

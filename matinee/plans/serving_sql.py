@@ -1,6 +1,14 @@
 """The results of the serving queries, stated in DuckDB SQL."""
 
-from matinee.plans.inputs_sql import CATALOGUE, ELIGIBLE, PROFILES, RATINGS, SCORE_TERMS
+from matinee.plans import popularity_sql, streams_sql
+from matinee.plans.inputs_sql import (
+    CATALOGUE,
+    ELIGIBLE,
+    IMPUTED_PROFILES,
+    PROFILES,
+    RATINGS,
+    SCORE_TERMS,
+)
 
 _TEN_BEST_SCORED = """
 SELECT user_id,
@@ -36,6 +44,23 @@ JOIN user_terms USING (user_id) JOIN movie_terms USING (movie_id)
 
 RECOMMEND_EXHAUSTIVE = f"WITH scored AS ({SCORED_ELIGIBLE_MOVIES}) {_TEN_BEST_SCORED}"
 
+LISTS_FOR_EVERYONE = f"""
+WITH {RATINGS},
+users AS (SELECT user_id FROM viewers UNION SELECT user_id FROM all_ratings),
+offered AS (
+    SELECT user_id, 'fresh' AS source, list_rank AS place, movie_id
+    FROM ({RECOMMEND_EXHAUSTIVE.replace(PROFILES, IMPUTED_PROFILES)})
+    UNION ALL SELECT user_id, 'kept', list_rank, movie_id FROM ({streams_sql.CURRENT_LISTS_UPSERT})
+    UNION ALL SELECT user_id, 'top', list_rank, movie_id FROM users, ({popularity_sql.TOP_MOVIES})
+    WHERE user_id IS NOT NULL AND list_rank <= 10)
+SELECT user_id, source,
+       CAST(row_number() OVER (PARTITION BY user_id, source ORDER BY place) AS INTEGER)
+           AS list_rank,
+       movie_id
+FROM offered ANTI JOIN seen USING (user_id, movie_id)
+QUALIFY source = min(source) OVER (PARTITION BY user_id)
+"""
+
 TOP_TEN_PER_USER = f"WITH scored AS (SELECT * FROM served_recs) {_TEN_BEST_SCORED}"
 
 TOP_SCORES_PER_PAIR = """

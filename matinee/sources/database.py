@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.schemas import PAIR
 from matinee.sources.scratch import runs_locally
 
 SETTING_PREFIX = "spark.matinee.jdbc."
@@ -58,7 +59,7 @@ class ServingDatabase:
         """All rows, fetched in parallel slices that stay even when one user or movie is hot."""
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         slices = self.connections
-        user, movie = (f"ABS(MOD({quote}{key}{quote}, {slices}))" for key in ("user_id", "movie_id"))
+        user, movie = (f"ABS(MOD({quote}{key}{quote}, {slices}))" for key in PAIR)
         predicates = [f"COALESCE(MOD({user} + {movie}, {slices}), 0) = {n}" for n in range(slices)]
         return spark.read.jdbc(
             self.url, self.table, predicates=predicates, properties=dict(self.properties)

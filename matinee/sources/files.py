@@ -25,12 +25,6 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} exists already and will not be overwritten")
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create the folder and its parents unless they exist."""
-    system, location = resolve(spark, path)
-    system.mkdirs(location)
-
-
 def numbered_folders(spark: SparkSession, path: str, column: str) -> dict[int, str]:
     """The `column=N` partition folders of a table by ascending N; none if the table is missing."""
     system, location = resolve(spark, path)

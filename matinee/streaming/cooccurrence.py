@@ -68,8 +68,8 @@ class PairCounts(StreamJob):
         earlier = self.entries.read(through=batch_id - 1)
         if not is_history:
             earlier = materialize(user_history(earlier, active_users(batch)), "earlier-entries")
-        fresh = exclude_seen(rated_pairs(batch), earlier).withColumn("in_history", F.lit(is_history))
-        fresh = self.entries.append(batch_id, fresh)
+        fresh = exclude_seen(rated_pairs(batch), earlier)
+        fresh = self.entries.append(batch_id, fresh.withColumn("in_history", F.lit(is_history)))
         entries = fresh.withColumn("counted", F.lit(False)).union(
             earlier.withColumn("counted", F.lit(True))
         )

@@ -71,7 +71,8 @@ class RidgeUpdates(StreamJob):
     ):
         super().__init__(spark, folder)
         self.space, self.penalty = space, penalty
-        self.totals = BatchLog(spark, f"{folder}/moments", "names array<string>, sums array<double>")
+        totals = "names array<string>, sums array<double>"
+        self.totals = BatchLog(spark, f"{folder}/moments", totals)
         self.weights = BatchLog(spark, f"{folder}/weights", schemas.WEIGHTS)
 
     def start_from(self, history: DataFrame) -> Self:
@@ -116,7 +117,8 @@ class UserFoldIn(StreamJob):
         known_movies = self.movie_factors.select("movie_id")
         usable = attach(batch.where(is_usable()), "left_semi", movie_id=known_movies)
         users = active_users(self.log.append(batch_id, usable))
-        ratings = user_history(combine_ratings(self.history, self.log.read(through=batch_id)), users)
+        logged = self.log.read(through=batch_id)
+        ratings = user_history(combine_ratings(self.history, logged).drop("rated_at"), users)
         self.factors.upsert(batch_id, fold_in(ratings, self.movie_factors, self.penalty))
 
     def result(self) -> DataFrame:

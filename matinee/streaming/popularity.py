@@ -43,10 +43,10 @@ class TrendingMovies(StreamJob):
         self.lists = UpsertTable(spark, f"{folder}/lists", schema, self._top_lists)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        votes = stream.select(round_down("rated_at", _HOUR).alias("hour_start"), "movie_id", "user_id")
+        hour = round_down("rated_at", _HOUR).alias("hour_start")
+        votes = stream.select(hour, "movie_id", "user_id").dropna()
         counts = (
-            votes.dropna()
-            .mapInArrow(_drop_repeats, votes.schema)
+            votes.mapInArrow(_drop_repeats, votes.schema)
             .dropDuplicates()
             .groupBy("hour_start", "movie_id")
             .agg(F.count("*").alias("raters"))

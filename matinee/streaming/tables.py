@@ -1,7 +1,7 @@
 """Parquet tables that take each micro-batch exactly once.
 
 Spark hands a micro-batch over again if a run dies before recording it as done. So a batch is
-written aside and then renamed to `batch_id=N`, and a batch whose folder exists is not written again.
+written aside and then renamed to `batch_id=N`, and one whose folder exists is not written again.
 Nothing stored is ever overwritten or removed. Like Spark's own streaming checkpoints, this needs a
 file system that renames atomically.
 """

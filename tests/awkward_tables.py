@@ -36,6 +36,17 @@ ODD_VIEWERS = [
     (2**41 + 2, "F", 40, -1, "2"),
     (2**41 + 3, None, 22, 8, "3"),
 ]
+WEIGHTS = {
+    "intercept": 2.5,
+    "age": 2**-6,
+    "year": 2**-12,
+    "gender=F": 0.25,
+    "occupation=1": -0.5,
+    "genre=Drama": -0.125,
+    "genre=Opera": 0.5,
+    "genre=Neo.Noir": 0.25,
+    "genre=Gone": 9.0,
+}
 BROKEN_LINES = ["", "  ", ",", ",,,", "id,name,kinds", "1;2;3;4", "#5,6,3,7", '8,"9,4,1', "7"]
 ODD_MOVIE_LINES = [
     "901,One, Two, Go (2001),Sci-Fi",
@@ -72,11 +83,11 @@ def _movies(generator):
 
 
 def _viewers(generator):
-    usual = [
-        (1000 + n, "MMF"[n % 3], int(generator.integers(15, 70)), int(generator.integers(5)), "01234")
-        for n in range(220)
-    ]
-    return usual + ODD_VIEWERS
+    viewers = []
+    for number in range(220):
+        age, occupation = int(generator.integers(15, 70)), int(generator.integers(5))
+        viewers.append((1000 + number, "MMF"[number % 3], age, occupation, "01234"))
+    return viewers + ODD_VIEWERS
 
 
 def _rate(generator, viewer, movie):
@@ -100,7 +111,7 @@ def _ratings(generator, viewers, movies, per_user, first_second):
         *rows[:20],
         *[(viewers[0][0], movies[0][0], 4.0, first_second)] * (len(rows) // 10),
         *[(user, other[0], bad, 5) for other, bad in zip(movies[2:], [NAN, INF, -INF, None])],
-        *[(user, movie, rating, at) for rating, at in [(10.0, None), (-1.0, 7), (2.0, 7), (3.0, -9)]],
+        *[(user, movie, *again) for again in [(10.0, None), (-1.0, 7), (2.0, 7), (3.0, -9)]],
         (None, movie, 3.0, 1),
         (user, None, 3.0, 1),
         (None, None, None, None),
@@ -141,8 +152,6 @@ def write_awkward_tables(folder):
     recent = _ratings(generator, viewers[4::2] + ODD_VIEWERS, movies, 8, NEW_YEAR)
     recent += [(1006, movie[0], 1.0, NEW_YEAR) for movie in ODD_MOVIES]
     landed = [(*row, NEW_YEAR + 600 * int(generator.integers(5))) for row in recent]
-    weights = {"intercept": 2.5, "age": 2**-6, "year": 2**-12, "gender=F": 0.25, "occupation=1": -0.5}
-    weights |= {"genre=Drama": -0.125, "genre=Opera": 0.5, "genre=Neo.Noir": 0.25, "genre=Gone": 9.0}
 
     long, text, double, small = pa.int64(), pa.string(), pa.float64(), pa.int32()
     pair, vector = {"user_id": long, "movie_id": long}, pa.list_(pa.float32())
@@ -156,7 +165,7 @@ def write_awkward_tables(folder):
             _served(generator, viewers, movies),
             {**pair, "prediction": double, "served_at": long},
         ),
-        "ranker_weights": (weights.items(), {"feature": text, "weight": double}),
+        "ranker_weights": (WEIGHTS.items(), {"feature": text, "weight": double}),
         "user_factors": (
             _factors(generator, [row[0] for row in viewers[12:]] + [56]),
             {"user_id": long, "factors": vector},

@@ -45,7 +45,8 @@ def test_from_raw_files_to_served_lists(spark, home):
     report = json.loads((home / "models/ranker/report.json").read_text())
     assert {"intercept", "age", "gender=M", "genre=Sci-Fi", "year", "tv3"} < set(report["weights"])
     assert read("models/ranker/residuals").count() == report["examples"]
-    assert spark.read.text(str(home / "models/ranker/examples.libsvm")).count() == report["examples"]
+    exported = spark.read.text(str(home / "models/ranker/examples.libsvm"))
+    assert exported.count() == report["examples"]
     run(f"use rank --ratings {home}/ratings/train --output {home}/scored")
     assert read("scored").dropna(subset="rating").count() == report["examples"]
 

@@ -42,7 +42,7 @@ def test_counts_are_exact_with_two_blockbusters(spark, pairs_per_tile):
 
 
 @pytest.mark.parametrize("min_common", [2, 3])
-def test_a_user_who_rated_nearly_everything_is_counted_but_not_paired(spark, monkeypatch, min_common):
+def test_a_user_who_rated_everything_is_counted_but_not_paired(spark, monkeypatch, min_common):
     entries = random_entries(300, 100, 5) | {(-1, movie) for movie in range(10, 400)}
     paired = []
 
@@ -60,7 +60,8 @@ def test_an_update_counts_only_pairs_with_a_new_entry(spark):
     old = random_entries(100, 60, 8)
     new = random_entries(120, 60, 2, seed=2) - old
     rows = [(*entry, entry in old) for entry in old | new]
-    increments = count_pairs(small_table(spark, rows, f"{PAIRS}, counted boolean"), pairs_per_tile=100)
+    entries = small_table(spark, rows, f"{PAIRS}, counted boolean")
+    increments = count_pairs(entries, pairs_per_tile=100)
     summed = increments.groupBy("movie_a", "movie_b").agg(F.sum("common_users"))
     assert rows_of(summed) == at_least(1, by_listing(old | new) - by_listing(old))
 
@@ -68,10 +69,11 @@ def test_an_update_counts_only_pairs_with_a_new_entry(spark):
 def test_streamed_counts_survive_replays_and_a_change_of_the_busiest_user(spark, tmp_path):
     history = random_entries(60, 80, 5) | {(0, movie) for movie in range(15)}
     batches = [
-        random_entries(70, 80, 1, seed=2) | {(0, 15), (0, 16)} | {(1, movie) for movie in range(60)},
+        random_entries(70, 80, 1, seed=2) | {(0, 15), (0, 16)} | {(1, n) for n in range(60)},
         {(0, 20), (1, 70), (2, 3), (1, 3)},
     ]
-    job = PairCounts(spark, str(tmp_path), busy_from=12).start_from(small_table(spark, history, PAIRS))
+    job = PairCounts(spark, str(tmp_path), busy_from=12)
+    job.start_from(small_table(spark, history, PAIRS))
     for batch_id in (0, 0, 1):
         job.handle(small_table(spark, batches[batch_id], PAIRS), batch_id)
 

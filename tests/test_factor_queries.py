@@ -103,7 +103,8 @@ def test_tuning_picks_the_lowest_held_out_error(spark, tables):
     ((count, deviation),) = tables.rows(
         f"""WITH fitted AS ({USABLE_HISTORY})
         SELECT count(*), stddev_pop(rating) FROM new_ratings
-        SEMI JOIN fitted u USING (user_id) SEMI JOIN fitted m USING (movie_id) WHERE isfinite(rating)"""
+        SEMI JOIN fitted u USING (user_id) SEMI JOIN fitted m USING (movie_id)
+        WHERE isfinite(rating)"""
     )
     trials = tables.arrow("SELECT * FROM result ORDER BY holdout_rmse").to_pylist()
     assert [trial["best"] for trial in trials] == [True] + [False] * 5
@@ -119,7 +120,8 @@ def test_approximate_recall_finds_most_of_the_true_top_hundred(spark, tables):
     tables.assert_ranked("user_id", "score DESC, movie_id")
     tables.assert_same(
         "SELECT user_id, count(*), count(DISTINCT movie_id) FROM result GROUP BY user_id",
-        "SELECT user_id, n, n FROM user_factors, (SELECT least(count(*), 100) n FROM movie_factors)",
+        "SELECT user_id, n, n FROM user_factors, "
+        "(SELECT least(count(*), 100) n FROM movie_factors)",
     )
     ((exact, right),) = tables.rows(
         f"""WITH {FACTOR_SCORES},

@@ -29,7 +29,7 @@ def test_every_title_word_gets_a_vector(spark, tables):
 
     words = tables.rows("SELECT word, [v1, v2, v3] FROM result")
     units = {word: np.array(vector) / np.linalg.norm(vector) for word, vector in words}
-    titles = tables.rows(f"SELECT tokens FROM ({features_sql.TITLE_YEAR_TOKENS}) WHERE len(tokens) > 1")
+    titles = tables.rows(f"SELECT coalesce(tokens, []) FROM ({features_sql.TITLE_YEAR_TOKENS})")
     adjacent = [units[a] @ units[b] for (t,) in titles for a, b in zip(t, t[1:]) if a != b]
     centre = np.mean(list(units.values()), axis=0)
     assert np.mean(adjacent) > centre @ centre
@@ -89,7 +89,8 @@ def test_every_rating_line_lands_in_exactly_one_split(spark, tables):
     tables.assert_same(
         "SELECT user_id, movie_id, rated_at, rating FROM result",
         f"""SELECT {", ".join(whole)}, TRY_CAST(regexp_extract(f[3], '^[-0-9.]+$') AS DOUBLE)
-        FROM (SELECT string_split(raw_line, ',') AS f FROM rating_lines WHERE trim(raw_line) <> '')""",
+        FROM (SELECT string_split(raw_line, ',') AS f FROM rating_lines
+              WHERE trim(raw_line) <> '')""",
     )
     share = tables.value("SELECT avg((split_name = 'train')::INT) FROM result")
     assert abs(share - 0.7) < 2 / math.sqrt(len(result))

@@ -16,7 +16,12 @@ from matinee.operators.features import FeatureSpace, UserLayout
 from matinee.sources.tables import read_inputs, small_table
 from tests.support import rmse, rows_of, solve_side_by_numpy
 
-VIEWERS = [(1, "M", 20, 0, "01234"), (2, "M", 30, 1, None), (3, "F", 50, 2, ""), (4, "F", None, 0, "")]
+VIEWERS = [
+    (1, "M", 20, 0, "01234"),
+    (2, "M", 30, 1, None),
+    (3, "F", 50, 2, ""),
+    (4, "F", None, 0, ""),
+]
 MOVIES = [(1, "Red Kite (1990)", "A|Sci-Fi"), (2, "Red Sky (2000)", "a"), (3, "Sky (1994)", "A")]
 
 
@@ -44,7 +49,8 @@ def test_features_come_in_a_fixed_order_without_the_last_categories(spark, space
         *["age", "gender=F", "occupation=0", "occupation=1"],
         *["genre=A", "genre=Sci-Fi", "genre=a", "year"],
     ]
-    ratings = rating_table(spark, [(1, 1, 4.0), (3, 2, 2.0), (4, 1, 3.0), (1, 9, 3.0), (1, 1, None)])
+    unusable = [(4, 1, 3.0), (1, 9, 3.0), (1, 1, None)]
+    ratings = rating_table(spark, [(1, 1, 4.0), (3, 2, 2.0), *unusable])
     assert rows_of(space.examples(ratings)) == [
         (1, 1, 4.0, [20, 0, 1, 0, 1, 1, 0, 1990]),
         (3, 2, 2.0, [50, 1, 0, 0, 0, 0, 1, 2000]),
@@ -57,7 +63,8 @@ def test_an_absurd_occupation_code_is_refused(spark):
 
 
 def test_stored_user_features_decode_to_one_profile_per_user(spark, tmp_path):
-    users = small_table(spark, [*VIEWERS, (1, "M", 21, 0, ""), (5, None, 9, 9, "")], schemas.VIEWERS)
+    repeated, incomplete = (1, "M", 21, 0, ""), (5, None, 9, 9, "")
+    users = small_table(spark, [*VIEWERS, repeated, incomplete], schemas.VIEWERS)
     table = UserFeatureTable.create(users, str(tmp_path / "users"))
     assert (1, 20, "01234", 0.0, [1.0], [1.0, 0.0]) in rows_of(table.rows())
     assert rows_of(table.profiles()) == [(1, "M", 21, 0), (2, "M", 30, 1), (3, None, 50, None)]

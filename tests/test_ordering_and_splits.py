@@ -40,7 +40,7 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_arrays_are_summed_by_element(spark):
-    rows = spark.range(4).select((F.col("id") < 1).alias("first"), F.array("id", F.lit(1.0)).alias("v"))
+    rows = spark.range(4).selectExpr("id < 1 AS first", "array(id, 1.0D) AS v")
     assert rows_of(sum_arrays(rows, "v", ["first"])) == [(False, [6, 3]), (True, [0, 1])]
     assert collect_sum(rows, "v", 2).tolist() == [6, 4]
     assert collect_sum(rows.limit(0), "v", 2).tolist() == [0, 0]

@@ -83,11 +83,26 @@ def test_the_reloaded_ranker_fits_its_train_split(spark, tables):
     assert rmse(errors) <= 1.005 * rmse(without_titles)
 
 
+def test_the_training_report_accounts_for_all_features_and_examples(spark, tables):
+    tables.run(spark, ranking.ranker_training_report, "section string, name string, value double")
+    weights, train, test = (
+        dict(tables.rows(f"SELECT name, value FROM result WHERE section = '{section}'"))
+        for section in ("weight", "train", "test")
+    )
+    features, labels = examples(tables, OLD_EXAMPLES)
+    assert len(weights.keys() - {"intercept", "tv1", "tv2", "tv3"}) == features.shape[1]
+    assert train["examples"] + test["examples"] == len(labels)
+    assert 0 < train["r2"] < 1
+    assert test["rmse"] == pytest.approx(train["rmse"], rel=0.05)
+
+
 def test_the_factorisation_machine_beats_the_best_linear_fit(spark, tables):
-    model = tables.run(spark, ranking.fm_ranker, "feature string, weight double, factors array<double>")
+    columns = "feature string, weight double, factors array<double>"
+    model = tables.run(spark, ranking.fm_ranker, columns)
     rows = tables.rows(
         f"""WITH {CATALOGUE}, {PROFILES}
-        SELECT rating, age, release_year, ['intercept', 'gender=' || gender, 'occupation=' || occupation]
+        SELECT rating, age, release_year,
+               ['intercept', 'gender=' || gender, 'occupation=' || occupation]
                || list_transform(genre_names, lambda g: 'genre=' || g)
         FROM ratings JOIN profiles USING (user_id) JOIN catalogue USING (movie_id)
         WHERE isfinite(rating)"""

@@ -40,7 +40,8 @@ def assert_best_of_a_fair_draw(tables, eligible, owner):
                row_number() OVER (PARTITION BY {owner} ORDER BY prediction DESC, movie_id) AS place
         FROM eligible) e JOIN result r USING ({owner}, movie_id)"""
     ((wrong, outscored),) = tables.rows(
-        f"""SELECT count(*) FILTER (e.prediction <> r.prediction OR choices <= 100 AND place <> list_rank),
+        f"""SELECT count(*) FILTER (e.prediction <> r.prediction
+                                    OR choices <= 100 AND place <> list_rank),
                    coalesce(avg(better / choices) FILTER (choices > 100), 0)
         FROM {placed}"""
     )
@@ -82,6 +83,11 @@ def test_each_batch_gets_lists_from_the_log_up_to_that_batch(spark, tables):
     assert_best_of_a_fair_draw(tables, eligible, "batch_at, user_id")
 
 
+def test_redrawing_the_whole_log_serves_every_logged_user(spark, tables):
+    tables.run(spark, serving.refresh_whole_log, f"user_id bigint, {LIST}")
+    assert_best_of_a_fair_draw(tables, serving_sql.SCORED_ELIGIBLE_MOVIES, "user_id")
+
+
 def test_a_retrained_ranker_serves_better_than_average_movies(spark, tables):
     tables.run(spark, serving.retrain_and_recommend, f"user_id bigint, {LIST}")
     assert_full_lists_of_eligible_movies(tables, serving_sql.SCORED_ELIGIBLE_MOVIES, "user_id", 10)

@@ -75,7 +75,8 @@ def test_numbered_folders_are_listed_in_numeric_order(spark, tmp_path):
 
 def test_libsvm_text_skips_zeros_but_keeps_the_width(spark, tmp_path):
     rows = [(0.1, [0.0, 0.0, 0.0]), (4.0, [25.0, 1 / 3, 0.0])]
-    write_libsvm(small_table(spark, rows, "label double, features array<double>"), f"{tmp_path}/out")
+    examples = small_table(spark, rows, "label double, features array<double>")
+    write_libsvm(examples, f"{tmp_path}/out")
     text = "".join(part.read_text() for part in tmp_path.glob("out/part-*"))
     assert sorted(text.splitlines()) == ["0.1", f"4.0 1:25.0 2:{1 / 3}"]
     read_back = read_libsvm(spark, f"{tmp_path}/out", 3).orderBy("label").collect()
@@ -85,8 +86,9 @@ def test_libsvm_text_skips_zeros_but_keeps_the_width(spark, tmp_path):
 def test_the_database_table_is_created_and_then_appended_to(spark):
     database = ServingDatabase.embedded(spark)
     rows = [(None, 1, 0.0), (-(2**63), 3, 0.1), (-1, 2, -1e300), (2**63 - 1, 2**63 - 1, 1 / 3)]
-    for _ in range(2):
-        database.append(small_table(spark, rows, "user_id bigint, movie_id bigint, prediction double"))
+    scored = small_table(spark, rows, "user_id bigint, movie_id bigint, prediction double")
+    database.append(scored)
+    database.append(scored)
     assert rows_of(database.read(spark)) == [row for row in rows for _ in range(2)]
 
 

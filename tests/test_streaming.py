@@ -33,7 +33,8 @@ def drain(spark, landing):
 def recommender(spark):
     """Movies 1 to 4 share a genre, and the newer is the better. Users 1 and 2 have profiles."""
     movies = [(movie, ["A"], movie) for movie in range(1, 5)]
-    catalogue = small_table(spark, movies, "movie_id bigint, genres array<string>, release_year int")
+    schema = "movie_id bigint, genres array<string>, release_year int"
+    catalogue = small_table(spark, movies, schema)
     profiles = small_table(spark, [(user, "F", 30, 1, "") for user in (1, 2)], schemas.VIEWERS)
     return Recommender(LinearRanker({"year": 1.0}), profiles, catalogue)
 
@@ -62,7 +63,7 @@ def test_a_batch_is_stored_once_and_a_failed_write_leaves_no_rows(spark, tmp_pat
     log = BatchLog(spark, str(tmp_path / "log"), "id bigint")
     assert log.read().isEmpty() and log.last().isEmpty()
     with pytest.raises(Exception, match="the write fails"):
-        log.append(0, spark.range(9).where(F.isnull(F.assert_true(F.col("id") < 8, "the write fails"))))
+        log.append(0, spark.range(9).where("assert_true(id < 8, 'the write fails') IS NULL"))
     log.append(0, spark.range(1))
     assert rows_of(log.append(0, spark.range(5))) == [(0,)]
     log.append(10, spark.range(7, 8))
@@ -76,7 +77,8 @@ def test_upserts_are_folded_into_snapshots(spark, tmp_path):
 
     table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", add_up, compact_after=2)
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
-        table.upsert(batch_id, small_table(spark, [(0, 1), (batch_id + 1, 1)], "id bigint, n bigint"))
+        changes = small_table(spark, [(0, 1), (batch_id + 1, 1)], "id bigint, n bigint")
+        table.upsert(batch_id, changes)
     assert list(table.snapshots.folders()) == [1, 3]
     assert rows_of(table.read()) == [(0, 5)] + [(n, 1) for n in range(1, 6)]
     superseded = table.superseded_folders()
@@ -156,7 +158,8 @@ def test_lists_are_published_once_across_a_crash(spark, tmp_path, landing, drain
     database = ServingDatabase.embedded(spark)
 
     def job():
-        return ListRefresh(spark, str(tmp_path / "job"), recommender, history, database, "each_batch")
+        folder = str(tmp_path / "job")
+        return ListRefresh(spark, folder, recommender, history, database, "each_batch")
 
     land(landing, 100, [(1, 1, 5.0, 0), (3, 1, 5.0, 0)])
     land(landing, 200, [(1, 3, 1.0, 0), (2, 3, 1.0, 0)])
@@ -165,8 +168,9 @@ def test_lists_are_published_once_across_a_crash(spark, tmp_path, landing, drain
     drain(job())
     finished = drain(job())
 
-    assert offers(finished.result()) == {(100, 1): [3, 2], (200, 1): [2], (200, 2): [4, 2, 1]}
-    assert rows_of(database.read(spark).select(finished.result().columns)) == rows_of(finished.result())
+    served = finished.result()
+    assert offers(served) == {(100, 1): [3, 2], (200, 1): [2], (200, 2): [4, 2, 1]}
+    assert rows_of(database.read(spark).select(served.columns)) == rows_of(served)
     assert finished.log.read().count() == 5
     # The late folder left user 1 with nothing unseen, so their older list must not be served.
     assert offers(finished.current_lists()) == {(2,): [4, 2, 1]}
@@ -187,5 +191,6 @@ def test_idle_users_are_refreshed_only_on_request(spark, tmp_path, recommender):
     history = small_table(spark, [], schemas.RATINGS)
     for batch_id, (user, due) in enumerate([(1, "latest"), (2, "latest"), (2, "everyone")]):
         job = ListRefresh(spark, str(tmp_path), recommender, history, due=due)
-        job.handle(small_table(spark, [(user, 1, 5.0, 0, batch_id)], schemas.LANDED_RATINGS), batch_id)
+        batch = small_table(spark, [(user, 1, 5.0, 0, batch_id)], schemas.LANDED_RATINGS)
+        job.handle(batch, batch_id)
     assert list(offers(job.result())) == [(0, 1), (1, 2), (2, 1), (2, 2)]
