@@ -13,6 +13,7 @@ from matinee.jobs.workspace import Workspace
 from matinee.models.factors import FactorModel
 from matinee.session import build_session
 from matinee.sources.database import ServingDatabase
+from matinee.sources.files import require_absent
 from matinee.sources.scratch import scratch_scope
 from matinee.sources.tables import read_table, write_table
 
@@ -31,6 +32,7 @@ def _train(spark: SparkSession, workspace: Workspace, options: argparse.Namespac
 
 
 def _use(spark: SparkSession, workspace: Workspace, options: argparse.Namespace) -> None:
+    require_absent(spark, options.output)
     ratings = read_table(spark, options.ratings or workspace.test, schemas.RATINGS)
     if options.model == "rank":
         result = models.use_rank(spark, workspace, ratings)

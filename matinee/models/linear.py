@@ -159,6 +159,8 @@ def fit_ranker(
     # MLlib runs the plan of its input four times, which would repeat both joins.
     examples.persist()
     try:
+        if examples.isEmpty():
+            raise ValueError("no rating has the features to learn from")
         model = regression.fit(examples)
     finally:
         examples.unpersist()

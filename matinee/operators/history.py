@@ -63,8 +63,11 @@ def seen_by_active_users(history: DataFrame, recent: DataFrame) -> DataFrame:
 
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
-    """The candidates whose user has not rated their movie."""
-    return candidates.join(seen, PAIR, "left_anti")
+    """The candidates whose user has not rated their movie.
+
+    Pairs of ids compress so well that Spark would take a large history for one it can broadcast.
+    """
+    return candidates.join(seen.hint("merge"), PAIR, "left_anti")
 
 
 def last_rated(ratings: DataFrame) -> DataFrame:

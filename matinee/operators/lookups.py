@@ -20,11 +20,11 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
-    """The frequent values of each key column, from one pass in bounded memory."""
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+    """The hashes of each key column's frequent values, null included, found in bounded memory."""
     if not keys:
         return {}
-    sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0)
+    sample = rows.select([F.xxhash64(key).alias(key) for key in keys]).sample(_SAMPLE_SHARE, seed=0)
     return dict(zip(keys, sample.freqItems(keys, HOT_SHARE).first()))
 
 
@@ -32,11 +32,11 @@ def attach(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFram
     """Join each table to the rows on the column that its keyword names.
 
     A table that is small enough is broadcast by Spark. For any other, the rows' hot keys are looked
-    for first, which reads the rows once more. Rows with a hot or null key are then dealt out to all
-    tasks, each of which gets a copy of the table's rows for that key. `how` may be any kind of join
-    that keeps no unmatched rows of the table.
+    for first, which reads the rows once more. Rows with a hot key are then dealt out to all tasks,
+    each of which gets a copy of the table's rows for that key. `how` may be any kind of join that
+    keeps no unmatched rows of the table.
     """
-    hot = _hot_values(rows, [key for key, table in tables.items() if not _will_be_broadcast(table)])
+    hot = _hot_hashes(rows, [key for key, table in tables.items() if not _will_be_broadcast(table)])
     tasks = task_count(rows)
     if hot:
         # The partition separates exact copies. Unlike a random number, it is the same on a retry.
@@ -46,7 +46,8 @@ def attach(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFram
         if key not in hot:
             rows = rows.join(table, key, how)
             continue
-        is_hot = F.isnull(key) | F.col(key).isin([value for value in hot[key] if value is not None])
+        # Equal keys only hash alike if both sides have the same type.
+        is_hot = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)).isin(hot[key])
         salted = rows.withColumn("salt", F.when(is_hot, F.col("share")).otherwise(0))
         salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
         rows = salted.join(table.withColumn("salt", salts), [key, "salt"], how).drop("salt")

@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -110,7 +110,13 @@ def test_constant_ratings_give_a_constant_ranker(spark, space):
     expected = {"intercept": 3.3, **dict.fromkeys(space.names, 0)}
     assert moments.ridge().weights == pytest.approx(expected)
     assert moments.r2(moments.ridge()) is None
-    assert Moments.of(space.examples(ratings.limit(0)), space.names).rmse(moments.ridge()) is None
+
+
+def test_no_examples_give_no_error_measure_and_no_ranker(spark, space):
+    unusable = rating_table(spark, [(404, 1, 3.0)])
+    assert Moments.of(space.examples(unusable), space.names).rmse(LinearRanker({})) is None
+    with pytest.raises(ValueError, match="no rating"):
+        fit_ranker(unusable, space)
 
 
 def test_pairs_without_features_are_dropped_kept_or_refused(spark, space):
@@ -160,7 +166,7 @@ def test_cutting_a_hot_movie_into_shards_changes_nothing(spark):
     trainer = FactorTrainer(rating_table(spark, ratings), cells_per_tile=400, cells_per_shard=16)
     assert trainer.user_side.has_shards and trainer.movie_side.has_shards
     start = trainer.random_start(rank=4)
-    model = next(trainer.iterate(start, precision="double"))
+    model = trainer.iterate(start, iterations=1, precision="double")
 
     users = solve_side_by_numpy(ratings, dict(start.collect()))
     movies = solve_side_by_numpy([(movie, user, value) for user, movie, value in ratings], users)
