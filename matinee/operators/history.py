@@ -37,12 +37,12 @@ def distinct_users(*tables: DataFrame) -> DataFrame:
     return users.dropna().distinct()
 
 
-def active_users(recent: DataFrame) -> DataFrame:
-    """The users of some recent ratings, stored for use with `user_history`.
+def active_users(ratings: DataFrame) -> DataFrame:
+    """The users of some ratings, as a stored table to filter others by.
 
-    Once their number is known, Spark filters the history without a shuffle if they are few.
+    Once their number is known, Spark filters without a shuffle if they are few.
     """
-    return materialize(distinct_users(recent), "active-users")
+    return materialize(distinct_users(ratings), "active-users")
 
 
 def user_history(ratings: DataFrame, users: DataFrame) -> DataFrame:

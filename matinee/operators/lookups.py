@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.partitioning import task_count
@@ -28,27 +28,38 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     return dict(zip(keys, sample.freqItems(keys, HOT_SHARE).first()))
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
+) -> DataFrame:
+    """Join on the keys, dealing the rows whose key `is_hot` out to all tasks.
+
+    Each task gets a copy of the table's rows for the hot keys, so those must be few. A table that
+    Spark will broadcast needs none of this. `how` may be any kind of join that keeps no unmatched
+    rows of the table.
+    """
+    if _will_be_broadcast(table):
+        return rows.join(table, list(keys), how)
+    tasks = task_count(rows)
+    # The partition separates exact copies. Unlike a random number, it is the same on a retry.
+    share = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), F.lit(tasks))
+    salted = rows.withColumn("salt", F.when(is_hot, share.cast("int")).otherwise(0))
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+    return salted.join(table.withColumn("salt", salts), [*keys, "salt"], how).drop("salt")
+
+
 def attach(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
     """Join each table to the rows on the column that its keyword names.
 
-    A table that is small enough is broadcast by Spark. For any other, the rows' hot keys are looked
-    for first, which reads the rows once more. Rows with a hot key are then dealt out to all tasks,
-    each of which gets a copy of the table's rows for that key. `how` may be any kind of join that
-    keeps no unmatched rows of the table.
+    Unless all tables are small enough for Spark to broadcast, the rows are read once more to find
+    their hot keys, which are then salted.
     """
-    hot = _hot_hashes(rows, [key for key, table in tables.items() if not _will_be_broadcast(table)])
-    tasks = task_count(rows)
-    if hot:
-        # The partition separates exact copies. Unlike a random number, it is the same on a retry.
-        share = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), F.lit(tasks))
-        rows = rows.withColumn("share", share.cast("int"))
+    large = [key for key, table in tables.items() if not _will_be_broadcast(table)]
+    hot = _hot_hashes(rows, large)
     for key, table in tables.items():
-        if key not in hot:
+        if key in hot:
+            # Equal keys only hash alike if both sides have the same type.
+            hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+            rows = salted_join(rows, table, [key], hashed.isin(hot[key]), how)
+        else:
             rows = rows.join(table, key, how)
-            continue
-        # Equal keys only hash alike if both sides have the same type.
-        is_hot = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)).isin(hot[key])
-        salted = rows.withColumn("salt", F.when(is_hot, F.col("share")).otherwise(0))
-        salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
-        rows = salted.join(table.withColumn("salt", salts), [key, "salt"], how).drop("salt")
-    return rows.drop("share")
+    return rows

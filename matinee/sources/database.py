@@ -48,6 +48,9 @@ class ServingDatabase:
         """A new in-memory Derby database, which only this process sees, for local trials."""
         if not runs_locally(spark):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors reach")
+        # Left alone, Derby would write a log file into the working directory.
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.System.setProperty("derby.stream.error.method", no_log)
         return cls(f"jdbc:derby:memory:matinee{uuid.uuid4().hex};create=true", connections=2)
 
     def append(self, rows: DataFrame) -> None:

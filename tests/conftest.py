@@ -42,7 +42,6 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("OFF")
-    session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
     yield session
     session.stop()
 
