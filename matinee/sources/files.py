@@ -1,6 +1,7 @@
 """Folder operations and small JSON files, on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,10 +31,11 @@ def numbered_folders(spark: SparkSession, path: str, column: str) -> dict[int, s
     system, location = resolve(spark, path)
     if not system.exists(location):
         return {}
-    prefix = f"{column}="
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-    return {number: f"{path}/{prefix}{number}" for number in numbers}
+    # The listing comes over as one string, since asking for each name is a call into the JVM.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    numbers = sorted(map(int, re.findall(rf"/{column}=(-?[0-9]+)[,}}]", listing)))
+    return {number: f"{path}/{column}={number}" for number in numbers}
 
 
 def publish_folder(spark: SparkSession, staged: str, target: str) -> None:

@@ -16,7 +16,7 @@ from matinee.operators.history import active_users, exclude_seen, rated_pairs, u
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import small_table
 from matinee.streaming.job import StreamJob
-from matinee.streaming.tables import HISTORY, BatchLog, UpsertTable
+from matinee.streaming.tables import HISTORY, BatchLog, CompactedLog, UpsertTable
 
 
 class _Aside(NamedTuple):
@@ -53,13 +53,13 @@ class PairCounts(StreamJob):
         self.busy_from = busy_from
         entries = "user_id bigint, movie_id bigint, in_history boolean"
         counts = "movie_a bigint, movie_b bigint, common_users bigint, gained bigint"
-        self.entries = BatchLog(spark, f"{folder}/entries", entries)
+        self.entries = CompactedLog(spark, f"{folder}/entries", entries)
         self.aside = BatchLog(spark, f"{folder}/aside", "user_id bigint, movie_count bigint")
         self.counts = UpsertTable(spark, f"{folder}/counts", counts, _add_up)
 
     def start_from(self, history: DataFrame) -> Self:
         """Count the ratings from before the stream, unless an earlier run has done so."""
-        if not self.counts.changes.folders():
+        if not self.counts.folders():
             self.handle(history, HISTORY)
         return self
 
@@ -88,7 +88,7 @@ class PairCounts(StreamJob):
         self.counts.upsert(batch_id, changes)
 
     def result(self) -> DataFrame:
-        counts, batch_id = self.counts.read(), self.counts.changes.last_id()
+        counts, batch_id = self.counts.read(), self.counts.last_id()
         user_id = self._aside_after(batch_id).user_id
         if user_id is not None:
             own = self._entries_of(user_id, batch_id).select("movie_id", "in_history")

@@ -76,7 +76,8 @@ class AggregateJob(StreamJob):
 
     def start_from(self, history: DataFrame) -> Self:
         """Take in the rows from before the stream, unless an earlier run has done so."""
-        self.process(history, HISTORY)
+        if not self.table.folders():
+            self.process(history, HISTORY)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from matinee.operators.history import active_users, combine_ratings, user_histor
 from matinee.operators.lookups import attach
 from matinee.sources.tables import small_table
 from matinee.streaming.job import AggregateJob, StreamJob
-from matinee.streaming.tables import HISTORY, BatchLog, UpsertTable
+from matinee.streaming.tables import HISTORY, BatchLog, CompactedLog, UpsertTable
 
 
 class RankerErrors(AggregateJob):
@@ -77,7 +77,7 @@ class RidgeUpdates(StreamJob):
 
     def start_from(self, history: DataFrame) -> Self:
         """Fit the ratings from before the stream, unless an earlier run has done so."""
-        if HISTORY not in self.weights.folders():
+        if HISTORY not in self.weights:
             self.process(history, HISTORY)
         return self
 
@@ -109,7 +109,7 @@ class UserFoldIn(StreamJob):
     ):
         super().__init__(spark, folder)
         self.history, self.movie_factors, self.penalty = history, movie_factors, penalty
-        self.log = BatchLog(spark, f"{folder}/log", schemas.RATINGS)
+        self.log = CompactedLog(spark, f"{folder}/log", schemas.RATINGS)
         schema = "user_id bigint, rating_count bigint, factors array<double>"
         self.factors = UpsertTable(spark, f"{folder}/factors", schema, self._newest)
 

@@ -12,12 +12,15 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.files import numbered_folders, publish_folder
+from matinee.sources.files import exists, numbered_folders, publish_folder
 from matinee.sources.tables import small_table
 
 # The batch id under which a job stores what it starts from. Spark counts micro-batches from 0.
 HISTORY = -1
 
+COMPACT_AFTER = 32
+_COMPACTED_TIERS = 3
+
 
 class BatchLog:
     """An append-only table, partitioned by micro-batch. It reads as empty until it is written."""
@@ -25,30 +28,40 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def folders(self) -> dict[int, str]:
-        """The folder of each stored batch, by ascending id."""
-        return numbered_folders(self.spark, self.path, "batch_id")
+    def __contains__(self, batch_id: int) -> bool:
+        return exists(self.spark, self._folder(batch_id))
+
+    def folders(self, through: float = math.inf) -> dict[int, str]:
+        """The folder of each stored batch up to an id, by ascending id."""
+        stored = numbered_folders(self.spark, self.path, "batch_id")
+        return {batch_id: path for batch_id, path in stored.items() if batch_id <= through}
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the batch unless it is stored already, and return it as stored."""
-        if batch_id not in self.folders():
+        if batch_id not in self:
             staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
             rows.write.parquet(staged)
-            publish_folder(self.spark, staged, f"{self.path}/batch_id={batch_id}")
-        return self.read(after=batch_id - 1, through=batch_id)
+            publish_folder(self.spark, staged, self._folder(batch_id))
+        return self.batch(batch_id)
 
-    def read(self, after: float = -math.inf, through: float = math.inf) -> DataFrame:
-        """The rows of all batches, or of those in a range of ids."""
-        return self._scan(path for n, path in self.folders().items() if after < n <= through)
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one stored batch."""
+        return self._scan([self._folder(batch_id)])
 
-    def last_id(self, through: float = math.inf) -> float:
-        """The greatest stored id up to `through`, or minus infinity if there is none."""
-        return max((n for n in self.folders() if n <= through), default=-math.inf)
+    def read(self, through: float = math.inf) -> DataFrame:
+        """The rows of all batches up to an id."""
+        return self._scan(self.folders(through).values())
+
+    def last_id(self) -> float:
+        """The greatest stored id, or minus infinity if there is none."""
+        return max(self.folders(), default=-math.inf)
 
     def last(self, through: float = math.inf) -> DataFrame:
-        """The rows of the batch `last_id`."""
-        batch_id = self.last_id(through)
-        return self.read(after=batch_id - 1, through=batch_id)
+        """The rows of the latest batch up to an id."""
+        return self._scan(list(self.folders(through).values())[-1:])
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         if paths := list(folders):
@@ -56,12 +69,64 @@ class BatchLog:
         return small_table(self.spark, [], self.schema)
 
 
-class UpsertTable:
+class CompactedLog(BatchLog):
+    """A log for reading whole, again and again, however many small batches it has taken.
+
+    Every `compact_after` batches are copied into one part, every `compact_after` such parts into a
+    larger one, and so on. A read then opens few folders, and a row is rewritten only a few times.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, compact_after: int = COMPACT_AFTER
+    ):
+        super().__init__(spark, path, schema)
+        self.compact_after = compact_after
+        self.tiers = [
+            BatchLog(spark, f"{path}/_compacted/{tier}", schema) for tier in range(_COMPACTED_TIERS)
+        ]
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        for below, tier in enumerate(self.tiers):
+            parts = self._parts_in_use(batch_id - 1)[below]
+            if len(parts) < self.compact_after:
+                break
+            tier.append(max(parts), self._combine(parts.values()).hint("rebalance"))
+        return super().append(batch_id, rows)
+
+    def read(self, through: float = math.inf) -> DataFrame:
+        tiers = self._parts_in_use(through)
+        return self._combine(path for parts in tiers for path in parts.values())
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that `read` no longer opens, for a retention policy to expire."""
+        return [
+            path
+            for log, in_use in zip([self, *self.tiers], self._parts_in_use(math.inf))
+            for batch_id, path in log.folders().items()
+            if batch_id not in in_use
+        ]
+
+    def _combine(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan(folders)
+
+    def _parts_in_use(self, through: float) -> list[dict[int, str]]:
+        """The batches, then each tier's parts, that no larger part covers.
+
+        A part has the id of the last batch in it.
+        """
+        found, covered = [], -math.inf
+        for log in reversed([self, *self.tiers]):
+            parts = {n: path for n, path in log.folders(through).items() if n > covered}
+            covered = max(parts, default=covered)
+            found.insert(0, parts)
+        return found
+
+
+class UpsertTable(CompactedLog):
     """A keyed table whose upserts cost only as much as the batch.
 
-    `merge` reduces any mix of old and new rows to the current ones, in whatever order and however
-    often it is applied. Changes are stored as they come and merged when read. Every `compact_after`
-    batches they are folded into a snapshot, so that a read never has many parts to merge.
+    Changes are stored as they come, and merged when they are compacted or read. `merge` reduces any
+    mix of old and new rows to the current ones, in whatever order and however often it is applied.
     """
 
     def __init__(
@@ -70,27 +135,14 @@ class UpsertTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 32,
+        compact_after: int = COMPACT_AFTER,
     ):
-        self.changes = BatchLog(spark, f"{path}/changes", schema)
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self.merge, self.compact_after = merge, compact_after
+        super().__init__(spark, path, schema, compact_after)
+        self.merge = merge
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Take in a batch's changes; a batch that was taken in before changes nothing."""
-        self.changes.append(batch_id, rows)
-        folded = self.snapshots.last_id()
-        pending = [n for n in self.changes.folders() if n > folded]
-        if len(pending) >= self.compact_after:
-            self.snapshots.append(pending[-1], self.read())
+        self.append(batch_id, rows)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        folded = self.snapshots.last_id()
-        return self.merge(self.snapshots.last(folded).union(self.changes.read(after=folded)))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer use, for a retention policy to expire."""
-        folded = self.snapshots.last_id()
-        logs = (self.changes, self.snapshots)
-        return [path for log in logs for n, path in log.folders().items() if n < folded]
+    def _combine(self, folders: Iterable[str]) -> DataFrame:
+        return self.merge(self._scan(folders))

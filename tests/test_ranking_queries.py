@@ -89,9 +89,17 @@ def test_the_training_report_accounts_for_all_features_and_examples(spark, table
         dict(tables.rows(f"SELECT name, value FROM result WHERE section = '{section}'"))
         for section in ("weight", "train", "test")
     )
-    features, labels = examples(tables, OLD_EXAMPLES)
-    assert len(weights.keys() - {"intercept", "tv1", "tv2", "tv3"}) == features.shape[1]
-    assert train["examples"] + test["examples"] == len(labels)
+    # The feature table takes its one-hot slots from the users that it stores, not from all viewers.
+    flags = tables.rows(
+        f"""WITH {CATALOGUE}, stored AS (FROM viewers WHERE gender IS NOT NULL AND occupation >= 0)
+        SELECT 'genre=' || genre FROM movie_genres
+        UNION SELECT 'occupation=' || unnest(range(max(occupation))) FROM stored
+        UNION (SELECT 'gender=' || gender FROM stored
+               GROUP BY gender ORDER BY count(*), gender DESC OFFSET 1)"""
+    )
+    numbers = {"intercept", "age", "year", "tv1", "tv2", "tv3"}
+    assert set(weights) == numbers | {name for (name,) in flags}
+    assert train["examples"] + test["examples"] == len(tables.arrow(OLD_EXAMPLES))
     assert 0 < train["r2"] < 1
     assert test["rmse"] == pytest.approx(train["rmse"], rel=0.05)
 

@@ -71,19 +71,22 @@ def test_a_batch_is_stored_once_and_a_failed_write_leaves_no_rows(spark, tmp_pat
     assert rows_of(spark.read.parquet(log.path)) == [(0, 0), (7, 10)]
 
 
-def test_upserts_are_folded_into_snapshots(spark, tmp_path):
+def test_upserts_are_compacted_into_ever_larger_parts(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
     table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", add_up, compact_after=2)
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 6):
         changes = small_table(spark, [(0, 1), (batch_id + 1, 1)], "id bigint, n bigint")
         table.upsert(batch_id, changes)
-    assert list(table.snapshots.folders()) == [1, 3]
-    assert rows_of(table.read()) == [(0, 5)] + [(n, 1) for n in range(1, 6)]
-    superseded = table.superseded_folders()
-    assert len(superseded) == 4
-    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+    assert [list(tier.folders()) for tier in table.tiers] == [[1, 3, 5], [3], []]
+    assert rows_of(table.read()) == [(0, 7)] + [(n, 1) for n in range(1, 8)]
+    assert rows_of(table.read(through=2)) == [(0, 3), (1, 1), (2, 1), (3, 1)]
+
+    superseded, opened = table.superseded_folders(), table.read().inputFiles()
+    assert len(superseded) == 8
+    assert not any(folder in file for folder in superseded for file in opened)
+    assert spark.read.parquet(table.path).count() == 14
 
 
 def test_the_log_takes_only_parquet_files_of_numbered_folders(spark, tmp_path, landing, drain):
@@ -149,7 +152,7 @@ def test_the_cut_into_deliveries_does_not_matter(spark, awkward, tmp_path):
     ratings = read_input(spark, awkward.folder, "new_ratings")
     job = BatchReport(spark, str(tmp_path))
     awkward.keep(replay_ratings(ratings, job, deliveries=None))
-    assert len(job.table.changes.folders()) == 5
+    assert len(job.table.folders()) == 5
     awkward.assert_same("SELECT * FROM result", streams_sql.LANDED_BATCH_REPORT)
 
 
