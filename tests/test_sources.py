@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from matinee import schemas
+from matinee.concurrency import run_together
 from matinee.sources import files, raw_files
 from matinee.sources.database import SETTING_PREFIX, ServingDatabase
 from matinee.sources.libsvm import read_libsvm, write_libsvm
@@ -117,3 +118,13 @@ def test_a_scope_releases_only_the_scratch_that_was_made_in_it(spark):
         assert list(shared.glob("matinee-inner-*"))
     assert not list(shared.glob("matinee-inner-*"))
     assert outer.count() == 3
+
+
+def test_steps_that_run_together_share_the_scope_and_pass_on_errors(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with scratch_scope(spark):
+        with pytest.raises(ZeroDivisionError):
+            run_together(spark, lambda: 1 / 0, lambda: materialize(spark.range(3), "beside"))
+        assert list(shared.glob("matinee-beside-*"))
+    assert not list(shared.glob("matinee-beside-*"))
+    assert run_together(spark, lambda: 1, lambda: 2) == [1, 2]
