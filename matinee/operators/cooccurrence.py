@@ -10,7 +10,6 @@ of a blockbuster are split further by user.
 """
 
 import math
-from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import constant_array
 from matinee.operators.partitioning import by_tile, tile_count
 from matinee.sources.scratch import materialize
-from matinee.sources.tables import small_table
 
 PAIRS_PER_TILE = 4_000_000
 MOVIE_PAIR = ["movie_a", "movie_b"]
@@ -87,15 +86,15 @@ def _count_tile(rows: pa.Table) -> pa.Table:
     )
 
 
-def _hot_block_shards(baskets: DataFrame, blocks: int) -> list[tuple[int, int]]:
-    """Each block with over twice its fair share of entries, and into how many parts to cut it."""
-    loads = dict(baskets.groupBy("block").agg(F.sum(F.size("movies"))).collect())
-    shards = []
-    for kind in {block // blocks for block in loads}:
-        alike = {block: load for block, load in loads.items() if block // blocks == kind}
-        limit = 2 * fmean(alike.values())
-        shards += [(block, math.ceil(load / limit)) for block, load in alike.items()]
-    return [(block, count) for block, count in shards if count > 1]
+def _shard_counts(baskets: DataFrame, blocks: int) -> list[int]:
+    """Into how many parts to cut each block, so that none has over twice its fair share."""
+    if blocks <= 2:
+        return [1] * 2 * blocks
+    loads = np.zeros((2, blocks))
+    for block, load in baskets.groupBy("block").agg(F.sum(F.size("movies"))).collect():
+        loads[divmod(block, blocks)] = load
+    limits = np.maximum(2 * loads.mean(axis=1, keepdims=True), 1)
+    return np.maximum(np.ceil(loads / limits), 1).astype(int).ravel().tolist()
 
 
 def count_pairs(
@@ -118,10 +117,9 @@ def count_pairs(
     movies = F.sort_array(F.collect_list("movie_id")).alias("movies")
     baskets = _with_counted(entries).groupBy("user_id", block.alias("block")).agg(movies)
     baskets = materialize(baskets, "baskets")
-    hot = _hot_block_shards(baskets, blocks) if blocks > 2 else []
-    shard_table = small_table(entries.sparkSession, hot, "block bigint, shards bigint")
-    baskets = baskets.join(shard_table, "block", "left").fillna({"shards": 1})
-    baskets = baskets.select("user_id", "block", "movies", "shards")
+    shard_counts = _shard_counts(baskets, blocks)
+    own_shards = F.get(constant_array(shard_counts, "bigint"), F.col("block").cast("int"))
+    baskets = baskets.select("user_id", "block", "movies", own_shards)
 
     left, right = (
         baskets.toDF("user_id", f"{side}_block", f"{side}_movies", f"{side}_shards")
@@ -145,7 +143,7 @@ def count_pairs(
         )
     )
     counts = by_tile(rows, stride).applyInArrow(_count_tile, _COUNTS)
-    if not hot:
+    if max(shard_counts) == 1:
         return counts
     summed = counts.groupBy(*MOVIE_PAIR).agg(F.sum("common_users").alias("common_users"))
     return summed.where(F.col("common_users") >= min_common)

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from matinee.concurrency import run_together
 from matinee.defaults import SEED
 from matinee.functions.ratings import tie_key
 from matinee.operators.cooccurrence import frequent_pairs, join_both_movies
@@ -18,6 +19,7 @@ from matinee.operators.history import rated_pairs, user_history
 from matinee.operators.lookups import attach
 from matinee.operators.ordering import top_k
 from matinee.operators.partitioning import task_count
+from matinee.schemas import PAIR
 from matinee.sources.scratch import materialize
 
 # Movies per stored piece of a user's set, and candidates checked per level of depth.
@@ -81,18 +83,21 @@ def similar_users(
     pieces = materialize(pieces, "set-pieces")
 
     pilots = sizes.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(pilot_count).select("user_id")
+    pilots = materialize(pilots, "pilots")
 
-    def pilot_total(neighbours: DataFrame) -> float:
-        return neighbours.join(pilots, "user_id").agg(F.sum("similarity")).first()[0] or 0.0
+    def nearest_of(candidates: DataFrame) -> DataFrame:
+        return materialize(_nearest(_checked(candidates, pieces), "user_id", k), "similar-users")
 
-    true_total = pilot_total(_nearest(_all_similarities(pilots, entries), "user_id", k))
     depth = k + 2
-    while True:
-        checked = _checked(_candidates(entries, depth), pieces)
-        found = materialize(_nearest(checked, "user_id", k), "similar-users")
-        if pilot_total(found) >= quality * true_total - 1e-6:
-            return found.select("user_id", "list_rank", "neighbour_id", "similarity")
+    found, rivals = run_together(
+        ratings.sparkSession,
+        lambda: nearest_of(_candidates(entries, depth)),
+        lambda: nearest_of(_rival_candidates(pairs, pilots)),
+    )
+    while _share_found(found.join(pilots, "user_id"), rivals, k) < quality - 1e-9:
         depth *= 3
+        found = nearest_of(_candidates(entries, depth))
+    return found.select("user_id", "list_rank", "neighbour_id", "similarity")
 
 
 def _by_piece(entries: DataFrame) -> GroupedData:
@@ -101,16 +106,25 @@ def _by_piece(entries: DataFrame) -> GroupedData:
     return dealt.groupBy("user_id", "size", "piece")
 
 
-def _all_similarities(users: DataFrame, entries: DataFrame) -> DataFrame:
-    """The similarity of a few users to everyone who shares a movie with them."""
-    partners = entries.selectExpr("movie_id", "user_id AS neighbour_id", "size AS neighbour_size")
-    return (
-        attach(partners, movie_id=materialize(user_history(entries, users), "pilot-entries"))
-        .where(F.col("user_id") != F.col("neighbour_id"))
-        .groupBy("user_id", "neighbour_id", "size", "neighbour_size")
-        .count()
-        .select("user_id", "neighbour_id", _cosine("count", "size", "neighbour_size"))
-    )
+def _rival_candidates(pairs: DataFrame, pilots: DataFrame) -> DataFrame:
+    """Everyone who shares with a pilot any movie but that pilot's most popular one.
+
+    Of those who share only that movie, the best are its nominees, which the search finds or beats.
+    So these and the search's own results always hold a pilot's true neighbours.
+    """
+    own = user_history(pairs, pilots)
+    counted = own.join(pairs.groupBy("movie_id").count(), "movie_id")
+    asked = own.join(top_k(counted, 1, ["user_id"], [F.desc("count"), "movie_id"]), PAIR, "anti")
+    partners = pairs.withColumnRenamed("user_id", "neighbour_id")
+    met = attach(partners, movie_id=materialize(asked, "pilot-entries"))
+    return met.where(F.col("user_id") != F.col("neighbour_id")).drop("movie_id").distinct()
+
+
+def _share_found(found: DataFrame, rivals: DataFrame, k: int) -> float:
+    """The summed similarity of the neighbours found, over that of the true ones."""
+    true = _nearest(found.unionByName(rivals).drop("list_rank").distinct(), "user_id", k)
+    share = found.agg(F.sum("similarity") / true.agg(F.sum("similarity")).scalar()).first()[0]
+    return 1.0 if share is None else share
 
 
 def _tally(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
@@ -148,9 +162,8 @@ def _checked(candidates: DataFrame, pieces: DataFrame) -> DataFrame:
     """The candidates' similarity over their whole sets."""
     own = pieces.select("user_id", "size", "movies")
     theirs = own.toDF("neighbour_id", "neighbour_size", "neighbour_movies")
-    # A blockbuster's nominees are hot keys. Their join comes first, where Spark can split it.
     return (
-        candidates.join(theirs, "neighbour_id")
+        attach(materialize(candidates, "candidates"), neighbour_id=theirs)
         .join(own, "user_id")
         .groupBy("user_id", "neighbour_id", "size", "neighbour_size")
         .agg(F.sum(F.size(F.array_intersect("movies", "neighbour_movies"))).alias("common"))

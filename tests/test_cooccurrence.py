@@ -88,3 +88,15 @@ def test_the_user_search_goes_deeper_when_small_sets_mislead_it(spark):
     passers_by = {(100 + 4 * movie + copy, movie) for movie in range(16) for copy in range(4)}
     found = similar_users(small_table(spark, twins | passers_by, PAIRS), k=1, piece_size=6)
     assert rows_of(found.where("user_id < 30").select("similarity").distinct()) == [(1.0,)]
+
+
+def test_the_user_search_is_exact_when_asked_for_full_quality(spark):
+    entries = random_entries(150, 25, 4) | {(user, -1) for user in range(50, 200)}
+    sets = {user: {movie for other, movie in entries if other == user} for user, _ in entries}
+    expected = []
+    for user, own in sorted(sets.items()):
+        others = (movies for other, movies in sets.items() if other != user)
+        cosines = [len(own & movies) / (len(own) * len(movies)) ** 0.5 for movies in others]
+        expected += sorted(cosines, reverse=True)[:3]
+    found = similar_users(small_table(spark, entries, PAIRS), k=3, quality=1, pilot_count=200)
+    assert [row[-1] for row in rows_of(found)] == pytest.approx(expected)
