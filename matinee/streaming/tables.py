@@ -74,6 +74,7 @@ class CompactedLog(BatchLog):
 
     Every `compact_after` batches are copied into one part, every `compact_after` such parts into a
     larger one, and so on. A read then opens few folders, and a row is rewritten only a few times.
+    The history is large to begin with, and is never rewritten.
     """
 
     def __init__(
@@ -88,6 +89,7 @@ class CompactedLog(BatchLog):
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         for below, tier in enumerate(self.tiers):
             parts = self._parts_in_use(batch_id - 1)[below]
+            parts.pop(HISTORY, None)
             if len(parts) < self.compact_after:
                 break
             tier.append(max(parts), self._combine(parts.values()).hint("rebalance"))
@@ -116,8 +118,9 @@ class CompactedLog(BatchLog):
         """
         found, covered = [], -math.inf
         for log in reversed([self, *self.tiers]):
-            parts = {n: path for n, path in log.folders(through).items() if n > covered}
-            covered = max(parts, default=covered)
+            stored = log.folders(through)
+            parts = {n: path for n, path in stored.items() if n > covered or n == HISTORY}
+            covered = max([covered, *parts])
             found.insert(0, parts)
         return found
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from matinee import schemas
 from matinee.models.linear import LinearRanker
 from matinee.operators.recommend import Recommender
-from matinee.plans import streams_sql
+from matinee.plans import inputs, streams_sql
 from matinee.sources.database import ServingDatabase
-from matinee.sources.tables import read_input, small_table
+from matinee.sources.tables import read_input, read_inputs, small_table
 from matinee.streaming.landing import rating_stream
-from matinee.streaming.popularity import TrendingMovies
+from matinee.streaming.learning import RidgeUpdates, UserFoldIn
+from matinee.streaming.popularity import AudienceEstimates, TrendingMovies
 from matinee.streaming.ratings import BatchReport, LatestRatings, RatingLog
 from matinee.streaming.refresh import ListRefresh
 from matinee.streaming.replay import replay_ratings
-from matinee.streaming.tables import BatchLog, UpsertTable
+from matinee.streaming.tables import HISTORY, BatchLog, UpsertTable
 from tests.support import land, rows_of, session_settings
 
 
@@ -76,17 +77,17 @@ def test_upserts_are_compacted_into_ever_larger_parts(spark, tmp_path):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
     table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", add_up, compact_after=2)
-    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 6):
+    for batch_id in (HISTORY, 0, 1, 2, 2, 3, 4, 4, 5, 6):
         changes = small_table(spark, [(0, 1), (batch_id + 1, 1)], "id bigint, n bigint")
         table.upsert(batch_id, changes)
     assert [list(tier.folders()) for tier in table.tiers] == [[1, 3, 5], [3], []]
-    assert rows_of(table.read()) == [(0, 7)] + [(n, 1) for n in range(1, 8)]
-    assert rows_of(table.read(through=2)) == [(0, 3), (1, 1), (2, 1), (3, 1)]
+    assert rows_of(table.read()) == [(0, 9)] + [(n, 1) for n in range(1, 8)]
+    assert rows_of(table.read(through=2)) == [(0, 5), (1, 1), (2, 1), (3, 1)]
 
     superseded, opened = table.superseded_folders(), table.read().inputFiles()
     assert len(superseded) == 8
     assert not any(folder in file for folder in superseded for file in opened)
-    assert spark.read.parquet(table.path).count() == 14
+    assert spark.read.parquet(table.path).count() == 16
 
 
 def test_the_log_takes_only_parquet_files_of_numbered_folders(spark, tmp_path, landing, drain):
@@ -148,6 +149,24 @@ def test_a_crash_and_replay_count_nothing_twice(spark, tmp_path, landing, drain,
     assert rows_of(drain(kind(spark, folder)).result()) == expected
 
 
+@pytest.mark.parametrize("kind", [RidgeUpdates, UserFoldIn, AudienceEstimates])
+def test_restarting_from_the_history_and_replaying_change_no_model(spark, awkward, tmp_path, kind):
+    history, batch, factors = read_inputs(
+        spark, awkward.folder, "ratings", "new_ratings", "movie_factors"
+    )
+
+    def result_of_a_run():
+        if kind is UserFoldIn:
+            job = kind(spark, str(tmp_path), history, factors)
+        else:
+            space = [inputs.feature_space(spark, awkward.folder)] if kind is RidgeUpdates else []
+            job = kind(spark, str(tmp_path), *space).start_from(history)
+        job.handle(batch, 0)
+        return rows_of(job.result())
+
+    assert result_of_a_run() == result_of_a_run() != []
+
+
 def test_the_cut_into_deliveries_does_not_matter(spark, awkward, tmp_path):
     ratings = read_input(spark, awkward.folder, "new_ratings")
     job = BatchReport(spark, str(tmp_path))
