@@ -38,15 +38,15 @@ def tile_count(rows: DataFrame, work: float, least: float, most: float) -> int:
     return max(1, needed, min(cores, int(work // least)))
 
 
-def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
-    """Group by the numbered `tile` column, dealing tiles to tasks in turn.
+def by_tile(rows: DataFrame, tiles: int, column: str = "tile") -> GroupedData:
+    """Group by a column of tile numbers, dealing tiles to tasks in turn.
 
     Tiles are few and equally costly, so hashing them would leave some tasks idle.
     """
     tasks = max(1, min(tiles, task_count(rows)))
     # Naming the columns afresh lets two groupings of the same table be cogrouped.
-    dealt = rows.toDF(*rows.columns).withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+    dealt = rows.toDF(*rows.columns).withColumn("task", F.pmod(column, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", column)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
