@@ -11,14 +11,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matinee.operators.partitioning import task_count
+
 # Working on a batch takes about thirty times its size in memory.
 BATCH_BYTES = 2 << 20
 
+_ROW_OVERHEAD_BYTES = 64
+
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that operators read, with a null text made empty."""
+def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """The two columns that operators read, with a null text made empty, and any more."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *more)
+
+
+def with_others(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, and all columns but the text in a struct `others`, where no name can clash."""
+    numbered = docs.toDF(*(f"_{at}" for at in range(len(docs.columns))))
+    doc_id, text = (f"_{docs.columns.index(name)}" for name in ("doc_id", "text"))
+    return numbered.select(
+        F.col(doc_id).cast("bigint").alias("doc_id"),
+        F.col(text).cast("string").alias("text"),
+        F.struct(*numbered.drop(text).columns).alias("others"),
+    )
+
+
+def restore_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Undo `with_others` for a table that had these columns."""
+    columns = [F.col("others")[field] for field in rows.schema["others"].dataType.names]
+    columns.insert(names.index("text"), F.col("text"))
+    return rows.select(*columns).toDF(*names)
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -28,13 +50,21 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Lists, NumPy arrays and Arrow arrays as one batch of the given types."""
-    arrays = [
-        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-        for column, field in zip(columns, schema, strict=True)
-    ]
+    arrays = [_typed(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _typed(column: Sequence, kind: pa.DataType) -> pa.Array:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
+
+
+def arrow_table(values: Sequence, schema: pa.Schema) -> pa.Table:
+    """The same as a table, which is what a function of a group returns."""
+    return pa.Table.from_batches([record_batch(values, schema)])
+
+
 def size_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into ranges whose sizes add up to `limit`; a larger item stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -84,8 +114,44 @@ def describe_text(text: Column, compute: Callable[[pa.Array], Sequence], fields:
     return describe(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def block_count(rows: DataFrame, block_bytes: int) -> int:
-    """How many blocks of about `block_bytes` the rows' texts fill; one at least."""
-    row_overhead = 64
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + row_overhead
-    return max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_bytes))
+def deal_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Add `block`, dealing the documents into blocks of about so many bytes; and how many there are.
+
+    Copies of a text have different ids, so they spread over all blocks.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
+    blocks = max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_bytes))
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))), blocks
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.RecordBatch, np.ndarray], Sequence],
+    columns: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Turn batches of whole groups, given with the groups' offsets, into the given columns.
+
+    This suits very many small groups, which would be slow to hand to Python one by one. The keys
+    must be numbers, and the caller must have bounded the size of a group.
+    """
+    schema = arrow_schema(columns)
+
+    def offsets_in(batch: pa.RecordBatch) -> np.ndarray:
+        differs = np.any([np.diff(batch[key].to_numpy()) != 0 for key in keys], axis=0)
+        return np.r_[0, np.flatnonzero(differs) + 1, len(batch)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group = None
+        for batch in filter(len, batches):
+            held = batch if last_group is None else pa.concat_batches([last_group, batch])
+            offsets = offsets_in(held)[:-1]
+            last_group = held.slice(offsets[-1])
+            if offsets[-1]:
+                yield record_batch(compute(held.slice(0, offsets[-1]), offsets), schema)
+        if last_group is not None:
+            yield record_batch(compute(last_group, offsets_in(last_group)), schema)
+
+    grouped = rows.repartition(task_count(rows), *keys).sortWithinPartitions(*keys, *order)
+    return grouped.mapInArrow(run, columns)

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import byte_bpe, packing
+from matinee.llm.html_extraction import Extractor, self_labelled
+from matinee.llm.jaccard_join import link_documents
+from matinee.llm.katz import KatzModel
 from matinee.llm.labelled import is_held_out, labelled_sample
 from matinee.llm.quality import QualityModel
+from matinee.llm.substring_dedup import remove_repeats
 from matinee.llm.tokenizing import JsonTokenizer, bare_words, id_count, tokenizer_file
+from matinee.llm.top_k_search import MTreeIndex, quantize
 from matinee.llm.toxicity import ToxicityModel
 from matinee.operators.partitioning import spread
 from matinee.sources.tables import input_path, read_table
@@ -16,6 +21,10 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 MAX_TRUSTED_DOCUMENTS = 200_000
 TOXICITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -72,3 +81,39 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts, its likelihood ratio, and whether it is kept."""
     docs = read_corpus(spark, sf_dir)
     return fit_quality(spark, sf_dir, docs).judge(docs)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to earlier ones, and a digest of the words that it keeps."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    return remove_repeats(read_corpus(spark, sf_dir).select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"), "removed"
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = read_corpus(spark, sf_dir, "embeddings").select(
+        F.col("vec_id").cast("bigint").alias("id"),
+        quantize(F.col("embedding"), VECTOR_SCALE).alias("vector"),
+    )
+    queries = vectors.where(F.col("id") % QUERY_EVERY == 0)
+    return MTreeIndex.build(vectors).search(queries, NEIGHBOURS).withColumnRenamed("id", "vec_id")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of nine tenths of the corpus."""
+    held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
+    scored = KatzModel.fit(read_corpus(spark, sf_dir), learn=~held_out).score()
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many documents it is linked to."""
+    return link_documents(read_corpus(spark, sf_dir))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, by a labeller that is trained on the crawl's own prose."""
+    pages = read_corpus(spark, sf_dir, "pages")
+    return Extractor.fit(self_labelled(pages)).extract(pages)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -22,6 +23,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_edge)
+
+
 def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each list's sum, which does not depend on the lists around it."""
     kind = np.float64 if values.dtype.kind == "f" else np.int64
@@ -76,3 +84,8 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 def matrix_rows(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow array of lists."""
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def rows_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An Arrow array of lists that are all `width` long, as a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)

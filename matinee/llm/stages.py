@@ -1,20 +1,44 @@
 """Stored intermediate results that leave nothing else behind."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.scratch import scratch_folder, scratch_scope
 from matinee.sources.tables import write_table
 
-# Left alone, Spark keeps shuffle files until its driver happens to collect garbage.
+# Left alone, Spark keeps shuffle files until it happens to collect garbage.
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
+class Stage(ExitStack):
+    """A `with` block whose scratch tables are removed at its end, but for those given to `keep`."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__()
+        self._folder, self._numbers = scratch_folder(spark, label), count()
+        self.enter_context(scratch_scope(spark))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store the rows for use after the block."""
+        return _write(rows, f"{self._folder}/{next(self._numbers)}")
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows to the shared folder, where they outlive any executor, and read them back."""
+    return _write(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    with _settings(rows.sparkSession, _WHILE_STORING):
+        return write_table(rows, path)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}
@@ -25,15 +49,3 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
-
-
-def store_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write what `build` returns to the shared folder, and drop the tables it made on the way."""
-    path = scratch_folder(spark, label)
-    with scratch_scope(spark), _settings(spark, _WHILE_STORING):
-        return write_table(build(), path)
-
-
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the shared folder, where they outlive any executor, and read them back."""
-    return store_result(rows.sparkSession, label, lambda: rows)

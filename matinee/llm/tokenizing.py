@@ -6,7 +6,7 @@ which trainers read them.
 
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-from matinee.llm.batches import arrow_schema, id_and_text, record_batch, small_batches
+from matinee.llm.batches import id_and_text, small_batches
 from matinee.llm.ragged import binary_array, bytes_of, join_lists
 from matinee.llm.words import NON_SPACE, Words
 
@@ -91,18 +92,24 @@ class WordCache:
                 self._known.popitem()
 
 
-def encode_by_word(docs: DataFrame, cut: Cut, start_encoder: Callable[[], Encode]) -> DataFrame:
-    """`doc_id` and `token_ids` of every row, without a shuffle. Each task starts one encoder."""
-    columns = "doc_id bigint, token_ids binary"
-    schema = arrow_schema(columns)
+def encode_by_word(
+    docs: DataFrame, cut: Cut, start_encoder: Callable[[], Encode], keep: Sequence[str] = ()
+) -> DataFrame:
+    """`doc_id`, the columns to `keep` and `token_ids` of every row, without a shuffle.
+
+    Each task starts one encoder.
+    """
+    rows = id_and_text(docs, *keep)
+    columns = StructType([*rows.drop("text").schema, StructField("token_ids", BinaryType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = None
         for batch in small_batches(batches, limit=_BATCH_BYTES):
             cache = cache or WordCache(start_encoder())
-            yield record_batch([batch["doc_id"], cache.ids(*cut(batch["text"]))], schema)
+            ids = cache.ids(*cut(batch["text"])).cast(pa.binary())
+            yield batch.drop_columns("text").append_column("token_ids", ids)
 
-    return id_and_text(docs).mapInArrow(run, columns)
+    return rows.mapInArrow(run, columns)
 
 
 @dataclass(frozen=True)
@@ -117,8 +124,18 @@ class JsonTokenizer:
         """The name under which its counts are booked."""
         return Path(self.path).stem
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """`doc_id` and `token_ids` of every row, with no special tokens added."""
+    def count(self, docs: DataFrame) -> DataFrame:
+        """`doc_id`, `source`, `lang`, `tokenizer` and `n_tokens` of every row; 0 for a null text."""
+        return self.encode(docs, keep=("source", "lang")).select(
+            "doc_id",
+            "source",
+            "lang",
+            F.lit(self.version).alias("tokenizer"),
+            id_count("token_ids").alias("n_tokens"),
+        )
+
+    def encode(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """`doc_id`, the columns to `keep` and `token_ids` of every row; no special token is added."""
         definition = docs.sparkSession.sparkContext.broadcast(Path(self.path).read_bytes())
 
         def start_encoder() -> Encode:
@@ -127,7 +144,7 @@ class JsonTokenizer:
             tokenizer.no_padding()
             return lambda words: _encode_words(tokenizer, words)
 
-        return encode_by_word(docs, self.cut, start_encoder)
+        return encode_by_word(docs, self.cut, start_encoder, keep)
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
