@@ -87,7 +87,7 @@ class KatzModel:
         """
         blocks = self.corpus if docs is None else self._encode(docs)
         first = _UnigramModel.of(self.vocabulary.unigrams)
-        higher = {table.order: (table.layout, table.discounts) for table in self.tables}
+        higher = {table.layout.order: (table.layout, table.discounts) for table in self.tables}
         schema = arrow_schema(_SCORES)
 
         def score_block(block: dict, answers: list[Columns]) -> pa.Table:
@@ -98,7 +98,7 @@ class KatzModel:
                 if order == 1:
                     return first.probability(word_counts)
                 layout, discounts = higher[order]
-                own = layout.distinct(tokens, order).of_token
+                own = layout.distinct(tokens).of_token
                 counts, totals, backoff = read_answers(answers[order - 2])
                 seen = discounts.probability(counts, totals)[own]
                 return np.where(seen > 0, seen, backoff[own] * probability(order - 1))
@@ -124,22 +124,23 @@ class KatzModel:
     def _next_table(self) -> NgramTable:
         """Count the next order. Each n-gram takes along what its backoff weight will need."""
         first, order = _UnigramModel.of(self.vocabulary.unigrams), len(self.tables) + 2
-        layout = Layout.of(first.unigrams, self.sizes.shard_tokens, self.sizes.fan_out)
+        below = self.tables[-1] if self.tables else None
+        layout = Layout.of(order, first.unigrams, self.sizes, below and below.frequent)
+        shorter = below and below.layout
 
         def count_block(block: dict, answers: list[Columns | None]) -> pa.Table:
             tokens = Tokens.of(block, only_learned=True)
-            ngrams = layout.distinct(tokens, order)
-            if answers and len(tokens.ids):
-                shorter = layout.distinct(tokens, order - 1).of_token[ngrams.places]
-                lower = [column[shorter] for column in answers[0][:2]]
+            ngrams = layout.distinct(tokens)
+            if shorter and len(tokens.ids):
+                suffixes = shorter.distinct(tokens).of_token[ngrams.places]
+                lower = [column[suffixes] for column in answers[0][:2]]
             else:
-                lower = [first.unigrams.of(ngrams.words[-1]), np.full_like(ngrams.places, first.total)]
+                word_counts = first.unigrams.of(ngrams.words[-1])
+                lower = [word_counts, np.full_like(word_counts, first.total)]
             entries = [*ngrams.words, np.bincount(ngrams.of_token), *lower]
             return layout.shards.send(block["block"], ngrams.shards, entries)
 
         with Stage(self.corpus.rows.sparkSession, f"{order}-grams") as stage:
-            below = self.tables[-1:]
-            answers = [table.look_up(self.corpus, only_learned=True) for table in below]
+            answers = [below.look_up(self.corpus, only_learned=True)] if below else []
             sent = self.corpus.without("doc_ids").with_answers(answers, count_block, PARCELS)
-            lower_discounts = below[0].discounts if below else first.discounts
-            return NgramTable.fit(order, layout, lower_discounts, sent, stage)
+            return NgramTable.fit(layout, (below or first).discounts, sent, stage)

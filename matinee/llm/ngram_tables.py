@@ -2,14 +2,15 @@
 
 A shard holds its contexts with their totals and backoff weights, and the words that follow each with
 their counts. The words after a frequent context are dealt over several shards, so no shard outgrows
-a task; only the sums of such contexts cross shards.
+a task. The number of such contexts is bounded, and every shard is given their totals and weights.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import arrow_schema, arrow_table
@@ -19,24 +20,28 @@ from matinee.llm.ragged import (
     find_sorted,
     list_array,
     list_sums,
-    matrix_rows,
     offsets_of,
     owners_of,
     run_offsets,
 )
 from matinee.llm.stages import Stage, store
-from matinee.llm.token_blocks import END, START, Blocks, ShardedTable, Unigrams
-from matinee.llm.words import GOLDEN, MIXERS
+from matinee.llm.token_blocks import END, START, Blocks, ShardedTable, Sizes, Unigrams
+from matinee.llm.words import GOLDEN, mix
 from matinee.operators.partitioning import by_tile, collect_sum
 
-_COUNTED = "shard bigint, ngrams binary, count_of_counts array<bigint>"
-_PART = "place: bigint, context: array<bigint>, total: bigint, freed: double, lower: double"
-_PAGES = f"shard bigint, contexts binary, followers binary, parts array<struct<{_PART}>>"
-_WHOLES = "shard bigint, wholes binary"
-_SUMS = ("total", "freed", "lower")
+# Parts of contexts are made large enough that no more contexts than this have several.
+MAX_FREQUENT_CONTEXTS = 1 << 22
 
-# A context is dealt out in parts of at most this share of a shard.
 _PARTS_PER_SHARD = 4
+_SUMS = ("total", "freed", "lower")
+_COUNTED = (
+    "shard bigint, ngrams binary, count_of_counts array<bigint>,"
+    " frequent array<struct<key: bigint, count: bigint>>"
+)
+_PAGES = (
+    "shard bigint, contexts binary, followers binary,"
+    " parts array<struct<key: bigint, total: bigint, freed: double, lower: double>>"
+)
 
 
 def sortable_codes(columns: Columns) -> np.ndarray:
@@ -96,81 +101,102 @@ class Ngrams:
     of_token: np.ndarray
 
 
+def _keys(words: Columns) -> np.ndarray:
+    """A 64-bit hash of each row of ids."""
+    hashes = np.zeros(len(words[0]), np.uint64)
+    for ids in words:
+        hashes = mix(hashes + ids.view(np.uint64) + GOLDEN)
+    return hashes.view(np.int64)
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Which shard has an n-gram. A context has as many parts as the rarest of its words."""
+    """Which shard has an n-gram of one order.
+
+    A context has one part for every `part_tokens` occurrences. Those with several are listed by
+    their ascending `keys`; they consist of frequent words, whose ids are below `rare_ids`.
+    """
 
+    order: int
     shards: Receivers
-    parts_of_id: np.ndarray
+    part_tokens: int
+    rare_ids: int
+    keys: np.ndarray
+    parts: np.ndarray
 
     @classmethod
-    def of(cls, unigrams: Unigrams, shard_tokens: int, fan_out: int) -> "Layout":
-        """Enough shards for all tokens; only the few ids with several parts are listed."""
-        part_tokens = max(1, shard_tokens // _PARTS_PER_SHARD)
-        listed = END + 2 + unigrams.sizes[unigrams.counts > part_tokens].sum()
-        ids = np.arange(min(listed, unigrams.first_ids[-1]))
-        counts = unigrams.of(np.where(ids == START, END, ids))
-        parts = np.append(np.maximum(-(-counts // part_tokens), 1), 1)
-        return cls(Receivers(unigrams.tokens // shard_tokens + 1, fan_out), parts)
-
-    def parts(self, context: Columns) -> np.ndarray:
-        """Into how many parts the words after each context are dealt."""
-        return np.minimum.reduce([self.parts_of_id.take(ids, mode="clip") for ids in context])
-
-    def distinct(self, tokens: Tokens, order: int) -> Ngrams:
+    def of(cls, order: int, unigrams: Unigrams, sizes: Sizes, shorter: pa.Table | None) -> "Layout":
+        """From the `key` and `count` of the frequent n-grams one word shorter, if those are no words."""
+        shards = Receivers(unigrams.tokens // sizes.shard_tokens + 1, sizes.fan_out)
+        part_tokens = max(sizes.shard_tokens // _PARTS_PER_SHARD, unigrams.tokens // MAX_FREQUENT_CONTEXTS + 1)
+        is_frequent = unigrams.counts[END + 1 :] > part_tokens
+        ids = np.arange(END + 1 + unigrams.sizes[END + 1 :][is_frequent].sum())
+        if shorter is None:
+            keys, counts = _keys([ids[END:]]), unigrams.of(ids[END:])
+        else:
+            keys, counts = (column.to_numpy() for column in shorter.columns)
+        keys = np.append(keys, _keys([np.array([START])] * (order - 1)))
+        parts = -(-np.append(counts, unigrams.counts[END]) // part_tokens)
+        listed = np.flatnonzero(parts > 1)
+        listed = listed[np.argsort(keys[listed])]
+        return cls(order, shards, part_tokens, len(ids), keys[listed], parts[listed])
+
+    def frequent(self, context: Columns) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose context has several parts, and where each is listed."""
+        rows = np.flatnonzero(np.maximum.reduce(context) < self.rare_ids)
+        listed = find_sorted(self.keys, _keys([ids[rows] for ids in context]))
+        return rows[listed >= 0], listed[listed >= 0]
+
+    def distinct(self, tokens: Tokens) -> Ngrams:
         """The n-grams of a block, each once, in the order in which they are sent."""
-        *context, word = words = tokens.ngrams(order)
-        hashes = (word % self.parts(context)).view(np.uint64)
-        for ids in context:
-            hashes = (hashes * MIXERS[0] + ids.view(np.uint64)) * GOLDEN
-        shards = ((hashes >> 32) * self.shards.count >> 32).view(np.int64)
+        *context, word = words = tokens.ngrams(self.order)
+        shards = (_keys(context) & 0x7FFFFFFF) * self.shards.count >> 31
+        rows, listed = self.frequent(context)
+        shards[rows] = (shards[rows] + word[rows] % self.parts[listed]) % self.shards.count
         places, of_token = _distinct(sortable_codes([shards, *words]))
         return Ngrams(shards[places], [ids[places] for ids in words], places, of_token)
 
 
 @dataclass(frozen=True)
 class NgramTable:
-    """The stored shards of one order, and that order's discounts."""
+    """The stored shards of one order, and what little is known of it as a whole.
+
+    `wholes` are the totals and backoff weights of the contexts that the layout lists, and `frequent`
+    are the n-grams that the next order will have to list.
+    """
 
-    order: int
     layout: Layout
     discounts: Discounts
     rows: DataFrame
+    wholes: tuple[np.ndarray, np.ndarray]
+    frequent: pa.Table
 
     @classmethod
-    def fit(
-        cls, order: int, layout: Layout, lower: Discounts, sent: DataFrame, stage: Stage
-    ) -> "NgramTable":
+    def fit(cls, layout: Layout, lower: Discounts, sent: DataFrame, stage: Stage) -> "NgramTable":
         """Add up entries of: the words, a count, and the count and total of the shorter n-gram."""
-        shards = layout.shards
-        counted_schema, page_schema = arrow_schema(_COUNTED), arrow_schema(_PAGES)
-        by_shard = by_tile(shards.delivered(sent), shards.count, "address")
-        summed = by_shard.applyInArrow(lambda own: _add_up(own, counted_schema), _COUNTED)
-        counted = store(summed, "ngram-counts")
+        add_up = partial(_add_up, layout.part_tokens, arrow_schema(_COUNTED))
+        by_shard = by_tile(layout.shards.delivered(sent), layout.shards.count, "address")
+        counted = store(by_shard.applyInArrow(lambda own: add_up(own), _COUNTED), "ngram-counts")
         discounts = Discounts.of(collect_sum(counted, "count_of_counts", KATZ_LIMIT + 2))
+        frequent = counted.select(F.inline("frequent")).toArrow()
 
-        def weigh(page: dict) -> pa.Table:
-            return _weigh(page, layout, discounts, lower, page_schema)
-
-        pages = stage.keep(map_pages(counted, weigh, _PAGES))
-        whole = Window.partitionBy("context")
-        sums = pages.select("shard", F.inline("parts")).withColumns(
-            {name: F.sum(name).over(whole) for name in _SUMS}
-        )
-        wholes = stage.keep(by_tile(sums, shards.count, "shard").applyInArrow(_weigh_wholes, _WHOLES))
-        rows = pages.drop("parts").unionByName(wholes, allowMissingColumns=True)
-        return cls(order, layout, discounts, rows)
+        weigh = partial(_weigh, layout, discounts, lower, arrow_schema(_PAGES))
+        pages = stage.keep(map_pages(counted.select("shard", "ngrams"), weigh, _PAGES))
+        by_context = pages.select(F.inline("parts")).groupBy("key")
+        sums = by_context.agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow().sort_by("key")
+        wholes = backoff_weights(*(sums[name].to_numpy() for name in _SUMS))
+        return cls(layout, discounts, pages.drop("parts"), wholes, frequent)
 
     def look_up(self, blocks: Blocks, only_learned: bool) -> DataFrame:
         """For each distinct n-gram of each block, the three columns that `read_answers` takes."""
-        layout, order = self.layout, self.order
+        layout = self.layout
 
         def questions(block: dict) -> tuple[np.ndarray, Columns]:
-            ngrams = layout.distinct(Tokens.of(block, only_learned), order)
+            ngrams = layout.distinct(Tokens.of(block, only_learned))
             return ngrams.shards, ngrams.words
 
-        table = ShardedTable(self.rows, layout.shards)
-        return store(blocks.ask(questions, table, _answer), f"{order}-gram-answers")
+        table, answer = ShardedTable(self.rows, layout.shards), partial(_answer, layout, self.wholes)
+        return store(blocks.ask(questions, table, answer), f"{layout.order}-gram-answers")
 
 
 def read_answers(answers: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,70 +209,62 @@ def _as_bits(weights: np.ndarray) -> np.ndarray:
     return weights.astype(np.float32).view(np.uint32).astype(np.int64)
 
 
-def _add_up(parcels: pa.Table, schema: pa.Schema) -> pa.Table:
-    _, entries = receive(parcels)
-    *words, counts, lower_counts, lower_totals = entries
+def _one_list(fields: dict[str, np.ndarray]) -> pa.Array:
+    items = pa.record_batch(fields).to_struct_array()
+    return list_array(items, np.array([0, len(items)]))
+
+
+def _add_up(part_tokens: int, schema: pa.Schema, parcels: pa.Table) -> pa.Table:
+    _, (*words, counts, lower_counts, lower_totals) = receive(parcels)
     places, index = _distinct(sortable_codes(words))
-    counts = np.bincount(index, counts).astype(np.int64)
-    columns = [*(ids[places] for ids in words), counts, lower_counts[places], lower_totals[places]]
-    row = [parcels["address"][0].as_py(), pack(columns), count_of_counts(counts)]
-    return arrow_table([[value] for value in row], schema)
+    words, counts = [ids[places] for ids in words], np.bincount(index, counts).astype(np.int64)
+    frequent = np.flatnonzero(counts > part_tokens)
+    columns = [
+        parcels["address"][:1],
+        [pack([*words, counts, lower_counts[places], lower_totals[places]])],
+        [count_of_counts(counts)],
+        _one_list({"key": _keys([ids[frequent] for ids in words]), "count": counts[frequent]}),
+    ]
+    return arrow_table(columns, schema)
 
 
 def _weigh(
-    page: dict, layout: Layout, discounts: Discounts, lower: Discounts, schema: pa.Schema
+    layout: Layout, discounts: Discounts, lower: Discounts, schema: pa.Schema, page: dict
 ) -> pa.Table:
     """A shard's counts by context, and the sums of the contexts that it has only a part of."""
     *context, word, counts, lower_counts, lower_totals = unpack(page["ngrams"])
     runs = run_offsets(sortable_codes(context))
     context = [ids[runs[:-1]] for ids in context]
-    sums = {
-        "total": list_sums(counts, runs),
-        "freed": list_sums(discounts.taken_from(counts), runs),
-        "lower": list_sums(lower.probability(lower_counts, lower_totals), runs),
-    }
-    totals, weights = backoff_weights(*sums.values())
-    partial = np.flatnonzero(layout.parts(context) > 1)
-    parts = {
-        "place": partial,
-        "context": matrix_rows(np.column_stack([ids[partial] for ids in context])),
-        **{name: values[partial] for name, values in sums.items()},
-    }
+    sums = [
+        list_sums(counts, runs),
+        list_sums(discounts.taken_from(counts), runs),
+        list_sums(lower.probability(lower_counts, lower_totals), runs),
+    ]
+    totals, weights = backoff_weights(*sums)
+    rows, listed = layout.frequent(context)
     columns = [
         [page["shard"]],
         [pack([*context, np.diff(runs), totals, _as_bits(weights)])],
         [pack([word, counts])],
-        list_array(pa.record_batch(parts).to_struct_array(), np.array([0, len(partial)])),
+        _one_list({"key": layout.keys[listed]} | {n: own[rows] for n, own in zip(_SUMS, sums)}),
     ]
     return arrow_table(columns, schema)
 
 
-def _weigh_wholes(sums: pa.Table) -> pa.Table:
-    totals, weights = backoff_weights(*(sums[name].to_numpy() for name in _SUMS))
-    wholes = pack([sums["place"].to_numpy(), totals, _as_bits(weights)])
-    return pa.table({"shard": sums["shard"][:1], "wholes": [wholes]})
-
-
-def _answer(shard: pa.Table, asked: Columns) -> Columns:
+def _answer(layout: Layout, wholes: Columns, shard: pa.Table, asked: Columns) -> Columns:
     *asked_context, asked_word = asked
-    no_penalty = _as_bits(np.ones(1))
-    if not len(shard):
-        nothing = np.zeros(len(asked_word), np.int64)
-        return [nothing, nothing, nothing + no_penalty]
-    stored = {name: shard[name].drop_null().to_pylist() for name in ("contexts", "followers", "wholes")}
-    *context, sizes, totals, weight_bits = unpack(*stored["contexts"])
-    word, counts = unpack(*stored["followers"])
-    if stored["wholes"]:
-        places, whole_totals, whole_bits = unpack(*stored["wholes"])
-        totals[places], weight_bits[places] = whole_totals, whole_bits
-    contexts = _find_rows(context, asked_context)
-    followers = _find_rows([owners_of(offsets_of(sizes)) + 1, word], [contexts + 1, asked_word])
-    is_seen = followers >= 0
-    return [
-        counts[followers] * is_seen,
-        totals[contexts] * is_seen,
-        np.append(weight_bits, no_penalty)[contexts] * ~is_seen,
-    ]
+    counts, totals = np.zeros((2, len(asked_word)), np.int64)
+    weight_bits = np.repeat(_as_bits(np.ones(1)), len(asked_word))
+    for page in shard.to_pylist():
+        *context, sizes, own_totals, own_bits = unpack(page["contexts"])
+        word, own_counts = unpack(page["followers"])
+        contexts = _find_rows(context, asked_context)
+        followers = _find_rows([owners_of(offsets_of(sizes)) + 1, word], [contexts + 1, asked_word])
+        counts, totals = own_counts[followers] * (followers >= 0), own_totals[contexts]
+        weight_bits = np.where(contexts >= 0, own_bits[contexts], weight_bits)
+    rows, listed = layout.frequent(asked_context)
+    totals[rows], weight_bits[rows] = wholes[0][listed], _as_bits(wholes[1])[listed]
+    return [counts, totals * (counts > 0), weight_bits * (counts == 0)]
 
 
 def _find_rows(table: Columns, wanted: Columns) -> np.ndarray:
