@@ -8,10 +8,14 @@ from matinee.llm.optimise import minimise, sigmoid
 
 # The price, in log-likelihood, of a unit of weight: a feature has to explain something that others
 # do not.
-SPARSITY = 0.2
+SPARSITY = 0.1
+
+# The prior on the bias: as if so many more instances without features were known to be negative.
+# Without it, a few short examples would leave very large bags positive for their size alone.
+QUIET_INSTANCES = 1_000_000
 
 _STEPS, _RATE = 400, 0.2
-_FIRST_BIAS, _FIRST_LEAK, _FIRST_WEIGHT = -8.0, -4.0, 1.0
+_FIRST_BIAS, _FIRST_LEAK, _FIRST_WEIGHT = -10.0, -4.0, 1.0
 _LOWEST_LOGIT = -14.0
 _PULL_TO_UNCALIBRATED = 1.0
 
@@ -61,7 +65,7 @@ class NoisyOr:
             hazards = model._hazards(logits, owners, plain)
             by_bag = np.where(labels, np.exp(-hazards) / np.expm1(-hazards), 1.0)
             by_instance = by_bag[owners] * sigmoid(logits)
-            by_bias = by_instance.sum() + by_bag @ plain * sigmoid(model.bias)
+            by_bias = by_instance.sum() + (by_bag @ plain + QUIET_INSTANCES) * sigmoid(model.bias)
             by_weight = np.bincount(bags.hit_features, by_instance[bags.hit_instances], features)
             return np.r_[by_bias, by_bag.sum() * sigmoid(model.leak), by_weight + SPARSITY]
 

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-# Adam's usual decay rates.
-_MOMENTUM, _SCALE_DECAY = 0.9, 0.999
+# Gradients of a whole sample have no noise to average out, so their scale is forgotten quickly.
+_MOMENTUM, _SCALE_DECAY = 0.9, 0.95
 
 
 def minimise(
