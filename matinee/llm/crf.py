@@ -65,7 +65,7 @@ class ChainModel:
         labels, label = [], best[1] > best[0]
         for choices in reversed(came_from):
             labels.append(label)
-            label = choices[label]
+            label = choices[int(label)]
         return labels[::-1]
 
 

@@ -28,6 +28,7 @@ _STOCK_PHRASE = re.compile(
 )
 _SHORT_TEXT = 200
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT_NOTE = re.compile(r"\b(category|has|no|tag|with|without)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Elements that sit inside an article's text rather than contain it.
@@ -68,6 +69,7 @@ def chain_of(html: str | None) -> Chain:
         prose[containers[at]] += len(blocks[at].text) * (1 - blocks[at].link_share)
     in_densest = _within(elements, max(prose, key=prose.get, default=None))
     by_title = _within(elements, None if title is None else containers[title])
+    in_either = in_densest | by_title
     has_article = any("article" in owns[at].tags for at in open_blocks)
     has_named_article = any("article" in owns[at].parts for at in open_blocks)
 
@@ -81,6 +83,8 @@ def chain_of(html: str | None) -> Chain:
             "open in named article": "article" in own.parts and not own.is_furniture,
             "in densest container": block.element in in_densest,
             "in title's container": block.element in by_title,
+            "in neither container": block.element not in in_either,
+            "last": at + 1 == len(blocks),
             "before title": title is not None and at < title,
             "title": at == title,
             "always": True,
@@ -106,8 +110,10 @@ def _text_features(block: Block) -> list[str]:
     ]
     if text[-1] in ".!?":
         features.append("ends a sentence")
-    if len(text) < _SHORT_TEXT and _STOCK_PHRASE.search(text.lower()):
+    if len(text) < _SHORT_TEXT and (phrase := _STOCK_PHRASE.search(text.lower())):
         features.append("stock heading" if block.element.box.tag in HEADINGS else "stock phrase")
+        if not phrase.start():
+            features.append("stock opening")
     return features
 
 
@@ -129,8 +135,12 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
         sizes[element.parent] += sizes[element]
         if element.tag in ("h1", "main") or element in around_title:
             around_title.add(element.parent)
-    large = (element for element in elements if 2 * sizes[element] > sizes[elements[0]])
-    return {element for element in large if element in around_title and element.tag != "header"}
+    return {
+        element
+        for element in around_title.intersection(elements)
+        if element.tag in ("article", "main") or 2 * sizes[element] > sizes[elements[0]]
+        if "header" not in _parts_named(element) and element.tag not in ("aside", "footer", "nav")
+    }
 
 
 def _ancestries(elements: list[Element], blocks: list[Block]) -> dict[Element, _Ancestry]:
@@ -155,7 +165,8 @@ def _parts_named(element: Element) -> set[str]:
     parts, attributes = {_PART_OF_WORD.get(element.tag)}, element.attributes
     if attributes:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        parts.update(_PART_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names))
+        words = _NAME_WORD.findall(_LAYOUT_NOTE.sub("", names))
+        parts.update(_PART_OF_WORD.get(word.lower()) for word in words)
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
             parts.add("hidden")
     return parts - {None}

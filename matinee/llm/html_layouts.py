@@ -44,6 +44,9 @@ class _Layout:
         if self._chance(0.6):
             middle = self._part("frame", middle)
         after = self._some("sidebar", "form", "notice", share=0.3) + self._some("footer", share=0.9)
+        if self._chance(0.12):
+            cells = f"<tr><td>{before}<tr><td>{self._links(2)}<td>{middle}"
+            return f"<table>{cells}<tr><td>{self._furniture('footer')}</table>{after}"
         return f"<html><body>{before}{middle}{after}</body></html>"
 
     def _chance(self, share: float) -> bool:
@@ -83,6 +86,8 @@ class _Layout:
             pieces.extend(self._comment() for _ in self._times(4))
         elif part not in ("menu", "sharing"):
             text = escape(self._words(self._random.choice((12, 30, 60))))
+            if phrases and self._chance(0.4):
+                text = f"{self._random.choice(phrases)} {text}"
             pieces.append(f"<p>{text}</p>" if self._chance(0.6) else text)
         return "".join(pieces)
 
@@ -106,6 +111,8 @@ class _Layout:
         end = self._some("sharing", "footer", "comment", share=0.12, must_name=True)
         if self._chance(0.1):
             return title.replace("header>", "div>") + self._part("article", body + end)
+        if self._chance(0.1):
+            return title.replace("header>", "div>") + body + end
         return self._part("article", title + body + end)
 
     def _passage(self, paragraph: str) -> str:
