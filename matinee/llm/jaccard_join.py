@@ -8,6 +8,7 @@ No pair is ever a row. A node is cut into cells and tiles of bounded size, and a
 per text: how many links it found, and the smallest id that they lead to.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -69,10 +70,12 @@ def link_documents(
         signed = store(map_batches(sized, sign, _SIGNED), "signatures")
         known = signed.where(F.col("doc_id").isNotNull())
         texts = _distinct_texts(known)
-        contenders = _contenders(texts, rows, forest.depth_for(threshold, recall))
+        depths = range(FULL_DEPTH, forest.depth_for(threshold, recall) - 1, -1)
+        contenders = _contenders(texts, rows, depths[-1])
+        leaves = store(_in_new_nodes(_leaves(contenders, depths)), "trie-leaves")
         found, weakest = [], []
-        for depth in range(FULL_DEPTH, -1, -1):
-            found.append(_links_at(contenders, _Level(forest, limits, threshold, depth)))
+        for depth in depths:
+            found.append(_links_at(contenders, leaves, _Level(forest, limits, threshold, depth)))
             weakest.extend(filter(None, found[-1].agg(F.min("weakest")).first()))
             if forest.recall(min(weakest, default=threshold), depth) >= recall:
                 break
@@ -109,26 +112,47 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     return store(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
 
 
-def _in_shared_nodes(texts: DataFrame, depth: int) -> DataFrame:
-    """A row for each text and tree in which its node has others too, with the node's `size`."""
-    leaves = texts.select("*", F.posexplode("labels").alias("tree", "label"))
-    members = leaves.withColumn("node", F.xxhash64("tree", F.col("label").bitwiseAND(prefix_mask(depth))))
-    sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    return attach(members, node=store(sizes, "trie-nodes"))
+def _leaves(texts: DataFrame, depths: Iterable[int]) -> DataFrame:
+    """Each text's `label` in each `tree`, and the `node` that it is under at each `depth`."""
+    labels = texts.select("text_id", F.posexplode("labels").alias("tree", "label"))
+    nodes = [
+        F.struct(
+            F.lit(depth).alias("depth"),
+            F.xxhash64("tree", F.lit(depth), labels.label.bitwiseAND(prefix_mask(depth))).alias("node"),
+        )
+        for depth in depths
+    ]
+    return labels.select("*", F.inline(F.array(*nodes)))
+
+
+def _in_new_nodes(leaves: DataFrame) -> DataFrame:
+    """The leaves of the nodes in which texts can meet for the first time, with the node's `size`.
+
+    Near copies fill a node of their own in most trees. Only the first of such nodes is needed.
+    """
+    nodes = leaves.groupBy("node").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("text_id")).alias("members"),
+        F.min(F.col("tree") - F.shiftleft("depth", 16)).alias("turn"),
+    )
+    by_members = nodes.where("size > 1").groupBy("members", "size")
+    first = by_members.agg(F.min_by("node", "turn").alias("node")).drop("members")
+    return attach(leaves, node=store(first, "trie-nodes"))
 
 
 def _contenders(texts: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
     """The texts that meet any other by the shortest prefix allowed, now with the `text` itself."""
-    met = _in_shared_nodes(texts.select("text_id", "labels"), depth).select("text_id").distinct()
+    met = _in_new_nodes(_leaves(texts, [depth])).select("text_id").distinct()
     wanted = store(texts.join(met, "text_id"), "contender-ids")
     key = ["doc_id", "digest"]
     return store(rows.join(wanted, key).dropDuplicates(key), "contenders")
 
 
-def _links_at(contenders: DataFrame, level: "_Level") -> DataFrame:
+def _links_at(contenders: DataFrame, leaves: DataFrame, level: "_Level") -> DataFrame:
     """Verify the pairs that first meet at one depth. Labels decide where a text is needed."""
     chunks = F.ceil(F.col("size") / level.limits.chunk_texts)
-    members = _in_shared_nodes(contenders.select("text_id", "bytes", "labels"), level.depth)
+    labels = contenders.select("text_id", "bytes", "labels")
+    members = leaves.where(F.col("depth") == level.depth).join(labels, "text_id")
     dealt = members.withColumn("chunk", F.pmod(F.xxhash64("text_id"), chunks))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1)))
     cells = paired.withColumns(
