@@ -6,6 +6,7 @@ free goes to one unknown word, so every distribution adds up to 1.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from matinee.llm.batches import arrow_schema, arrow_table
 from matinee.llm.good_turing import Discounts, backoff_weights, count_of_counts
 from matinee.llm.ngram_tables import Layout, NgramTable, Tokens, read_answers
-from matinee.llm.parcels import PARCELS, Columns
-from matinee.llm.ragged import list_sums
+from matinee.llm.parcels import PARCELS, Columns, map_pages, pack, unpack
+from matinee.llm.ragged import list_sums, owners_of
 from matinee.llm.stages import Stage
 from matinee.llm.token_blocks import Blocks, Sizes, Unigrams, Vocabulary, split_into_blocks
 
@@ -25,9 +26,9 @@ ORDER = 3
 # What the unigram baseline adds to every count.
 BASE_PSEUDO_COUNT = 0.1
 
-_SCORES = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double,"
-    " score double"
+_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+_PROGRESS = "block bigint, doc_ids array<bigint>, unseen binary, " + ", ".join(
+    f"{name} array<{kind}>" for name, kind in _SUMS.items()
 )
 
 
@@ -54,6 +55,53 @@ class _UnigramModel:
         return (counts + BASE_PSEUDO_COUNT) / (self.unigrams.tokens + BASE_PSEUDO_COUNT * outcomes)
 
 
+def _open_tokens(block: dict, order: int) -> Columns:
+    """The document and the n-gram of each token that has not found a seen n-gram yet."""
+    if "unseen" in block:
+        return unpack(block["unseen"])
+    tokens = Tokens.of(block, only_learned=False)
+    return [owners_of(tokens.offsets), *tokens.ngrams(order)]
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """One step of the recursion for all open tokens of a block. Only unseen n-grams go on."""
+
+    first: _UnigramModel
+    schema: pa.Schema
+
+    def back_off(self, layout: Layout, discounts: Discounts, block: dict, answers: Columns) -> pa.Table:
+        documents, *words = _open_tokens(block, layout.order)
+        counts, totals, weights = read_answers(answers)
+        factors = np.where(counts > 0, discounts.probability(counts, totals), weights)
+        own = layout.distinct(words).of_token
+        unseen = np.flatnonzero((counts == 0)[own])
+        shorter = pack([column[unseen] for column in (documents, *words[1:])])
+        return self._advanced(block, documents, np.log10(factors)[own], shorter)
+
+    def finish(self, block: dict) -> pa.Table:
+        documents, words = _open_tokens(block, 1)
+        factors = self.first.probability(self.first.unigrams.of(words))
+        return self._advanced(block, documents, np.log10(factors), None)
+
+    def _advanced(
+        self, block: dict, documents: np.ndarray, logs: np.ndarray, unseen: bytes | None
+    ) -> pa.Table:
+        row = block if "score" in block else block | self._first_sums(block)
+        row |= {"unseen": unseen, "score": row["score"] + np.bincount(documents, logs, len(row["score"]))}
+        return arrow_table([[row[name]] for name in self.schema.names], self.schema)
+
+    def _first_sums(self, block: dict) -> dict[str, np.ndarray]:
+        tokens = Tokens.of(block, only_learned=False)
+        counts = self.first.unigrams.of(tokens.ids)
+        return {
+            "n_tokens": np.diff(tokens.offsets),
+            "n_known": list_sums(counts > 0, tokens.offsets),
+            "base_score": list_sums(np.log10(self.first.baseline(counts)), tokens.offsets),
+            "score": np.zeros(len(block["doc_ids"])),
+        }
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """The vocabulary, the tables of orders 2 and up, and the corpus that they were fitted on."""
@@ -86,35 +134,18 @@ class KatzModel:
         null ids are scored like any other. If nothing was learned, every score is 0.
         """
         blocks = self.corpus if docs is None else self._encode(docs)
-        first = _UnigramModel.of(self.vocabulary.unigrams)
-        higher = {table.layout.order: (table.layout, table.discounts) for table in self.tables}
-        schema = arrow_schema(_SCORES)
-
-        def score_block(block: dict, answers: list[Columns]) -> pa.Table:
-            tokens = Tokens.of(block, only_learned=False)
-            word_counts = first.unigrams.of(tokens.ids)
-
-            def probability(order: int) -> np.ndarray:
-                if order == 1:
-                    return first.probability(word_counts)
-                layout, discounts = higher[order]
-                own = layout.distinct(tokens).of_token
-                counts, totals, backoff = read_answers(answers[order - 2])
-                seen = discounts.probability(counts, totals)[own]
-                return np.where(seen > 0, seen, backoff[own] * probability(order - 1))
-
-            columns = [
-                block["doc_ids"],
-                np.diff(tokens.offsets),
-                list_sums(word_counts > 0, tokens.offsets),
-                np.full(len(block["doc_ids"]), first.unigrams.tokens),
-                list_sums(np.log10(first.baseline(word_counts)), tokens.offsets),
-                list_sums(np.log10(probability(len(higher) + 1)), tokens.offsets),
-            ]
-            return arrow_table(columns, schema)
-
-        answers = [table.look_up(blocks, only_learned=False) for table in self.tables]
-        return blocks.with_answers(answers, score_block, _SCORES)
+        unigrams = self.vocabulary.unigrams
+        scorer = _Scorer(_UnigramModel.of(unigrams), arrow_schema(_PROGRESS))
+        for table in reversed(self.tables):
+            with Stage(blocks.rows.sparkSession, "partial-scores") as stage:
+                order = table.layout.order
+                answers = table.look_up(blocks, lambda block, n=order: _open_tokens(block, n)[1:])
+                step = partial(scorer.back_off, table.layout, table.discounts)
+                blocks = replace(blocks, rows=stage.keep(blocks.with_answers(answers, step, _PROGRESS)))
+        finished = map_pages(blocks.rows, scorer.finish, _PROGRESS)
+        rows = finished.select(F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), *_SUMS)))
+        learned = F.lit(unigrams.tokens).cast("bigint").alias("train_tokens")
+        return rows.select("doc_id", "n_tokens", "n_known", learned, "base_score", "score")
 
     def _encode(self, docs: DataFrame) -> Blocks:
         with Stage(docs.sparkSession, "token-blocks") as stage:
@@ -128,19 +159,25 @@ class KatzModel:
         layout = Layout.of(order, first.unigrams, self.sizes, below and below.frequent)
         shorter = below and below.layout
 
-        def count_block(block: dict, answers: list[Columns | None]) -> pa.Table:
-            tokens = Tokens.of(block, only_learned=True)
-            ngrams = layout.distinct(tokens)
-            if shorter and len(tokens.ids):
-                suffixes = shorter.distinct(tokens).of_token[ngrams.places]
-                lower = [column[suffixes] for column in answers[0][:2]]
+        def count_block(block: dict, answers: Columns = ()) -> pa.Table:
+            words = Tokens.of(block, only_learned=True).ngrams(order)
+            ngrams = layout.distinct(words)
+            *context, word = ngrams.words
+            if shorter:
+                suffixes = shorter.distinct(words[1:]).of_token[ngrams.places]
+                counts, totals = (column[suffixes] for column in read_answers(answers)[:2])
             else:
-                word_counts = first.unigrams.of(ngrams.words[-1])
-                lower = [word_counts, np.full_like(word_counts, first.total)]
-            entries = [*ngrams.words, np.bincount(ngrams.of_token), *lower]
+                counts, totals = first.unigrams.of(word), np.full_like(word, first.total)
+            entries = [*ngrams.words, np.bincount(ngrams.of_token), counts, layout.shortfall(context, totals)]
             return layout.shards.send(block["block"], ngrams.shards, entries)
 
-        with Stage(self.corpus.rows.sparkSession, f"{order}-grams") as stage:
-            answers = [below.look_up(self.corpus, only_learned=True)] if below else []
-            sent = self.corpus.without("doc_ids").with_answers(answers, count_block, PARCELS)
+        def suffixes_of(block: dict) -> Columns:
+            return Tokens.of(block, only_learned=True).ngrams(order - 1)
+
+        corpus = self.corpus.without("doc_ids")
+        with Stage(corpus.rows.sparkSession, f"{order}-grams") as stage:
+            if below:
+                sent = corpus.with_answers(below.look_up(corpus, suffixes_of), count_block, PARCELS)
+            else:
+                sent = map_pages(corpus.rows, count_block, PARCELS)
             return NgramTable.fit(layout, (below or first).discounts, sent, stage)

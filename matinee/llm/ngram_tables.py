@@ -5,6 +5,7 @@ their counts. The words after a frequent context are dealt over several shards,
 a task. The number of such contexts is bounded, and every shard is given their totals and weights.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -118,6 +119,7 @@ class Layout:
     """
 
     order: int
+    unigrams: Unigrams
     shards: Receivers
     part_tokens: int
     rare_ids: int
@@ -139,7 +141,7 @@ class Layout:
         parts = -(-np.append(counts, unigrams.counts[END]) // part_tokens)
         listed = np.flatnonzero(parts > 1)
         listed = listed[np.argsort(keys[listed])]
-        return cls(order, shards, part_tokens, len(ids), keys[listed], parts[listed])
+        return cls(order, unigrams, shards, part_tokens, len(ids), keys[listed], parts[listed])
 
     def frequent(self, context: Columns) -> tuple[np.ndarray, np.ndarray]:
         """The rows whose context has several parts, and where each is listed."""
@@ -147,9 +149,18 @@ class Layout:
         listed = find_sorted(self.keys, _keys([ids[rows] for ids in context]))
         return rows[listed >= 0], listed[listed >= 0]
 
-    def distinct(self, tokens: Tokens) -> Ngrams:
+    def shortfall(self, context: Columns, totals: np.ndarray) -> np.ndarray:
+        """Turn the totals of the shorter contexts into what they lack of their bound, and back.
+
+        A context is no commoner than its last word, so for trigrams this is one bit.
+        """
+        if self.order == 2:
+            return self.unigrams.tokens + 1 - totals
+        return self.unigrams.of(np.where(context[-1] == START, END, context[-1])) + 1 - totals
+
+    def distinct(self, words: Columns) -> Ngrams:
         """The n-grams of a block, each once, in the order in which they are sent."""
-        *context, word = words = tokens.ngrams(self.order)
+        *context, word = words
         shards = (_keys(context) & 0x7FFFFFFF) * self.shards.count >> 31
         rows, listed = self.frequent(context)
         shards[rows] = (shards[rows] + word[rows] % self.parts[listed]) % self.shards.count
@@ -173,7 +184,7 @@ class NgramTable:
 
     @classmethod
     def fit(cls, layout: Layout, lower: Discounts, sent: DataFrame, stage: Stage) -> "NgramTable":
-        """Add up entries of: the words, a count, and the count and total of the shorter n-gram."""
+        """Add up entries of: the words, a count, and the shorter n-gram's count and shortfall."""
         add_up = partial(_add_up, layout.part_tokens, arrow_schema(_COUNTED))
         by_shard = by_tile(layout.shards.delivered(sent), layout.shards.count, "address")
         counted = store(by_shard.applyInArrow(lambda own: add_up(own), _COUNTED), "ngram-counts")
@@ -187,12 +198,12 @@ class NgramTable:
         wholes = backoff_weights(*(sums[name].to_numpy() for name in _SUMS))
         return cls(layout, discounts, pages.drop("parts"), wholes, frequent)
 
-    def look_up(self, blocks: Blocks, only_learned: bool) -> DataFrame:
+    def look_up(self, blocks: Blocks, ngrams_of: Callable[[dict], Columns]) -> DataFrame:
         """For each distinct n-gram of each block, the three columns that `read_answers` takes."""
         layout = self.layout
 
         def questions(block: dict) -> tuple[np.ndarray, Columns]:
-            ngrams = layout.distinct(Tokens.of(block, only_learned))
+            ngrams = layout.distinct(ngrams_of(block))
             return ngrams.shards, ngrams.words
 
         table, answer = ShardedTable(self.rows, layout.shards), partial(_answer, layout, self.wholes)
@@ -201,7 +212,7 @@ class NgramTable:
 
 def read_answers(answers: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each n-gram's count, its context's total if it was seen, and else the backoff weight."""
-    counts, totals, weight_bits = answers
+    counts, totals, weight_bits = answers if len(answers) else np.zeros((3, 0), np.int64)
     return counts, totals, weight_bits.astype(np.uint32).view(np.float32)
 
 
@@ -215,13 +226,13 @@ def _one_list(fields: dict[str, np.ndarray]) -> pa.Array:
 
 
 def _add_up(part_tokens: int, schema: pa.Schema, parcels: pa.Table) -> pa.Table:
-    _, (*words, counts, lower_counts, lower_totals) = receive(parcels)
+    _, (*words, counts, lower_counts, shortfalls) = receive(parcels)
     places, index = _distinct(sortable_codes(words))
     words, counts = [ids[places] for ids in words], np.bincount(index, counts).astype(np.int64)
     frequent = np.flatnonzero(counts > part_tokens)
     columns = [
         parcels["address"][:1],
-        [pack([*words, counts, lower_counts[places], lower_totals[places]])],
+        [pack([*words, counts, lower_counts[places], shortfalls[places]])],
         [count_of_counts(counts)],
         _one_list({"key": _keys([ids[frequent] for ids in words]), "count": counts[frequent]}),
     ]
@@ -232,7 +243,8 @@ def _weigh(
     layout: Layout, discounts: Discounts, lower: Discounts, schema: pa.Schema, page: dict
 ) -> pa.Table:
     """A shard's counts by context, and the sums of the contexts that it has only a part of."""
-    *context, word, counts, lower_counts, lower_totals = unpack(page["ngrams"])
+    *context, word, counts, lower_counts, shortfalls = unpack(page["ngrams"])
+    lower_totals = layout.shortfall(context, shortfalls)
     runs = run_offsets(sortable_codes(context))
     context = [ids[runs[:-1]] for ids in context]
     sums = [

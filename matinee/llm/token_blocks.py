@@ -5,9 +5,8 @@ makes only one entry per block.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,9 @@ START, UNKNOWN, END, FIRST_WORD = range(4)
 
 Questions = Callable[[dict], tuple[np.ndarray, Columns]]
 
+# Nearly all tokens have ids below this, and get their counts without a search.
+_COMMON_IDS = 1 << 18
+
 _SPLIT = "block bigint, doc_ids array<bigint>, documents binary, tokens binary, words binary"
 _WORD_COUNTS = "word bigint, count bigint"
 _ENCODED = "block bigint, doc_ids array<bigint>, documents binary, tokens binary"
@@ -96,23 +98,14 @@ class Blocks:
         return blocks.delivered(replies)
 
     def with_answers(
-        self,
-        answers: Sequence[DataFrame],
-        compute: Callable[[dict, list[Columns | None]], pa.Table],
-        columns: str,
+        self, answers: DataFrame, compute: Callable[[dict, Columns], pa.Table], columns: str
     ) -> DataFrame:
-        """Give each block its part of each `ask`, in the order asked; None if it asked nothing."""
-        topics = range(len(answers))
-        if not answers:
-            return map_pages(self.rows, lambda block: compute(block, []), columns)
+        """Give each block its answers in the order asked; no columns if it asked nothing."""
 
         def run(block: pa.Table, parcels: pa.Table) -> pa.Table:
-            by_topic = [parcels.filter(pc.equal(parcels["topic"], topic)) for topic in topics]
-            opened = [receive(own)[1] if len(own) else None for own in by_topic]
-            return compute(only_row(block), opened)
+            return compute(only_row(block), receive(parcels)[1] if len(parcels) else [])
 
-        tagged = [answers[topic].withColumn("topic", F.lit(topic)) for topic in topics]
-        replies = by_tile(reduce(DataFrame.union, tagged), self.blocks.count, "address")
+        replies = by_tile(answers, self.blocks.count, "address")
         own = by_tile(self.rows, self.blocks.count, "block")
         return own.cogroup(replies).applyInArrow(run, columns)
 
@@ -188,9 +181,10 @@ class Unigrams:
 
     def of(self, ids: np.ndarray) -> np.ndarray:
         """The count of each id."""
-        coded = pa.array(ids).dictionary_encode()
-        steps = np.searchsorted(self.first_ids, coded.dictionary.to_numpy(), "right") - 1
-        return self.counts[steps][coded.indices.to_numpy()]
+        listed = np.repeat(self.counts, np.diff(np.minimum(self.first_ids, _COMMON_IDS)))
+        counts, rare = listed.take(ids, mode="clip"), np.flatnonzero(ids >= _COMMON_IDS)
+        counts[rare] = self.counts[np.searchsorted(self.first_ids, ids[rare], "right") - 1]
+        return counts
 
 
 @dataclass(frozen=True)
@@ -245,11 +239,11 @@ class Vocabulary:
             ids = np.append(shard["id"].to_numpy(), UNKNOWN)
             return [ids[find_sorted(shard["word"].to_numpy(), asked[0])]]
 
-        def translate(block: dict, answers: list[Columns | None]) -> pa.Table:
+        def translate(block: dict, answers: Columns) -> pa.Table:
             order, _ = _words_by_shard(block)
             ids = np.empty(len(order), np.int64)
             if len(order):
-                ids[order] = answers[0][0]
+                ids[order] = answers[0]
             ends = np.cumsum(unpack(block["documents"])[0] - 1)
             tokens = pack([np.insert(ids[unpack(block["tokens"])[0]], ends, END)])
             row = [block["block"], block["doc_ids"], block["documents"], tokens]
@@ -257,4 +251,4 @@ class Vocabulary:
 
         asking = split.without("documents", "tokens")
         found = store(asking.ask(all_words, ShardedTable(words, shards), find_ids), "word-ids")
-        return split.with_answers([found], translate, _ENCODED)
+        return split.with_answers(found, translate, _ENCODED)
