@@ -13,6 +13,11 @@ HOT_SHARE = 0.005
 
 _SAMPLE_SHARE = 0.05
 
+# The hot keys of the plans that were looked at last. They only steer the salting, so an entry that
+# has gone stale cannot change a result.
+_REMEMBERED_PLANS = 64
+_hot_by_plan: dict[tuple, dict[str, list[int]]] = {}
+
 
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
@@ -24,8 +29,14 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     """The hashes of each key column's frequent values, null included, found in bounded memory."""
     if not keys:
         return {}
-    sample = rows.select([F.xxhash64(key).alias(key) for key in keys]).sample(_SAMPLE_SHARE, seed=0)
-    return dict(zip(keys, sample.freqItems(keys, HOT_SHARE).first()))
+    hashes = rows.select([F.xxhash64(key).alias(key) for key in keys])
+    plan = (hashes._jdf.queryExecution().optimizedPlan().semanticHash(), *keys)
+    if (hot := _hot_by_plan.get(plan)) is None:
+        frequent = hashes.sample(_SAMPLE_SHARE, seed=0).freqItems(keys, HOT_SHARE).first()
+        if len(_hot_by_plan) >= _REMEMBERED_PLANS:
+            _hot_by_plan.clear()
+        hot = _hot_by_plan[plan] = dict(zip(keys, frequent))
+    return hot
 
 
 def salted_join(
@@ -47,18 +58,22 @@ def salted_join(
     return salted.join(table.withColumn("salt", salts), [*keys, "salt"], how).drop("salt")
 
 
-def attach(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
+def attach(
+    rows: DataFrame, how: str = "inner", like: DataFrame | None = None, **tables: DataFrame
+) -> DataFrame:
     """Join each table to the rows on the column that its keyword names.
 
-    Unless all tables are small enough for Spark to broadcast, the rows are read once more to find
-    their hot keys, which are then salted.
+    Unless all tables are small enough for Spark to broadcast, the rows' hot keys are salted. They
+    are found by reading the key columns, once however often the same rows are joined. Rows that are
+    costly to compute should name a stored table that is skewed `like` them, to be read instead.
     """
     large = [key for key, table in tables.items() if not _will_be_broadcast(table)]
-    hot = _hot_hashes(rows, large)
+    source = rows if like is None else like
+    hot = _hot_hashes(source, large)
     for key, table in tables.items():
         if key in hot:
             # Equal keys only hash alike if both sides have the same type.
-            hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+            hashed = F.xxhash64(F.col(key).try_cast(source.schema[key].dataType))
             rows = salted_join(rows, table, [key], hashed.isin(hot[key]), how)
         else:
             rows = rows.join(table, key, how)

@@ -15,6 +15,7 @@ from matinee.operators.history import (
     rated_pairs,
     user_history,
 )
+from matinee.operators.lookups import attach
 from matinee.sources.scratch import materialize
 
 # A set of this many genres has 255 nonempty subsets. The rare larger ones are compared directly.
@@ -69,7 +70,9 @@ def with_overlap_count(
         parts.append(_by_first_shared_genre(probes.where(~usual), pool, by))
         parts.append(_by_first_shared_genre(probes.where(usual), pool.where(~usual), by))
     counts = reduce(DataFrame.union, parts).groupBy(*key).agg(F.sum("count").alias(name))
-    return rows.join(materialize(counts, "overlaps"), key, "left").fillna({name: 0})
+    probe = F.struct(*key).alias("probe")
+    counts = materialize(counts.select(probe, name), "overlaps")
+    return attach(rows.select("*", probe), "left", probe=counts).drop("probe").fillna({name: 0})
 
 
 def _most_genres(catalogue: DataFrame) -> int:

@@ -38,3 +38,13 @@ def test_no_task_gets_a_hot_key_whole(spark, ratings):
 def test_a_small_table_is_simply_broadcast(spark, ratings):
     plan = plan_of(attach(ratings, movie_id=spark.range(800).toDF("movie_id")))
     assert "BroadcastHashJoin" in plan and "salt" not in plan
+
+
+def test_hot_keys_are_looked_for_once(spark, ratings):
+    movies, context = spark.range(800).toDF("movie_id"), spark.sparkContext
+    with session_settings(spark, NO_BROADCAST):
+        attach(ratings, movie_id=movies)
+        jobs = set(context.statusTracker().getJobIdsForGroup())
+        attach(ratings.withColumn("more", F.lit(1)), "left", movie_id=movies)
+        attach(ratings.distinct(), like=ratings, movie_id=movies)
+    assert set(context.statusTracker().getJobIdsForGroup()) <= jobs
