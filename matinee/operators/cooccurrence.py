@@ -10,32 +10,39 @@ of a blockbuster are split further by user.
 """
 
 import math
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import constant_array
+from matinee.operators.lookups import attach
 from matinee.operators.partitioning import by_tile, tile_count
 from matinee.sources.scratch import materialize
 
 PAIRS_PER_TILE = 4_000_000
 MOVIE_PAIR = ["movie_a", "movie_b"]
 
+# So many of the busiest users can be set aside. Each movie then carries the list of those who have
+# it, so the number is bounded; any others are paired like everyone else.
+MAX_ASIDE = 256
+
 _COUNTS = "movie_a bigint, movie_b bigint, common_users bigint"
 _FEWEST_PAIRS_PER_TILE = 200_000
 _LONGEST_ARRAY = 65_536
+_MOVIES_PER_JOIN_KEY = 1024
+_SMALLEST_HEAVY_SET = 256
 
 
 class Workload(NamedTuple):
-    """The pairs to count over all users, and the user with most movies."""
+    """The pairs to count over all users, and the number of movies of each of the busiest."""
 
     pairs: float
-    busiest_user: int | None
-    busiest_size: int
+    busiest: dict[int, int]
 
 
 def _with_counted(entries: DataFrame) -> DataFrame:
@@ -45,14 +52,14 @@ def _with_counted(entries: DataFrame) -> DataFrame:
 def measure_workload(entries: DataFrame) -> Workload:
     """How much work `count_pairs` has with these entries."""
     size, counted = F.col("size").cast("double"), F.col("counted").cast("double")
-    pairs, busiest = (
+    sizes = (
         _with_counted(entries)
         .groupBy("user_id")
         .agg(F.count("*").alias("size"), F.count_if("counted").alias("counted"))
-        .agg(F.sum(size * size - counted * counted) / 2, F.max(F.struct("size", "user_id")))
-        .first()
     )
-    return Workload(pairs, busiest["user_id"], busiest["size"]) if busiest else Workload(0, None, 0)
+    pairs = sizes.agg(F.sum(size * size - counted * counted) / 2).scalar().alias("pairs")
+    rows = sizes.orderBy(F.desc("size"), "user_id").limit(MAX_ASIDE).select("*", pairs).collect()
+    return Workload(rows[0].pairs if rows else 0, {row.user_id: row.size for row in rows})
 
 
 def _coded(arrays: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,7 +117,8 @@ def count_pairs(
     """
     workload = workload or measure_workload(entries)
     tiles = tile_count(entries, workload.pairs, _FEWEST_PAIRS_PER_TILE, pairs_per_tile)
-    blocks = math.ceil(max(math.sqrt(2 * tiles), workload.busiest_size / _LONGEST_ARRAY))
+    largest = max(workload.busiest.values(), default=0)
+    blocks = math.ceil(max(math.sqrt(2 * tiles), largest / _LONGEST_ARRAY))
 
     # Counted entries get blocks of their own, above the others, and two such blocks form no tile.
     block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) + F.col("counted").cast("int") * blocks
@@ -119,12 +127,17 @@ def count_pairs(
     baskets = materialize(baskets, "baskets")
     shard_counts = _shard_counts(baskets, blocks)
     own_shards = F.get(constant_array(shard_counts, "bigint"), F.col("block").cast("int"))
-    baskets = baskets.select("user_id", "block", "movies", own_shards)
+    # A busy user's arrays are paired under several join keys, and so in several tasks.
+    size = F.sum(F.size("movies")).over(Window.partitionBy("user_id"))
+    keys = F.least(F.ceil(size / _MOVIES_PER_JOIN_KEY), F.lit(blocks))
+    baskets = baskets.select("user_id", "block", "movies", own_shards, keys)
 
     left, right = (
-        baskets.toDF("user_id", f"{side}_block", f"{side}_movies", f"{side}_shards")
+        baskets.toDF("user_id", f"{side}_block", f"{side}_movies", f"{side}_shards", "key")
         for side in ("left", "right")
     )
+    left = left.withColumn("key", F.explode(F.sequence(F.lit(0), F.col("key") - 1)))
+    right = right.withColumn("key", F.col("right_block") % F.col("key"))
     low, high = F.col("left_block"), F.col("right_block")
     shards = F.col("left_shards") * F.col("right_shards")
     # One more than the number of block pairs, so that a tile's shards go to different tasks.
@@ -132,7 +145,7 @@ def count_pairs(
     tile = F.shiftright(high * (high + 1), 1) + low + stride * F.pmod(F.xxhash64("user_id"), shards)
     rows = (
         left.where(low < blocks)
-        .join(right, "user_id")
+        .join(right, ["user_id", "key"])
         .where((low < high) | ((low == high) & (F.size("left_movies") > 1)))
         .select(
             tile.alias("tile"),
@@ -149,32 +162,67 @@ def count_pairs(
     return summed.where(F.col("common_users") >= min_common)
 
 
-def join_both_movies(pairs: DataFrame, by_movie: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of a table keyed by `movie_id` twice, suffixed `_a` and `_b`."""
-    values = [name for name in by_movie.columns if name != "movie_id"]
+def join_both_movies(
+    pairs: DataFrame, by_movie: DataFrame, entries: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Add the columns of a table keyed by `movie_id` twice, suffixed `_a` and `_b`.
+
+    A blockbuster pairs with most of the catalogue, so the movies that are hot in `entries` are
+    salted.
+    """
+    values, tables = [name for name in by_movie.columns if name != "movie_id"], {}
     for side in "ab":
         renames = {"movie_id": f"movie_{side}", **{name: f"{name}_{side}" for name in values}}
-        pairs = pairs.join(by_movie.withColumnsRenamed(renames), f"movie_{side}", how)
-    return pairs
+        tables[f"movie_{side}"] = by_movie.withColumnsRenamed(renames)
+    return attach(pairs, how, entries.select("movie_id", "movie_id").toDF(*MOVIE_PAIR), **tables)
+
+
+def common_voters(voters: str) -> Column:
+    """How many users the lists `<voters>_a` and `<voters>_b` share; a missing list is empty."""
+    return F.coalesce(F.array_size(F.array_intersect(f"{voters}_a", f"{voters}_b")), F.lit(0))
+
+
+def pairs_with_voters(
+    others: DataFrame, aside: DataFrame, entries: DataFrame, min_common: int, *lists: Column
+) -> DataFrame:
+    """Every pair that may qualify, from the counts of the `others` and the entries set `aside`.
+
+    Each pair gets `voters_a` and `voters_b`, the users aside who have its movies, and any more
+    `lists`. A pair that no other user has needs `min_common` of them on both movies, so only such
+    movies are paired; its counts from the others are 0.
+    """
+    voters = aside.groupBy("movie_id").agg(F.collect_list("user_id").alias("voters"), *lists)
+    voters = materialize(voters, "voters")
+    shared = voters.where(F.size("voters") >= min_common)
+    theirs = count_pairs(
+        shared.select(F.explode("voters").alias("user_id"), "movie_id"), min_common
+    )
+    counts = [F.sum(name).alias(name) for name in others.columns if name not in MOVIE_PAIR]
+    both = others.unionByName(theirs.select(*MOVIE_PAIR), allowMissingColumns=True).fillna(0)
+    return join_both_movies(both.groupBy(*MOVIE_PAIR).agg(*counts), voters, entries, "left")
+
+
+def _heavy_users(workload: Workload) -> Collection[int]:
+    """The most users who would outweigh all the rest even if each were like their lightest."""
+    users, sizes = list(workload.busiest), np.array(list(workload.busiest.values()), float)
+    own = sizes**2 / 2
+    stands_out = own * np.arange(1, len(own) + 1) > workload.pairs - np.cumsum(own)
+    return users[: np.flatnonzero(stands_out & (sizes >= _SMALLEST_HEAVY_SET)).max(initial=-1) + 1]
 
 
 def frequent_pairs(
     entries: DataFrame, min_common: int = 2, pairs_per_tile: int = PAIRS_PER_TILE
 ) -> DataFrame:
-    """Like `count_pairs`, but without the cost of one user who has rated nearly everything.
+    """Like `count_pairs`, but without the cost of users who have rated nearly everything.
 
-    If one user has most of all pairs, those are not enumerated. A pair that qualifies also has
-    another user, so it is found without them, and their vote is added by looking up its two movies.
+    Their pairs are not enumerated. The other users' pairs get their votes by looking up both
+    movies, and the pairs that they alone share are found where their sets intersect.
     """
     workload = measure_workload(entries)
-    if min_common < 2 or workload.busiest_size**2 <= workload.pairs:
+    if min_common < 2 or not (heavy := _heavy_users(workload)):
         return count_pairs(entries, min_common, workload, pairs_per_tile)
-    is_busiest = F.col("user_id") == workload.busiest_user
-    others = count_pairs(entries.where(~is_busiest), min_common - 1, pairs_per_tile=pairs_per_tile)
-    votes = entries.where(is_busiest).select("movie_id", F.lit(1).alias("vote"))
-    common = F.col("common_users") + F.coalesce(F.col("vote_a") * F.col("vote_b"), F.lit(0))
-    return (
-        join_both_movies(others, votes, "left")
-        .select(*MOVIE_PAIR, common.alias("common_users"))
-        .where(F.col("common_users") >= min_common)
-    )
+    is_heavy, needed = F.col("user_id").isin(heavy), max(1, min_common - len(heavy))
+    others = count_pairs(entries.where(~is_heavy), needed, pairs_per_tile=pairs_per_tile)
+    common = (F.col("common_users") + common_voters("voters")).alias("common_users")
+    pairs = pairs_with_voters(others, entries.where(is_heavy), entries, min_common)
+    return pairs.select(*MOVIE_PAIR, common).where(F.col("common_users") >= min_common)

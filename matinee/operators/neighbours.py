@@ -19,7 +19,6 @@ from matinee.operators.history import rated_pairs, user_history
 from matinee.operators.lookups import attach
 from matinee.operators.ordering import top_k
 from matinee.operators.partitioning import task_count
-from matinee.schemas import PAIR
 from matinee.sources.scratch import materialize
 
 # Movies per stored piece of a user's set, and candidates checked per level of depth.
@@ -28,6 +27,10 @@ _CHECKS_PER_DEPTH = 3
 
 _TALLY_ROWS = 256
 
+# Users are told apart by which blockbusters they have, so there are at most 2^16 kinds of them.
+_BLOCKBUSTER_SHARE = 0.02
+_MAX_BLOCKBUSTERS = 16
+
 
 def _cosine(overlap: str, size: str, other_size: str) -> Column:
     root = F.sqrt(F.col(size).cast("double") * F.col(other_size))
@@ -48,7 +51,7 @@ def movie_neighbours(ratings: DataFrame, k: int = 20, min_common: int = 2) -> Da
             for one, other in (("movie_a", "movie_b"), ("movie_b", "movie_a"))
         )
     )
-    pairs = join_both_movies(frequent_pairs(entries, min_common), sizes).select(
+    pairs = join_both_movies(frequent_pairs(entries, min_common), sizes, entries).select(
         F.inline(directions), "common_users", _cosine("common_users", "size_a", "size_b")
     )
     return _nearest(pairs, "movie_id", k).select(
@@ -92,7 +95,7 @@ def similar_users(
     found, rivals = run_together(
         ratings.sparkSession,
         lambda: nearest_of(_candidates(entries, depth)),
-        lambda: nearest_of(_rival_candidates(pairs, pilots)),
+        lambda: nearest_of(rival_candidates(pairs, sizes, pilots, k)),
     )
     while _share_found(found.join(pilots, "user_id"), rivals, k) < quality - 1e-9:
         depth *= 3
@@ -106,17 +109,24 @@ def _by_piece(entries: DataFrame) -> GroupedData:
     return dealt.groupBy("user_id", "size", "piece")
 
 
-def _rival_candidates(pairs: DataFrame, pilots: DataFrame) -> DataFrame:
-    """Everyone who shares with a pilot any movie but that pilot's most popular one.
+def rival_candidates(pairs: DataFrame, sizes: DataFrame, pilots: DataFrame, k: int) -> DataFrame:
+    """Pairs that hold each pilot's true `k` neighbours, without any blockbuster's whole audience.
 
-    Of those who share only that movie, the best are its nominees, which the search finds or beats.
-    So these and the search's own results always hold a pilot's true neighbours.
+    Of users who have the same blockbusters and share nothing else with a pilot, those with the
+    smallest sets are the most similar. So only the `k` + 1 smallest of each kind stand for it.
     """
-    own = user_history(pairs, pilots)
-    counted = own.join(pairs.groupBy("movie_id").count(), "movie_id")
-    asked = own.join(top_k(counted, 1, ["user_id"], [F.desc("count"), "movie_id"]), PAIR, "anti")
-    partners = pairs.withColumnRenamed("user_id", "neighbour_id")
-    met = attach(partners, movie_id=materialize(asked, "pilot-entries"))
+    audiences = pairs.groupBy("movie_id").count()
+    large = audiences.where(F.col("count") > _BLOCKBUSTER_SHARE * sizes.count())
+    largest = large.orderBy(F.desc("count"), "movie_id").limit(_MAX_BLOCKBUSTERS).collect()
+    is_blockbuster = F.col("movie_id").isin([row.movie_id for row in largest])
+    kind = F.sort_array(F.collect_list("movie_id")).alias("kind")
+    kinds = pairs.where(is_blockbuster).groupBy("user_id").agg(kind).join(sizes, "user_id")
+    standing = top_k(kinds, k + 1, ["kind"], ["size", "user_id"]).select(
+        "user_id", F.explode("kind")
+    )
+    partners = pairs.where(~is_blockbuster).union(standing).toDF("neighbour_id", "movie_id")
+    asked = materialize(user_history(pairs, pilots), "pilot-entries")
+    met = attach(partners, like=pairs, movie_id=asked)
     return met.where(F.col("user_id") != F.col("neighbour_id")).drop("movie_id").distinct()
 
 
@@ -163,8 +173,7 @@ def _checked(candidates: DataFrame, pieces: DataFrame) -> DataFrame:
     own = pieces.select("user_id", "size", "movies")
     theirs = own.toDF("neighbour_id", "neighbour_size", "neighbour_movies")
     return (
-        attach(materialize(candidates, "candidates"), neighbour_id=theirs)
-        .join(own, "user_id")
+        attach(materialize(candidates, "candidates"), neighbour_id=theirs, user_id=own)
         .groupBy("user_id", "neighbour_id", "size", "neighbour_size")
         .agg(F.sum(F.size(F.array_intersect("movies", "neighbour_movies"))).alias("common"))
         .select("user_id", "neighbour_id", _cosine("common", "size", "neighbour_size"))

@@ -1,29 +1,26 @@
 """Incremental collaborative filtering: the common users of each movie pair, kept up to date."""
 
-from typing import NamedTuple, Self
+from collections.abc import Collection
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.cooccurrence import (
+    MAX_ASIDE,
     MOVIE_PAIR,
-    Workload,
+    common_voters,
     count_pairs,
-    join_both_movies,
     measure_workload,
+    pairs_with_voters,
 )
 from matinee.operators.history import active_users, exclude_seen, rated_pairs, user_history
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.tables import small_table
 from matinee.streaming.job import StreamJob
 from matinee.streaming.tables import HISTORY, BatchLog, CompactedLog, UpsertTable
 
 
-class _Aside(NamedTuple):
-    user_id: int | None = None
-    movie_count: int = 0
-
-
 def _changes(counts: DataFrame, common: int, gained: int) -> DataFrame:
     """Pair counts as changes of the stored table, with the given sign in each of its columns."""
     count = F.col("common_users")
@@ -43,14 +40,16 @@ class PairCounts(StreamJob):
 
     A batch pairs each user's new movies with one another and with that user's earlier ones.
 
-    One user who has rated much of the catalogue would fill the table with pairs that nobody else
-    has. So the busiest user, once past `busy_from` movies, is kept aside: a pair that qualifies is
-    in the table through its other user, and the missing vote is added when the table is read.
+    Users who have rated much of the catalogue would fill the table with pairs that nobody else has.
+    So the busiest, once past `busy_from` movies, are kept aside: their votes, and the pairs that
+    they alone share, are added when the table is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, busy_from: int = 2000):
+    def __init__(
+        self, spark: SparkSession, folder: str, busy_from: int = 2000, max_aside: int = MAX_ASIDE
+    ):
         super().__init__(spark, folder)
-        self.busy_from = busy_from
+        self.busy_from, self.max_aside = busy_from, max_aside
         entries = "user_id bigint, movie_id bigint, in_history boolean"
         counts = "movie_a bigint, movie_b bigint, common_users bigint, gained bigint"
         self.entries = CompactedLog(spark, f"{folder}/entries", entries)
@@ -60,7 +59,8 @@ class PairCounts(StreamJob):
     def start_from(self, history: DataFrame) -> Self:
         """Count the ratings from before the stream, unless an earlier run has done so."""
         if not self.counts.folders():
-            self.handle(history, HISTORY)
+            with scratch_scope(self.spark):
+                self.process(history, HISTORY)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,47 +76,46 @@ class PairCounts(StreamJob):
 
         workload = measure_workload(entries)
         before = self._aside_after(batch_id - 1)
-        after = self._choose_aside(before, workload)
+        after = self._choose_aside(before, workload.busiest)
         if after != before:
-            self.aside.append(batch_id, small_table(self.spark, [after], self.aside.schema))
-        if left_out := {before.user_id, after.user_id} - {None}:
+            self.aside.append(batch_id, small_table(self.spark, after.items(), self.aside.schema))
+        if left_out := list(before | after):
             entries, workload = entries.where(~F.col("user_id").isin(left_out)), None
         changes = _changes(count_pairs(entries, workload=workload), 1, 0 if is_history else 1)
-        if after.user_id != before.user_id:
-            changes = changes.union(self._all_pairs_of(after.user_id, batch_id - 1, -1))
-            changes = changes.union(self._all_pairs_of(before.user_id, batch_id, 1))
+        if joined := after.keys() - before.keys():
+            changes = changes.union(self._all_pairs_of(joined, batch_id - 1, -1))
+        if displaced := before.keys() - after.keys():
+            changes = changes.union(self._all_pairs_of(displaced, batch_id, 1))
         self.counts.upsert(batch_id, changes)
 
     def result(self) -> DataFrame:
         counts, batch_id = self.counts.read(), self.counts.last_id()
-        user_id = self._aside_after(batch_id).user_id
-        if user_id is not None:
-            own = self._entries_of(user_id, batch_id).select("movie_id", "in_history")
-            first, second = F.col("in_history_a"), F.col("in_history_b")
-            has_both = first.isNotNull() & second.isNotNull()
-            counts = join_both_movies(counts, own, "left").select(
+        if users := self._aside_after(batch_id):
+            aside, entries = self._entries_of(users, batch_id), self.entries.read(through=batch_id)
+            old = F.collect_list(F.when(F.col("in_history"), F.col("user_id"))).alias("old_voters")
+            votes, old_votes = common_voters("voters"), common_voters("old_voters")
+            counts = pairs_with_voters(counts, aside, entries, 2, old).select(
                 *MOVIE_PAIR,
-                (F.col("common_users") + has_both.cast("int")).alias("common_users"),
-                (F.col("gained") + (has_both & ~(first & second)).cast("int")).alias("gained"),
+                (F.col("common_users") + votes).alias("common_users"),
+                (F.col("gained") + votes - old_votes).alias("gained"),
             )
         return counts.where(F.col("common_users") >= 2)
 
-    def _aside_after(self, batch_id: float) -> _Aside:
-        if not self.aside.folders():
-            return _Aside()
-        return _Aside(*(self.aside.last(through=batch_id).first() or ()))
+    def _aside_after(self, batch_id: float) -> dict[int, int]:
+        """The users who are aside, with their numbers of movies."""
+        return dict(self.aside.last(through=batch_id).collect()) if self.aside.folders() else {}
 
-    def _choose_aside(self, current: _Aside, workload: Workload) -> _Aside:
+    def _choose_aside(self, current: dict[int, int], busiest: dict[int, int]) -> dict[int, int]:
         """Changing places costs both users' pairs, so it takes one who is twice as busy."""
-        busiest = _Aside(workload.busiest_user, workload.busiest_size)
-        overtakes = busiest.movie_count >= max(self.busy_from, 2 * current.movie_count)
-        return busiest if overtakes or busiest.user_id == current.user_id else current
+        sizes = {user: size for user, size in (current | busiest).items() if size >= self.busy_from}
+        claims = sorted(sizes, key=lambda user: (-sizes[user] * (1 + (user in current)), user))
+        return {user: sizes[user] for user in claims[: self.max_aside]}
 
-    def _entries_of(self, user_id: int | None, batch_id: float) -> DataFrame:
-        return self.entries.read(through=batch_id).where(F.col("user_id") == F.lit(user_id))
+    def _entries_of(self, users: Collection[int], batch_id: float) -> DataFrame:
+        return self.entries.read(through=batch_id).where(F.col("user_id").isin(list(users)))
 
-    def _all_pairs_of(self, user_id: int | None, batch_id: int, sign: int) -> DataFrame:
-        """The changes that put a user's pairs up to a batch into the table, or take them out."""
-        entries = self._entries_of(user_id, batch_id)
+    def _all_pairs_of(self, users: Collection[int], batch_id: int, sign: int) -> DataFrame:
+        """The changes that put some users' pairs up to a batch into the table, or take them out."""
+        entries = self._entries_of(users, batch_id)
         everything = _changes(count_pairs(entries), sign, sign)
         return everything.union(_changes(count_pairs(entries.where("in_history")), 0, -sign))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from matinee.operators import cooccurrence
 from matinee.operators.cooccurrence import count_pairs, frequent_pairs
-from matinee.operators.neighbours import similar_users
+from matinee.operators.neighbours import rival_candidates, similar_users
 from matinee.sources.tables import small_table
 from matinee.streaming.cooccurrence import PairCounts
-from tests.support import rows_of
+from tests.support import NO_BROADCAST, rows_of, session_settings
 
 PAIRS = "user_id bigint, movie_id bigint"
 
@@ -41,19 +41,50 @@ def test_counts_are_exact_with_two_blockbusters(spark, pairs_per_tile):
     assert rows_of(found) == at_least(2, by_listing(entries))
 
 
+def with_scripted_accounts():
+    """Ordinary users, and three accounts with 400 movies each that overlap in a few."""
+    accounts = {(-user, 395 * (user - 1) + movie) for user in (1, 2, 3) for movie in range(400)}
+    blockbusters = {(user, movie) for user in range(-3, 200) for movie in (-1, -2, -3)}
+    return random_entries(300, 100, 5) | accounts | blockbusters
+
+
 @pytest.mark.parametrize("min_common", [2, 3])
-def test_a_user_who_rated_everything_is_counted_but_not_paired(spark, monkeypatch, min_common):
-    entries = random_entries(300, 100, 5) | {(-1, movie) for movie in range(10, 400)}
-    paired = []
+def test_scripted_accounts_are_counted_but_not_paired(spark, monkeypatch, min_common):
+    entries, paired = with_scripted_accounts(), []
 
     def watched(rows, *arguments, **options):
-        paired.extend(row.user_id for row in rows.collect())
+        paired.append(by_listing(rows.collect()).total())
         return count_pairs(rows, *arguments, **options)
 
     monkeypatch.setattr(cooccurrence, "count_pairs", watched)
-    found = frequent_pairs(small_table(spark, entries, PAIRS), min_common)
-    assert rows_of(found) == at_least(min_common, by_listing(entries))
-    assert paired and -1 not in paired
+    with session_settings(spark, NO_BROADCAST):
+        found = rows_of(frequent_pairs(small_table(spark, entries, PAIRS), min_common))
+    assert found == at_least(min_common, by_listing(entries))
+    assert 0 < sum(paired) < 0.05 * by_listing(entries).total()
+
+
+def test_a_busy_user_is_paired_under_several_keys(spark):
+    entries = {(user, movie) for user in (1, 2) for movie in range(0, 2500, user**4)}
+    found = count_pairs(small_table(spark, entries, PAIRS), 2, pairs_per_tile=100_000)
+    assert rows_of(found) == [(*pair, 2) for pair in combinations(range(0, 2500, 16), 2)]
+
+
+def test_the_stream_stores_no_pairs_of_scripted_accounts(spark, tmp_path):
+    entries = with_scripted_accounts()
+    history = {(user, movie) for user, movie in entries if user != -3 and movie % 7}
+    job = PairCounts(spark, str(tmp_path), busy_from=100)
+    job.start_from(small_table(spark, history, PAIRS))
+    job.handle(small_table(spark, entries - history, PAIRS), 0)
+    before, after = by_listing(history), by_listing(entries)
+    assert rows_of(job.result()) == [(a, b, n, n - before[a, b]) for a, b, n in at_least(2, after)]
+    assert job.counts.read().count() < 0.05 * len(after)
+
+
+def test_pilots_do_not_meet_the_audiences_of_blockbusters(spark):
+    blockbusters = {(user, movie) for user in range(3000) for movie in (-1, -2, -3)}
+    pairs = small_table(spark, random_entries(3000, 2000, 2) | blockbusters, PAIRS)
+    sizes = pairs.groupBy("user_id").agg(F.count("*").alias("size"))
+    assert rival_candidates(pairs, sizes, spark.range(20).toDF("user_id"), 10).count() < 20 * 30
 
 
 def test_an_update_counts_only_pairs_with_a_new_entry(spark):
@@ -66,13 +97,14 @@ def test_an_update_counts_only_pairs_with_a_new_entry(spark):
     assert rows_of(summed) == at_least(1, by_listing(old | new) - by_listing(old))
 
 
-def test_streamed_counts_survive_replays_and_a_change_of_the_busiest_user(spark, tmp_path):
+@pytest.mark.parametrize("max_aside", [1, 2])
+def test_streamed_counts_survive_replays_and_a_new_busiest_user(spark, tmp_path, max_aside):
     history = random_entries(60, 80, 5) | {(0, movie) for movie in range(15)}
     batches = [
         random_entries(70, 80, 1, seed=2) | {(0, 15), (0, 16)} | {(1, n) for n in range(60)},
         {(0, 20), (1, 70), (2, 3), (1, 3)},
     ]
-    job = PairCounts(spark, str(tmp_path), busy_from=12)
+    job = PairCounts(spark, str(tmp_path), busy_from=12, max_aside=max_aside)
     job.start_from(small_table(spark, history, PAIRS))
     for batch_id in (0, 0, 1):
         job.handle(small_table(spark, batches[batch_id], PAIRS), batch_id)
