@@ -4,9 +4,13 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import constant_array
+
+_MOST_RELABELLED_TILES = 4096
+
 
 def core_count(rows: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
@@ -49,6 +53,18 @@ def by_tile(rows: DataFrame, tiles: int, column: str = "tile") -> GroupedData:
     return dealt.repartitionById(tasks, "task").groupBy("task", column)
 
 
+def evenly_hashed(tile: Column, tiles: int, rows: DataFrame) -> Column:
+    """A key for each tile number such that hashing into `tiles` buckets gives each one tile.
+
+    Very many tiles even out by themselves, and keep their numbers.
+    """
+    if tiles > _MOST_RELABELLED_TILES:
+        return tile
+    candidates = rows.sparkSession.range(64 * tiles, numPartitions=1)
+    keys = candidates.groupBy(F.pmod(F.hash("id"), F.lit(tiles))).agg(F.min("id")).collect()
+    return constant_array(sorted(key for _, key in keys), "bigint")[tile.cast("int") % len(keys)]
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that has to be small, failing instead of truncating if it is not."""
     found = rows.limit(limit + 1).collect()

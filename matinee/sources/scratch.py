@@ -4,6 +4,8 @@ A table written there outlives any executor, cuts the lineage of what is built o
 known size, so that Spark broadcasts it only when it really is small.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -30,7 +32,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matinee-"))
+    folder = tempfile.mkdtemp(prefix="matinee-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -51,6 +55,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, but in buckets of the key, so that grouping by it needs no shuffle.
+
+    Spark keeps buckets only for a table in its catalogue. The entry is dropped again at once, which
+    leaves the files and the returned DataFrame as they are.
+    """
+    spark, name = rows.sparkSession, f"matinee_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the scratch folders that were made inside the block, and only those.
