@@ -28,15 +28,19 @@ def position_in(value: Column, categories: Sequence, dtype: str) -> Column:
 
 
 def one_hot(value: Column, categories: Sequence, dtype: str) -> Column:
-    """One double per category: 1 for the value's own, else 0.
+    """One double per category: 1 for the value's own, else 0."""
+    return one_hot_at(position_in(value, categories, dtype), len(categories))
+
+
+def one_hot_at(position: Column, width: int) -> Column:
+    """`width` doubles with a 1 at the 1-based position; all are 0 for position 0.
 
     The result is a window over a constant array with a single 1, which stays in generated code
-    however many categories there are.
+    however wide it is.
     """
-    width = len(categories)
     zero = F.lit(0.0)
     strip = F.concat(F.array_repeat(zero, width), F.array(F.lit(1.0)), F.array_repeat(zero, width))
-    return F.slice(strip, width + 2 - position_in(value, categories, dtype), F.lit(width))
+    return F.slice(strip, width + 2 - position, F.lit(width))
 
 
 def total(values: Column) -> Column:

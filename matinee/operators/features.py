@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.genres import name_flags
 from matinee.functions.ratings import has_rating
-from matinee.functions.vectors import one_hot
+from matinee.functions.vectors import one_hot, one_hot_at
 from matinee.operators.catalogue import describe_movies, genre_vocabulary
 from matinee.operators.lookups import attach
 from matinee.operators.partitioning import collect_bounded
@@ -18,10 +18,12 @@ from matinee.operators.profiles import rankable_profiles
 from matinee.schemas import PAIR
 from matinee.sources.libsvm import libsvm_entries, write_libsvm
 
-# The most features that MLlib solves in closed form. Layouts and weights are collected, so this is
-# also the bound on their size.
+# The most features that a ranker's dense solver takes, and so the most weights that are collected.
 MAX_FEATURES = 4096
 
+# A Spark row cannot exceed 2 GiB, so no vector of doubles can be longer than this.
+_LONGEST_VECTOR = 2**27
+
 # Feature names, as they appear in stored weights. The last three are followed by a value.
 INTERCEPT, AGE, YEAR = "intercept", "age", "year"
 GENDER, OCCUPATION, GENRE = "gender=", "occupation=", "genre="
@@ -49,10 +51,10 @@ class UserLayout:
             highest_code = max(highest_code, code or 0)
             if gender is not None:
                 sizes[gender] = count
-        if highest_code > MAX_FEATURES:
+        if highest_code > _LONGEST_VECTOR:
             raise ValueError(f"occupation code {highest_code} is too large to one-hot encode")
         genders = sorted(sizes, key=lambda gender: (-sizes[gender], gender))
-        return cls(genders[:-1], list(range(highest_code)))
+        return cls(genders[:-1], range(highest_code))
 
     @property
     def names(self) -> list[str]:
@@ -66,7 +68,11 @@ class UserLayout:
 
     def occupation_vector(self) -> Column:
         """A profile's occupation, one-hot."""
-        return one_hot(F.col("occupation"), self.occupations, "int")
+        code, codes = F.col("occupation"), self.occupations
+        if isinstance(codes, range):
+            position = F.when(code.between(0, len(codes) - 1), code + 1).otherwise(0)
+            return one_hot_at(position, len(codes))
+        return one_hot(code, codes, "int")
 
     def vector(self) -> Column:
         """A profile's features."""
@@ -127,12 +133,19 @@ class FeatureSpace:
         rows = attach(_labelled(ratings), user_id=profiles, movie_id=catalogue.drop("title"))
         kinds = rows.select("gender", "occupation", "genres").distinct()
         found = collect_bounded(kinds.select(F.explode(names)).distinct(), MAX_FEATURES, "features")
+        in_order = sorted((name for (name,) in found), key=_natural_order)
+        return cls.named(in_order, profiles, catalogue)
+
+    @classmethod
+    def named(cls, names: Sequence[str], profiles: DataFrame, catalogue: DataFrame) -> Self:
+        """The layout that has these features, such as those that a model was saved with."""
 
         def values(prefix: str) -> list[str]:
-            return sorted(name.removeprefix(prefix) for (name,) in found if name.startswith(prefix))
+            return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-        user_layout = UserLayout(values(GENDER), sorted(map(int, values(OCCUPATION))))
-        return cls(profiles, catalogue, user_layout, MovieLayout(values(GENRE)))
+        user_layout = UserLayout(values(GENDER), list(map(int, values(OCCUPATION))))
+        movie_layout = MovieLayout(values(GENRE), len(values(TITLE_PREFIX)))
+        return cls(profiles, catalogue, user_layout, movie_layout)
 
     @property
     def names(self) -> list[str]:
@@ -168,3 +181,8 @@ class FeatureSpace:
 
 def _labelled(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_rating()).select(*PAIR, F.col("rating").alias("label"))
+
+
+def _natural_order(name: str) -> tuple[int, str]:
+    """Occupations by their code, and other features by their name."""
+    return int(name.removeprefix(OCCUPATION)) if name.startswith(OCCUPATION) else 0, name

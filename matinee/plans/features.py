@@ -116,7 +116,9 @@ def encode_new_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     delivery = kept_movies(parse_movie_lines(read_input(spark, sf_dir, "movie_lines")))
     delivery = materialize(delivery, "movies")
     table.append(delivery)
-    return table.encode(delivery).select(
+    # The table does not keep unseen genres, so the delivered rows are matched to what it has.
+    stored = table.rows().select("movie_id", table.flags().alias("flags"), "release_year")
+    return table.encode(delivery).join(stored, stored.columns, "left_semi").select(
         "movie_id", F.col("flags").alias("name_flags"), "unseen_genres", "release_year"
     )
 

@@ -1,6 +1,8 @@
 """The three raw files: comma-separated, without a header and without quoting."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +15,6 @@ MAX_MOVIE_FIELDS = 5
 
 KEPT = "kept"
 
-# Extra fields are ignored, but the CSV parser gives up on a line with more than it has room for.
-_MAX_CSV_FIELDS = 1 << 20
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a text file or folder as `raw_line`, empty ones included."""
@@ -70,19 +69,19 @@ def field_types(schema: str) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
 
-def _read_csv(spark: SparkSession, path: str, schema: str, separator: str) -> DataFrame:
-    """Blank lines are skipped, extra fields ignored, and empty, missing or bad fields null."""
+def csv_fields(line: Column, schema: str, separator: str = ",") -> list[Column]:
+    """An unquoted line's fields. Extra ones are ignored; empty, missing or bad ones are null."""
     types = field_types(schema)
-    text = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in types),
-        sep=separator,
-        header=False,
-        quote="",
-        mode="PERMISSIVE",
-        maxColumns=_MAX_CSV_FIELDS,
-    )
-    return text.select([parse_field(text[name], kind).alias(name) for name, kind in types.items()])
+    parts = F.split(line, re.escape(separator), len(types) + 1)
+    texts = (F.nullif(F.get(parts, index), F.lit("")) for index in range(len(types)))
+    return [parse_field(text, types[name]).alias(name) for text, name in zip(texts, types)]
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str, separator: str) -> DataFrame:
+    """Only empty and all-space lines are skipped; Spark's CSV source would skip tabs as well."""
+    line = F.col("raw_line")
+    filled = read_lines(spark, path).where(F.trim(line) != "")
+    return filled.select(csv_fields(line, schema, separator))
 
 
 def read_users(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:

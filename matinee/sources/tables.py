@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee import schemas
-from matinee.sources.files import exists
 
 INPUT_SCHEMAS = {
     "movies": schemas.MOVIES,
@@ -46,13 +45,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return reader.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at the path, or no rows if it has not been written yet."""
-    if exists(spark, path):
-        return read_table(spark, path, schema)
-    return small_table(spark, [], schema)
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store a new table and return it as stored; fails if the path exists."""
     rows.write.mode("errorifexists").parquet(path)

@@ -12,7 +12,7 @@ from matinee.sources import files, raw_files
 from matinee.sources.database import SETTING_PREFIX, ServingDatabase
 from matinee.sources.libsvm import read_libsvm, write_libsvm
 from matinee.sources.scratch import materialize, scratch_folder, scratch_scope
-from matinee.sources.tables import append_table, read_or_empty, small_table, write_table
+from matinee.sources.tables import append_table, small_table, write_table
 from tests.support import rows_of
 
 
@@ -56,14 +56,19 @@ def test_rating_files_may_use_another_separator(spark, tmp_path):
     assert rows_of(ratings) == [(1, 2**40, 3.3, 9)]
 
 
-def test_tables_start_empty_grow_by_appending_and_are_never_overwritten(spark, tmp_path):
+def test_only_lines_of_spaces_are_skipped(spark, tmp_path):
+    (tmp_path / "ratings.dat").write_text("\n  \n\t\n1,2\n")
+    ratings = raw_files.read_ratings(spark, str(tmp_path / "ratings.dat"))
+    assert rows_of(ratings) == [(None, None, None, None), (1, 2, None, None)]
+
+
+def test_tables_grow_by_appending_and_are_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "table")
-    assert read_or_empty(spark, path, "id bigint").isEmpty()
     write_table(spark.range(1), path)
     append_table(spark.range(2), path)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_table(spark.range(5), path)
-    assert rows_of(read_or_empty(spark, path, "id bigint")) == [(0,), (0,), (1,)]
+    assert rows_of(spark.read.parquet(path)) == [(0,), (0,), (1,)]
 
 
 def test_numbered_folders_are_listed_in_numeric_order(spark, tmp_path):
