@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is stored before the next reads it."""
+    """Apply the stages to the folder's documents; each result is stored for the next one."""
     docs = read_corpus(spark, sf_dir)
     for name, apply in STAGES:
         with Stage(spark, name) as stage:

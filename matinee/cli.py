@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from matinee import schemas
 from matinee.jobs import models
 from matinee.jobs.features import MODES, build_features
-from matinee.jobs.refresh import refresh_lists
+from matinee.jobs.refresh import open_refresh, refresh_lists
 from matinee.jobs.workspace import Workspace
 from matinee.models.factors import FactorModel
 from matinee.session import build_session
@@ -42,8 +42,9 @@ def _use(spark: SparkSession, workspace: Workspace, options: argparse.Namespace)
 
 
 def _refresh(spark: SparkSession, workspace: Workspace, options: argparse.Namespace) -> None:
-    database = ServingDatabase.from_settings(spark)
-    refresh_lists(spark, workspace, database, options.every, options.archive, options.everyone)
+    history, database = workspace.read_splits(spark), ServingDatabase.from_settings(spark)
+    job = open_refresh(spark, workspace, history, database, options.ranker, options.cold_start)
+    refresh_lists(job, workspace.landing, options.every, options.archive, options.everyone)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     refresh.add_argument("--archive", help="a folder to which consumed files are moved")
     refresh.add_argument("--everyone", action="store_true", help="refresh all logged users")
+    refresh.add_argument("--ranker", help="serve from the ranker saved here, of any kind")
+    refresh.add_argument(
+        "--cold-start", action="store_true", help="fill in missing profiles and empty lists"
+    )
     refresh.set_defaults(run=_refresh)
     return parser
 

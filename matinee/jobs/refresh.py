@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.models import load_ranker
 from matinee.jobs.workspace import Workspace
-from matinee.operators.recommend import Recommender
+from matinee.models.rankers import load_saved_ranker
+from matinee.operators.recommend import ColdStartRecommender, Recommender
 from matinee.sources.database import ServingDatabase
 from matinee.streaming.landing import rating_stream
 from matinee.streaming.refresh import ListRefresh
@@ -15,24 +16,38 @@ def open_refresh(
     workspace: Workspace,
     history: DataFrame,
     database: ServingDatabase | None = None,
-    everyone: bool = False,
+    ranker_path: str | None = None,
+    cold_start: bool = False,
 ) -> ListRefresh:
-    """The workspace's refresh, with its saved ranker. Movies in `history` are never offered."""
-    ranker, space = load_ranker(spark, workspace)
+    """The workspace's refresh, with its own ranker or the one saved at `ranker_path`.
+
+    Movies in `history` are never offered. With `cold_start`, users without a profile or without
+    anything to recall get a list too.
+    """
+    if ranker_path is None:
+        ranker, space = load_ranker(spark, workspace)
+    else:
+        ranker, space = load_saved_ranker(spark, ranker_path), workspace.read_features(spark)
     recommender = Recommender(ranker, space.profiles, space.catalogue)
-    due = "everyone" if everyone else "latest"
-    return ListRefresh(spark, workspace.refresh, recommender, history, database, due)
+    if cold_start:
+        recommender = ColdStartRecommender(recommender, space.profiles, history)
+    return ListRefresh(spark, workspace.refresh, recommender, history, database)
 
 
 def refresh_lists(
-    spark: SparkSession,
-    workspace: Workspace,
-    database: ServingDatabase | None = None,
+    job: ListRefresh,
+    landing: str,
     every: str | None = None,
     archive: str | None = None,
     everyone: bool = False,
-) -> ListRefresh:
-    """Drain the landing area once or, given an interval, keep following it until stopped."""
-    job = open_refresh(spark, workspace, workspace.read_splits(spark), database, everyone)
-    job.start(rating_stream(spark, workspace.landing, archive), every).awaitTermination()
-    return job
+) -> None:
+    """Drain the landing area and, given an interval, keep following it until stopped.
+
+    With `everyone`, all logged users get a new list once the backlog is done.
+    """
+    stream = rating_stream(job.spark, landing, archive)
+    job.drain(stream)
+    if everyone:
+        job.redraw_all()
+    if every:
+        job.start(stream, every).awaitTermination()

@@ -1,17 +1,13 @@
 """The linear ranker: ridge regression of the rating on profile and movie features."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal, Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import schemas
-from matinee.defaults import RIDGE_MAX_ITERATIONS, RIDGE_PENALTY
 from matinee.functions.ratings import has_rating, residual
 from matinee.functions.vectors import look_up, total
 from matinee.operators.features import (
@@ -127,50 +123,3 @@ class LinearRanker:
             if name.startswith(prefix)
         }
         return F.coalesce(look_up(value, weights, "double"), F.lit(0.0))
-
-
-@dataclass(frozen=True)
-class TrainingReport:
-    """How a fit went, measured on its own examples. `r2` is None if the ratings are constant."""
-
-    examples: int
-    iterations: int
-    objective_history: list[float]
-    rmse: float
-    r2: float | None
-
-
-def fit_ranker(
-    ratings: DataFrame,
-    space: FeatureSpace,
-    penalty: float = RIDGE_PENALTY,
-    elastic_net: float = 0.0,
-    max_iterations: int = RIDGE_MAX_ITERATIONS,
-) -> tuple[LinearRanker, TrainingReport]:
-    """Fit with an intercept on standardised features; the weights apply to the unscaled ones.
-
-    A pure ridge penalty is solved in closed form, which MLlib reports as zero iterations.
-    """
-    features = array_to_vector("features").alias("features")
-    examples = space.examples(ratings).select("label", features)
-    regression = LinearRegression(
-        regParam=penalty, elasticNetParam=elastic_net, maxIter=max_iterations
-    )
-    # MLlib runs the plan of its input four times, which would repeat both joins.
-    examples.persist()
-    try:
-        if examples.isEmpty():
-            raise ValueError("no rating has the features to learn from")
-        model = regression.fit(examples)
-    finally:
-        examples.unpersist()
-    weights = dict(zip(space.names, model.coefficients.toArray().tolist(), strict=True))
-    summary = model.summary
-    report = TrainingReport(
-        examples=summary.numInstances,
-        iterations=summary.totalIterations,
-        objective_history=list(summary.objectiveHistory),
-        rmse=summary.rootMeanSquaredError,
-        r2=summary.r2 if math.isfinite(summary.r2) else None,
-    )
-    return LinearRanker({INTERCEPT: model.intercept, **weights}), report

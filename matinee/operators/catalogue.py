@@ -36,11 +36,6 @@ def by_genre(rows: DataFrame) -> DataFrame:
     return rows.withColumn("genre", F.explode("genres"))
 
 
-def movies_in_genre(catalogue: DataFrame, genre: str) -> DataFrame:
-    """The movies that have exactly this genre name, whatever characters it holds."""
-    return catalogue.where(F.array_contains("genres", genre))
-
-
 def with_genres(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the `genres` of each row's movie; an unknown movie has none."""
     joined = attach(rows, "left", movie_id=catalogue.select("movie_id", "genres"))

@@ -1,6 +1,6 @@
 """User profiles as the rankers see them: `user_id`, `gender`, `age` and `occupation`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import is_rankable
@@ -14,21 +14,34 @@ def rankable_profiles(viewers: DataFrame) -> DataFrame:
     return viewers.where(is_rankable()).select("user_id", *FIELDS)
 
 
-def with_imputed_profiles(rows: DataFrame, viewers: DataFrame) -> DataFrame:
+def _given_fields(viewers: DataFrame) -> DataFrame:
+    occupation = F.col("occupation")
+    given = viewers.select("user_id", *FIELDS)
+    return given.withColumn("occupation", F.when(occupation >= 0, occupation))
+
+
+def typical_profile(viewers: DataFrame) -> Row:
+    """The viewers' commonest gender, lower median age and commonest occupation."""
+    return (
+        _given_fields(viewers)
+        .agg(
+            F.mode("gender", deterministic=True).alias("gender"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY age)").alias("age"),
+            F.mode("occupation", deterministic=True).alias("occupation"),
+        )
+        .first()
+    )
+
+
+def with_imputed_profiles(
+    rows: DataFrame, viewers: DataFrame, typical: Row | None = None
+) -> DataFrame:
     """Add a complete profile to every row, and the number of `filled_fields` that it took.
 
-    A missing field, or every field of an unknown user, gets the viewers' commonest gender, lower
-    median age or commonest occupation. A field that no viewer gives stays null.
+    A missing field, or every field of an unknown user, gets the typical value. A field that no
+    viewer gives stays null.
     """
-    occupation = F.col("occupation")
-    given = viewers.select("user_id", *FIELDS).withColumn(
-        "occupation", F.when(occupation >= 0, occupation)
-    )
-    typical = given.agg(
-        F.mode("gender", deterministic=True).alias("gender"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY age)").alias("age"),
-        F.mode("occupation", deterministic=True).alias("occupation"),
-    ).first()
+    given, typical = _given_fields(viewers), typical or typical_profile(viewers)
     filled = {
         name: F.coalesce(name, F.lit(typical[name]).cast(dtype)) for name, dtype in FIELDS.items()
     }

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import rmse
-from matinee.jobs.models import train_rank, use_rank
+from matinee.jobs.models import import_models, train_rank, use_rank
 from matinee.models.factorisation_machine import FactorisationMachine
-from matinee.models.linear import fit_ranker
+from matinee.models.factors import FactorModel
+from matinee.models.linear import LinearRanker
+from matinee.models.mllib_formats import export_factor_model, export_ranker
 from matinee.models.moments import Moments
+from matinee.models.ridge import fit_ranker
 from matinee.models.wide_deep import WideDeepRanker
 from matinee.operators.features import FeatureSpace
 from matinee.operators.history import rated_pairs
 from matinee.operators.profiles import with_imputed_profiles
 from matinee.plans import inputs
 from matinee.schemas import PAIR
-from matinee.sources.scratch import scratch_folder
+from matinee.sources.scratch import materialize, scratch_folder
 from matinee.sources.tables import read_input, read_inputs, small_table
 
 SWEPT_PENALTIES = (0.003, 0.03, 0.3, 3.0)
@@ -123,3 +126,22 @@ def score_cold_users(spark: SparkSession, sf_dir: str) -> DataFrame:
             (ranker.user_term() + F.col("movie_term")).alias("prediction"),
         )
     )
+
+
+def import_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hand both models over in MLlib's formats, import them, and score the newly rated pairs.
+
+    A score is null where its model does not know the user or the movie.
+    """
+    ranker, profiles, catalogue = inputs.ranker_in_service(spark, sf_dir)
+    linear, factors = scratch_folder(spark, "linear"), scratch_folder(spark, "factors")
+    features = export_ranker(spark, ranker, linear)
+    id_tables = export_factor_model(inputs.saved_factor_model(spark, sf_dir), factors)
+
+    workspace = inputs.new_workspace(spark)
+    import_models(spark, workspace, linear, features, factors, *id_tables)
+    pairs = materialize(rated_pairs(read_input(spark, sf_dir, "new_ratings")), "pairs")
+    ranked = LinearRanker.load(spark, workspace.ranker).score(pairs, profiles, catalogue, "keep")
+    model = FactorModel.load(spark, workspace.factor_model)
+    scored = model.predict(ranked.toDF(*PAIR, "rank_score"), cold_start="keep")
+    return scored.withColumnRenamed("prediction", "recall_score")

@@ -3,19 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.defaults import CANDIDATES, LIST_LENGTH
 from matinee.operators.catalogue import by_genre
-from matinee.operators.history import distinct_users, route_users, seen_by_active_users
+from matinee.operators.evaluation import compare_lists
+from matinee.operators.history import (
+    active_users,
+    distinct_users,
+    exclude_seen,
+    rated_pairs,
+    route_users,
+    seen_by_active_users,
+    user_history,
+)
+from matinee.operators.neighbours import movie_neighbours
 from matinee.operators.ordering import Order
-from matinee.operators.popularity import with_raters
+from matinee.operators.popularity import TopList, with_raters
 from matinee.operators.reach import count_candidates, expected_hits
 from matinee.operators.recall import (
     best_in_seed_genres,
     genre_tastes,
     merge_candidates,
     recall_by_genre,
+    recall_by_neighbours,
     recall_by_taste,
 )
 from matinee.plans import inputs
+from matinee.sources.scratch import materialize
 from matinee.sources.tables import read_input, read_inputs
 
 
@@ -77,6 +90,26 @@ def genre_recall_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return expected_hits(ratings, new_ratings, inputs.catalogue(spark, sf_dir))
 
 
+def compare_recall_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure how well the top list, the factor model and movie neighbours find what came next.
+
+    Each source lists movies outside a user's history; the targets are that user's other new ones.
+    """
+    ratings, new_ratings = read_inputs(spark, sf_dir, "ratings", "new_ratings")
+    pairs = materialize(rated_pairs(ratings), "entries")
+    targets = materialize(exclude_seen(rated_pairs(new_ratings), pairs), "targets")
+    users = active_users(targets)
+    seen = materialize(user_history(pairs, users), "seen")
+    audiences = pairs.groupBy("movie_id").agg(F.count("*").alias("raters"))
+    return compare_lists(
+        targets,
+        (LIST_LENGTH, CANDIDATES),
+        top=TopList(audiences).offer(users, seen, CANDIDATES),
+        factors=inputs.saved_factor_model(spark, sf_dir).for_users(users).recommend(seen=seen),
+        neighbours=recall_by_neighbours(seen, movie_neighbours(pairs), seen),
+    )
+
+
 def refresh_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decide for every user whether to refresh their list, keep it, or serve the top list."""
     return route_users(*read_inputs(spark, sf_dir, "viewers", "ratings", "new_ratings"))

@@ -1,6 +1,7 @@
 """The results of the recall queries, stated in DuckDB SQL by listing every candidate."""
 
 from matinee.plans.inputs_sql import CATALOGUE, ELIGIBLE, FACTOR_SCORES, RATINGS
+from matinee.plans.neighbours_sql import MOVIE_NEIGHBOURS as _NEIGHBOURS
 
 _AUDIENCES = """
 audiences AS (
@@ -93,3 +94,33 @@ SELECT user_id, coalesce(old.n, 0) AS history_rows, coalesce(recent.n, 0) AS new
 FROM viewers FULL JOIN old USING (user_id) FULL JOIN recent USING (user_id)
 WHERE user_id IS NOT NULL
 """
+
+COMPARE_RECALL_SOURCES = f"""
+WITH {RATINGS}, {FACTOR_SCORES},
+history AS (SELECT user_id, movie_id FROM seen WHERE in_history),
+targets AS (SELECT user_id, movie_id, true AS is_hit FROM seen WHERE NOT in_history),
+users AS (SELECT user_id, count(*) AS wanted FROM targets GROUP BY user_id),
+scored AS (
+    SELECT 'top' AS source_name, user_id, movie_id, score
+    FROM users, (SELECT movie_id, count(*) AS score FROM history GROUP BY movie_id)
+    UNION ALL SELECT 'factors', * FROM factor_scores
+    UNION ALL SELECT 'neighbours', user_id, neighbour_id, sum(similarity)
+    FROM history JOIN ({_NEIGHBOURS}) USING (movie_id) GROUP BY ALL),
+listed AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY source_name, user_id ORDER BY round(score, 9) DESC, movie_id) AS place
+    FROM scored JOIN users USING (user_id) ANTI JOIN history USING (user_id, movie_id)
+    LEFT JOIN targets USING (user_id, movie_id)),
+marked AS (
+    SELECT *,
+           place = min(place) FILTER (is_hit) OVER (PARTITION BY source_name, user_id) AS is_first
+    FROM listed WHERE place <= 100)
+SELECT s.source_name, cutoff, count(DISTINCT user_id) AS users_served,
+       count(DISTINCT movie_id) AS movies_listed, count(is_hit) AS hits,
+       coalesce(sum(1 / wanted) FILTER (is_hit), 0) / any_value(everyone) AS recall,
+       coalesce(sum(1 / place) FILTER (is_first), 0) / any_value(everyone) AS mrr
+FROM unnest(['top', 'factors', 'neighbours']) s(source_name) CROSS JOIN unnest([10, 100]) c(cutoff)
+CROSS JOIN (SELECT nullif(count(*), 0) AS everyone FROM users)
+LEFT JOIN marked ON marked.source_name = s.source_name AND place <= cutoff
+GROUP BY s.source_name, cutoff
+"""

@@ -1,6 +1,6 @@
 """The results of the serving queries, stated in DuckDB SQL."""
 
-from matinee.plans import popularity_sql, streams_sql
+from matinee.plans import streams_sql
 from matinee.plans.inputs_sql import (
     CATALOGUE,
     ELIGIBLE,
@@ -42,6 +42,11 @@ ANTI JOIN ratings USING (user_id, movie_id)
 JOIN user_terms USING (user_id) JOIN movie_terms USING (movie_id)
 """
 
+# The whole catalogue with its usable raters.
+MOVIE_RATERS = """
+SELECT movie_id, count(DISTINCT user_id) FILTER (isfinite(rating)) AS raters
+FROM movies LEFT JOIN ratings USING (movie_id) GROUP BY movie_id"""
+
 RECOMMEND_EXHAUSTIVE = f"WITH scored AS ({SCORED_ELIGIBLE_MOVIES}) {_TEN_BEST_SCORED}"
 
 LISTS_FOR_EVERYONE = f"""
@@ -51,8 +56,10 @@ offered AS (
     SELECT user_id, 'fresh' AS source, list_rank AS place, movie_id
     FROM ({RECOMMEND_EXHAUSTIVE.replace(PROFILES, IMPUTED_PROFILES)})
     UNION ALL SELECT user_id, 'kept', list_rank, movie_id FROM ({streams_sql.CURRENT_LISTS_UPSERT})
-    UNION ALL SELECT user_id, 'top', list_rank, movie_id FROM users, ({popularity_sql.TOP_MOVIES})
-    WHERE user_id IS NOT NULL AND list_rank <= 10)
+    UNION ALL SELECT user_id, 'top',
+        row_number() OVER (PARTITION BY user_id ORDER BY raters DESC, movie_id) AS place, movie_id
+    FROM users CROSS JOIN ({MOVIE_RATERS}) ANTI JOIN seen USING (user_id, movie_id)
+    WHERE user_id IS NOT NULL QUALIFY place <= 10)
 SELECT user_id, source,
        CAST(row_number() OVER (PARTITION BY user_id, source ORDER BY place) AS INTEGER)
            AS list_rank,

@@ -8,6 +8,7 @@ from matinee.sources.tables import read_input, read_inputs
 from matinee.streaming.cooccurrence import PairCounts
 from matinee.streaming.job import StreamJob
 from matinee.streaming.learning import RankerErrors, RidgeUpdates, UserFoldIn
+from matinee.streaming.messages import MessageLanding
 from matinee.streaming.popularity import AudienceEstimates, TrendingMovies
 from matinee.streaming.ratings import BatchReport, GenreProfiles, LatestRatings, RatingLog
 from matinee.streaming.refresh import CurrentLists
@@ -18,6 +19,12 @@ def _replay(job: StreamJob, sf_dir: str) -> DataFrame:
     return replay_ratings(read_input(job.spark, sf_dir, "new_ratings"), job)
 
 
+def land_rating_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn raw rating messages into landing folders, setting aside those without both ids."""
+    job = MessageLanding(spark, scratch_folder(spark, "messages"), scratch_folder(spark, "landing"))
+    return replay_table(read_input(spark, sf_dir, "rating_lines"), job)
+
+
 def rating_log_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append every landed batch to the lasting rating log exactly once."""
     return _replay(RatingLog(spark, scratch_folder(spark, "rating-log")), sf_dir)

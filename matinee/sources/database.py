@@ -7,7 +7,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.schemas import PAIR
 from matinee.sources.scratch import runs_locally
 
 SETTING_PREFIX = "spark.matinee.jdbc."
@@ -15,10 +14,13 @@ DEFAULT_TABLE = "recommendations"
 
 _INSERT_BATCH_ROWS = 10_000
 
+# The table's only texts are short labels, which Spark would store as large objects.
+_LABEL_TYPE = "VARCHAR(255)"
+
 
 @dataclass(frozen=True)
 class ServingDatabase:
-    """A JDBC table with `user_id` and `movie_id` columns that is only ever appended to.
+    """A JDBC table with a `user_id` column that is only ever appended to.
 
     `properties` holds credentials and any other option of Spark's JDBC source. `connections`
     bounds how many tasks talk to the database at once.
@@ -56,14 +58,19 @@ class ServingDatabase:
     def append(self, rows: DataFrame) -> None:
         """Insert the rows, creating the table if it is absent."""
         options = {"numPartitions": str(self.connections), "batchsize": str(_INSERT_BATCH_ROWS)}
+        if labels := [f"{name} {_LABEL_TYPE}" for name, kind in rows.dtypes if kind == "string"]:
+            options["createTableColumnTypes"] = ", ".join(labels)
         rows.write.jdbc(self.url, self.table, "append", {**options, **self.properties})
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, fetched in parallel slices that stay even when one user or movie is hot."""
-        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        slices = self.connections
-        user, movie = (f"ABS(MOD({quote}{key}{quote}, {slices}))" for key in PAIR)
-        predicates = [f"COALESCE(MOD({user} + {movie}, {slices}), 0) = {n}" for n in range(slices)]
+        """All rows, fetched in ranges of `user_id`, which an index on that column serves directly.
+
+        Filters on the result are passed on to the database.
+        """
+        user = "`user_id`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"user_id"'
+        bounds = f"(SELECT MIN({user}) AS lowest, MAX({user}) AS highest FROM {self.table}) bounds"
+        properties = dict(self.properties)
+        low, high = spark.read.jdbc(self.url, bounds, properties=properties).first()
         return spark.read.jdbc(
-            self.url, self.table, predicates=predicates, properties=dict(self.properties)
+            self.url, self.table, "user_id", low or 0, high or 0, self.connections, None, properties
         )

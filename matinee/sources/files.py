@@ -47,12 +47,12 @@ def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not rename {staged} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_json(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Store a small document; fails if the file exists."""
     system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(json.dumps(content, indent=indent).encode())
     finally:
         stream.close()
 

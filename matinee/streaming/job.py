@@ -1,14 +1,34 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.sources.scratch import scratch_scope
+from matinee.sources.files import numbered_folders
+from matinee.sources.scratch import scratch_folder, scratch_scope
 from matinee.streaming.tables import HISTORY, UpsertTable
 
+# A batch's id is made of Spark's number for the micro-batch and the batch's place in it. The ids
+# between those of two batches are free for work that no arrival causes.
+IDS_PER_BATCH = 1 << 12
+_IDS_PER_MICRO_BATCH = 1 << 32
+
+
+def _landed_batches(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of each landing folder, oldest first. Rows without `batch_at` are one batch."""
+    if "batch_at" not in rows.columns:
+        if not rows.isEmpty():
+            yield rows
+        return
+    spark = rows.sparkSession
+    backlog = scratch_folder(spark, "backlog")
+    rows.write.partitionBy("batch_at").parquet(backlog)
+    for folder in numbered_folders(spark, backlog, "batch_at").values():
+        yield spark.read.schema(rows.schema).option("basePath", backlog).parquet(folder)
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint together in one shared folder.
@@ -24,17 +44,18 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the effects of a nonempty micro-batch. Doing it twice must change nothing."""
+        """Store the effects of a nonempty batch. Doing it twice must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has computed so far."""
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Process a micro-batch unless it is empty, and release the scratch space that took."""
-        if not batch.isEmpty():
-            with scratch_scope(self.spark):
-                self.process(batch, batch_id)
+    def handle(self, rows: DataFrame, micro_batch: int) -> None:
+        """Process what Spark hands over folder by folder, however long a backlog it is."""
+        with scratch_scope(self.spark):
+            for place, batch in enumerate(_landed_batches(rows)):
+                with scratch_scope(self.spark):
+                    self.process(batch, micro_batch * _IDS_PER_MICRO_BATCH + place * IDS_PER_BATCH)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as `30 seconds`, or else take what is waiting."""

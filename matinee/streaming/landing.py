@@ -13,14 +13,23 @@ def rating_stream(spark: SparkSession, landing: str, archive: str | None = None)
     """The landed ratings as a stream, with their folder's second as `batch_at`.
 
     Other folders and files are ignored. Senders should write a folder elsewhere and rename it into
-    place, so that it is never seen in part. A micro-batch takes all folders that are waiting. With
-    `archive`, Spark moves consumed files there some time after they have been processed.
+    place, so that it is never seen in part. With `archive`,
+    Spark moves consumed files there some time after they have been processed.
     """
     reader = spark.readStream.schema(schemas.RATINGS).option("pathGlobFilter", "*.parquet")
     # By default Spark skips files a week older than the newest, which would lose a late folder.
     reader = reader.option("maxFileAge", "36500d")
     if archive is not None:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
+    return _with_second(reader.parquet(f"{landing}/{_FOLDER_GLOB}"))
+
+
+def read_landed(spark: SparkSession, landing: str) -> DataFrame:
+    """All that is in the landing area now, as a table."""
+    reader = spark.read.schema(schemas.RATINGS).option("pathGlobFilter", "*.parquet")
+    return _with_second(reader.parquet(f"{landing}/{_FOLDER_GLOB}"))
+
+
+def _with_second(landed: DataFrame) -> DataFrame:
     second = F.regexp_extract("_metadata.file_path", _FOLDER_SECOND, 1).try_cast("bigint")
-    landed = reader.parquet(f"{landing}/{_FOLDER_GLOB}").withColumn("batch_at", second)
-    return landed.where(F.col("batch_at").isNotNull())
+    return landed.withColumn("batch_at", second).where(F.col("batch_at").isNotNull())

@@ -16,6 +16,7 @@ from matinee.operators.features import FeatureSpace
 from matinee.operators.history import active_users, combine_ratings, user_history
 from matinee.operators.lookups import attach
 from matinee.sources.tables import small_table
+from matinee.streaming.history import BucketedHistory
 from matinee.streaming.job import AggregateJob, StreamJob
 from matinee.streaming.tables import HISTORY, BatchLog, CompactedLog, UpsertTable
 
@@ -61,7 +62,7 @@ class RankerErrors(AggregateJob):
 
 
 class RidgeUpdates(StreamJob):
-    """The ridge weights that retraining on everything would give, saved after each micro-batch.
+    """The ridge weights that retraining on everything would give, saved after each batch.
 
     Only the running `Moments` are kept, so a batch costs one pass over that batch.
     """
@@ -108,7 +109,8 @@ class UserFoldIn(StreamJob):
         penalty: float = FACTOR_PENALTY,
     ):
         super().__init__(spark, folder)
-        self.history, self.movie_factors, self.penalty = history, movie_factors, penalty
+        self.movie_factors, self.penalty = movie_factors, penalty
+        self.history = BucketedHistory(history.where(is_usable()), f"{folder}/history")
         self.log = CompactedLog(spark, f"{folder}/log", schemas.RATINGS)
         schema = "user_id bigint, rating_count bigint, factors array<double>"
         self.factors = UpsertTable(spark, f"{folder}/factors", schema, self._newest)
@@ -117,8 +119,8 @@ class UserFoldIn(StreamJob):
         known_movies = self.movie_factors.select("movie_id")
         usable = attach(batch.where(is_usable()), "left_semi", movie_id=known_movies)
         users = active_users(self.log.append(batch_id, usable))
-        logged = self.log.read(through=batch_id)
-        ratings = user_history(combine_ratings(self.history, logged).drop("rated_at"), users)
+        nearby = combine_ratings(self.history.around(users), self.log.read(through=batch_id))
+        ratings = user_history(nearby.drop("rated_at"), users)
         self.factors.upsert(batch_id, fold_in(ratings, self.movie_factors, self.penalty))
 
     def result(self) -> DataFrame:

@@ -1,44 +1,38 @@
 """Backfills: feed a stored table to a streaming job as if it were arriving now."""
 
-import math
-from itertools import batched
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matinee.sources.files import numbered_folders, publish_folder
 from matinee.sources.scratch import scratch_folder
 from matinee.streaming.job import StreamJob
 from matinee.streaming.landing import rating_stream
 
-DELIVERIES = 3
-
 
-def replay_ratings(
-    ratings: DataFrame, job: StreamJob, deliveries: int | None = DELIVERIES
-) -> DataFrame:
+def replay_ratings(ratings: DataFrame, job: StreamJob) -> DataFrame:
     """Land the ratings in one folder per `batch_at`, run a new job over them and give its result.
 
-    The folders land in time order, in a few `deliveries` (None for one by one). After each, the job
-    is started, catches up and stops, so every later delivery is a restart from its checkpoint.
+    The job takes the folders one by one, in time order. It is stopped when half of them have
+    landed, and restarted from its checkpoint for the rest.
     """
     spark = ratings.sparkSession
     area = scratch_folder(spark, "landing")
     ratings.hint("rebalance", "batch_at").write.partitionBy("batch_at").parquet(f"{area}/staged")
-    folders = numbered_folders(spark, f"{area}/staged", "batch_at")
-    per_delivery = max(1, math.ceil(len(folders) / deliveries)) if deliveries else 1
-    for delivery in batched(folders.items(), per_delivery):
-        for batch_at, staged in delivery:
+    folders = list(numbered_folders(spark, f"{area}/staged", "batch_at").items())
+    for backlog in filter(None, (folders[: len(folders) // 2], folders[len(folders) // 2 :])):
+        for batch_at, staged in backlog:
             publish_folder(spark, staged, f"{area}/landed/{batch_at}")
         job.drain(rating_stream(spark, f"{area}/landed"))
     return job.result()
 
 
-def replay_table(rows: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run a new job over a table that arrives in no order, in several micro-batches."""
+def replay_table(rows: DataFrame, job: StreamJob) -> DataFrame:
+    """Run a new job over a table that has no batches of its own: half, a restart, then the rest."""
     spark = rows.sparkSession
     area = scratch_folder(spark, "arrivals")
-    files = max(deliveries, rows.rdd.getNumPartitions())
-    rows.repartition(files).write.parquet(area)
-    reader = spark.readStream.schema(rows.schema)
-    stream = reader.option("maxFilesPerTrigger", math.ceil(files / deliveries)).parquet(area)
-    return job.drain(stream).result()
+    halves = rows.withColumn("half", F.pmod(F.xxhash64(*rows.columns), F.lit(2)))
+    halves.write.partitionBy("half").parquet(f"{area}/staged")
+    for half, staged in numbered_folders(spark, f"{area}/staged", "half").items():
+        publish_folder(spark, staged, f"{area}/arrived/{half}")
+        job.drain(spark.readStream.schema(rows.schema).parquet(f"{area}/arrived/*"))
+    return job.result()

@@ -60,3 +60,7 @@ def test_from_raw_files_to_served_lists(spark, home):
     run("refresh")
     served = read("refresh/served").select("user_id", "list_rank").collect()
     assert sorted(served) == [(1010, rank) for rank in range(1, 11)]
+
+    land(home / "landing", 1_700_000_001, [(-5, 100, 4.0, 1_700_000_001)])
+    run(f"refresh --cold-start --everyone --ranker {home}/models/ranker")
+    assert dict(read("refresh/served").groupBy("user_id").count().collect()) == {1010: 20, -5: 20}

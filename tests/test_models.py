@@ -3,18 +3,29 @@
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.regression import LinearRegression
 
 from matinee import schemas
 from matinee.models import factorisation_machine, wide_deep
 from matinee.models.factors import FactorModel, FactorTrainer, fold_in
-from matinee.models.linear import LinearRanker, fit_ranker
+from matinee.models.linear import LinearRanker
+from matinee.models.mllib_formats import import_factor_model, import_ranker
 from matinee.models.moments import Moments
+from matinee.models.ridge import fit_ranker
 from matinee.models.title_embedding import fit_word_vectors
 from matinee.operators.feature_tables import MovieFeatureTable, UserFeatureTable
 from matinee.operators.features import FeatureSpace, UserLayout
 from matinee.sources.tables import read_inputs, small_table
-from tests.support import rmse, rows_of, solve_side_by_numpy
+from tests.support import (
+    NO_BROADCAST,
+    plan_of,
+    rmse,
+    rows_of,
+    session_settings,
+    solve_side_by_numpy,
+)
 
 VIEWERS = [
     (1, "M", 20, 0, "01234"),
@@ -57,7 +68,15 @@ def test_features_come_in_a_fixed_order_without_the_last_categories(spark, space
     ]
 
 
-def test_an_absurd_occupation_code_is_refused(spark):
+@pytest.mark.parametrize("code", [5000, 90_210])
+def test_a_large_occupation_code_is_encoded(spark, tmp_path, code):
+    users = small_table(spark, [(1, "M", 20, code, ""), (2, "M", 20, 4999, "")], schemas.VIEWERS)
+    table = UserFeatureTable.create(users, str(tmp_path / "users"))
+    vectors = np.array([row[-1] for row in rows_of(table.rows())])
+    assert vectors.shape == (2, code) and np.argwhere(vectors).tolist() == [[1, 4999]]
+
+
+def test_an_occupation_code_that_no_row_could_hold_is_refused(spark):
     with pytest.raises(ValueError, match="too large"):
         UserLayout.fit(small_table(spark, [(1, "M", 20, 2**31 - 1, "")], schemas.VIEWERS))
 
@@ -82,20 +101,45 @@ def test_delivered_movies_are_appended_in_the_stored_layout(spark, tmp_path):
     assert delivered == (4, 0, 0, 1, 2020, *(value / 2 for value in sky[5:]))
 
 
-def test_words_beyond_the_trained_vocabulary_sit_amid_their_titles(spark):
-    words = fit_word_vectors(small_table(spark, MOVIES, schemas.MOVIES), max_trained_words=2)
-    vectors = {word: np.array(vector) for word, _, vector in words.collect()}
-    assert set(vectors) == {"Red", "Sky", "Kite"}
-    assert vectors["Red"].any() and np.allclose(vectors["Kite"], vectors["Red"] / 2)
+def test_neighbouring_words_point_alike_though_most_occur_once(spark):
+    title = "concat('a', id, ' b', id, IF(id % 3 = 0, ' the', ''), ' (1999)')"
+    with session_settings(spark, NO_BROADCAST):
+        words = fit_word_vectors(
+            spark.range(0, 6000, numPartitions=5).selectExpr(f"{title} AS title")
+        )
+    units = {word: vector / np.linalg.norm(vector) for word, _, vector in words.collect()}
+    centre = np.mean(list(units.values()), axis=0)
+    assert len({tuple(unit) for unit in units.values()}) == len(units) == 12_001
+    assert np.mean([units[f"a{n}"] @ units[f"b{n}"] for n in range(6000)]) > centre @ centre + 0.3
+
+
+def test_words_of_one_topic_end_up_together(spark):
+    generator = np.random.default_rng(0)
+    titles = [
+        (" ".join(f"{'xy'[n % 2]}{word}" for word in generator.integers(20, size=4)) + " (1999)",)
+        for n in range(2000)
+    ]
+    words = rows_of(fit_word_vectors(small_table(spark, titles, "title string")))
+    units = np.array([vector / np.linalg.norm(vector) for *_, vector in words])
+    cosines = units @ units.T
+    assert min(cosines[:20, :20].min(), cosines[20:, 20:].min()) > cosines[:20, 20:].max()
+
+
+def test_no_titles_give_no_words(spark):
+    assert fit_word_vectors(small_table(spark, [(None,)], "title string")).isEmpty()
 
 
-def test_moments_give_the_same_fit_and_errors_as_mllib(spark, awkward, tmp_path):
+@pytest.mark.parametrize("elastic_net", [0.0, 0.1])
+def test_the_fit_and_its_errors_are_those_of_mllib(spark, awkward, tmp_path, elastic_net):
     ratings, viewers, movies = read_inputs(spark, awkward.folder, "ratings", "viewers", "movies")
     space = FeatureSpace.fit(viewers, movies)
-    ranker, report = fit_ranker(ratings, space)
-    moments = Moments.of(space.examples(ratings), space.names)
-    assert moments.ridge().weights == pytest.approx(ranker.weights, abs=1e-9)
-    measured = (moments.count, moments.rmse(ranker), moments.r2(ranker))
+    ranker, report = fit_ranker(ratings, space, elastic_net=elastic_net)
+    examples = space.examples(ratings).withColumn("features", array_to_vector("features"))
+    model = LinearRegression(regParam=0.3, elasticNetParam=elastic_net, maxIter=10).fit(examples)
+    model.save(str(tmp_path / "mllib"))
+    imported = import_ranker(str(tmp_path / "mllib"), space.names)
+    assert ranker.weights == pytest.approx(imported.weights, abs=1e-9)
+    measured = (model.summary.numInstances, model.summary.rootMeanSquaredError, model.summary.r2)
     assert measured == pytest.approx((report.examples, report.rmse, report.r2))
 
     ranker.save(spark, str(tmp_path / "ranker"))
@@ -177,11 +221,22 @@ def test_cutting_a_hot_movie_into_shards_changes_nothing(spark):
     assert trainer.measure(model) == pytest.approx((rmse(errors), errors @ errors + 0.01 * lengths))
 
 
-def test_a_user_is_solved_as_mllib_solves_it(spark):
+def test_half_a_step_shuffles_only_vectors(spark):
+    trainer = FactorTrainer(rating_table(spark, planted_ratings(3000, 1)), cells_per_tile=400)
+    side, start = trainer.user_side, trainer.iterate(trainer.random_start(rank=4), 1).movies
+    with session_settings(spark, NO_BROADCAST):
+        plan = plan_of(side.solve(start, 0.01))
+    # The vectors go to their routes, and from there to the tiles.
+    assert plan.count("Exchange") == plan.count("Bucketed: true") == 2
+    assert len(side.rows.inputFiles()) == side.tiles
+
+
+def test_a_user_is_solved_as_mllib_solves_it(spark, tmp_path):
     ratings = rating_table(spark, planted_ratings(2000, 2))
     als = ALS(rank=4, maxIter=1, regParam=0.01, userCol="user_id", itemCol="movie_id", seed=1)
     fitted = als.setNumBlocks(2).fit(ratings)
-    solved = fold_in(ratings, fitted.itemFactors.toDF("movie_id", "factors"))
+    fitted.save(str(tmp_path / "mllib"))
+    solved = fold_in(ratings, import_factor_model(str(tmp_path / "mllib")).movies)
     ours, theirs = rows_of(solved.select("user_id", "factors")), rows_of(fitted.userFactors)
     assert np.allclose([vector for _, vector in ours], [vector for _, vector in theirs], atol=1e-4)
 

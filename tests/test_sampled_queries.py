@@ -14,11 +14,18 @@ from matinee.plans import (
     streams,
     streams_sql,
 )
-from matinee.plans.inputs_sql import MOVIE_LINES, USER_LINES
+from matinee.plans.inputs_sql import IMPUTED_PROFILES, MOVIE_LINES, PROFILES, RATINGS, USER_LINES
+from tests.support import NO_BROADCAST, session_settings
 
 LIST = "list_rank int, movie_id bigint, prediction double"
 
 
+@pytest.fixture(params=[{}, NO_BROADCAST], ids=["broadcasts", "no broadcasts"])
+def either_plan(spark, request):
+    with session_settings(spark, request.param):
+        yield
+
+
 def assert_full_lists_of_eligible_movies(tables, eligible, owner, length):
     tables.db.execute(f"CREATE OR REPLACE TABLE eligible AS {eligible}")
     tables.assert_none(f"SELECT * FROM result ANTI JOIN eligible USING ({owner}, movie_id)")
@@ -49,7 +56,7 @@ def assert_best_of_a_fair_draw(tables, eligible, owner):
     assert outscored < 0.08
 
 
-def test_genre_recall_draws_evenly_from_the_eligible_movies(spark, tables):
+def test_genre_recall_draws_evenly_from_the_eligible_movies(spark, tables, either_plan):
     columns = "user_id bigint, seed_movie_id bigint, movie_id bigint, rating double"
     tables.run(spark, recall.genre_recall_sample, columns)
     owner = "user_id, seed_movie_id"
@@ -64,7 +71,7 @@ def test_genre_recall_draws_evenly_from_the_eligible_movies(spark, tables):
     assert mean_position == pytest.approx(0.5, abs=0.02)
 
 
-def test_each_rating_gets_the_best_of_its_own_draw(spark, tables):
+def test_each_rating_gets_the_best_of_its_own_draw(spark, tables, either_plan):
     tables.run(spark, serving.refresh_per_rating, f"user_id bigint, seed_movie_id bigint, {LIST}")
     assert_best_of_a_fair_draw(tables, serving_sql.SCORED_ELIGIBLE_MOVIES, "user_id, seed_movie_id")
 
@@ -77,17 +84,73 @@ def test_the_database_ends_with_a_current_list_for_each_active_user(spark, table
     tables.assert_none("SELECT user_id FROM result GROUP BY 1 HAVING count(DISTINCT served_at) > 1")
 
 
-def test_each_batch_gets_lists_from_the_log_up_to_that_batch(spark, tables):
+def test_each_batch_gets_lists_from_the_log_up_to_that_batch(spark, tables, either_plan):
     tables.run(spark, serving.refresh_stream_restart, f"batch_at bigint, user_id bigint, {LIST}")
     eligible = serving_sql.SCORED_ELIGIBLE_MOVIES_BY_BATCH
     assert_best_of_a_fair_draw(tables, eligible, "batch_at, user_id")
 
 
-def test_redrawing_the_whole_log_serves_every_logged_user(spark, tables):
+def test_after_a_change_of_ranker_every_logged_user_has_its_scores(spark, tables):
     tables.run(spark, serving.refresh_whole_log, f"user_id bigint, {LIST}")
     assert_best_of_a_fair_draw(tables, serving_sql.SCORED_ELIGIBLE_MOVIES, "user_id")
 
 
+def test_with_cold_start_every_user_of_a_batch_gets_a_ranked_or_a_top_list(spark, tables):
+    columns = "batch_at bigint, user_id bigint, list_rank int, movie_id bigint"
+    tables.run(
+        spark, serving.refresh_with_cold_start, f"{columns}, source_name string, score double"
+    )
+    tables.db.execute("CREATE OR REPLACE TABLE served AS FROM result")
+    drawable = serving_sql.SCORED_ELIGIBLE_MOVIES_BY_BATCH.replace(PROFILES, IMPUTED_PROFILES)
+    tables.assert_same(
+        "SELECT * EXCLUDE source_name FROM served WHERE source_name = 'top'",
+        f"""SELECT batch_at, user_id, row_number() OVER (
+            PARTITION BY batch_at, user_id ORDER BY raters DESC, movie_id) AS place, movie_id, raters
+        FROM (SELECT batch_at, user_id FROM new_ratings WHERE user_id IS NOT NULL
+              EXCEPT SELECT batch_at, user_id FROM ({drawable})) due
+        CROSS JOIN ({serving_sql.MOVIE_RATERS}) m ANTI JOIN ratings USING (user_id, movie_id)
+        ANTI JOIN new_ratings r
+          ON r.user_id = due.user_id AND r.movie_id = m.movie_id AND r.batch_at <= due.batch_at
+        QUALIFY place <= 10""",
+    )
+    ranked = "SELECT *, score AS prediction FROM served WHERE source_name = 'ranked'"
+    tables.db.register("result", tables.arrow(ranked))
+    assert_best_of_a_fair_draw(tables, drawable, "batch_at, user_id")
+
+
+def test_everyone_with_an_unrated_movie_gets_a_list_and_top_lists_are_full(spark, all_tables):
+    all_tables.run(spark, serving.lists_for_everyone)
+    all_tables.assert_none(
+        f"""WITH {RATINGS}
+        SELECT user_id,
+               (SELECT count(*) FROM movies ANTI JOIN (FROM seen WHERE user_id = known.user_id)
+                USING (movie_id)) AS unrated,
+               (SELECT count(*) FROM result WHERE user_id = known.user_id) AS listed,
+               (SELECT min(source) FROM result WHERE user_id = known.user_id) AS origin
+        FROM (SELECT user_id FROM viewers UNION SELECT user_id FROM seen) known
+        WHERE unrated > 0 AND listed = 0 OR origin = 'top' AND listed < least(unrated, 10)"""
+    )
+
+
+def test_a_factorisation_machine_serves_full_lists_of_eligible_movies(spark, tables):
+    tables.run(spark, serving.recommend_with_fm, f"user_id bigint, {LIST}")
+    assert_full_lists_of_eligible_movies(tables, serving_sql.SCORED_ELIGIBLE_MOVIES, "user_id", 10)
+    tables.assert_ranked("user_id", "prediction DESC, movie_id")
+
+
+def test_every_message_with_both_ids_is_landed(spark, tables):
+    columns = "user_id bigint, movie_id bigint, rating double, rated_at bigint, batch_at bigint"
+    tables.run(spark, streams.land_rating_stream, columns)
+    user, movie = (
+        f"TRY_CAST(regexp_extract(split_part(raw_line, ',', {n}), '^[+-]?[0-9]+$') AS BIGINT)"
+        for n in (1, 2)
+    )
+    tables.assert_same(
+        "SELECT user_id, movie_id FROM result WHERE batch_at IS NOT NULL",
+        f"SELECT {user} AS u, {movie} AS m FROM rating_lines WHERE u IS NOT NULL AND m IS NOT NULL",
+    )
+
+
 def test_a_retrained_ranker_serves_better_than_average_movies(spark, tables):
     tables.run(spark, serving.retrain_and_recommend, f"user_id bigint, {LIST}")
     assert_full_lists_of_eligible_movies(tables, serving_sql.SCORED_ELIGIBLE_MOVIES, "user_id", 10)

@@ -5,19 +5,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from matinee import schemas
+from matinee.models.factorisation_machine import FactorisationMachine
 from matinee.models.linear import LinearRanker
-from matinee.operators.recommend import Recommender
+from matinee.models.rankers import load_saved_ranker
+from matinee.models.wide_deep import WideDeepRanker
+from matinee.operators.features import FeatureSpace
+from matinee.operators.recommend import ColdStartRecommender, Recommender
 from matinee.plans import inputs, streams_sql
 from matinee.sources.database import ServingDatabase
-from matinee.sources.tables import read_input, read_inputs, small_table
+from matinee.sources.tables import append_table, read_input, read_inputs, small_table
+from matinee.streaming.history import BucketedHistory
 from matinee.streaming.landing import rating_stream
 from matinee.streaming.learning import RidgeUpdates, UserFoldIn
+from matinee.streaming.messages import MessageLanding
 from matinee.streaming.popularity import AudienceEstimates, TrendingMovies
-from matinee.streaming.ratings import BatchReport, LatestRatings, RatingLog
-from matinee.streaming.refresh import ListRefresh
+from matinee.streaming.ratings import BatchReport, GenreProfiles, LatestRatings, RatingLog
+from matinee.streaming.refresh import CurrentLists, ListRefresh
 from matinee.streaming.replay import replay_ratings
 from matinee.streaming.tables import HISTORY, BatchLog, UpsertTable
-from tests.support import land, rows_of, session_settings
+from tests.support import land, plan_of, rows_of, session_settings
 
 
 @pytest.fixture
@@ -55,7 +61,8 @@ def crash_after_storing(job, drain):
 
 def offers(lists):
     found = {}
-    for *owner, _, movie in rows_of(lists.drop("refresh_id", "prediction", "served_at")):
+    bare = lists.drop("refresh_id", "prediction", "served_at", "source_name")
+    for *owner, _, movie in rows_of(bare):
         found.setdefault(tuple(owner), []).append(movie)
     return found
 
@@ -129,7 +136,7 @@ def test_a_followed_stream_picks_up_new_folders(spark, tmp_path, landing):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert list(job.log.folders()) == [0, 1]
+    assert len(job.log.folders()) == 2
 
 
 @pytest.mark.parametrize(
@@ -167,21 +174,74 @@ def test_restarting_from_the_history_and_replaying_change_no_model(spark, awkwar
     assert result_of_a_run() == result_of_a_run() != []
 
 
-def test_the_cut_into_deliveries_does_not_matter(spark, awkward, tmp_path):
+def test_genre_profiles_survive_a_crash_and_replay(spark, tmp_path, landing, drain, recommender):
+    def job(name):
+        return GenreProfiles(spark, str(tmp_path / name), recommender.catalogue)
+
+    land(landing, 100, [(1, 1, 4.0, 20)])
+    crash_after_storing(job("crashed"), drain)
+    land(landing, 200, [(1, 2, 2.0, 10)])
+    assert rows_of(drain(job("crashed")).result()) == rows_of(drain(job("calm")).result()) != []
+
+
+def test_current_lists_survive_a_crash_and_replay(spark, tmp_path):
+    def drain_served(job):
+        return job.drain(spark.readStream.schema(schemas.SERVED).parquet(str(tmp_path / "served")))
+
+    def serve(*rows):
+        append_table(small_table(spark, rows, schemas.SERVED), str(tmp_path / "served"))
+
+    serve((1, 5, 2.0, 20), (2, 5, 1.0, 10))
+    crash_after_storing(CurrentLists(spark, str(tmp_path / "job")), drain_served)
+    serve((1, 6, 9.0, 15), (2, 7, 3.0, 30))
+    current = drain_served(CurrentLists(spark, str(tmp_path / "job"))).result()
+    assert rows_of(current) == [(1, 1, 5, 2.0, 20), (2, 1, 7, 3.0, 30)]
+
+
+def test_messages_land_once_in_rising_folders_and_the_rest_is_set_aside(spark, tmp_path, landing):
+    job = MessageLanding(spark, str(tmp_path / "job"), str(landing))
+    batches = [["", "x,2"], ["1,2,3.5,4,extra", "1,2,3.5,4", " 1,2"], ["+5,6,?"]]
+    for number in (0, 1, 1, 2):
+        assert job.result().isEmpty() == (not job.seconds.folders())
+        job.handle(small_table(spark, zip(batches[number]), schemas.LINES), number)
+    first, repeat, second = rows_of(job.result())
+    assert (first[:4], second[:4]) == ((1, 2, 3.5, 4), (5, 6, None, None))
+    assert first == repeat and first[4] < second[4]
+    assert rows_of(job.quarantine.read()) == [("",), (" 1,2",), ("x,2",)]
+
+
+def test_a_backlog_is_taken_folder_by_folder(spark, awkward, tmp_path):
     ratings = read_input(spark, awkward.folder, "new_ratings")
     job = BatchReport(spark, str(tmp_path))
-    awkward.keep(replay_ratings(ratings, job, deliveries=None))
+    awkward.keep(replay_ratings(ratings, job))
     assert len(job.table.folders()) == 5
     awkward.assert_same("SELECT * FROM result", streams_sql.LANDED_BATCH_REPORT)
 
 
+def test_weights_are_saved_after_every_folder(spark, awkward, tmp_path):
+    job = RidgeUpdates(spark, str(tmp_path), inputs.feature_space(spark, awkward.folder))
+    replay_ratings(read_input(spark, awkward.folder, "new_ratings"), job)
+    assert len(job.weights.folders()) == awkward.value(
+        "SELECT count(DISTINCT batch_at) FROM new_ratings"
+    )
+
+
+def test_a_batch_reads_only_the_buckets_of_its_users(spark, tmp_path):
+    ratings = spark.range(4000).selectExpr("id % 1000 AS user_id", "id AS movie_id")
+    users = spark.range(7, 9).toDF("user_id")
+    for source in (ratings, ratings.limit(0)):
+        nearby = BucketedHistory(source, str(tmp_path / "history"), 200).around(users)
+        assert nearby.join(users, "user_id").count() == 8 and nearby.count() < 600
+        assert "PartitionFilters: []" not in plan_of(nearby)
+
+
 def test_lists_are_published_once_across_a_crash(spark, tmp_path, landing, drain, recommender):
     history = small_table(spark, [(1, 4, None, 0)], schemas.RATINGS)
     database = ServingDatabase.embedded(spark)
 
     def job():
         folder = str(tmp_path / "job")
-        return ListRefresh(spark, folder, recommender, history, database, "each_batch")
+        return ListRefresh(spark, folder, recommender, history, database)
 
     land(landing, 100, [(1, 1, 5.0, 0), (3, 1, 5.0, 0)])
     land(landing, 200, [(1, 3, 1.0, 0), (2, 3, 1.0, 0)])
@@ -194,6 +254,8 @@ def test_lists_are_published_once_across_a_crash(spark, tmp_path, landing, drain
     assert offers(served) == {(100, 1): [3, 2], (200, 1): [2], (200, 2): [4, 2, 1]}
     assert rows_of(database.read(spark).select(served.columns)) == rows_of(served)
     assert finished.log.read().count() == 5
+    appends = [finished.served.batch(number) for number in finished.served.folders()]
+    assert [{row.batch_at for row in own.collect()} for own in appends] == [{100}, {200}, set()]
     # The late folder left user 1 with nothing unseen, so their older list must not be served.
     assert offers(finished.current_lists()) == {(2,): [4, 2, 1]}
 
@@ -209,10 +271,48 @@ def test_an_interrupted_publication_is_completed(spark, tmp_path, recommender):
     assert rows_of(database.read(spark)) == rows_of(stored.result())
 
 
-def test_idle_users_are_refreshed_only_on_request(spark, tmp_path, recommender):
-    history = small_table(spark, [], schemas.RATINGS)
-    for batch_id, (user, due) in enumerate([(1, "latest"), (2, "latest"), (2, "everyone")]):
-        job = ListRefresh(spark, str(tmp_path), recommender, history, due=due)
-        batch = small_table(spark, [(user, 1, 5.0, 0, batch_id)], schemas.LANDED_RATINGS)
-        job.handle(batch, batch_id)
-    assert list(offers(job.result())) == [(0, 1), (1, 2), (2, 1), (2, 2)]
+def test_a_new_ranker_reaches_idle_users_without_a_new_batch(spark, tmp_path, recommender):
+    history, database = small_table(spark, [], schemas.RATINGS), ServingDatabase.embedded(spark)
+    job = ListRefresh(spark, str(tmp_path), recommender, history, database)
+    job.redraw_all()
+    job.handle(
+        small_table(spark, [(1, 1, 5.0, 0, 10), (2, 1, 5.0, 0, 20)], schemas.LANDED_RATINGS), 0
+    )
+    assert offers(job.result()) == {(10, 1): [4, 3, 2], (20, 2): [4, 3, 2]}
+
+    oldest_first = Recommender(
+        LinearRanker({"year": -1.0}), recommender.profiles, recommender.catalogue
+    )
+    job = ListRefresh(spark, str(tmp_path), oldest_first, history, database)
+    job.redraw_all()
+    assert offers(job.current_lists()) == {(1,): [2, 3, 4], (2,): [2, 3, 4]}
+    job.handle(small_table(spark, [(1, 2, 5.0, 0, 30)], schemas.LANDED_RATINGS), 1)
+    assert offers(job.current_lists()) == {(1,): [3, 4], (2,): [2, 3, 4]}
+
+
+def test_users_without_a_profile_or_a_known_movie_get_lists(spark, tmp_path, recommender):
+    history = small_table(spark, [(1, 3, 4.0, 0), (2, 3, 4.0, 0), (9, 2, 1.0, 0)], schemas.RATINGS)
+    for_all = ColdStartRecommender(recommender, recommender.profiles, history)
+    job = ListRefresh(spark, str(tmp_path), for_all, history)
+    job.handle(
+        small_table(spark, [(8, 1, 5.0, 0, 10), (9, None, 5.0, 0, 10)], schemas.LANDED_RATINGS), 0
+    )
+    assert offers(job.result().where("source_name = 'ranked'")) == {(10, 8): [4, 3, 2]}
+    assert offers(job.result().where("source_name = 'top'")) == {(10, 9): [3, 1, 4]}
+
+
+@pytest.mark.parametrize("kind", [FactorisationMachine, WideDeepRanker])
+def test_lists_are_served_from_saved_rankers_that_are_not_linear(spark, awkward, tmp_path, kind):
+    viewers, movies, ratings = read_inputs(spark, awkward.folder, "viewers", "movies", "ratings")
+    space = FeatureSpace.observed(viewers, movies, ratings)
+    model = kind.fit(ratings, space, epochs=1)
+    model.save(spark, str(tmp_path / "model"))
+    saved = Recommender(
+        load_saved_ranker(spark, str(tmp_path / "model")), space.profiles, space.catalogue
+    )
+    job = ListRefresh(spark, str(tmp_path / "job"), saved, ratings)
+    job.handle(
+        read_input(spark, awkward.folder, "new_ratings").withColumn("batch_at", F.lit(2**40)), 0
+    )
+    scores = space.with_features(job.result()).select("prediction", model.prediction()).collect()
+    assert scores and all(served == pytest.approx(direct) for served, direct in scores)
