@@ -26,7 +26,7 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def with_others(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text`, and all columns but the text in a struct `others`, where no name can clash."""
+    """`doc_id`, `text`, and all but the text in a struct `others`, where no name can clash."""
     numbered = docs.toDF(*(f"_{at}" for at in range(len(docs.columns))))
     doc_id, text = (f"_{docs.columns.index(name)}" for name in ("doc_id", "text"))
     return numbered.select(
@@ -115,7 +115,7 @@ def describe_text(text: Column, compute: Callable[[pa.Array], Sequence], fields:
 
 
 def deal_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Add `block`, dealing the documents into blocks of about so many bytes; and how many there are.
+    """The rows with a `block` of about so many bytes each, and the number of blocks.
 
     Copies of a text have different ids, so they spread over all blocks.
     """

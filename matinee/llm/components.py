@@ -19,7 +19,9 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         parents = store(edges.groupBy("node").agg(F.min("lower").alias("root")), "parents")
         of_lower = parents.select(F.col("node").alias("lower"), F.col("root").alias("beyond"))
         to_parent = F.col("lower") == F.col("root")
-        ends = [F.when(to_parent, F.col("node")).otherwise(F.col("root")), F.coalesce("beyond", "lower")]
+        ends = [
+            F.when(to_parent, F.col("node")).otherwise(F.col("root")), F.coalesce("beyond", "lower")
+        ]
         moved = attach(edges, "left", node=parents, lower=of_lower).select(
             F.greatest(*ends).alias("node"),
             F.least(*ends).alias("lower"),

@@ -36,7 +36,9 @@ class ChainModel:
         counts = Counter(chain.from_iterable(steps))
         names = sorted(name for name, count in counts.items() if count >= _MIN_OCCURRENCES)
         numbers = {name: number for number, name in enumerate(names)}
-        hits = [(at, numbers[name]) for at, own in enumerate(steps) for name in own if name in numbers]
+        hits = [
+            (at, numbers[name]) for at, own in enumerate(steps) for name in own if name in numbers
+        ]
         hit_steps, hit_features = np.array(sorted(hits), np.int64).reshape(-1, 2).T
         kinds, truth = (np.fromiter(chain.from_iterable(own), np.int64) for own in (links, labels))
         lattice = Lattice(offsets_of(np.fromiter(map(len, labels), np.int64)), kinds)
@@ -78,7 +80,9 @@ class Lattice:
         by_place = np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places)))
         self._columns = by_place[1:]
 
-    def marginals(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(
+        self, scores: np.ndarray, transitions: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """By forward-backward: each step's chance to be kept, and each transition's expected count.
 
         With two labels, a message is one number: the log-odds of keeping.

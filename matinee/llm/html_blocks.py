@@ -11,7 +11,9 @@ BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSHOWN_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea"
     " title video".split()
@@ -46,7 +48,7 @@ class Element:
 
 @dataclass(frozen=True)
 class Block:
-    """A text with single spaces, the outermost element that it is directly in, and its links' share."""
+    """A single-spaced text, the outermost element that it is directly in, and its links' share."""
 
     text: str
     element: Element

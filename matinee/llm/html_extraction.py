@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from matinee.operators.partitioning import core_count
 MAX_TRAINING_PAGES = 1200
 BLOCK_SEPARATOR = "\n\n"
 
-_CHAINS = "digest bigint, features array<array<string>>, links array<boolean>, labels array<boolean>"
+_CHAINS = "digest bigint, features array<array<string>>, links array<boolean>, kept array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,11 @@ def main_text(html: str, model: ChainModel) -> str:
     """The blocks of one page that the model keeps."""
     chain = chain_of(html)
     labels = model.decode(chain.features, chain.continues)
-    return BLOCK_SEPARATOR.join(text for text, kept in zip(chain.texts, labels, strict=True) if kept)
+    return BLOCK_SEPARATOR.join(compress(chain.texts, labels))
 
 
 def self_labelled(pages: DataFrame, count: int = MAX_TRAINING_PAGES) -> DataFrame:
-    """About `count` rows of `html` and `text`, made from the prose of a crawl that has no labels."""
+    """About `count` rows of `html` and `text`, made from the prose of a crawl without labels."""
     sample = _sample(pages.select("html"), count)
     layouts_each = math.ceil(count / max(sample.count(), 1))
 
@@ -88,7 +89,8 @@ def _labelled_chains(batch: pa.RecordBatch) -> list:
     for chain, text in zip(chains, batch["text"].to_pylist(), strict=True):
         wanted = (text or "").split(BLOCK_SEPARATOR)
         labels.append([False] * len(chain.texts))
-        for start, _, size in SequenceMatcher(None, chain.texts, wanted, False).get_matching_blocks():
+        alignment = SequenceMatcher(None, chain.texts, wanted, autojunk=False)
+        for start, _, size in alignment.get_matching_blocks():
             labels[-1][start : start + size] = [True] * size
     features, links = [own.features for own in chains], [own.continues for own in chains]
     return [batch["digest"], features, links, labels]

@@ -23,8 +23,8 @@ _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in wo
 
 # Phrases that are typical of notices, adverts, forms and comments.
 _STOCK_PHRASE = re.compile(
-    r"©|advertis|all rights|comments?\b|cookies|log in|newsletter|privacy|read more|related|repl(y|ies)"
-    r"|said:|says:|share|sign (in|up)|sponsor|subscribe|wrote:"
+    r"©|advertis|all rights|comments?\b|cookies|log in|newsletter|privacy|read more|related"
+    r"|repl(y|ies)|said:|says:|share|sign (in|up)|sponsor|subscribe|wrote:"
 )
 _SHORT_TEXT = 200
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -37,7 +37,7 @@ _INNER_TAGS = frozenset("blockquote dd dl dt figure li ol p pre table tbody thea
 
 @dataclass(frozen=True)
 class Chain:
-    """A page's blocks: their texts, their features, and whether each has the last one's container."""
+    """A page's blocks: texts, features, and whether each is in the last one's container."""
 
     texts: list[str]
     features: list[list[str]]

@@ -12,7 +12,9 @@ from random import Random
 PARTS = {
     "menu": ("nav", "menu navbar top-nav breadcrumbs pagination", ()),
     "header": ("header", "header site-header masthead topbar", ("Log in", "Sign up")),
-    "footer": ("footer", "footer site-footer colophon legal", ("© All rights reserved.", "Privacy")),
+    "footer": (
+        "footer", "footer site-footer colophon legal", ("© All rights reserved.", "Privacy")
+    ),
     "sidebar": ("aside", "sidebar widget related-posts right-rail", ("Related", "Read more")),
     "notice": ("dialog", "cookie-banner notice consent modal", ("We use cookies.", "Privacy")),
     "advert": ("aside", "ad advert ad-slot sponsored promo", ("Advertisement", "Sponsored:")),
@@ -129,7 +131,8 @@ class _Layout:
                 rows = (self._kept(cell, 4) + self._kept(cell, 4) for cell in ("th", "td"))
                 return f"<table><tr>{'<tr>'.join(rows)}</table>"
             case 5:
-                return f"<figure><img>{self._kept('figcaption', 12)}</figure>{self._kept('pre', 20)}"
+                caption = self._kept("figcaption", 12)
+                return f"<figure><img>{caption}</figure>{self._kept('pre', 20)}"
             case 6:
                 return f"<section>{self._kept('h2', 8)}{self._kept('p', 90)}</section>"
             case 7 | 8:

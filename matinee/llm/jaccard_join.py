@@ -4,8 +4,8 @@ Copies of a text are first reduced to one. Matched prefixes are then shortened o
 and the texts that newly share a node are verified exactly. That stops as soon as links as weak as
 the weakest one found would be caught with the target recall.
 
-No pair is ever a row. A node is cut into cells and tiles of bounded size, and a tile returns one row
-per text: how many links it found, and the smallest id that they lead to.
+No pair is ever a row. A node is cut into cells and tiles of bounded size, and a tile returns one
+row per text: how many links it found, and the smallest id that they lead to.
 """
 
 from collections.abc import Iterable
@@ -115,14 +115,12 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 def _leaves(texts: DataFrame, depths: Iterable[int]) -> DataFrame:
     """Each text's `label` in each `tree`, and the `node` that it is under at each `depth`."""
     labels = texts.select("text_id", F.posexplode("labels").alias("tree", "label"))
+    prefixes = {depth: F.col("label").bitwiseAND(prefix_mask(depth)) for depth in depths}
     nodes = [
-        F.struct(
-            F.lit(depth).alias("depth"),
-            F.xxhash64("tree", F.lit(depth), labels.label.bitwiseAND(prefix_mask(depth))).alias("node"),
-        )
-        for depth in depths
+        F.struct(F.lit(depth), F.xxhash64("tree", F.lit(depth), prefix))
+        for depth, prefix in prefixes.items()
     ]
-    return labels.select("*", F.inline(F.array(*nodes)))
+    return labels.select("*", F.inline(F.array(*nodes)).alias("depth", "node"))
 
 
 def _in_new_nodes(leaves: DataFrame) -> DataFrame:
@@ -158,8 +156,8 @@ def _links_at(contenders: DataFrame, leaves: DataFrame, level: "_Level") -> Data
     cells = paired.withColumns(
         {"low_chunk": F.least("chunk", "other"), "high_chunk": F.greatest("chunk", "other")}
     )
-    seats = store(map_groups(cells, _CELL, level.seat, _SEATS, ["chunk", "label", "text_id"]), "seats")
-    tiles = seats.join(contenders, "text_id")
+    seats = map_groups(cells, _CELL, level.seat, _SEATS, ["chunk", "label", "text_id"])
+    tiles = store(seats, "seats").join(contenders, "text_id")
     return store(map_groups(tiles, _TILE, level.verify, _LINKS, ["slice"]), "links")
 
 
@@ -176,7 +174,7 @@ def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _partners(batch: pa.RecordBatch, offsets: np.ndarray, side: str) -> list[np.ndarray]:
-    """The rows that each row faces: the later ones, or if its group has two sides, the other side."""
+    """The rows that each row faces: the later ones or, in a group with two sides, the other."""
     own, low, high = (batch[name].to_numpy() for name in (side, f"low_{side}", f"high_{side}"))
     groups = owners_of(offsets)
     second_side = (offsets[:-1] + list_sums(own == low, offsets))[groups]
@@ -194,7 +192,7 @@ class _Level:
     depth: int
 
     def seat(self, cells: pa.RecordBatch, offsets: np.ndarray) -> list:
-        """Cut each cell into slices, and name the pairs of slices in which a text has a new partner."""
+        """Cut cells into slices, and name the pairs of slices in which a text has a new partner."""
         slice_bytes, cell = self.limits.slice_bytes, owners_of(offsets)
         weights = np.maximum(cells["bytes"].to_numpy(), slice_bytes // _TEXTS_PER_SLICE)
         before = np.cumsum(weights, dtype=np.int64) - weights
@@ -203,9 +201,10 @@ class _Level:
 
         labels = rows_matrix(cells["labels"], self.forest.trees)
         partners, radix = _partners(cells, offsets, "chunk"), slices.max() + 1
+        meetings = first_meetings(labels, cells["tree"].to_numpy(), self.depth, *partners)
         needs = [
             np.unique(np.r_[left * radix + slices[right], right * radix + slices[left]])
-            for left, right in first_meetings(labels, cells["tree"].to_numpy(), self.depth, *partners)
+            for left, right in meetings
         ]
         rows, other = np.divmod(np.unique(np.concatenate(needs)), radix)
         own = slices[rows]
@@ -234,7 +233,7 @@ class _Level:
 
 
 def _jaccard(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The similarities of a tile's texts, by matrix products over the shingles that several have."""
+    """The similarities of a tile's texts, by matrix products over their shared shingles."""
     count = len(offsets) - 1
     codes = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
     entries = np.sort(codes * count + owners_of(offsets))

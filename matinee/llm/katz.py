@@ -1,8 +1,8 @@
 """Scoring texts with a Katz backoff model that keeps every n-gram of its training corpus.
 
 P(word | context) is the discounted relative frequency if the n-gram was seen. Otherwise it is the
-context's backoff weight times P(word | the context less its oldest word). What the unigram discounts
-free goes to one unknown word, so every distribution adds up to 1.
+context's backoff weight times P(word | the context less its oldest word). What the unigram
+discounts free goes to one unknown word, so every distribution adds up to 1.
 """
 
 from dataclasses import dataclass, replace
@@ -70,7 +70,9 @@ class _Scorer:
     first: _UnigramModel
     schema: pa.Schema
 
-    def back_off(self, layout: Layout, discounts: Discounts, block: dict, answers: Columns) -> pa.Table:
+    def back_off(
+        self, layout: Layout, discounts: Discounts, block: dict, answers: Columns
+    ) -> pa.Table:
         documents, *words = _open_tokens(block, layout.order)
         counts, totals, weights = read_answers(answers)
         factors = np.where(counts > 0, discounts.probability(counts, totals), weights)
@@ -88,7 +90,8 @@ class _Scorer:
         self, block: dict, documents: np.ndarray, logs: np.ndarray, unseen: bytes | None
     ) -> pa.Table:
         row = block if "score" in block else block | self._first_sums(block)
-        row |= {"unseen": unseen, "score": row["score"] + np.bincount(documents, logs, len(row["score"]))}
+        scores = row["score"] + np.bincount(documents, logs, len(row["score"]))
+        row |= {"unseen": unseen, "score": scores}
         return arrow_table([[row[name]] for name in self.schema.names], self.schema)
 
     def _first_sums(self, block: dict) -> dict[str, np.ndarray]:
@@ -113,7 +116,11 @@ class KatzModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, learn: Column | None = None, order: int = ORDER, sizes: Sizes = Sizes()
+        cls,
+        docs: DataFrame,
+        learn: Column | None = None,
+        order: int = ORDER,
+        sizes: Sizes = Sizes(),
     ) -> "KatzModel":
         """Count all n-grams of the rows for which `learn` is true; by default, of all rows."""
         with Stage(docs.sparkSession, "token-blocks") as stage:
@@ -141,7 +148,8 @@ class KatzModel:
                 order = table.layout.order
                 answers = table.look_up(blocks, lambda block, n=order: _open_tokens(block, n)[1:])
                 step = partial(scorer.back_off, table.layout, table.discounts)
-                blocks = replace(blocks, rows=stage.keep(blocks.with_answers(answers, step, _PROGRESS)))
+                advanced = blocks.with_answers(answers, step, _PROGRESS)
+                blocks = replace(blocks, rows=stage.keep(advanced))
         finished = map_pages(blocks.rows, scorer.finish, _PROGRESS)
         rows = finished.select(F.inline(F.arrays_zip(F.col("doc_ids").alias("doc_id"), *_SUMS)))
         learned = F.lit(unigrams.tokens).cast("bigint").alias("train_tokens")
@@ -168,7 +176,8 @@ class KatzModel:
                 counts, totals = (column[suffixes] for column in read_answers(answers)[:2])
             else:
                 counts, totals = first.unigrams.of(word), np.full_like(word, first.total)
-            entries = [*ngrams.words, np.bincount(ngrams.of_token), counts, layout.shortfall(context, totals)]
+            lower = [counts, layout.shortfall(context, totals)]
+            entries = [*ngrams.words, np.bincount(ngrams.of_token), *lower]
             return layout.shards.send(block["block"], ngrams.shards, entries)
 
         def suffixes_of(block: dict) -> Columns:

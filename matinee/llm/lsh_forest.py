@@ -1,8 +1,8 @@
 """A MinHash LSH forest (Bawa, Condie and Ganesan, 2005) over word shingles.
 
 A text has one label in each tree: eight one-byte MinHash digits in a 64-bit integer. Sorted labels
-are the leaves of a prefix trie, and the texts whose labels agree in the first `depth` digits are one
-of its nodes.
+are the leaves of a prefix trie, and the texts whose labels agree in the first `depth` digits are
+one of its nodes.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,7 @@ class Forest:
         return max(at for at in range(FULL_DEPTH + 1) if self.recall(similarity, at) >= recall)
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all shingles, and offsets by text. A text with too few words is one shingle."""
+        """The hashes of all shingles, and offsets by text. A very short text is one shingle."""
         words = Words.of(texts)
         counts = np.maximum(words.counts - self.shingle_words + 1, 1)
         widths = np.repeat(np.minimum(words.counts, self.shingle_words), counts)
@@ -68,7 +68,8 @@ def first_meetings(
 
     Row `i` shares a node of `trees[i]` with the rows from `starts[i]` to `stops[i]`. Prefixes are
     shortened in all trees together, so a pair has met before if it shares a longer prefix in any
-    tree, or one as long in an earlier tree. Each pair is thus verified once, with no table of pairs.
+    tree, or one as long in an earlier tree. Each pair is thus verified once, with no table of
+    pairs.
     """
     longer = min(depth + 1, FULL_DEPTH)
     is_earlier = np.arange(labels.shape[1])[:, None] < trees

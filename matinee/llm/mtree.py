@@ -22,7 +22,7 @@ _SLACK = 1e-6
 
 @dataclass(frozen=True)
 class Page:
-    """A node. An entry of a leaf has a vector's id; any other has a page and its covering radius."""
+    """A node. A leaf's entry has a vector's id; any other has a page and its covering radius."""
 
     is_leaf: bool
     targets: np.ndarray
@@ -116,7 +116,9 @@ class Search:
     vectors with its own id.
     """
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, longest: int):
+    def __init__(
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int, longest: int
+    ):
         self._ids, self._queries, self._longest = ids, queries, longest
         self._squares, self._floors = squared_lengths(queries), floors.copy()
         self._radii = search_radii(self._squares, longest, floors)
@@ -158,5 +160,5 @@ class Search:
         best = np.lexsort((found, -scores))[:, : self.scores.shape[1]]
         self.scores[askers] = np.take_along_axis(scores, best, axis=1)
         self.found[askers] = np.take_along_axis(found, best, axis=1)
-        self._floors[askers] = np.maximum(self._floors[askers], self.scores[askers, -1])
-        self._radii[askers] = search_radii(self._squares[askers], self._longest, self._floors[askers])
+        floors = self._floors[askers] = np.maximum(self._floors[askers], self.scores[askers, -1])
+        self._radii[askers] = search_radii(self._squares[askers], self._longest, floors)

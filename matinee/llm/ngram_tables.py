@@ -1,8 +1,9 @@
 """The n-grams of one order of a Katz model, as a table that is partitioned by context.
 
-A shard holds its contexts with their totals and backoff weights, and the words that follow each with
-their counts. The words after a frequent context are dealt over several shards, so no shard outgrows
-a task. The number of such contexts is bounded, and every shard is given their totals and weights.
+A shard holds its contexts with their totals and backoff weights, and the words that follow each
+with their counts. The words after a frequent context are dealt over several shards, so no shard
+outgrows a task. The number of such contexts is bounded, and every shard is given their totals and
+weights.
 """
 
 from collections.abc import Callable
@@ -128,9 +129,11 @@ class Layout:
 
     @classmethod
     def of(cls, order: int, unigrams: Unigrams, sizes: Sizes, shorter: pa.Table | None) -> "Layout":
-        """From the `key` and `count` of the frequent n-grams one word shorter, if those are no words."""
+        """Above order 2, `shorter` has the `key` and `count` of the frequent contexts."""
         shards = Receivers(unigrams.tokens // sizes.shard_tokens + 1, sizes.fan_out)
-        part_tokens = max(sizes.shard_tokens // _PARTS_PER_SHARD, unigrams.tokens // MAX_FREQUENT_CONTEXTS + 1)
+        part_tokens = max(
+            sizes.shard_tokens // _PARTS_PER_SHARD, unigrams.tokens // MAX_FREQUENT_CONTEXTS + 1
+        )
         is_frequent = unigrams.counts[END + 1 :] > part_tokens
         ids = np.arange(END + 1 + unigrams.sizes[END + 1 :][is_frequent].sum())
         if shorter is None:
@@ -172,8 +175,8 @@ class Layout:
 class NgramTable:
     """The stored shards of one order, and what little is known of it as a whole.
 
-    `wholes` are the totals and backoff weights of the contexts that the layout lists, and `frequent`
-    are the n-grams that the next order will have to list.
+    `wholes` are the totals and backoff weights of the contexts that the layout lists, and
+    `frequent` are the n-grams that the next order will have to list.
     """
 
     layout: Layout
@@ -206,7 +209,8 @@ class NgramTable:
             ngrams = layout.distinct(ngrams_of(block))
             return ngrams.shards, ngrams.words
 
-        table, answer = ShardedTable(self.rows, layout.shards), partial(_answer, layout, self.wholes)
+        table = ShardedTable(self.rows, layout.shards)
+        answer = partial(_answer, layout, self.wholes)
         return store(blocks.ask(questions, table, answer), f"{layout.order}-gram-answers")
 
 

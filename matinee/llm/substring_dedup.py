@@ -118,7 +118,7 @@ class _Steps:
 
     @property
     def period(self) -> int:
-        """The longest that leaves anchors a third of a window, so that they seldom match by chance."""
+        """The longest that leaves anchors a third of a window, too long to match by chance."""
         return max(period for period in DIFFERENCE_COVERS if 3 * (period - 1) <= 2 * self.window)
 
     def _anchors_of(self, block: _Block, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +158,9 @@ class _Steps:
 
         order, ids = np.argsort(high), block.ids_at(starts)
         groups = run_offsets(high[order])
+        first_ids = np.minimum.reduceat(ids[order], groups[:-1])
         is_first = np.empty(len(starts), bool)
-        is_first[order] = ids[order] == np.minimum.reduceat(ids[order], groups[:-1])[owners_of(groups)]
+        is_first[order] = ids[order] == first_ids[owners_of(groups)]
         settled = starts[~is_first]
         runs = run_offsets(settled - np.arange(len(settled)))
         run_starts = settled[runs[:-1]]

@@ -1,4 +1,4 @@
-"""A corpus as blocks of word ids, and how blocks look things up in a table that is too large to share.
+"""A corpus as blocks of word ids, and how blocks look things up in a sharded table.
 
 A block asks each distinct question once, so a word or phrase that fills a third of the corpus still
 makes only one entry per block.
@@ -36,6 +36,7 @@ from matinee.operators.partitioning import by_tile
 START, UNKNOWN, END, FIRST_WORD = range(4)
 
 Questions = Callable[[dict], tuple[np.ndarray, Columns]]
+Answer = Callable[[pa.Table, Columns], Columns]
 
 # Nearly all tokens have ids below this, and get their counts without a search.
 _COMMON_IDS = 1 << 18
@@ -81,9 +82,7 @@ class Blocks:
 
         return shards.delivered(map_pages(self.rows.drop("doc_ids"), parcels, PARCELS))
 
-    def ask(
-        self, questions: Questions, table: ShardedTable, answer: Callable[[pa.Table, Columns], Columns]
-    ) -> DataFrame:
+    def ask(self, questions: Questions, table: ShardedTable, answer: Answer) -> DataFrame:
         """Parcels to the blocks, with what each shard of the table answers to their questions."""
         blocks, shards = self.blocks, table.shards.count
 
@@ -143,7 +142,7 @@ def split_into_blocks(docs: DataFrame, learn: Column, sizes: Sizes) -> Blocks:
 
 
 def _word_shards(blocks: int) -> int:
-    """A block has several times fewer distinct words than tokens, so a shard takes those of a few."""
+    """A block has far fewer distinct words than tokens, so a shard takes those of a few."""
     return math.ceil(blocks / 4)
 
 
@@ -208,7 +207,9 @@ class Vocabulary:
             _, (hashes, counts) = receive(parcels)
             order = np.argsort(hashes)
             runs = run_offsets(hashes[order])
-            return pa.table({"word": hashes[order[runs[:-1]]], "count": list_sums(counts[order], runs)})
+            return pa.table(
+                {"word": hashes[order[runs[:-1]]], "count": list_sums(counts[order], runs)}
+            )
 
         def count_ends(block: dict) -> pa.Table:
             return pa.table({"ends": [unpack(block["documents"])[1].sum()]})

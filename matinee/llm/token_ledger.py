@@ -89,7 +89,8 @@ class TokenLedger:
     def _reversals(self, changes: DataFrame) -> DataFrame:
         """The touched documents' earlier entries, negated.
 
-        The journal's files are sorted by id, so a batch of new, higher ids reads none of their rows.
+        The journal's files are sorted by id, so a batch of new, higher ids reads none of their
+        rows.
         """
         low, high = changes.agg(F.min("doc_id"), F.max("doc_id")).first()
         near = self.journal().where(F.col("doc_id").between(low, high) | F.col("doc_id").isNull())

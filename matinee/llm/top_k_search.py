@@ -98,7 +98,8 @@ class MTreeIndex:
         with Stage(vectors.sparkSession, "m-tree") as stage:
             rows = store(vectors.select("id", "vector"), "vectors").dropna()
             squared = F.aggregate("vector", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x * x)
-            count, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(squared)).first()
+            measures = [F.count("*"), F.max(F.size("vector")), F.max(squared)]
+            count, width, longest = rows.agg(*measures).first()
             width, longest = max(width or 0, 1), longest or 0
             rows = _padded(rows, width)
             wanted = min(MAX_ROUTING_OBJECTS, math.ceil(2 * count / shard_vectors))
@@ -121,8 +122,10 @@ class MTreeIndex:
         Ties go to the smaller id, and a query never finds a row with its own id. A query that has
         a null is not run, and a repeated one is run once.
         """
-        asked = _padded(queries.select("id", "vector").dropna(), self.top.vectors.shape[1]).distinct()
-        keyed = asked.select(F.col("id").alias("query_id"), F.xxhash64("*").alias("digest"), "vector")
+        asked = _padded(queries.select("id", "vector").dropna(), self.top.vectors.shape[1])
+        keyed = asked.distinct().select(
+            F.col("id").alias("query_id"), F.xxhash64("*").alias("digest"), "vector"
+        )
         stored, key = store(keyed, "queries"), ["query_id", "digest"]
         blocks = max(1, math.ceil(stored.count() / queries_per_block))
 
@@ -153,8 +156,11 @@ class MTreeIndex:
 
         routed = queries.mapInArrow(route, queries.withColumn("tile", F.col("digest")).schema)
         first_tile = F.col("shard") * blocks
-        copies = self.pages.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + blocks - 1)))
-        return by_tile(routed, tiles).cogroup(by_tile(copies, tiles)).applyInArrow(search_tile, _FOUND)
+        copies = self.pages.withColumn(
+            "tile", F.explode(F.sequence(first_tile, first_tile + blocks - 1))
+        )
+        both = by_tile(routed, tiles).cogroup(by_tile(copies, tiles))
+        return both.applyInArrow(search_tile, _FOUND)
 
 
 def _padded(rows: DataFrame, width: int) -> DataFrame:
@@ -187,7 +193,14 @@ def _pages(placed: DataFrame, shards: np.ndarray, width: int, longest: int) -> D
     def build_tree(rows: pa.Table) -> pa.Table:
         tree = bulk_load(rows["id"].to_numpy(), rows_matrix(rows["vector"], width), longest)
         fields = [
-            (number, page.is_leaf, page.targets, page.vectors.ravel(), page.radii, page.parent_distances)
+            (
+                number,
+                page.is_leaf,
+                page.targets,
+                page.vectors.ravel(),
+                page.radii,
+                page.parent_distances,
+            )
             for number, page in tree.items()
         ]
         return arrow_table([[rows["shard"][0].as_py()] * len(tree), *zip(*fields)], schema)
@@ -213,4 +226,6 @@ def _search_tile(
     ids, digests, floors = (asking[name].to_numpy() for name in ("query_id", "digest", "floor"))
     search = Search(ids, rows_matrix(asking["vector"], width), floors, k, top.longest).run(tree)
     rows, _ = places = np.nonzero(search.scores != NO_SCORE)
-    return arrow_table([ids[rows], digests[rows], search.found[places], search.scores[places]], schema)
+    return arrow_table(
+        [ids[rows], digests[rows], search.found[places], search.scores[places]], schema
+    )

@@ -77,7 +77,9 @@ def test_a_chain_of_links_exactly_at_the_threshold_is_one_class(spark):
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 200)
-    rows = [(3, text), (2, edited(text, 1, 1)), (5, "b"), (5, "a"), (5, "a"), (None, text), (7, None)]
+    rows = [
+        (3, text), (2, edited(text, 1, 1)), (5, "b"), (5, "a"), (5, "a"), (None, text), (7, None)
+    ]
     kept = [(None, text), rows[1], (5, "a"), (7, None)]
     assert rows_of(one_of_each_class(documents(spark, rows))) == [(*row, *CLASHING) for row in kept]
 

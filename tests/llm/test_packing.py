@@ -66,7 +66,8 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, last, expected):
     encoded = small_table(spark, [*rows, (2, None)], "doc_id bigint, token_ids binary")
     placed = packing.place_pieces(packing.cut_pieces(encoded, 1, 8), 8)
     sequences = rows_of(packing.assemble_sequences(placed, 0, 8))
-    assert [np.frombuffer(row[3], ID_TYPE).tolist() for row in sequences] == [[5] * 6 + [1, 1], expected]
+    ids = [np.frombuffer(row[3], ID_TYPE).tolist() for row in sequences]
+    assert ids == [[5] * 6 + [1, 1], expected]
     assert sequences[0][:3] == (0, 8, [7, 1])
 
 

@@ -39,16 +39,20 @@ def clustered(count, seed=0):
 
 def test_the_query_matches_brute_force_and_leaves_unusable_vectors_out(spark, tmp_path):
     rows = given_rows("embeddings", "vec_id", "embedding")
-    rows += [rows[0], rows[1], (-50, [0.0] * 64), (1000, [3.5, -0.001]), (1001, []), (1002, [4e5] * 64)]
+    rows += [
+        rows[0], rows[1], (-50, [0.0] * 64), (1000, [3.5, -0.001]), (1001, []), (1002, [4e5] * 64)
+    ]
     unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [3e38]]
     extra = [(2000 + 50 * at, own) for at, own in enumerate(unusable)] + [(None, [9.0] * 64)]
     queries = {at: own for at, own in quantized(rows) if at % 50 == 0}
-    assert run_query(spark, tmp_path, rows + extra) == by_brute_force(quantized(rows), queries.items(), 5)
+    expected = by_brute_force(quantized(rows), queries.items(), 5)
+    assert run_query(spark, tmp_path, rows + extra) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, [1.0]), (1, [-1.0]), (2, [0.5])]])
 def test_a_query_gets_all_candidates_if_there_are_few(spark, tmp_path, rows):
-    assert run_query(spark, tmp_path, rows) == by_brute_force(quantized(rows), quantized(rows)[:1], 5)
+    expected = by_brute_force(quantized(rows), quantized(rows)[:1], 5)
+    assert run_query(spark, tmp_path, rows) == expected
 
 
 def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark):
@@ -59,7 +63,8 @@ def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark):
     index = MTreeIndex.build(table, shard_vectors=150)
     found = index.search(table.where("id % 20 = 0"), 7, queries_per_block=30)
     assert rows_of(found) == by_brute_force(rows, rows[::20], 7)
-    sizes = index.pages.where("is_leaf").selectExpr("shard", "size(targets) AS n").groupBy("shard").sum("n")
+    leaves = index.pages.where("is_leaf").selectExpr("shard", "size(targets) AS n")
+    sizes = leaves.groupBy("shard").sum("n")
     assert max(size for _, size in sizes.collect()) < 200
 
 
@@ -67,7 +72,8 @@ def test_the_bounds_spare_most_computations_where_vectors_cluster():
     vectors, ids = clustered(6000), np.arange(6000)
     longest = int(mtree.squared_lengths(vectors).max())
     pages = mtree.bulk_load(ids, vectors, longest)
-    search = mtree.Search(ids[:40], vectors[:40], np.full(40, mtree.NO_SCORE), 5, longest).run(pages)
+    floors = np.full(40, mtree.NO_SCORE)
+    search = mtree.Search(ids[:40], vectors[:40], floors, 5, longest).run(pages)
     scores = np.where(ids[:40, None] == ids, mtree.NO_SCORE, vectors[:40] @ vectors.T)
     assert (search.found == np.argsort(-scores, kind="stable")[:, :5]).all()
     assert search.computed < 0.3 * scores.size
