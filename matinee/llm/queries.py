@@ -10,7 +10,7 @@ from matinee.llm.katz import KatzModel
 from matinee.llm.labelled import is_held_out, labelled_sample
 from matinee.llm.quality import QualityModel
 from matinee.llm.substring_dedup import remove_repeats
-from matinee.llm.tokenizing import JsonTokenizer, bare_words, id_count, tokenizer_file
+from matinee.llm.tokenizing import JsonTokenizer, id_count, tokenizer_file, uncased_words
 from matinee.llm.top_k_search import MTreeIndex, quantize
 from matinee.llm.toxicity import ToxicityModel
 from matinee.operators.partitioning import spread
@@ -46,7 +46,7 @@ def fit_quality(spark: SparkSession, folder: str, raw: DataFrame) -> QualityMode
 
 def pack(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies, with a checksum in place of its ids."""
-    encoded = JsonTokenizer(tokenizer_file(WORD_TOKENIZER), bare_words).encode(docs)
+    encoded = JsonTokenizer(tokenizer_file(WORD_TOKENIZER), uncased_words).encode(docs)
     pieces = packing.cut_pieces(encoded, END_OF_DOCUMENT)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))

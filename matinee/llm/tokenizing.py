@@ -32,6 +32,9 @@ _WORDS_PER_CALL = 2048
 
 # The last byte but one of each white space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b"!,.:;?"))
+_IS_ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,25 +47,39 @@ def id_count(token_ids: str) -> Column:
     return (F.octet_length(token_ids) / ID_TYPE.itemsize).cast("bigint")
 
 
-def bare_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts for a tokenizer that drops white space."""
+def uncased_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts for a tokenizer that drops white space and case, and splits off punctuation."""
     words = Words.of(texts)
-    return words.values(), words.offsets
+    content = words.content.copy()
+    content[words.starts] = _LOWER_CASE[content[words.starts]]
+    marked = np.flatnonzero(
+        _is_closing_mark(content, words.stops - 1) & (words.stops > words.starts + 1)
+    )
+    starts = np.insert(words.starts, marked + 1, words.stops[marked] - 1)
+    stops = np.insert(words.stops, marked, words.stops[marked] - 1)
+    offsets = words.offsets + np.searchsorted(marked, words.offsets)
+    return Words(content, starts, stops, offsets, words.byte_offsets).values(), offsets
 
 
 def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts for a byte-level tokenizer: only where a run of white space surely begins."""
+    """Cut texts for a byte-level tokenizer: where white space or punctuation surely begins."""
     content, offsets = bytes_of(texts)
     filled = np.frombuffer(content.tobytes().translate(NON_SPACE.tobytes()), bool)
     cuts = np.flatnonzero(filled[:-1] & ~filled[1:]) + 1
     doubtful = (content[cuts - 1] >= 0x80) & _IN_WIDE_SPACE[content[cuts - 2]]
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[cuts[~doubtful]] = True
+    is_cut[cuts[_is_closing_mark(content, cuts - 1)] - 1] = True
     is_cut[offsets] = True
     bounds = np.flatnonzero(is_cut)
     return binary_array(content, bounds), np.searchsorted(bounds, offsets)
 
 
+def _is_closing_mark(content: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether punctuation follows a letter or digit. Cut off, it makes no new word."""
+    return _IS_PUNCTUATION[content[at]] & _IS_ASCII_ALPHANUMERIC[content[at - 1]]
+
+
 class WordCache:
     """The ids of the words met lately. When it is full, the later half of them is forgotten."""
 
@@ -125,7 +142,7 @@ class JsonTokenizer:
         return Path(self.path).stem
 
     def count(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `source`, `lang`, `tokenizer` and `n_tokens` of every row; 0 for a null text."""
+        """`doc_id`, `source`, `lang`, `tokenizer` and `n_tokens` of every row; null text has 0."""
         return self.encode(docs, keep=("source", "lang")).select(
             "doc_id",
             "source",
@@ -135,7 +152,7 @@ class JsonTokenizer:
         )
 
     def encode(self, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """`doc_id`, the columns to `keep` and `token_ids` of every row; no special token is added."""
+        """`doc_id`, the columns to `keep` and `token_ids` of every row, without special tokens."""
         definition = docs.sparkSession.sparkContext.broadcast(Path(self.path).read_bytes())
 
         def start_encoder() -> Encode:

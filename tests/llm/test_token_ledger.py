@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from matinee.llm import token_ledger
 from matinee.llm.token_ledger import TokenLedger
-from matinee.llm.tokenizing import JsonTokenizer, bare_words, spaced_words, tokenizer_file
+from matinee.llm.tokenizing import JsonTokenizer, spaced_words, tokenizer_file, uncased_words
 from matinee.sources.tables import small_table
 from tests.llm.support import documents, given_rows, in_order, odd_rows
 from tests.support import rows_of
@@ -36,13 +36,21 @@ def test_totals_equal_a_recount_after_any_inserts_revisions_and_deletes(spark, l
 
     for batch in range(4):
         counts = [
-            (doc_id, random.choice(["web", None]), random.choice("ab"), version, random.choice([None, 0, 7, 90]))
+            (
+                doc_id,
+                random.choice(["web", None]),
+                random.choice("ab"),
+                version,
+                random.choice([None, 0, 7, 90]),
+            )
             for doc_id, version in (any_key() for _ in range(12))
         ]
         counts, deletes = counts + counts[:1], [any_key() for _ in range(6)]
         touched = {*deletes, *((row[0], row[3]) for row in counts)}
         booked = [row for row in booked if (row[0], row[3]) not in touched] + counts
-        assert ledger.commit(2 * batch, small_table(spark, counts, COUNTS), small_table(spark, deletes, DELETES))
+        assert ledger.commit(
+            2 * batch, small_table(spark, counts, COUNTS), small_table(spark, deletes, DELETES)
+        )
         history.append(totals_of(booked))
         assert rows_of(ledger.totals()) == history[-1]
     assert rows_of(ledger.totals(as_of=3)) == history[1]
@@ -72,7 +80,9 @@ def test_an_empty_batch_is_committed_too(ledger):
     assert rows_of(ledger.totals()) == []
 
 
-@pytest.mark.parametrize(("name", "cut"), [("word_bpe_49k", bare_words), ("byte_bpe_50k", spaced_words)])
+@pytest.mark.parametrize(
+    ("name", "cut"), [("word_bpe_49k", uncased_words), ("byte_bpe_50k", spaced_words)]
+)
 def test_counts_are_those_of_the_whole_texts(spark, name, cut):
     rows = given_rows("documents", "doc_id", "text", folder="sf0.001") + odd_rows()
     docs = documents(spark, rows).selectExpr("*", "'web' AS source", "string(NULL) AS lang")
