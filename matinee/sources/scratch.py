@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.files import resolve
+from matinee.sources.tables import MAX_BUCKETS, write_bucketed
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -56,17 +57,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_by(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
-    """Like `materialize`, but in buckets of the key, so that grouping by it needs no shuffle.
-
-    Spark keeps buckets only for a table in its catalogue. The entry is dropped again at once, which
-    leaves the files and the returned DataFrame as they are.
-    """
-    spark, name = rows.sparkSession, f"matinee_{uuid.uuid4().hex}"
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label))
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return stored
+    """Like `materialize`, but in buckets of the key, so that grouping by it needs no shuffle."""
+    buckets, path = min(buckets, MAX_BUCKETS), scratch_folder(rows.sparkSession, label)
+    return write_bucketed(rows.repartition(buckets, key), path, key, buckets)
 
 
 @contextmanager

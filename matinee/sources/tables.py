@@ -1,5 +1,6 @@
 """Parquet tables."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from matinee import schemas
 
+# Spark's default limit on the buckets of a table.
+MAX_BUCKETS = 100_000
+
 INPUT_SCHEMAS = {
     "movies": schemas.MOVIES,
     "viewers": schemas.VIEWERS,
@@ -51,6 +55,19 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Like `write_table`, but in buckets of the key, so that grouping by it needs no shuffle.
+
+    Spark keeps buckets only for a table in its catalogue. The entry is dropped again at once, which
+    leaves the files and the returned DataFrame as they are.
+    """
+    spark, name = rows.sparkSession, f"matinee_{uuid.uuid4().hex}"
+    rows.write.bucketBy(min(buckets, MAX_BUCKETS), key).saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def append_table(rows: DataFrame, path: str) -> DataFrame:
     """Add rows to a table, creating it if absent, and return all of it."""
     rows.write.mode("append").parquet(path)

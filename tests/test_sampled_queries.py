@@ -105,7 +105,8 @@ def test_with_cold_start_every_user_of_a_batch_gets_a_ranked_or_a_top_list(spark
     tables.assert_same(
         "SELECT * EXCLUDE source_name FROM served WHERE source_name = 'top'",
         f"""SELECT batch_at, user_id, row_number() OVER (
-            PARTITION BY batch_at, user_id ORDER BY raters DESC, movie_id) AS place, movie_id, raters
+            PARTITION BY batch_at, user_id ORDER BY raters DESC, movie_id) AS place,
+            movie_id, raters
         FROM (SELECT batch_at, user_id FROM new_ratings WHERE user_id IS NOT NULL
               EXCEPT SELECT batch_at, user_id FROM ({drawable})) due
         CROSS JOIN ({serving_sql.MOVIE_RATERS}) m ANTI JOIN ratings USING (user_id, movie_id)
