@@ -29,7 +29,7 @@ from matinee.llm.ragged import (
 from matinee.llm.stages import Stage, store
 from matinee.llm.token_blocks import END, START, Blocks, ShardedTable, Sizes, Unigrams
 from matinee.llm.words import GOLDEN, mix
-from matinee.operators.partitioning import by_tile, collect_sum
+from matinee.operators.partitioning import by_tile, collect_sum, task_count
 
 # Parts of contexts are made large enough that no more contexts than this have several.
 MAX_FREQUENT_CONTEXTS = 1 << 22
@@ -195,7 +195,8 @@ class NgramTable:
         frequent = counted.select(F.inline("frequent")).toArrow()
 
         weigh = partial(_weigh, layout, discounts, lower, arrow_schema(_PAGES))
-        pages = stage.keep(map_pages(counted.select("shard", "ngrams"), weigh, _PAGES))
+        weighed = map_pages(counted.select("shard", "ngrams"), weigh, _PAGES)
+        pages = stage.keep_by(weighed, "shard", min(layout.shards.count, task_count(sent)))
         by_context = pages.select(F.inline("parts")).groupBy("key")
         sums = by_context.agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow().sort_by("key")
         wholes = backoff_weights(*(sums[name].to_numpy() for name in _SUMS))

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.scratch import scratch_folder, scratch_scope
-from matinee.sources.tables import write_table
+from matinee.sources.tables import write_bucketed, write_table
 
 # Left alone, Spark keeps shuffle files until it happens to collect garbage.
 _WHILE_STORING = {
@@ -28,6 +28,11 @@ class Stage(ExitStack):
         """Store the rows for use after the block."""
         return _write(rows, f"{self._folder}/{next(self._numbers)}")
 
+    def keep_by(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """The same in buckets of the key, so that the rows never have to be shuffled by it."""
+        with _settings(rows.sparkSession, _WHILE_STORING):
+            return write_bucketed(rows, f"{self._folder}/{next(self._numbers)}", key, buckets)
+
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared folder, where they outlive any executor, and read them back."""

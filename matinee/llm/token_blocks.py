@@ -84,7 +84,7 @@ class Blocks:
 
     def ask(self, questions: Questions, table: ShardedTable, answer: Answer) -> DataFrame:
         """Parcels to the blocks, with what each shard of the table answers to their questions."""
-        blocks, shards = self.blocks, table.shards.count
+        blocks = self.blocks
 
         def reply(parcels: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(parcels):
@@ -92,8 +92,8 @@ class Blocks:
             askers, asked = receive(parcels)
             return blocks.send(parcels["address"][0].as_py(), askers, answer(shard, asked))
 
-        asked = by_tile(self.send(questions, table.shards), shards, "address")
-        replies = asked.cogroup(by_tile(table.rows, shards, "shard")).applyInArrow(reply, PARCELS)
+        asked = self.send(questions, table.shards).groupBy("address")
+        replies = asked.cogroup(table.rows.groupBy("shard")).applyInArrow(reply, PARCELS)
         return blocks.delivered(replies)
 
     def with_answers(
