@@ -7,7 +7,7 @@ turns ids back into bytes. Nothing is shuffled.
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -16,12 +16,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from matinee.llm.batches import size_ranges, small_batches
+from matinee.llm.batches import id_and_text, size_ranges, small_batches
 from matinee.llm.ragged import binary_array, bytes_of, offsets_of, owners_of
-from matinee.llm.tokenizing import ID_TYPE, WordCache, encode_by_word, spaced_words
+from matinee.llm.tokenizing import ID_TYPE, Batches, WordCache, encode_batches, spaced_words
 
 # How the rank files split a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +30,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # the same contractions in the same order, but from a heap.
 LONGEST_QUERIED_WORD = 512
 
-_ROWS_PER_QUERY = 400_000
+_ENCODED = "doc_id bigint, token_ids binary"
+_ROWS_PER_QUERY = 250_000
+
+# Most repeats are caught before the split pattern is applied, so few words are kept after it.
+_CACHED_MATCHES = 100_000
 
 # A row is a token that covers the bytes from `start` to `stop` and knows the token after it. Of a
 # contracted pair the left row goes and the right row grows, so no step has to sort.
@@ -103,8 +107,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids. No string is treated as a special token.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.merges))
-    return encode_by_word(docs, spaced_words, lambda: Encoder(*shared.value).encode)
+    return id_and_text(docs).mapInArrow(_encoding(docs.sparkSession, vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -112,21 +115,38 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No ids, or null, give no bytes. A row with an id outside the vocabulary gives null.
     """
-    tokens = pa.table(
-        {
-            "token": pa.array(vocabulary.ranks.values(), pa.uint32()),
-            "digits": [token.hex() for token in vocabulary.ranks],
-        }
-    )
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    rows = encoded.drop("decoded")
+    columns = StructType([*rows.schema, StructField("decoded", BinaryType())])
+    return rows.mapInArrow(_decoding(rows.sparkSession, vocabulary), columns)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` after `encode`, with both in one Python process for each task."""
+    there, back = (step(docs.sparkSession, vocabulary) for step in (_encoding, _decoding))
+    columns = f"{_ENCODED}, decoded binary"
+    return id_and_text(docs).mapInArrow(lambda batches: back(there(batches)), columns)
+
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    shared = spark.sparkContext.broadcast((vocabulary.ranks, vocabulary.merges))
+
+    def run(batches: Batches) -> Batches:
+        return encode_batches(batches, spaced_words, lambda: Encoder(*shared.value).encode)
+
+    return run
+
+
+def _decoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    ids = pa.array(vocabulary.ranks.values(), pa.uint32())
+    tokens = pa.table({"token": ids, "digits": [token.hex() for token in vocabulary.ranks]})
+    shared = spark.sparkContext.broadcast(tokens)
+
+    def run(batches: Batches) -> Batches:
         with _database_with("vocabulary", shared.value) as database:
             for batch in small_batches(batches, "token_ids", _ROWS_PER_QUERY * ID_TYPE.itemsize):
                 yield batch.append_column("decoded", _decode_batch(database, batch["token_ids"]))
 
-    rows = encoded.drop("decoded")
-    return rows.mapInArrow(run, StructType([*rows.schema, StructField("decoded", BinaryType())]))
+    return run
 
 
 def _database_with(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
@@ -160,7 +180,7 @@ class Encoder:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._database = _database_with("merges", merges)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHED_MATCHES)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""

@@ -55,8 +55,7 @@ def pack(docs: DataFrame) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document: its number of ids, and digests of the ids and the bytes."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS))
-    encoded = byte_bpe.encode(read_corpus(spark, sf_dir), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(read_corpus(spark, sf_dir), vocabulary).select(
         "doc_id",
         id_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

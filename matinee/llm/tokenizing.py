@@ -4,17 +4,17 @@ Token ids travel as one binary value per text: little-endian unsigned 32-bit int
 which trainers read them.
 """
 
-import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
 from matinee.llm.batches import id_and_text, small_batches
@@ -24,6 +24,7 @@ from matinee.llm.words import NON_SPACE, Words
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 500_000
 
+Batches = Iterable[pa.RecordBatch]
 Encode = Callable[[list[bytes]], list[bytes]]
 Cut = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
@@ -109,24 +110,13 @@ class WordCache:
                 self._known.popitem()
 
 
-def encode_by_word(
-    docs: DataFrame, cut: Cut, start_encoder: Callable[[], Encode], keep: Sequence[str] = ()
-) -> DataFrame:
-    """`doc_id`, the columns to `keep` and `token_ids` of every row, without a shuffle.
-
-    Each task starts one encoder.
-    """
-    rows = id_and_text(docs, *keep)
-    columns = StructType([*rows.drop("text").schema, StructField("token_ids", BinaryType())])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = None
-        for batch in small_batches(batches, limit=_BATCH_BYTES):
-            cache = cache or WordCache(start_encoder())
-            ids = cache.ids(*cut(batch["text"])).cast(pa.binary())
-            yield batch.drop_columns("text").append_column("token_ids", ids)
-
-    return rows.mapInArrow(run, columns)
+def encode_batches(batches: Batches, cut: Cut, start_encoder: Callable[[], Encode]) -> Batches:
+    """A task's batches with `token_ids` in place of `text`. An idle task starts no encoder."""
+    cache = None
+    for batch in small_batches(batches, limit=_BATCH_BYTES):
+        cache = cache or WordCache(start_encoder())
+        ids = cache.ids(*cut(batch["text"])).cast(pa.binary())
+        yield batch.drop_columns("text").append_column("token_ids", ids)
 
 
 @dataclass(frozen=True)
@@ -161,13 +151,14 @@ class JsonTokenizer:
             tokenizer.no_padding()
             return lambda words: _encode_words(tokenizer, words)
 
-        return encode_by_word(docs, self.cut, start_encoder, keep)
+        rows = id_and_text(docs, *keep)
+        run = partial(encode_batches, cut=self.cut, start_encoder=start_encoder)
+        return rows.mapInArrow(run, f"{rows.drop('text').schema.toDDL()}, token_ids binary")
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     encoded = []
-    for call in range(math.ceil(len(words) / _WORDS_PER_CALL)):
-        part = words[call * _WORDS_PER_CALL : (call + 1) * _WORDS_PER_CALL]
+    for part in batched(words, _WORDS_PER_CALL):
         result = tokenizer.encode(
             [word.decode(errors="replace") for word in part],
             is_pretokenized=True,
