@@ -25,7 +25,7 @@ from matinee.llm.stages import Stage, store
 from matinee.operators.lookups import attach
 
 THRESHOLD = 0.8
-TARGET_RECALL = 0.9999
+TARGET_RECALL = 0.999999
 
 _CELL = ("tree", "node", "low_chunk", "high_chunk")
 _TILE = (*_CELL, "low_slice", "high_slice")

@@ -26,7 +26,7 @@ class Forest:
     """How texts are shingled, and in how many trees they are filed."""
 
     shingle_words: int = 5
-    trees: int = 32
+    trees: int = 48
 
     def recall(self, similarity: float, depth: int) -> float:
         """The least chance that two texts so similar share a node of this depth in some tree."""
