@@ -10,9 +10,9 @@ from matinee.operators.lookups import attach
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """From edges between a `node` and a `lower` one: each `node` with its component's `root`.
 
-    The root is the smallest id, and has no row of its own. In each round every node adopts its
+    The root is the smallest id, and has no row of its own. In each pass every node adopts its
     smallest neighbour as parent, jumps to its grandparent, and hands its other edges to the parents
-    (Liu and Tarjan, 2019). Paths halve, so the rounds grow only with the logarithm of the size.
+    (Liu and Tarjan, 2019). Paths halve, so the passes grow only with the logarithm of the size.
     """
     edges = store(edges.where(F.col("lower") < F.col("node")).distinct(), "edges")
     while True:

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 
 from matinee.llm.html_blocks import HEADINGS, Block, Element, parse_page
 
@@ -37,7 +38,7 @@ _INNER_TAGS = frozenset("blockquote dd dl dt figure li ol p pre table tbody thea
 
 @dataclass(frozen=True)
 class Chain:
-    """A page's blocks: texts, features, and whether each is in the last one's container."""
+    """A page's blocks: texts, features, and whether each stands where the last one does."""
 
     texts: list[str]
     features: list[list[str]]
@@ -69,7 +70,7 @@ def chain_of(html: str | None) -> Chain:
         prose[containers[at]] += len(blocks[at].text) * (1 - blocks[at].link_share)
     in_densest = _within(elements, max(prose, key=prose.get, default=None))
     by_title = _within(elements, None if title is None else containers[title])
-    in_either = in_densest | by_title
+    in_either, in_both = in_densest | by_title, in_densest & by_title
     has_article = any("article" in owns[at].tags for at in open_blocks)
     has_named_article = any("article" in owns[at].parts for at in open_blocks)
 
@@ -83,6 +84,7 @@ def chain_of(html: str | None) -> Chain:
             "open in named article": "article" in own.parts and not own.is_furniture,
             "in densest container": block.element in in_densest,
             "in title's container": block.element in by_title,
+            "open in both containers": block.element in in_both and not own.is_furniture,
             "in neither container": block.element not in in_either,
             "last": at + 1 == len(blocks),
             "before title": title is not None and at < title,
@@ -98,7 +100,8 @@ def chain_of(html: str | None) -> Chain:
                 *_text_features(block),
             ]
         )
-    continues = [own is last for last, own in zip([None, *containers], containers)]
+    places = [(container, own.parts) for container, own in zip(containers, owns, strict=True)]
+    continues = [own == last for last, own in pairwise([None, *places])]
     return Chain([block.text for block in blocks], features, continues)
 
 

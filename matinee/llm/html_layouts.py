@@ -137,7 +137,8 @@ class _Layout:
                 return f"<section>{self._kept('h2', 8)}{self._kept('p', 90)}</section>"
             case 7 | 8:
                 part = self._random.choice(("advert", "sidebar", "form", "notice", "menu"))
-                return self._kept(paragraph, 90) + self._some(part, share=1, must_name=True)
+                inset = self._some(part, share=1, must_name=True)
+                return self._kept(paragraph, 90) + inset + self._kept(paragraph, 90)
             case 9:
                 return f"{self._kept(paragraph, 90)}<div hidden>{escape(self._words(30))}</div>"
         return self._kept(paragraph, self._random.choice((4, 40, 400)))
@@ -145,7 +146,8 @@ class _Layout:
     def _kept(self, tag: str, words: int) -> str:
         text = self._words(words)
         if self._chance(0.04):
-            text = f"{text} {self._random.choice(PARTS['footer'][2] + PARTS['sidebar'][2])}"
+            phrase = self._random.choice(PARTS["footer"][2] + PARTS["sidebar"][2])
+            text = " ".join(self._random.sample([text, phrase], 2))
         self.article_blocks.append(text)
         first, space, rest = escape(text).partition(" ")
         if self._chance(0.2):
