@@ -2,6 +2,9 @@
 
 import json
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,6 +50,17 @@ def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not rename {staged} to {target}")
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new path next to the given one, for parts that are then published. The rest is removed."""
+    staged = f"{beside.rstrip('/')}-staged-{uuid.uuid4().hex}"
+    try:
+        yield staged
+    finally:
+        system, location = resolve(spark, staged)
+        system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Store a small document; fails if the file exists."""
     system, location = resolve(spark, path)
