@@ -113,7 +113,7 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 
 
 def _leaves(texts: DataFrame, depths: Iterable[int]) -> DataFrame:
-    """Each text's `label` in each `tree`, and the `node` that it is under at each `depth`."""
+    """The `node` that each text is under, in each `tree` and at each `depth`."""
     labels = texts.select("text_id", F.posexplode("labels").alias("tree", "label"))
     prefixes = {depth: F.col("label").bitwiseAND(prefix_mask(depth)) for depth in depths}
     nodes = [
@@ -131,11 +131,12 @@ def _in_new_nodes(leaves: DataFrame) -> DataFrame:
     nodes = leaves.groupBy("node").agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("text_id")).alias("members"),
-        F.min(F.col("tree") - F.shiftleft("depth", 16)).alias("turn"),
+        *(F.first(name).alias(name) for name in ("tree", "depth")),
     )
     by_members = nodes.where("size > 1").groupBy("members", "size")
-    first = by_members.agg(F.min_by("node", "turn").alias("node")).drop("members")
-    return attach(leaves, node=store(first, "trie-nodes"))
+    turn = F.col("tree") - F.shiftleft("depth", 16)
+    first = by_members.agg(*(F.min_by(own, turn).alias(own) for own in ("node", "tree", "depth")))
+    return attach(leaves.select("text_id", "node"), node=store(first.drop("members"), "trie-nodes"))
 
 
 def _contenders(texts: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
@@ -151,13 +152,15 @@ def _links_at(contenders: DataFrame, leaves: DataFrame, level: "_Level") -> Data
     chunks = F.ceil(F.col("size") / level.limits.chunk_texts)
     labels = contenders.select("text_id", "bytes", "labels")
     members = leaves.where(F.col("depth") == level.depth).join(labels, "text_id")
-    dealt = members.withColumn("chunk", F.pmod(F.xxhash64("text_id"), chunks))
+    dealt = members.withColumns(
+        {"label": F.col("labels")[F.col("tree")], "chunk": F.pmod(F.xxhash64("text_id"), chunks)}
+    )
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1)))
     cells = paired.withColumns(
         {"low_chunk": F.least("chunk", "other"), "high_chunk": F.greatest("chunk", "other")}
     )
     seats = map_groups(cells, _CELL, level.seat, _SEATS, ["chunk", "label", "text_id"])
-    tiles = store(seats, "seats").join(contenders, "text_id")
+    tiles = store(seats, "seats").join(contenders.drop("digest", "bytes"), "text_id")
     return store(map_groups(tiles, _TILE, level.verify, _LINKS, ["slice"]), "links")
 
 
