@@ -117,11 +117,13 @@ def describe_text(text: Column, compute: Callable[[pa.Array], Sequence], fields:
 def deal_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The rows with a `block` of about so many bytes each, and the number of blocks.
 
-    Copies of a text have different ids, so they spread over all blocks.
+    Copies of a text have different ids, so they spread over all blocks. Repeats of a whole row are
+    told apart by their partition, which unlike a random number is the same on a retry.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
     blocks = max(1, math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_bytes))
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))), blocks
+    scattered = F.xxhash64("doc_id", "text", F.spark_partition_id())
+    return rows.withColumn("block", F.pmod(scattered, F.lit(blocks))), blocks
 
 
 def map_groups(
