@@ -60,16 +60,9 @@ def link_documents(
     alike. Rows with one id are in one class. A row with a null id has no class and no links.
     """
     rows = id_and_text(docs).withColumn("digest", _digest(F.col("text")))
-
-    def sign(batch: pa.RecordBatch) -> list:
-        labels = matrix_rows(forest.labels(batch["text"]))
-        return [batch["doc_id"], batch["digest"], batch["bytes"], labels]
-
+    known = rows.where(F.col("doc_id").isNotNull())
     with Stage(docs.sparkSession, "classes") as stage:
-        sized = rows.withColumn("bytes", F.octet_length("text"))
-        signed = store(map_batches(sized, sign, _SIGNED), "signatures")
-        known = signed.where(F.col("doc_id").isNotNull())
-        texts = _distinct_texts(known)
+        texts = _distinct_texts(known, forest)
         depths = range(FULL_DEPTH, forest.depth_for(threshold, recall) - 1, -1)
         contenders = _contenders(texts, rows, depths[-1])
         leaves = store(_in_new_nodes(_leaves(contenders, depths)), "trie-leaves")
@@ -80,8 +73,8 @@ def link_documents(
             if forest.recall(min(weakest, default=threshold), depth) >= recall:
                 break
         classes = _classes(texts, reduce(DataFrame.union, found))
-        members = attach(known.select("doc_id", "digest"), digest=classes)
-        nameless = signed.where(F.col("doc_id").isNull()).select("doc_id", "doc_id", F.lit(0))
+        members = attach(store(known.select("doc_id", "digest"), "digests"), digest=classes)
+        nameless = rows.where(F.col("doc_id").isNull()).select("doc_id", "doc_id", F.lit(0))
         return stage.keep(members.select("doc_id", "class_id", "n_links").union(nameless))
 
 
@@ -102,8 +95,14 @@ def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
-def _distinct_texts(signed: DataFrame) -> DataFrame:
-    """Each text once, with its smallest `doc_id` and its number of `copies`."""
+def _distinct_texts(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Each text once, with its `labels`, its smallest `doc_id` and its number of `copies`."""
+
+    def sign(batch: pa.RecordBatch) -> list:
+        labels = matrix_rows(forest.labels(batch["text"]))
+        return [batch["doc_id"], batch["digest"], batch["bytes"], labels]
+
+    signed = map_batches(rows.withColumn("bytes", F.octet_length("text")), sign, _SIGNED)
     texts = signed.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
