@@ -9,6 +9,7 @@ weights.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +58,19 @@ def sortable_codes(columns: Columns) -> np.ndarray:
     return codes
 
 
+def _sort(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the codes, and the codes in it. Places ride along in any spare bits."""
+    bits = len(codes).bit_length()
+    if int(codes.max(initial=0)) >> 63 - bits:
+        order = np.argsort(codes)
+        return order, codes[order]
+    both = np.sort(codes << bits | np.arange(len(codes)))
+    return both & (1 << bits) - 1, both >> bits
+
+
 def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct code, ascending, and each code's index among them."""
-    order = np.argsort(codes)
-    in_order = codes[order]
+    order, in_order = _sort(codes)
     is_new = np.ones(len(codes), bool)
     is_new[1:] = in_order[1:] != in_order[:-1]
     inverse = np.empty(len(codes), np.int64)
@@ -76,7 +86,7 @@ class Tokens:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, block: dict, only_learned: bool) -> "Tokens":
+    def of(cls, block: dict, only_learned: bool) -> Self:
         """Those of all documents, or only of those that are learned from."""
         (ids,), (lengths, learned) = unpack(block["tokens"]), unpack(block["documents"])
         if only_learned:
@@ -128,7 +138,7 @@ class Layout:
     parts: np.ndarray
 
     @classmethod
-    def of(cls, order: int, unigrams: Unigrams, sizes: Sizes, shorter: pa.Table | None) -> "Layout":
+    def of(cls, order: int, unigrams: Unigrams, sizes: Sizes, shorter: pa.Table | None) -> Self:
         """Above order 2, `shorter` has the `key` and `count` of the frequent contexts."""
         shards = Receivers(unigrams.tokens // sizes.shard_tokens + 1, sizes.fan_out)
         part_tokens = max(
@@ -186,7 +196,7 @@ class NgramTable:
     frequent: pa.Table
 
     @classmethod
-    def fit(cls, layout: Layout, lower: Discounts, sent: DataFrame, stage: Stage) -> "NgramTable":
+    def fit(cls, layout: Layout, lower: Discounts, sent: DataFrame, stage: Stage) -> Self:
         """Add up entries of: the words, a count, and the shorter n-gram's count and shortfall."""
         add_up = partial(_add_up, layout.part_tokens, arrow_schema(_COUNTED))
         by_shard = by_tile(layout.shards.delivered(sent), layout.shards.count, "address")
