@@ -6,7 +6,9 @@ radius found there decides which regions, pages and entries it still has to visi
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +92,7 @@ class MTreeIndex:
     pages: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> "MTreeIndex":
+    def build(cls, vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> Self:
         """Index every row with an `id` and an integer `vector`; repeated rows stay repeated.
 
         Shorter vectors are padded with zeros.
@@ -143,7 +145,7 @@ class MTreeIndex:
         top, tiles = self.top, max(1, int(self.top.first_shards[-1]) * blocks)
         schema = arrow_schema(_FOUND)
 
-        def route(batches):
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches if len(top.vectors) else ():
                 for start in range(0, len(batch), _ROWS_AT_ONCE):
                     some = batch.slice(start, _ROWS_AT_ONCE)
@@ -173,7 +175,7 @@ def _with_regions(rows: DataFrame, routing: np.ndarray, longest: int) -> DataFra
     columns = "id bigint, vector array<bigint>, region int, distance double"
     schema, centres = arrow_schema(columns), lift(routing, longest)
 
-    def place(batches):
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = lift(rows_matrix(batch["vector"], routing.shape[1]), longest)
             regions = (points @ centres.T).argmax(axis=1)
@@ -205,7 +207,8 @@ def _pages(placed: DataFrame, shards: np.ndarray, width: int, longest: int) -> D
         ]
         return arrow_table([[rows["shard"][0].as_py()] * len(tree), *zip(*fields)], schema)
 
-    shard = of_region(offsets_of(shards)) + F.pmod(F.xxhash64("id", "vector"), of_region(shards))
+    scattered = F.xxhash64("id", "vector", F.spark_partition_id())
+    shard = of_region(offsets_of(shards)) + F.pmod(scattered, of_region(shards))
     dealt = placed.select(shard.alias("shard"), "id", "vector")
     return by_tile(dealt, int(shards.sum()), "shard").applyInArrow(build_tree, _PAGES)
 
