@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from typing import Self
 
 import duckdb
 import numpy as np
@@ -82,7 +83,7 @@ class Vocabulary:
     merges: pa.Table
 
     @classmethod
-    def of(cls, ranks: dict[bytes, int]) -> "Vocabulary":
+    def of(cls, ranks: dict[bytes, int]) -> Self:
         """Derive the merge table from ranks that cover all single bytes."""
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for every single byte")
@@ -96,7 +97,7 @@ class Vocabulary:
         return cls(ranks, pa.table(list(columns), names=["left_token", "right_token", "rank"]))
 
     @classmethod
-    def read(cls, path: str) -> "Vocabulary":
+    def read(cls, path: str) -> Self:
         """Load a file with one token in Base64 and its rank on each line."""
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls.of({base64.b64decode(token): int(rank) for token, rank in lines})

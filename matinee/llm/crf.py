@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import Self
 
 import numpy as np
 
@@ -30,7 +31,7 @@ class ChainModel:
         features: Sequence[Sequence[Sequence[str]]],
         links: Sequence[Sequence[bool]],
         labels: Sequence[Sequence[bool]],
-    ) -> "ChainModel":
+    ) -> Self:
         """Maximise the conditional likelihood of the chains' labels."""
         steps = list(chain.from_iterable(features))
         counts = Counter(chain.from_iterable(steps))

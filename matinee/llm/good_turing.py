@@ -1,6 +1,7 @@
 """Katz's Good-Turing discounts, and the backoff weights that hand on what they free."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -21,7 +22,7 @@ class Discounts:
     amounts: np.ndarray
 
     @classmethod
-    def of(cls, with_count: np.ndarray) -> "Discounts":
+    def of(cls, with_count: np.ndarray) -> Self:
         """Discounts that free as much as the n-grams seen once amount to.
 
         Where the counts of counts are too few or too uneven to give a factor between 0 and 1, that

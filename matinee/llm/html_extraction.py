@@ -1,12 +1,13 @@
 """The main text of web pages, chosen block by block with a conditional random field."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from difflib import SequenceMatcher
 from itertools import compress
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import describe_text, map_batches
@@ -16,6 +17,7 @@ from matinee.llm.html_features import chain_of
 from matinee.llm.html_layouts import compose_page
 from matinee.llm.stages import store
 from matinee.operators.partitioning import core_count
+from matinee.sources.files import read_json, write_json
 
 MAX_TRAINING_PAGES = 1200
 BLOCK_SEPARATOR = "\n\n"
@@ -30,12 +32,21 @@ class Extractor:
     model: ChainModel
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> "Extractor":
+    def fit(cls, labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Self:
         """Learn from at most `max_pages` rows of `html` and the `text` that it should give."""
         sample = _sample(labelled.select("html", "text"), max_pages)
         chains = map_batches(sample, _labelled_chains, _CHAINS, "html").toArrow().sort_by("digest")
         return cls(ChainModel.fit(*(column.to_pylist() for column in chains.columns[1:])))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the labeller as one file; fails if it exists."""
+        write_json(spark, path, asdict(self.model))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The labeller stored by `save`."""
+        return cls(ChainModel(**read_json(spark, path)))
+
     def extract(self, pages: DataFrame) -> DataFrame:
         """`page_id`, `url`, the main `text` and its `n_chars` for every row, without a shuffle.
 

@@ -7,6 +7,7 @@ discounts free goes to one unknown word, so every distribution adds up to 1.
 
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ class _UnigramModel:
     unknown: float
 
     @classmethod
-    def of(cls, unigrams: Unigrams) -> "_UnigramModel":
+    def of(cls, unigrams: Unigrams) -> Self:
         discounts = Discounts.of(count_of_counts(unigrams.counts, unigrams.sizes))
         freed = unigrams.sizes @ discounts.taken_from(unigrams.counts)
         return cls(unigrams, discounts, *backoff_weights(unigrams.tokens, freed, 0.0))
@@ -111,7 +112,7 @@ class KatzModel:
 
     vocabulary: Vocabulary
     tables: tuple[NgramTable, ...]
-    corpus: Blocks
+    corpus: Blocks | None
     sizes: Sizes
 
     @classmethod
@@ -121,7 +122,7 @@ class KatzModel:
         learn: Column | None = None,
         order: int = ORDER,
         sizes: Sizes = Sizes(),
-    ) -> "KatzModel":
+    ) -> Self:
         """Count all n-grams of the rows for which `learn` is true; by default, of all rows."""
         with Stage(docs.sparkSession, "token-blocks") as stage:
             split = split_into_blocks(docs, F.lit(True) if learn is None else learn, sizes)
@@ -141,6 +142,8 @@ class KatzModel:
         null ids are scored like any other. If nothing was learned, every score is 0.
         """
         blocks = self.corpus if docs is None else self._encode(docs)
+        if blocks is None:
+            raise ValueError("a loaded model has no corpus of its own to score")
         unigrams = self.vocabulary.unigrams
         scorer = _Scorer(_UnigramModel.of(unigrams), arrow_schema(_PROGRESS))
         for table in reversed(self.tables):

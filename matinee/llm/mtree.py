@@ -9,6 +9,7 @@ import heapq
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -126,7 +127,7 @@ class Search:
         self.found = np.zeros((len(ids), k), np.int64)
         self.computed = 0
 
-    def run(self, pages: Mapping[int, Page]) -> "Search":
+    def run(self, pages: Mapping[int, Page]) -> Self:
         """Visit pages by their least possible distance, until none can hold a better vector."""
         at_root = np.zeros(len(self._ids))
         waiting = [(0.0, 0, np.arange(len(self._ids)), at_root, at_root)]

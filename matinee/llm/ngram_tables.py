@@ -193,7 +193,7 @@ class NgramTable:
     discounts: Discounts
     rows: DataFrame
     wholes: tuple[np.ndarray, np.ndarray]
-    frequent: pa.Table
+    frequent: pa.Table | None = None
 
     @classmethod
     def fit(cls, layout: Layout, lower: Discounts, sent: DataFrame, stage: Stage) -> Self:

@@ -1,6 +1,7 @@
 """A logistic model of instances that is learned from labels on bags of them."""
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 
@@ -54,7 +55,7 @@ class NoisyOr:
     shift: float = 0.0
 
     @classmethod
-    def fit(cls, bags: Bags, labels: np.ndarray, features: int) -> "NoisyOr":
+    def fit(cls, bags: Bags, labels: np.ndarray, features: int) -> Self:
         """Maximise the likelihood of the bags' labels, with weights that are never negative."""
         owners = bags.owners
         plain = bags.sizes - np.bincount(owners, minlength=len(labels))
@@ -98,7 +99,7 @@ class NoisyOr:
     def _scores(self, hazards: np.ndarray) -> np.ndarray:
         return sigmoid(self.stretch * _log_odds(hazards) + self.shift)
 
-    def _calibrated(self, bags: Bags, labels: np.ndarray) -> "NoisyOr":
+    def _calibrated(self, bags: Bags, labels: np.ndarray) -> Self:
         log_odds, start = _log_odds(self._bag_hazards(bags)), np.array([1.0, 0.0])
 
         def gradient(values: np.ndarray) -> np.ndarray:

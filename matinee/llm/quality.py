@@ -8,17 +8,19 @@ likely under one as under the other and lies near 0; junk lies far below.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import describe_text, id_and_text, small_batches
 from matinee.llm.ragged import covered, list_sums, matrix_rows, owners_of
 from matinee.llm.words import ALPHANUMERIC_OR_SYMBOL, WHITE_SPACE, Words, mix, run_hashes
 from matinee.operators.partitioning import collect_sum
+from matinee.sources.files import read_json, write_json
 
 BUCKETS = 1 << 14
 SYMBOLS = b"#*$%&|<>"
@@ -49,13 +51,23 @@ class QualityModel:
     min_log_ratio: float = MIN_LOG_RATIO
 
     @classmethod
-    def fit(cls, trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> "QualityModel":
+    def fit(cls, trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> Self:
         """Count every n-gram of both tables' `text`. Without trusted texts, all ratios are 0."""
         raw_counts = count_ngrams(raw, buckets) + 1
         raw_shares = raw_counts / raw_counts.sum()
         trusted_counts = count_ngrams(trusted, buckets) + PRIOR_PER_BUCKET * buckets * raw_shares
         return cls(np.log(trusted_counts / trusted_counts.sum() / raw_shares))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one file; fails if it exists."""
+        write_json(spark, path, [self.log_ratios.tolist(), self.min_log_ratio])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model stored by `save`."""
+        log_ratios, min_log_ratio = read_json(spark, path)
+        return cls(np.array(log_ratios), min_log_ratio)
+
     def verdict(self, text: Column) -> Column:
         """A struct of each text's counts, its `log_ratio`, and whether it is `kept`."""
         return describe_text(text, self._describe, _FIELDS)

@@ -7,6 +7,7 @@ makes only one entry per block.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,7 @@ class Blocks:
         own = by_tile(self.rows, self.blocks.count, "block")
         return own.cogroup(replies).applyInArrow(run, columns)
 
-    def without(self, *columns: str) -> "Blocks":
+    def without(self, *columns: str) -> Self:
         """The same blocks, less columns that the next step need not read."""
         return replace(self, rows=self.rows.drop(*columns))
 
@@ -194,7 +195,7 @@ class Vocabulary:
     unigrams: Unigrams
 
     @classmethod
-    def fit(cls, split: Blocks, stage: Stage) -> "Vocabulary":
+    def fit(cls, split: Blocks, stage: Stage) -> Self:
         """Count and number every word of the documents that are learned from."""
         shards = replace(split.blocks, count=_word_shards(split.blocks.count))
 

@@ -7,13 +7,14 @@ occurrences in a bounded sample reach the optimiser.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.batches import describe_text, id_and_text, map_batches
@@ -23,6 +24,7 @@ from matinee.llm.ragged import find_sorted, list_array, offsets_of, owners_of
 from matinee.llm.stages import store
 from matinee.llm.words import ALPHANUMERIC, Words, mix
 from matinee.operators.partitioning import spread
+from matinee.sources.files import read_json, write_json
 from matinee.sources.scratch import scratch_scope
 
 MAX_LABELLED_DOCUMENTS = 40_000
@@ -51,7 +53,7 @@ class _Sentences:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "_Sentences":
+    def of(cls, texts: pa.Array) -> Self:
         # Both steps keep every character in its place, so positions hold for the given text too.
         plain = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
         words = Words.of(pc.utf8_lower(plain), ALPHANUMERIC)
@@ -111,7 +113,7 @@ class ToxicityModel:
     @classmethod
     def fit(
         cls, docs: DataFrame, labels: DataFrame, max_documents: int = MAX_LABELLED_DOCUMENTS
-    ) -> "ToxicityModel":
+    ) -> Self:
         """Learn from `labels.toxic` of at most `max_documents` ids.
 
         Copies of a text count once. Without a toxic example, no text is found toxic.
@@ -123,6 +125,18 @@ class ToxicityModel:
             features = _telling_features(examples)
             return cls(features, NoisyOr.fit(*_collect_bags(examples, features), len(features)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one file; fails if it exists."""
+        fields = {"features": self.features, **asdict(self.noisy_or)}
+        write_json(spark, path, {name: np.asarray(own).tolist() for name, own in fields.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model stored by `save`."""
+        fields = read_json(spark, path)
+        features = np.array(fields.pop("features"), np.uint64)
+        return cls(features, NoisyOr(np.array(fields.pop("weights")), **fields))
+
     def verdict(self, text: Column) -> Column:
         """A struct of each text's `score`, `predicted` label and `offending` sentences.
 

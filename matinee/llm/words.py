@@ -1,6 +1,7 @@
 """The words of a batch of texts, and hashes of words and of runs of words."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class Words:
     byte_offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, classes: np.ndarray = NON_SPACE) -> "Words":
+    def of(cls, texts: pa.Array, classes: np.ndarray = NON_SPACE) -> Self:
         """Split texts at ASCII white space, or wherever the class of the bytes changes."""
         content, byte_offsets = bytes_of(texts)
         kinds = np.frombuffer(content.tobytes().translate(classes.tobytes()), np.uint8)

@@ -55,9 +55,11 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, tmp_path):
         assert len(kept) > 5 and abs(np.mean(kept) - quality) < 0.02
 
 
-def test_the_ratio_is_the_mean_over_unigrams_and_bigrams(spark):
+def test_the_ratio_is_the_mean_over_unigrams_and_bigrams(spark, tmp_path):
     good, bad = [(1, "a " * 2_000_001)], [(2, "b " * 2_000_001)]
-    model = QualityModel.fit(documents(spark, good), documents(spark, good + bad), buckets=1000)
+    fitted = QualityModel.fit(documents(spark, good), documents(spark, good + bad), buckets=1000)
+    fitted.save(spark, str(tmp_path / "model.json"))
+    model = QualityModel.load(spark, str(tmp_path / "model.json"))
     rows = [(1, "a"), (2, "A a a a"), (3, "b b"), (4, None)]
     ratios = dict(model.judge(documents(spark, rows)).select("doc_id", "log_ratio").collect())
     expected = {1: math.log(2), 2: math.log(2), 3: math.log(2000 / 4_000_000), 4: 0}
