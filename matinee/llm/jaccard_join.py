@@ -1,15 +1,14 @@
 """Linking all documents whose sets of word shingles are similar, through an LSH forest.
 
-Copies of a text are first reduced to one. Matched prefixes are then shortened one digit at a time,
-and the texts that newly share a node are verified exactly. That stops as soon as links as weak as
-the weakest one found would be caught with the target recall.
+Copies of a text are first reduced to one. Texts whose whole labels match in some tree are verified
+exactly. Then the matched prefixes are shortened, and the texts that newly share a node verified,
+until links as weak as the weakest one found would be caught with the target recall.
 
 No pair is ever a row. A node is cut into cells and tiles of bounded size, and a tile returns one
 row per text: how many links it found, and the smallest id that they lead to.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -63,16 +62,7 @@ def link_documents(
     known = rows.where(F.col("doc_id").isNotNull())
     with Stage(docs.sparkSession, "classes") as stage:
         texts = _distinct_texts(known, forest)
-        depths = range(FULL_DEPTH, forest.depth_for(threshold, recall) - 1, -1)
-        contenders = _contenders(texts, rows, depths[-1])
-        leaves = store(_in_new_nodes(_leaves(contenders, depths)), "trie-leaves")
-        found, weakest = [], []
-        for depth in depths:
-            found.append(_links_at(contenders, leaves, _Level(forest, limits, threshold, depth)))
-            weakest.extend(filter(None, found[-1].agg(F.min("weakest")).first()))
-            if forest.recall(min(weakest, default=threshold), depth) >= recall:
-                break
-        classes = _classes(texts, reduce(DataFrame.union, found))
+        classes = _classes(texts, _links(texts, rows, _Level(forest, limits, threshold), recall))
         members = attach(store(known.select("doc_id", "digest"), "digests"), digest=classes)
         nameless = rows.where(F.col("doc_id").isNull()).select("doc_id", "doc_id", F.lit(0))
         return stage.keep(members.select("doc_id", "class_id", "n_links").union(nameless))
@@ -111,37 +101,47 @@ def _distinct_texts(rows: DataFrame, forest: Forest) -> DataFrame:
     return store(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
 
 
-def _leaves(texts: DataFrame, depths: Iterable[int]) -> DataFrame:
-    """The `node` that each text is under, in each `tree` and at each `depth`."""
-    labels = texts.select("text_id", F.posexplode("labels").alias("tree", "label"))
-    prefixes = {depth: F.col("label").bitwiseAND(prefix_mask(depth)) for depth in depths}
-    nodes = [
-        F.struct(F.lit(depth), F.xxhash64("tree", F.lit(depth), prefix))
-        for depth, prefix in prefixes.items()
-    ]
-    return labels.select("*", F.inline(F.array(*nodes)).alias("depth", "node"))
-
-
-def _in_new_nodes(leaves: DataFrame) -> DataFrame:
-    """The leaves of the nodes in which texts can meet for the first time, with the node's `size`.
-
-    Near copies fill a node of their own in most trees. Only the first of such nodes is needed.
+def _links(texts: DataFrame, rows: DataFrame, level: "_Level", recall: float) -> DataFrame:
+    """Climb the tries from their leaves as far as the weakest link asks, verifying on the way."""
+    forest, shortest = level.forest, level.forest.depth_for(level.threshold, recall)
+    widest = _shared_leaves(texts, shortest)
+    contenders = _contenders(texts, rows, widest)
+    found, weakest, visited = [], [], None
+    while True:
+        leaves = widest if level.depth == shortest else _shared_leaves(contenders, level.depth)
+        grown = leaves if visited is None else attach(leaves, "left_anti", members=visited)
+        found.append(_links_at(contenders, grown, level))
+        weakest.extend(filter(None, found[-1].agg(F.min("weakest")).first()))
+        needed = forest.depth_for(min(weakest, default=level.threshold), recall)
+        if needed >= level.depth:
+            return reduce(DataFrame.union, found)
+        visited = leaves.select("members").distinct()
+        level = replace(level, depth=needed, longer=level.depth)
+
+
+def _shared_leaves(texts: DataFrame, depth: int) -> DataFrame:
+    """The texts under each `node` of this depth that has several, with its `tree` and `size`.
+
+    Near copies fill a node of their own in most trees. `members` is a hash of a node's texts, and
+    of the nodes that agree in it only the first is needed.
     """
+    labels = texts.select("text_id", F.posexplode("labels").alias("tree", "label"))
+    prefix = F.col("label").bitwiseAND(prefix_mask(depth))
+    leaves = labels.withColumn("node", F.xxhash64("tree", prefix))
     nodes = leaves.groupBy("node").agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("text_id")).alias("members"),
-        *(F.first(name).alias(name) for name in ("tree", "depth")),
+        F.first("tree").alias("tree"),
     )
     by_members = nodes.where("size > 1").groupBy("members", "size")
-    turn = F.col("tree") - F.shiftleft("depth", 16)
-    first = by_members.agg(*(F.min_by(own, turn).alias(own) for own in ("node", "tree", "depth")))
-    return attach(leaves.select("text_id", "node"), node=store(first.drop("members"), "trie-nodes"))
+    first = by_members.agg(F.min_by("node", "tree").alias("node"), F.min("tree").alias("tree"))
+    shared = attach(leaves.select("text_id", "node"), node=store(first, "trie-nodes"))
+    return store(shared, "trie-leaves")
 
 
-def _contenders(texts: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
-    """The texts that meet any other by the shortest prefix allowed, now with the `text` itself."""
-    met = _in_new_nodes(_leaves(texts, [depth])).select("text_id").distinct()
-    wanted = store(texts.join(met, "text_id"), "contender-ids")
+def _contenders(texts: DataFrame, rows: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The texts that share a node with any other, now with the `text` itself."""
+    wanted = store(texts.join(leaves.select("text_id").distinct(), "text_id"), "contender-ids")
     key = ["doc_id", "digest"]
     return store(rows.join(wanted, key).dropDuplicates(key), "contenders")
 
@@ -149,8 +149,9 @@ def _contenders(texts: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
 def _links_at(contenders: DataFrame, leaves: DataFrame, level: "_Level") -> DataFrame:
     """Verify the pairs that first meet at one depth. Labels decide where a text is needed."""
     chunks = F.ceil(F.col("size") / level.limits.chunk_texts)
-    labels = contenders.select("text_id", "bytes", "labels")
-    members = leaves.where(F.col("depth") == level.depth).join(labels, "text_id")
+    nodes = F.collect_list(F.struct("tree", "node", "size")).alias("nodes")
+    labelled = leaves.groupBy("text_id").agg(nodes).join(contenders, "text_id")
+    members = labelled.select("text_id", "bytes", "labels", F.inline("nodes"))
     dealt = members.withColumns(
         {"label": F.col("labels")[F.col("tree")], "chunk": F.pmod(F.xxhash64("text_id"), chunks)}
     )
@@ -186,12 +187,13 @@ def _partners(batch: pa.RecordBatch, offsets: np.ndarray, side: str) -> list[np.
 
 @dataclass(frozen=True)
 class _Level:
-    """The work on one depth of the tries."""
+    """The work on one depth of the tries, after any on a `longer` prefix."""
 
     forest: Forest
     limits: Limits
     threshold: float
-    depth: int
+    depth: int = FULL_DEPTH
+    longer: int | None = None
 
     def seat(self, cells: pa.RecordBatch, offsets: np.ndarray) -> list:
         """Cut cells into slices, and name the pairs of slices in which a text has a new partner."""
@@ -203,7 +205,8 @@ class _Level:
 
         labels = rows_matrix(cells["labels"], self.forest.trees)
         partners, radix = _partners(cells, offsets, "chunk"), slices.max() + 1
-        meetings = first_meetings(labels, cells["tree"].to_numpy(), self.depth, *partners)
+        trees = cells["tree"].to_numpy()
+        meetings = first_meetings(labels, trees, self.depth, self.longer, *partners)
         needs = [
             np.unique(np.r_[left * radix + slices[right], right * radix + slices[left]])
             for left, right in meetings
@@ -223,7 +226,8 @@ class _Level:
             tile = slice(start, stop)
             is_linked = np.zeros((stop - start, stop - start), bool)
             within = (edges[tile] - start for edges in partners)
-            for left, right in first_meetings(labels[tile], trees[tile], self.depth, *within):
+            meetings = first_meetings(labels[tile], trees[tile], self.depth, self.longer, *within)
+            for left, right in meetings:
                 is_linked[left, right] = True
             similarity = _jaccard(*self.forest.shingles(tiles["text"][tile]))
             is_linked = (is_linked | is_linked.T) & (similarity >= self.threshold)

@@ -62,19 +62,23 @@ def prefix_mask(depth: int) -> int:
 
 
 def first_meetings(
-    labels: np.ndarray, trees: np.ndarray, depth: int, starts: np.ndarray, stops: np.ndarray
+    labels: np.ndarray,
+    trees: np.ndarray,
+    depth: int,
+    longer: int | None,
+    starts: np.ndarray,
+    stops: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows that meet for the first time, a bounded number at a time.
 
     Row `i` shares a node of `trees[i]` with the rows from `starts[i]` to `stops[i]`. Prefixes are
-    shortened in all trees together, so a pair has met before if it shares a longer prefix in any
-    tree, or one as long in an earlier tree. Each pair is thus verified once, with no table of
-    pairs.
+    shortened in all trees together, so a pair has met before if it shares the `longer` prefix that
+    was matched last in any tree, or this one in an earlier tree. Each pair is thus verified once,
+    with no table of pairs.
     """
-    longer = min(depth + 1, FULL_DEPTH)
     is_earlier = np.arange(labels.shape[1])[:, None] < trees
-    nodes = labels.T & np.where(is_earlier, prefix_mask(depth), prefix_mask(longer))
-    if depth == FULL_DEPTH:
+    nodes = labels.T & np.where(is_earlier, prefix_mask(depth), prefix_mask(longer or 0))
+    if longer is None:
         nodes = np.where(is_earlier, nodes, np.arange(len(trees)))
     nodes, counts = np.ascontiguousarray(nodes), np.maximum(stops - starts, 0)
     for first, last in size_ranges(counts, _PAIRS_AT_ONCE):

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -100,17 +100,19 @@ def test_prefixes_match_as_often_as_the_similarity_predicts():
         assert matches.mean() == pytest.approx(0.8**depth, abs=0.015)
 
 
-def test_each_pair_has_one_first_meeting():
+@pytest.mark.parametrize("depths", [range(FULL_DEPTH, -1, -1), (FULL_DEPTH, 3, 0)])
+def test_each_pair_has_one_first_meeting(depths):
     labels = np.random.default_rng(0).integers(0, 2, (30, 3 * 8), np.uint8).view(np.int64)
     meetings = Counter()
-    for depth in range(FULL_DEPTH + 1):
+    for longer, depth in pairwise([None, *depths]):
         nodes = defaultdict(list)
         for (text, tree), prefix in np.ndenumerate(labels & prefix_mask(depth)):
             nodes[tree, prefix].append(text)
         for (tree, _), texts in nodes.items():
             size, texts = len(texts), np.array(texts)
             partners = np.arange(size) + 1, np.full(size, size)
-            for left, right in first_meetings(labels[texts], np.full(size, tree), depth, *partners):
+            trees = np.full(size, tree)
+            for left, right in first_meetings(labels[texts], trees, depth, longer, *partners):
                 meetings.update(zip(texts[left], texts[right]))
     assert meetings == Counter(combinations(range(30), 2))
 
