@@ -5,11 +5,12 @@ from typing import Self
 
 import numpy as np
 
+from matinee.defaults import SEED
 from matinee.llm.optimise import minimise, sigmoid
 
-# The price, in log-likelihood, of a unit of weight: a feature has to explain something that others
-# do not.
-SPARSITY = 0.1
+# The share of a positive bag's instances whose features are hidden in each step. Otherwise a few
+# features would explain all bags, and those that only ever came along with them would learn nothing.
+DROPOUT = 0.5
 
 # The prior on the bias: as if so many more instances without features were known to be negative.
 # Without it, a few short examples would leave very large bags positive for their size alone.
@@ -55,20 +56,24 @@ class NoisyOr:
     shift: float = 0.0
 
     @classmethod
-    def fit(cls, bags: Bags, labels: np.ndarray, features: int) -> Self:
-        """Maximise the likelihood of the bags' labels, with weights that are never negative."""
-        owners = bags.owners
+    def fit(cls, bags: Bags, labels: np.ndarray, prices: np.ndarray) -> Self:
+        """Maximise the likelihood of the bags' labels, with weights that are never negative.
+
+        `prices` has the cost, in log-likelihood, of a unit of each feature's weight.
+        """
+        owners, features, random = bags.owners, len(prices), np.random.default_rng(SEED)
         plain = bags.sizes - np.bincount(owners, minlength=len(labels))
 
         def gradient(values: np.ndarray) -> np.ndarray:
             model = cls(values[2:], *values[:2])
-            logits = model._logits(bags)
+            is_hidden = labels[owners] & _dropped(owners, len(labels), random)
+            logits = np.where(is_hidden, -np.inf, model._logits(bags))
             hazards = model._hazards(logits, owners, plain)
             by_bag = np.where(labels, np.exp(-hazards) / np.expm1(-hazards), 1.0)
             by_instance = by_bag[owners] * sigmoid(logits)
             by_bias = by_instance.sum() + (by_bag @ plain + QUIET_INSTANCES) * sigmoid(model.bias)
             by_weight = np.bincount(bags.hit_features, by_instance[bags.hit_instances], features)
-            return np.r_[by_bias, by_bag.sum() * sigmoid(model.leak), by_weight + SPARSITY]
+            return np.r_[by_bias, by_bag.sum() * sigmoid(model.leak), by_weight + prices]
 
         start = np.r_[_FIRST_BIAS, _FIRST_LEAK, np.full(features, _FIRST_WEIGHT)]
         lowest = np.r_[_LOWEST_LOGIT, _LOWEST_LOGIT, np.zeros(features)]
@@ -110,5 +115,12 @@ class NoisyOr:
         return replace(self, stretch=stretch, shift=shift)
 
 
+def _dropped(owners: np.ndarray, bags: int, random: np.random.Generator) -> np.ndarray:
+    """A random choice of instances that spares at least one in every bag."""
+    draws, highest = random.random(len(owners)), np.zeros(bags)
+    np.maximum.at(highest, owners, draws)
+    return draws < np.minimum(highest[owners], DROPOUT)
+
+
 def _log_odds(hazards: np.ndarray) -> np.ndarray:
     return hazards + np.log(-np.expm1(-hazards))

@@ -4,6 +4,9 @@ A logistic model gives each sentence a probability, and a document is toxic unle
 are harmless (noisy-or). Fitting that to document labels makes the model find the sentences that
 explain them. Spark counts which words and word beginnings go with toxic documents; only their
 occurrences in a bounded sample reach the optimiser.
+
+Some words offend wherever they stand; others have innocent uses, and offend only in a text that is
+crowded with such words. So each feature has a second weight, which counts only in crowded texts.
 """
 
 from collections.abc import Iterator
@@ -38,6 +41,13 @@ PREFIX_BYTES = (4, 6, 8)
 MIN_EVIDENCE = 8.0
 MIN_LIFT = 4.0
 
+# A text is crowded if, beyond its first word with a feature, it has one in so many words.
+CROWDED_ONE_IN = 200
+
+# What a unit of weight costs in log-likelihood, in any text and in a crowded one. The first is
+# cheaper, so a word with no innocent use learns to offend alone.
+WEIGHT_PRICES = (0.3, 0.5)
+
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 _FILTER_BITS = 22
 _SENTENCE = "struct<start: bigint, stop: bigint, score: double>"
@@ -73,23 +83,33 @@ class _Sentences:
             yield long_enough, self.words.hashes(length)[long_enough] + length
 
     def bags(self, features: np.ndarray) -> Bags:
-        """Where the features, given as ascending hashes, occur."""
+        """Where the features, given as ascending hashes, occur.
+
+        In a crowded text, feature `i` also counts as feature `len(features) + i`.
+        """
         might_be_known = np.zeros(1 << _FILTER_BITS, bool)
         might_be_known[features >> 64 - _FILTER_BITS] = True
-        sentences, found = [], []
+        hits = []
         for words, hashes in self.features():
             likely = np.flatnonzero(might_be_known[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
             index = find_sorted(features, hashes[likely])
-            sentences.append(self.of_word[words[likely[index >= 0]]])
-            found.append(index[index >= 0])
-        instances, hit_instances = np.unique(np.concatenate(sentences), return_inverse=True)
+            hits.append((words[likely[index >= 0]], index[index >= 0]))
+        words, found = map(np.concatenate, zip(*hits, strict=True))
+        instances, hit_instances = np.unique(self.of_word[words], return_inverse=True)
+        crowded = self._in_crowded_text(words)
         return Bags(
             sizes=np.diff(self.offsets),
             instances=instances,
-            hit_instances=hit_instances,
-            hit_features=np.concatenate(found),
+            hit_instances=np.r_[hit_instances, hit_instances[crowded]],
+            hit_features=np.r_[found, found[crowded] + len(features)],
         )
 
+    def _in_crowded_text(self, words: np.ndarray) -> np.ndarray:
+        offsets = self.words.offsets
+        marked = np.diff(np.searchsorted(np.unique(words), offsets))
+        is_crowded = (marked - 1) * CROWDED_ONE_IN >= self.words.counts
+        return is_crowded[np.searchsorted(offsets, words, "right") - 1]
+
     def spans(self, sentences: np.ndarray) -> list[np.ndarray]:
         """Where the sentences' words start and stop, in characters of their texts."""
         words = self.words
@@ -123,7 +143,8 @@ class ToxicityModel:
             distinct = sample.groupBy("text").agg((F.max("label") > 0).alias("toxic"))
             examples = spread(store(distinct, "toxicity-examples"))
             features = _telling_features(examples)
-            return cls(features, NoisyOr.fit(*_collect_bags(examples, features), len(features)))
+            prices = np.repeat(WEIGHT_PRICES, len(features))
+            return cls(features, NoisyOr.fit(*_collect_bags(examples, features), prices))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one file; fails if it exists."""
