@@ -75,8 +75,8 @@ def similar_users(
     are checked against the whole sets.
 
     The depth is no fixed cap. The result is compared with the true neighbours of some random pilot
-    users, and the search goes deeper until it has `quality` of their summed similarity. In the
-    limit it is exact.
+    users, and the search goes deeper until it has `quality` of their summed similarity. It does so
+    only for users whose sets are about as large as those of the pilots who fall short.
     """
     pairs = materialize(rated_pairs(ratings), "entries")
     sizes = materialize(pairs.groupBy("user_id").agg(F.count("*").alias("size")), "set-sizes")
@@ -85,8 +85,8 @@ def similar_users(
     pieces = _by_piece(entries).agg(F.collect_list("movie_id").alias("movies"))
     pieces = materialize(pieces, "set-pieces")
 
-    pilots = sizes.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(pilot_count).select("user_id")
-    pilots = materialize(pilots, "pilots")
+    pilots = sizes.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(pilot_count)
+    pilots = materialize(pilots.select("user_id", _size_class()), "pilots")
 
     def nearest_of(candidates: DataFrame) -> DataFrame:
         return materialize(_nearest(_checked(candidates, pieces), "user_id", k), "similar-users")
@@ -94,12 +94,14 @@ def similar_users(
     depth = k + 2
     found, rivals = run_together(
         ratings.sparkSession,
-        lambda: nearest_of(_candidates(entries, depth)),
+        lambda: nearest_of(_candidates(entries, entries, depth)),
         lambda: nearest_of(rival_candidates(pairs, sizes, pilots, k)),
     )
-    while _share_found(found.join(pilots, "user_id"), rivals, k) < quality - 1e-9:
-        depth *= 3
-        found = nearest_of(_candidates(entries, depth))
+    while lagging := _lagging_classes(found, rivals, pilots, k, quality):
+        depth, lags = 3 * depth, _size_class().isin(lagging)
+        deeper = nearest_of(_candidates(entries.where(lags), entries, depth))
+        settled = found.join(sizes.where(lags), "user_id", "left_anti")
+        found = materialize(settled.unionByName(deeper), "similar-users")
     return found.select("user_id", "list_rank", "neighbour_id", "similarity")
 
 
@@ -130,11 +132,23 @@ def rival_candidates(pairs: DataFrame, sizes: DataFrame, pilots: DataFrame, k: i
     return met.where(F.col("user_id") != F.col("neighbour_id")).drop("movie_id").distinct()
 
 
-def _share_found(found: DataFrame, rivals: DataFrame, k: int) -> float:
-    """The summed similarity of the neighbours found, over that of the true ones."""
-    true = _nearest(found.unionByName(rivals).drop("list_rank").distinct(), "user_id", k)
-    share = found.agg(F.sum("similarity") / true.agg(F.sum("similarity")).scalar()).first()[0]
-    return 1.0 if share is None else share
+def _size_class() -> Column:
+    """Users whose sets differ in size by less than a factor of two need about the same depth."""
+    return F.floor(F.log2("size")).alias("size_class")
+
+
+def _lagging_classes(
+    found: DataFrame, rivals: DataFrame, pilots: DataFrame, k: int, quality: float
+) -> list[int]:
+    """The size classes whose pilots fall short of the quality; none if all together reach it."""
+    own = found.join(pilots, "user_id", "left_semi")
+    true = _nearest(own.unionByName(rivals).drop("list_rank").distinct(), "user_id", k)
+    needed = true.withColumn("similarity", F.col("similarity") * (1e-9 - quality))
+    by_class = own.unionByName(needed).join(pilots, "user_id").groupBy("size_class")
+    surplus = dict(by_class.sum("similarity").collect())
+    if sum(surplus.values()) >= 0:
+        return []
+    return [size_class for size_class, own in surplus.items() if own < 0]
 
 
 def _tally(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
@@ -151,12 +165,12 @@ def _tally(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
     return pa.record_batch({"user_id": users[rows[leading]], "neighbour_id": ids[codes[leading]]})
 
 
-def _candidates(entries: DataFrame, depth: int) -> DataFrame:
-    """The users whom the movies in each piece of a user's set nominate most strongly."""
+def _candidates(asking: DataFrame, entries: DataFrame, depth: int) -> DataFrame:
+    """The users whom the movies in each piece of an asking user's set nominate most strongly."""
     vote = F.struct("user_id", (1 / F.sqrt("size")).alias("weight"))
     smallest = top_k(entries, depth, ["movie_id"], ["size", "user_id"])
     nominees = smallest.groupBy("movie_id").agg(F.collect_list(vote).alias("votes"))
-    ballots = _by_piece(attach(entries, movie_id=materialize(nominees, "nominees"))).agg(
+    ballots = _by_piece(attach(asking, movie_id=materialize(nominees, "nominees"))).agg(
         F.flatten(F.collect_list("votes")).alias("votes")
     )
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators import cooccurrence
+from matinee.operators import neighbours
 from matinee.operators.cooccurrence import count_pairs, frequent_pairs
 from matinee.operators.neighbours import rival_candidates, similar_users
 from matinee.sources.tables import small_table
@@ -122,6 +123,21 @@ def test_the_user_search_goes_deeper_when_small_sets_mislead_it(spark):
     assert rows_of(found.where("user_id < 30").select("similarity").distinct()) == [(1.0,)]
 
 
+def test_users_who_are_served_well_are_searched_only_once(spark, monkeypatch):
+    twins = {(user, movie) for user in range(30) for movie in range(16)}
+    passers_by = {(100 + 4 * movie + copy, movie) for movie in range(16) for copy in range(4)}
+    searched, candidates = [], neighbours._candidates
+
+    def counted(asking, *rest):
+        searched.append(asking.select("user_id").distinct().count())
+        return candidates(asking, *rest)
+
+    monkeypatch.setattr(neighbours, "_candidates", counted)
+    found = similar_users(small_table(spark, twins | passers_by, PAIRS), k=1)
+    assert searched == [94, 30]
+    assert rows_of(found.groupBy("similarity").count()) == [(1.0, 94)]
+
+
 def test_the_user_search_is_exact_when_asked_for_full_quality(spark):
     entries = random_entries(150, 25, 4) | {(user, -1) for user in range(50, 200)}
     sets = {user: {movie for other, movie in entries if other == user} for user, _ in entries}
