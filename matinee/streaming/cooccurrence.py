@@ -17,8 +17,9 @@ from matinee.operators.cooccurrence import (
 from matinee.operators.history import active_users, exclude_seen, rated_pairs, user_history
 from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.tables import small_table
+from matinee.streaming.history import UserLog
 from matinee.streaming.job import StreamJob
-from matinee.streaming.tables import HISTORY, BatchLog, CompactedLog, UpsertTable
+from matinee.streaming.tables import HISTORY, BatchLog, UpsertTable
 
 
 def _changes(counts: DataFrame, common: int, gained: int) -> DataFrame:
@@ -52,7 +53,7 @@ class PairCounts(StreamJob):
         self.busy_from, self.max_aside = busy_from, max_aside
         entries = "user_id bigint, movie_id bigint, in_history boolean"
         counts = "movie_a bigint, movie_b bigint, common_users bigint, gained bigint"
-        self.entries = CompactedLog(spark, f"{folder}/entries", entries)
+        self.entries = UserLog(spark, f"{folder}/entries", entries)
         self.aside = BatchLog(spark, f"{folder}/aside", "user_id bigint, movie_count bigint")
         self.counts = UpsertTable(spark, f"{folder}/counts", counts, _add_up)
 
@@ -65,9 +66,7 @@ class PairCounts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_history = batch_id == HISTORY
-        earlier = self.entries.read(through=batch_id - 1)
-        if not is_history:
-            earlier = materialize(user_history(earlier, active_users(batch)), "earlier-entries")
+        earlier = self._earlier_entries(batch, batch_id)
         fresh = exclude_seen(rated_pairs(batch), earlier)
         fresh = self.entries.append(batch_id, fresh.withColumn("in_history", F.lit(is_history)))
         entries = fresh.withColumn("counted", F.lit(False)).union(
@@ -101,6 +100,14 @@ class PairCounts(StreamJob):
             )
         return counts.where(F.col("common_users") >= 2)
 
+    def _earlier_entries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What the batch's users had rated before it."""
+        if batch_id == HISTORY:
+            return small_table(self.spark, [], self.entries.schema)
+        users = active_users(batch)
+        nearby = self.entries.around(users, batch_id - 1)
+        return materialize(user_history(nearby, users), "earlier-entries")
+
     def _aside_after(self, batch_id: float) -> dict[int, int]:
         """The users who are aside, with their numbers of movies."""
         return dict(self.aside.last(through=batch_id).collect()) if self.aside.folders() else {}

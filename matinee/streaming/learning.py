@@ -16,9 +16,9 @@ from matinee.operators.features import FeatureSpace
 from matinee.operators.history import active_users, combine_ratings, user_history
 from matinee.operators.lookups import attach
 from matinee.sources.tables import small_table
-from matinee.streaming.history import BucketedHistory
+from matinee.streaming.history import BucketedHistory, UserLog
 from matinee.streaming.job import AggregateJob, StreamJob
-from matinee.streaming.tables import HISTORY, BatchLog, CompactedLog, UpsertTable
+from matinee.streaming.tables import HISTORY, BatchLog, UpsertTable
 
 
 class RankerErrors(AggregateJob):
@@ -111,7 +111,7 @@ class UserFoldIn(StreamJob):
         super().__init__(spark, folder)
         self.movie_factors, self.penalty = movie_factors, penalty
         self.history = BucketedHistory(history.where(is_usable()), f"{folder}/history")
-        self.log = CompactedLog(spark, f"{folder}/log", schemas.RATINGS)
+        self.log = UserLog(spark, f"{folder}/log", schemas.RATINGS)
         schema = "user_id bigint, rating_count bigint, factors array<double>"
         self.factors = UpsertTable(spark, f"{folder}/factors", schema, self._newest)
 
@@ -119,7 +119,7 @@ class UserFoldIn(StreamJob):
         known_movies = self.movie_factors.select("movie_id")
         usable = attach(batch.where(is_usable()), "left_semi", movie_id=known_movies)
         users = active_users(self.log.append(batch_id, usable))
-        nearby = combine_ratings(self.history.around(users), self.log.read(through=batch_id))
+        nearby = combine_ratings(self.history.around(users), self.log.around(users, batch_id))
         ratings = user_history(nearby.drop("rated_at"), users)
         self.factors.upsert(batch_id, fold_in(ratings, self.movie_factors, self.penalty))
 

@@ -18,8 +18,12 @@ from matinee.sources.tables import small_table
 # The batch id under which a job stores what it starts from. Spark counts micro-batches from 0.
 HISTORY = -1
 
-COMPACT_AFTER = 32
-_COMPACTED_TIERS = 3
+SNAPSHOT_AFTER = 32
+
+
+def is_snapshot_due(recent: int, stored: int, at_least: int) -> bool:
+    """Whether rereading the `recent` batches has by now cost as much as copying all `stored`."""
+    return recent >= at_least and recent * (recent + 1) >= 2 * stored
 
 
 class BatchLog:
@@ -52,9 +56,9 @@ class BatchLog:
         """The rows of all batches up to an id."""
         return self._scan(self.folders(through).values())
 
-    def last_id(self) -> float:
-        """The greatest stored id, or minus infinity if there is none."""
-        return max(self.folders(), default=-math.inf)
+    def last_id(self, through: float = math.inf) -> float:
+        """The greatest stored id up to the given one, or minus infinity if there is none."""
+        return max(self.folders(through), default=-math.inf)
 
     def last(self, through: float = math.inf) -> DataFrame:
         """The rows of the latest batch up to an id."""
@@ -69,67 +73,12 @@ class BatchLog:
         return small_table(self.spark, [], self.schema)
 
 
-class CompactedLog(BatchLog):
-    """A log for reading whole, again and again, however many small batches it has taken.
+class UpsertTable(BatchLog):
+    """A keyed table that stores changes as they come, and now and then a snapshot of them merged.
 
-    Every `compact_after` batches are copied into one part, every `compact_after` such parts into a
-    larger one, and so on. A read then opens few folders, and a row is rewritten only a few times.
-    The history is large to begin with, and is never rewritten.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, compact_after: int = COMPACT_AFTER
-    ):
-        super().__init__(spark, path, schema)
-        self.compact_after = compact_after
-        self.tiers = [
-            BatchLog(spark, f"{path}/_compacted/{tier}", schema) for tier in range(_COMPACTED_TIERS)
-        ]
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        for below, tier in enumerate(self.tiers):
-            parts = self._parts_in_use(batch_id - 1)[below]
-            parts.pop(HISTORY, None)
-            if len(parts) < self.compact_after:
-                break
-            tier.append(max(parts), self._combine(parts.values()).hint("rebalance"))
-        return super().append(batch_id, rows)
-
-    def read(self, through: float = math.inf) -> DataFrame:
-        tiers = self._parts_in_use(through)
-        return self._combine(path for parts in tiers for path in parts.values())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that `read` no longer opens, for a retention policy to expire."""
-        return [
-            path
-            for log, in_use in zip([self, *self.tiers], self._parts_in_use(math.inf))
-            for batch_id, path in log.folders().items()
-            if batch_id not in in_use
-        ]
-
-    def _combine(self, folders: Iterable[str]) -> DataFrame:
-        return self._scan(folders)
-
-    def _parts_in_use(self, through: float) -> list[dict[int, str]]:
-        """The batches, then each tier's parts, that no larger part covers.
-
-        A part has the id of the last batch in it.
-        """
-        found, covered = [], -math.inf
-        for log in reversed([self, *self.tiers]):
-            stored = log.folders(through)
-            parts = {n: path for n, path in stored.items() if n > covered or n == HISTORY}
-            covered = max([covered, *parts])
-            found.insert(0, parts)
-        return found
-
-
-class UpsertTable(CompactedLog):
-    """A keyed table whose upserts cost only as much as the batch.
-
-    Changes are stored as they come, and merged when they are compacted or read. `merge` reduces any
-    mix of old and new rows to the current ones, in whatever order and however often it is applied.
+    `merge` reduces any mix of old and new rows to the current ones, in whatever order and however
+    often it is applied. A snapshot has the id of the last batch in it. The history is large to
+    begin with, and is in no snapshot.
     """
 
     def __init__(
@@ -138,14 +87,32 @@ class UpsertTable(CompactedLog):
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = COMPACT_AFTER,
+        snapshot_after: int = SNAPSHOT_AFTER,
     ):
-        super().__init__(spark, path, schema, compact_after)
-        self.merge = merge
+        super().__init__(spark, path, schema)
+        self.merge, self.snapshot_after = merge, snapshot_after
+        self.snapshots = BatchLog(spark, f"{path}/_snapshots", schema)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Take in a batch's changes; a batch that was taken in before changes nothing."""
+        stored, covered = self.folders(batch_id - 1), self.snapshots.last_id()
+        recent = [number for number in stored if number > max(covered, HISTORY)]
+        if is_snapshot_due(len(recent), len(stored), self.snapshot_after):
+            parts = [path for path in self._in_use(batch_id - 1) if path != stored.get(HISTORY)]
+            self.snapshots.append(recent[-1], self.merge(self._scan(parts)).hint("rebalance"))
         self.append(batch_id, rows)
 
-    def _combine(self, folders: Iterable[str]) -> DataFrame:
-        return self.merge(self._scan(folders))
+    def read(self, through: float = math.inf) -> DataFrame:
+        """The current rows after all batches up to an id."""
+        return self.merge(self._scan(self._in_use(through)))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that `read` no longer opens, for a retention policy to expire."""
+        stored = {*self.folders().values(), *self.snapshots.folders().values()}
+        return sorted(stored.difference(self._in_use(math.inf)))
+
+    def _in_use(self, through: float) -> list[str]:
+        snapshots = self.snapshots.folders(through)
+        covered = max(snapshots, default=HISTORY)
+        rest = [path for n, path in self.folders(through).items() if n > covered or n == HISTORY]
+        return list(snapshots.values())[-1:] + rest

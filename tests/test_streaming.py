@@ -14,7 +14,7 @@ from matinee.operators.recommend import ColdStartRecommender, Recommender
 from matinee.plans import inputs, streams_sql
 from matinee.sources.database import ServingDatabase
 from matinee.sources.tables import append_table, read_input, read_inputs, small_table
-from matinee.streaming.history import BucketedHistory
+from matinee.streaming.history import BucketedHistory, UserLog
 from matinee.streaming.landing import rating_stream
 from matinee.streaming.learning import RidgeUpdates, UserFoldIn
 from matinee.streaming.messages import MessageLanding
@@ -79,20 +79,21 @@ def test_a_batch_is_stored_once_and_a_failed_write_leaves_no_rows(spark, tmp_pat
     assert rows_of(spark.read.parquet(log.path)) == [(0, 0), (7, 10)]
 
 
-def test_upserts_are_compacted_into_ever_larger_parts(spark, tmp_path):
+def test_upserts_are_read_from_the_latest_snapshot_on(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", add_up, compact_after=2)
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", add_up, snapshot_after=2)
     for batch_id in (HISTORY, 0, 1, 2, 2, 3, 4, 4, 5, 6):
         changes = small_table(spark, [(0, 1), (batch_id + 1, 1)], "id bigint, n bigint")
         table.upsert(batch_id, changes)
-    assert [list(tier.folders()) for tier in table.tiers] == [[1, 3, 5], [3], []]
+    assert list(table.snapshots.folders()) == [1, 4]
     assert rows_of(table.read()) == [(0, 9)] + [(n, 1) for n in range(1, 8)]
     assert rows_of(table.read(through=2)) == [(0, 5), (1, 1), (2, 1), (3, 1)]
 
     superseded, opened = table.superseded_folders(), table.read().inputFiles()
-    assert len(superseded) == 8
+    expected = ["_snapshots/batch_id=1", *(f"batch_id={number}" for number in range(5))]
+    assert superseded == [f"{tmp_path}/{name}" for name in expected]
     assert not any(folder in file for folder in superseded for file in opened)
     assert spark.read.parquet(table.path).count() == 16
 
@@ -235,6 +236,23 @@ def test_a_batch_reads_only_the_buckets_of_its_users(spark, tmp_path):
         assert "PartitionFilters: []" not in plan_of(nearby)
 
 
+def test_a_lookup_reads_only_its_buckets_of_a_long_log(spark, tmp_path):
+    def opened():
+        return UserLog(spark, str(tmp_path), "user_id bigint, movie_id bigint", 3, 200)
+
+    users = spark.range(7, 9).toDF("user_id")
+    for number in (0, 1, 2, 2, 3, 4, 5):
+        log = opened()
+        log.append(number, spark.range(1000).selectExpr("id AS user_id", f"{number}L AS movie_id"))
+        nearby = log.around(users, number)
+        expected = [(user, movie) for user in (7, 8) for movie in range(number + 1)]
+        assert rows_of(nearby.join(users, "user_id")) == expected
+        assert nearby.count() < 600 + 1000 * ((number + 1) % 3)
+    assert opened().around(users, 3).join(users, "user_id").count() == 8
+    assert log.superseded_folders() == [f"{tmp_path}/_snapshots/batch_id=2"]
+    assert log.read().count() == spark.read.parquet(log.path).count() == 6000
+
+
 def test_lists_are_published_once_across_a_crash(spark, tmp_path, landing, drain, recommender):
     history = small_table(spark, [(1, 4, None, 0)], schemas.RATINGS)
     database = ServingDatabase.embedded(spark)
