@@ -9,7 +9,7 @@ from matinee.defaults import SEED
 from matinee.llm.optimise import minimise, sigmoid
 
 # The share of a positive bag's instances whose features are hidden in each step. Otherwise a few
-# features would explain all bags, and those that only ever came along with them would learn nothing.
+# features would explain all bags, and those that only came along with them would learn nothing.
 DROPOUT = 0.5
 
 # The prior on the bias: as if so many more instances without features were known to be negative.
