@@ -209,7 +209,9 @@ class NgramTable:
         pages = stage.keep_by(weighed, "shard", min(layout.shards.count, task_count(sent)))
         by_context = pages.select(F.inline("parts")).groupBy("key")
         sums = by_context.agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow().sort_by("key")
-        wholes = backoff_weights(*(sums[name].to_numpy() for name in _SUMS))
+        # Nothing follows a listed context that ends in END, so it has no sums and gets zeros.
+        found = find_sorted(sums["key"].to_numpy(), layout.keys)
+        wholes = backoff_weights(*(np.append(sums[name].to_numpy(), 0)[found] for name in _SUMS))
         return cls(layout, discounts, pages.drop("parts"), wholes, frequent)
 
     def look_up(self, blocks: Blocks, ngrams_of: Callable[[dict], Columns]) -> DataFrame:
