@@ -10,21 +10,21 @@ of a blockbuster are split further by user.
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from matinee.functions.vectors import constant_array
 from matinee.operators.lookups import attach
-from matinee.operators.partitioning import by_tile, tile_count
+from matinee.operators.pair_tiles import PARCELS, count_tile, pack_sets, tile_stride
+from matinee.operators.partitioning import by_tile, task_count, tile_count
 from matinee.sources.scratch import materialize
 
-PAIRS_PER_TILE = 4_000_000
+PAIRS_PER_TILE = 12_000_000
 MOVIE_PAIR = ["movie_a", "movie_b"]
 
 # So many of the busiest users can be set aside. Each movie then carries the list of those who have
@@ -34,7 +34,6 @@ MAX_ASIDE = 256
 _COUNTS = "movie_a bigint, movie_b bigint, common_users bigint"
 _FEWEST_PAIRS_PER_TILE = 200_000
 _LONGEST_ARRAY = 65_536
-_MOVIES_PER_JOIN_KEY = 1024
 _SMALLEST_HEAVY_SET = 256
 
 
@@ -62,43 +61,12 @@ def measure_workload(entries: DataFrame) -> Workload:
     return Workload(rows[0].pairs if rows else 0, {row.user_id: row.size for row in rows})
 
 
-def _coded(arrays: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids in a column of arrays, each element's index among them, and the lengths."""
-    ids, codes = np.unique(np.asarray(pc.list_flatten(arrays)), return_inverse=True)
-    return ids, codes, np.asarray(pc.list_value_length(arrays), dtype=np.int64)
-
-
-def _count_tile(rows: pa.Table) -> pa.Table:
-    left_ids, left, left_lengths = _coded(rows["left_movies"])
-    right_ids, right, right_lengths = _coded(rows["right_movies"])
-    # Each left element meets a run of right ones: its user's whole array or, where a block meets
-    # itself, the part of that sorted array after its own position.
-    ends = np.repeat(np.cumsum(right_lengths), left_lengths)
-    if rows["same_block"][0].as_py():
-        runs = ends - np.arange(1, len(left) + 1)
-    else:
-        runs = np.repeat(right_lengths, left_lengths)
-    partners = np.repeat(ends - np.cumsum(runs), runs) + np.arange(runs.sum())
-    keys = np.repeat(left * len(right_ids), runs) + right[partners]
-    keys, counts = np.unique(keys, return_counts=True)
-    enough = counts >= rows["min_count"][0].as_py()
-    first, second = np.divmod(keys[enough], len(right_ids))
-    one, other = left_ids[first], right_ids[second]
-    return pa.table(
-        {
-            "movie_a": np.minimum(one, other),
-            "movie_b": np.maximum(one, other),
-            "common_users": counts[enough],
-        }
-    )
-
-
-def _shard_counts(baskets: DataFrame, blocks: int) -> list[int]:
+def _shard_counts(entries: DataFrame, blocks: int) -> list[int]:
     """Into how many parts to cut each block, so that none has over twice its fair share."""
     if blocks <= 2:
         return [1] * 2 * blocks
     loads = np.zeros((2, blocks))
-    for block, load in baskets.groupBy("block").agg(F.sum(F.size("movies"))).collect():
+    for block, load in entries.groupBy("block").count().collect():
         loads[divmod(block, blocks)] = load
     limits = np.maximum(2 * loads.mean(axis=1, keepdims=True), 1)
     return np.maximum(np.ceil(loads / limits), 1).astype(int).ravel().tolist()
@@ -122,44 +90,33 @@ def count_pairs(
 
     # Counted entries get blocks of their own, above the others, and two such blocks form no tile.
     block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) + F.col("counted").cast("int") * blocks
-    movies = F.sort_array(F.collect_list("movie_id")).alias("movies")
-    baskets = _with_counted(entries).groupBy("user_id", block.alias("block")).agg(movies)
-    baskets = materialize(baskets, "baskets")
-    shard_counts = _shard_counts(baskets, blocks)
-    own_shards = F.get(constant_array(shard_counts, "bigint"), F.col("block").cast("int"))
-    # A busy user's arrays are paired under several join keys, and so in several tasks.
-    size = F.sum(F.size("movies")).over(Window.partitionBy("user_id"))
-    keys = F.least(F.ceil(size / _MOVIES_PER_JOIN_KEY), F.lit(blocks))
-    baskets = baskets.select("user_id", "block", "movies", own_shards, keys)
-
-    left, right = (
-        baskets.toDF("user_id", f"{side}_block", f"{side}_movies", f"{side}_shards", "key")
-        for side in ("left", "right")
-    )
-    left = left.withColumn("key", F.explode(F.sequence(F.lit(0), F.col("key") - 1)))
-    right = right.withColumn("key", F.col("right_block") % F.col("key"))
-    low, high = F.col("left_block"), F.col("right_block")
-    shards = F.col("left_shards") * F.col("right_shards")
-    # One more than the number of block pairs, so that a tile's shards go to different tasks.
-    stride = blocks * (2 * blocks + 1) + 1
-    tile = F.shiftright(high * (high + 1), 1) + low + stride * F.pmod(F.xxhash64("user_id"), shards)
-    rows = (
-        left.where(low < blocks)
-        .join(right, ["user_id", "key"])
-        .where((low < high) | ((low == high) & (F.size("left_movies") > 1)))
-        .select(
-            tile.alias("tile"),
-            "left_movies",
-            "right_movies",
-            (low == high).alias("same_block"),
-            F.when(shards == 1, min_common).otherwise(1).alias("min_count"),
-        )
+    entries = _with_counted(entries).select("user_id", "movie_id", "counted").dropna()
+    shards = np.array(_shard_counts(entries.withColumn("block", block), blocks))
+    entry = F.struct(block.alias("block"), F.col("movie_id").cast("bigint").alias("movie_id"))
+    sets = (
+        entries.repartition(min(tiles, task_count(entries)), "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(entry).alias("entries"))
+        .select(F.xxhash64("user_id").alias("user_hash"), "entries")
     )
-    counts = by_tile(rows, stride).applyInArrow(_count_tile, _COUNTS)
-    if max(shard_counts) == 1:
-        return counts
-    summed = counts.groupBy(*MOVIE_PAIR).agg(F.sum("common_users").alias("common_users"))
-    return summed.where(F.col("common_users") >= min_common)
+
+    def counted(sharded: bool, min_count: int) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pack_sets(batch, shards, sharded)
+
+        def count(parcels: pa.Table) -> pa.Table:
+            return count_tile(parcels, min_count)
+
+        parcels = sets.mapInArrow(send, from_arrow_schema(PARCELS))
+        return by_tile(parcels, tile_stride(blocks)).applyInArrow(count, _COUNTS)
+
+    whole = counted(sharded=False, min_count=min_common)
+    if shards.max() == 1:
+        return whole
+    by_pair = counted(sharded=True, min_count=1).groupBy(*MOVIE_PAIR)
+    summed = by_pair.agg(F.sum("common_users").alias("common_users"))
+    return whole.union(summed.where(F.col("common_users") >= min_common))
 
 
 def join_both_movies(

@@ -14,7 +14,7 @@ from matinee.models.linear import LinearRanker
 from matinee.models.moments import Moments
 from matinee.operators.features import FeatureSpace
 from matinee.operators.history import active_users, combine_ratings, user_history
-from matinee.operators.lookups import attach
+from matinee.operators.lookups import attach, repeated_lookups
 from matinee.sources.tables import small_table
 from matinee.streaming.history import BucketedHistory, UserLog
 from matinee.streaming.job import AggregateJob, StreamJob
@@ -79,10 +79,14 @@ class RidgeUpdates(StreamJob):
     def start_from(self, history: DataFrame) -> Self:
         """Fit the ratings from before the stream, unless an earlier run has done so."""
         if HISTORY not in self.weights:
-            self.process(history, HISTORY)
+            self._add(history, HISTORY)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        with repeated_lookups(self.spark, batch.sparkSession):
+            self._add(batch, batch_id)
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
         names = self.space.names
         moments = Moments.of(self.space.examples(batch), names)
         if earlier := self.totals.last(through=batch_id - 1).first():

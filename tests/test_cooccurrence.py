@@ -148,3 +148,22 @@ def test_the_user_search_is_exact_when_asked_for_full_quality(spark):
         expected += sorted(cosines, reverse=True)[:3]
     found = similar_users(small_table(spark, entries, PAIRS), k=3, quality=1, pilot_count=200)
     assert [row[-1] for row in rows_of(found)] == pytest.approx(expected)
+
+
+def test_tiles_get_a_few_bytes_for_each_pair_and_not_a_row_for_each_user(spark):
+    entries = random_entries(3000, 50_000, 10)
+    table, expected = small_table(spark, entries, PAIRS), by_listing(entries)
+
+    def shuffled():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("counting"))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "counting")
+    try:
+        assert rows_of(count_pairs(table, 2, pairs_per_tile=2000)) == at_least(2, expected)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < shuffled() < 10 * expected.total()
