@@ -20,18 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.operators.lookups import attach
-from matinee.operators.pair_tiles import PARCELS, count_tile, pack_sets, tile_stride
-from matinee.operators.partitioning import by_tile, task_count, tile_count
+from matinee.operators.pair_tiles import (
+    COUNTS,
+    PARCELS,
+    SINGLES,
+    count_tile,
+    pack_sets,
+    tile_stride,
+    unpack_singles,
+)
+from matinee.operators.partitioning import by_tile, stream_by_tile, task_count, tile_count
 from matinee.sources.scratch import materialize
 
 PAIRS_PER_TILE = 12_000_000
 MOVIE_PAIR = ["movie_a", "movie_b"]
+PACKED_SINGLES = "tile bigint, part bigint, size bigint, packed binary, blocks int"
 
 # So many of the busiest users can be set aside. Each movie then carries the list of those who have
 # it, so the number is bounded; any others are paired like everyone else.
 MAX_ASIDE = 256
 
-_COUNTS = "movie_a bigint, movie_b bigint, common_users bigint"
 _FEWEST_PAIRS_PER_TILE = 200_000
 _LONGEST_ARRAY = 65_536
 _SMALLEST_HEAVY_SET = 256
@@ -61,6 +69,10 @@ def measure_workload(entries: DataFrame) -> Workload:
     return Workload(rows[0].pairs if rows else 0, {row.user_id: row.size for row in rows})
 
 
+def _block(movie: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(movie).cast("bigint")), F.lit(blocks))
+
+
 def _shard_counts(entries: DataFrame, blocks: int) -> list[int]:
     """Into how many parts to cut each block, so that none has over twice its fair share."""
     if blocks <= 2:
@@ -77,11 +89,15 @@ def count_pairs(
     min_common: int = 1,
     workload: Workload | None = None,
     pairs_per_tile: int = PAIRS_PER_TILE,
+    pack_singles: bool = False,
 ) -> DataFrame:
     """`common_users` for each `movie_a` below `movie_b` that has at least `min_common` of them.
 
     For an update, entries may have a boolean `counted`; pairs of two counted entries are skipped.
     The result then holds increments, possibly several for a pair, and `min_common` must be 1.
+
+    Most pairs have a single user. With `pack_singles` nearly all of those take about two bytes each
+    in rows that have only the columns of `PACKED_SINGLES`, for `singles_among` to look up.
     """
     workload = workload or measure_workload(entries)
     tiles = tile_count(entries, workload.pairs, _FEWEST_PAIRS_PER_TILE, pairs_per_tile)
@@ -89,7 +105,7 @@ def count_pairs(
     blocks = math.ceil(max(math.sqrt(2 * tiles), largest / _LONGEST_ARRAY))
 
     # Counted entries get blocks of their own, above the others, and two such blocks form no tile.
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) + F.col("counted").cast("int") * blocks
+    block = _block("movie_id", blocks) + F.col("counted").cast("int") * blocks
     entries = _with_counted(entries).select("user_id", "movie_id", "counted").dropna()
     shards = np.array(_shard_counts(entries.withColumn("block", block), blocks))
     entry = F.struct(block.alias("block"), F.col("movie_id").cast("bigint").alias("movie_id"))
@@ -100,23 +116,42 @@ def count_pairs(
         .select(F.xxhash64("user_id").alias("user_hash"), "entries")
     )
 
-    def counted(sharded: bool, min_count: int) -> DataFrame:
+    def counted(sharded: bool, min_count: int, packs: bool = False) -> DataFrame:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from pack_sets(batch, shards, sharded)
 
         def count(parcels: pa.Table) -> pa.Table:
-            return count_tile(parcels, min_count)
+            return count_tile(parcels, min_count, packs)
 
         parcels = sets.mapInArrow(send, from_arrow_schema(PARCELS))
-        return by_tile(parcels, tile_stride(blocks)).applyInArrow(count, _COUNTS)
+        schema = from_arrow_schema(pa.unify_schemas([COUNTS, SINGLES]) if packs else COUNTS)
+        counts = by_tile(parcels, tile_stride(blocks)).applyInArrow(count, schema)
+        return counts.withColumn("blocks", F.lit(blocks)) if packs else counts
 
-    whole = counted(sharded=False, min_count=min_common)
+    whole = counted(sharded=False, min_count=min_common, packs=pack_singles)
     if shards.max() == 1:
         return whole
     by_pair = counted(sharded=True, min_count=1).groupBy(*MOVIE_PAIR)
     summed = by_pair.agg(F.sum("common_users").alias("common_users"))
-    return whole.union(summed.where(F.col("common_users") >= min_common))
+    summed = summed.where(F.col("common_users") >= min_common)
+    return whole.unionByName(summed, allowMissingColumns=True)
+
+
+def singles_among(packed: DataFrame, pairs: DataFrame, movies: DataFrame) -> DataFrame:
+    """As counts, the stored `PACKED_SINGLES` that are in `pairs` or join two of the `movies`."""
+    packed = packed.where(F.col("tile").isNotNull())
+    (blocks,) = packed.select("blocks").first() or (1,)
+    marks = movies.select(
+        F.col("movie_id").alias("movie_a"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    )
+    wanted = pairs.select(*MOVIE_PAIR, _block("movie_b", blocks).alias("block"))
+    wanted = wanted.unionByName(marks, allowMissingColumns=True)
+    low, high = (pick(_block("movie_a", blocks), "block") for pick in (F.least, F.greatest))
+    wanted = wanted.select(*MOVIE_PAIR, (F.shiftright(high * (high + 1), 1) + low).alias("tile"))
+    tiles = blocks * (blocks + 1) // 2
+    return stream_by_tile(packed, wanted, tiles, unpack_singles, from_arrow_schema(COUNTS))
 
 
 def join_both_movies(

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from matinee.operators.partitioning import regrouped
+
 PARCELS = pa.schema(
     {
         "tile": pa.int64(),
@@ -21,6 +23,15 @@ PARCELS = pa.schema(
     }
 )
 
+COUNTS = pa.schema({"movie_a": pa.int64(), "movie_b": pa.int64(), "common_users": pa.int64()})
+
+# A tile's pairs with a single user are a few rows of `size` packed integers. Two parts list its
+# movies; each other one has the gaps between some pairs' places in the grid that those span.
+SINGLES = pa.schema(
+    {"tile": pa.int64(), "part": pa.int64(), "size": pa.int64(), "packed": pa.binary()}
+)
+_LEFT_IDS, _RIGHT_IDS = -2, -1
+
 _PAIRS_AT_ONCE = 1_000_000
 
 
@@ -92,8 +103,24 @@ def _side(parcels: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.asarray(coded[-1].dictionary), codes, np.concatenate(lengths)
 
 
-def count_tile(parcels: pa.Table, min_count: int) -> pa.Table:
-    """The tile's pairs that have at least `min_count` users, counted a few movies at a time."""
+def _pairs(
+    keys: np.ndarray, counts: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray
+) -> pa.Table:
+    first, second = np.divmod(keys, len(right_ids))
+    one, other = left_ids[first], right_ids[second]
+    return pa.table([np.minimum(one, other), np.maximum(one, other), counts], schema=COUNTS)
+
+
+def count_tile(parcels: pa.Table, min_count: int, pack_singles: bool = False) -> pa.Table:
+    """The tile's pairs that have at least `min_count` users, counted a few movies at a time.
+
+    With `pack_singles`, those with one user come as rows of `SINGLES` instead.
+    """
+
+    def part(number: int, values: np.ndarray) -> pa.Table:
+        row = parcels["tile"][0].as_py(), number, len(values), _pack(values)
+        return pa.table([[value] for value in row], schema=SINGLES)
+
     left_ids, left, left_lengths = _side(parcels, "left")
     # Each left element meets a run of right ones: its user's whole array or, where a block meets
     # itself, the part of that sorted array after its own position.
@@ -112,8 +139,39 @@ def count_tile(parcels: pa.Table, min_count: int) -> pa.Table:
         keys = np.repeat(left[some].astype(np.int64) * len(right_ids), runs[some])
         keys, counts = np.unique(keys + right[_runs(ends[some], runs[some])], return_counts=True)
         enough = counts >= min_count
-        first, second = np.divmod(keys[enough], len(right_ids))
-        one, other = left_ids[first], right_ids[second]
-        columns = [np.minimum(one, other), np.maximum(one, other), counts[enough]]
-        found.append(pa.table(columns, ["movie_a", "movie_b", "common_users"]))
-    return pa.concat_tables(found)
+        if pack_singles:
+            found.append(part(turn, np.diff(keys[counts == 1], prepend=0)))
+            enough &= counts > 1
+        found.append(_pairs(keys[enough], counts[enough], left_ids, right_ids))
+    if pack_singles:
+        found += [part(_LEFT_IDS, left_ids), part(_RIGHT_IDS, right_ids)]
+    return pa.concat_tables([COUNTS.empty_table(), *found], promote_options="default")
+
+
+def unpack_singles(singles: pa.Table, wanted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of a tile's packed pairs that are wanted, each once.
+
+    A row without a `movie_b` marks its `movie_a`, and pairs of two marked movies are wanted too.
+    """
+    if not len(singles):
+        return
+    parts = singles.sort_by("part").to_pylist()
+    left_ids, right_ids = (_unpack(part["packed"], part["size"]) for part in parts[:2])
+    keys = np.concatenate([_unpack(part["packed"], part["size"]).cumsum() for part in parts[2:]])
+    keys.sort()
+    chosen, marked = np.zeros(len(keys), bool), [left_ids[:0]]
+    for rows in regrouped(wanted, _PAIRS_AT_ONCE):
+        marked.append(np.asarray(rows["movie_a"].filter(rows["movie_b"].is_null())))
+        for one, other in (("movie_a", "movie_b"), ("movie_b", "movie_a")):
+            first = pc.index_in(rows[one], pa.array(left_ids)).cast("int64")
+            second = pc.index_in(rows[other], pa.array(right_ids))
+            asked = np.sort(pc.add(pc.multiply(first, len(right_ids)), second).drop_null())
+            places = keys.searchsorted(asked)
+            chosen[places[keys.searchsorted(asked, "right") > places]] = True
+    on_left, on_right = (np.isin(ids, np.concatenate(marked)) for ids in (left_ids, right_ids))
+    for start in range(0, len(keys), _PAIRS_AT_ONCE):
+        some, taken = (values[start : start + _PAIRS_AT_ONCE] for values in (keys, chosen))
+        if on_left.any():
+            first, second = np.divmod(some, len(right_ids))
+            taken = taken | (on_left[first] & on_right[second])
+        yield from _pairs(some[taken], np.ones_like(some[taken]), left_ids, right_ids).to_batches()

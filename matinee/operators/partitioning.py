@@ -1,11 +1,14 @@
 """Ways to share work between tasks, and to bring small results back from them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matinee.functions.vectors import constant_array
 
@@ -53,6 +56,45 @@ def by_tile(rows: DataFrame, tiles: int, column: str = "tile") -> GroupedData:
     return dealt.repartitionById(tasks, "task").groupBy("task", column)
 
 
+def stream_by_tile(
+    held: DataFrame,
+    rows: DataFrame,
+    tiles: int,
+    work: Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Give each `tile` a task that keeps its part of `held`, and gets its `rows` batch by batch."""
+    held_names, row_names = held.drop("tile").columns, rows.drop("tile").columns
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, rest = [], ()
+        for batch in batches:
+            count = batch["is_held"].true_count
+            kept.append(batch.slice(0, count).select(held_names))
+            if count < len(batch):
+                rest = chain([batch.slice(count)], batches)
+                break
+        if kept:
+            yield from work(pa.Table.from_batches(kept), (some.select(row_names) for some in rest))
+
+    both = held.withColumn("is_held", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+    dealt = both.repartitionById(tiles, F.col("tile").cast("int"))
+    return dealt.sortWithinPartitions(F.desc("is_held")).mapInArrow(task, schema)
+
+
+def regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches joined into tables of about so many rows."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting, count = [], 0
+    if count:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
 def evenly_hashed(tile: Column, tiles: int, rows: DataFrame) -> Column:
     """A key for each tile number such that hashing into `tiles` buckets gives each one tile.
 

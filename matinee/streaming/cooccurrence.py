@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from matinee.operators.cooccurrence import (
     MAX_ASIDE,
     MOVIE_PAIR,
+    PACKED_SINGLES,
     common_voters,
     count_pairs,
     measure_workload,
     pairs_with_voters,
+    singles_among,
 )
 from matinee.operators.history import active_users, exclude_seen, rated_pairs, user_history
 from matinee.sources.scratch import materialize, scratch_scope
@@ -25,13 +27,12 @@ from matinee.streaming.tables import HISTORY, BatchLog, UpsertTable
 def _changes(counts: DataFrame, common: int, gained: int) -> DataFrame:
     """Pair counts as changes of the stored table, with the given sign in each of its columns."""
     count = F.col("common_users")
-    return counts.select(
-        *MOVIE_PAIR, (count * common).alias("common_users"), (count * gained).alias("gained")
-    )
+    return counts.withColumns({"common_users": count * common, "gained": count * gained})
 
 
 def _add_up(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*MOVIE_PAIR).agg(
+    by_pair = changes.dropna(subset=MOVIE_PAIR).groupBy(*MOVIE_PAIR)
+    return by_pair.agg(
         F.sum("common_users").alias("common_users"), F.sum("gained").alias("gained")
     )
 
@@ -44,18 +45,27 @@ class PairCounts(StreamJob):
     Users who have rated much of the catalogue would fill the table with pairs that nobody else has.
     So the busiest, once past `busy_from` movies, are kept aside: their votes, and the pairs that
     they alone share, are added when the table is read.
+
+    A history with at least `pack_from` pairs stores those with a single user packed. Reading the
+    table unpacks only the ones that a later batch or a user aside may have lifted.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, busy_from: int = 2000, max_aside: int = MAX_ASIDE
+        self,
+        spark: SparkSession,
+        folder: str,
+        busy_from: int = 2000,
+        max_aside: int = MAX_ASIDE,
+        pack_from: int = 1_000_000,
     ):
         super().__init__(spark, folder)
-        self.busy_from, self.max_aside = busy_from, max_aside
+        self.busy_from, self.max_aside, self.pack_from = busy_from, max_aside, pack_from
         entries = "user_id bigint, movie_id bigint, in_history boolean"
         counts = "movie_a bigint, movie_b bigint, common_users bigint, gained bigint"
         self.entries = UserLog(spark, f"{folder}/entries", entries)
         self.aside = BatchLog(spark, f"{folder}/aside", "user_id bigint, movie_count bigint")
         self.counts = UpsertTable(spark, f"{folder}/counts", counts, _add_up)
+        self.singles = BatchLog(spark, self.counts.path, PACKED_SINGLES)
 
     def start_from(self, history: DataFrame) -> Self:
         """Count the ratings from before the stream, unless an earlier run has done so."""
@@ -79,18 +89,30 @@ class PairCounts(StreamJob):
         if after != before:
             self.aside.append(batch_id, small_table(self.spark, after.items(), self.aside.schema))
         if left_out := list(before | after):
-            entries, workload = entries.where(~F.col("user_id").isin(left_out)), None
-        changes = _changes(count_pairs(entries, workload=workload), 1, 0 if is_history else 1)
+            entries = entries.where(~F.col("user_id").isin(left_out))
+            workload = measure_workload(entries)
+        packs = is_history and workload.pairs >= self.pack_from
+        counts = count_pairs(entries, workload=workload, pack_singles=packs)
+        changes = _changes(counts, 1, 0 if is_history else 1)
         if joined := after.keys() - before.keys():
-            changes = changes.union(self._all_pairs_of(joined, batch_id - 1, -1))
+            theirs = self._all_pairs_of(joined, batch_id - 1, -1)
+            changes = changes.unionByName(theirs, allowMissingColumns=True)
         if displaced := before.keys() - after.keys():
-            changes = changes.union(self._all_pairs_of(displaced, batch_id, 1))
+            theirs = self._all_pairs_of(displaced, batch_id, 1)
+            changes = changes.unionByName(theirs, allowMissingColumns=True)
         self.counts.upsert(batch_id, changes)
 
     def result(self) -> DataFrame:
         counts, batch_id = self.counts.read(), self.counts.last_id()
-        if users := self._aside_after(batch_id):
-            aside, entries = self._entries_of(users, batch_id), self.entries.read(through=batch_id)
+        users = self._aside_after(batch_id)
+        aside, entries = self._entries_of(users, batch_id), self.entries.read(through=batch_id)
+        singles = self.singles.read(through=HISTORY)
+        if not singles.where(F.col("tile").isNotNull()).isEmpty():
+            changes = self.counts.changes()
+            lifted = singles_among(singles, changes, aside.select("movie_id").distinct())
+            stored = self.counts.batch(HISTORY).union(changes)
+            counts = _add_up(stored.union(_changes(lifted, 1, 0)))
+        if users:
             old = F.collect_list(F.when(F.col("in_history"), F.col("user_id"))).alias("old_voters")
             votes, old_votes = common_voters("voters"), common_voters("old_voters")
             counts = pairs_with_voters(counts, aside, entries, 2, old).select(

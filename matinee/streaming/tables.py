@@ -106,6 +106,10 @@ class UpsertTable(BatchLog):
         """The current rows after all batches up to an id."""
         return self.merge(self._scan(self._in_use(through)))
 
+    def changes(self) -> DataFrame:
+        """The rows that have come since the history, merged only as far as a snapshot has them."""
+        return self._scan(path for path in self._in_use(math.inf) if path != self._folder(HISTORY))
+
     def superseded_folders(self) -> list[str]:
         """Folders that `read` no longer opens, for a retention policy to expire."""
         stored = {*self.folders().values(), *self.snapshots.folders().values()}
