@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matinee.schemas import PAIR
@@ -24,26 +24,32 @@ def compare_lists(targets: DataFrame, cutoffs: Sequence[int], **sources: DataFra
         lists.select(F.lit(name).alias("source_name"), *PAIR, "list_rank")
         for name, lists in sources.items()
     )
-    marked = reduce(DataFrame.union, tagged).join(targets.withColumn("hit", F.lit(1)), PAIR, "left")
-    listed = materialize(marked, "listed").withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-    listed = listed.where(F.col("list_rank") <= F.col("cutoff"))
+    # The lists are stored as they come, a user's rows together, so that counting users is cheap.
+    listed = materialize(reduce(DataFrame.union, tagged), "listed")
 
-    per_user = listed.groupBy(*_SETTING, "user_id").agg(
-        F.count("hit").alias("hits"), F.max(F.col("hit") / F.col("list_rank")).alias("reciprocal")
+    def by_setting(rows: DataFrame, *keys: str) -> GroupedData:
+        rows = rows.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        return rows.where(F.col("list_rank") <= F.col("cutoff")).groupBy(*_SETTING, *keys)
+
+    per_user = by_setting(listed.join(targets, PAIR), "user_id").agg(
+        F.count("*").alias("hits"), F.max(1 / F.col("list_rank")).alias("reciprocal")
     )
     sums = per_user.join(wanted, "user_id").groupBy(*_SETTING).agg(
-        F.count("*").alias("users_served"),
         F.sum("hits").alias("hits"),
         F.sum(F.col("hits") / F.col("targets")).alias("recall"),
         F.sum("reciprocal").alias("mrr"),
     )
-    reach = listed.groupBy(*_SETTING).agg(F.count_distinct("movie_id").alias("movies_listed"))
+    heads = listed.groupBy("source_name", "user_id").agg(F.min("list_rank").alias("list_rank"))
+    served = by_setting(heads.join(wanted, "user_id")).agg(F.count("*").alias("users_served"))
+    firsts = listed.groupBy("source_name", "movie_id").agg(F.min("list_rank").alias("list_rank"))
+    reach = by_setting(firsts).agg(F.count("movie_id").alias("movies_listed"))
     settings = [(name, cutoff) for name in sources for cutoff in cutoffs]
     report = small_table(targets.sparkSession, settings, "source_name string, cutoff int")
     users = F.lit(wanted.count())
     means = (F.try_divide(name, users).alias(name) for name in ("recall", "mrr"))
     return (
         report.join(sums, _SETTING, "left")
+        .join(served, _SETTING, "left")
         .join(reach, _SETTING, "left")
         .fillna(0)
         .select(*_SETTING, "users_served", "movies_listed", "hits", *means)
