@@ -84,22 +84,31 @@ def similar_users(
     entries = attach(pairs, user_id=sizes).withColumn("piece", piece)
     pieces = _by_piece(entries).agg(F.collect_list("movie_id").alias("movies"))
     pieces = materialize(pieces, "set-pieces")
+    entries = pieces.select("user_id", "size", "piece", F.explode("movies").alias("movie_id"))
+    is_split = F.col("size") > piece_size
+    any_split = not sizes.where(is_split).isEmpty()
 
     pilots = sizes.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(pilot_count)
     pilots = materialize(pilots.select("user_id", _size_class()), "pilots")
 
     def nearest_of(candidates: DataFrame) -> DataFrame:
-        return materialize(_nearest(_checked(candidates, pieces), "user_id", k), "similar-users")
+        return _nearest(_checked(materialize(candidates, "candidates"), pieces), "user_id", k)
+
+    def search(asking: DataFrame, depth: int) -> DataFrame:
+        candidates = materialize(_candidates(asking, entries, depth), "candidates")
+        few, many = (candidates.where(own).drop("size") for own in (~is_split, is_split))
+        found = _nearest(_checked(few, pieces, salts_users=False), "user_id", k)
+        return found.union(nearest_of(many.distinct())) if any_split else found
 
     depth = k + 2
     found, rivals = run_together(
         ratings.sparkSession,
-        lambda: nearest_of(_candidates(entries, entries, depth)),
-        lambda: nearest_of(rival_candidates(pairs, sizes, pilots, k)),
+        lambda: materialize(search(entries, depth), "similar-users"),
+        lambda: materialize(nearest_of(rival_candidates(pairs, sizes, pilots, k)), "rivals"),
     )
     while lagging := _lagging_classes(found, rivals, pilots, k, quality):
         depth, lags = 3 * depth, _size_class().isin(lagging)
-        deeper = nearest_of(_candidates(entries.where(lags), entries, depth))
+        deeper = search(entries.where(lags), depth)
         settled = found.join(sizes.where(lags), "user_id", "left_anti")
         found = materialize(settled.unionByName(deeper), "similar-users")
     return found.select("user_id", "list_rank", "neighbour_id", "similarity")
@@ -152,9 +161,10 @@ def _lagging_classes(
 
 
 def _tally(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
-    """For each row, the `count` other users with the greatest total weight among its `votes`."""
-    rows = np.asarray(pc.list_parent_indices(batch["votes"]))
-    nominees, weights = (np.asarray(part) for part in pc.list_flatten(batch["votes"]).flatten())
+    """For each row, the `count` other users with the greatest total weight among its `nominees`."""
+    rows = np.asarray(pc.list_parent_indices(batch["nominees"]))
+    nominees, sizes = (np.asarray(pc.list_flatten(batch[name])) for name in ("nominees", "sizes"))
+    weights = 1 / np.sqrt(sizes)
     users = np.asarray(batch["user_id"])
     others = nominees != users[rows]
     ids, codes = np.unique(nominees[others], return_inverse=True)
@@ -162,16 +172,19 @@ def _tally(batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
     rows, codes = np.divmod(keys, max(len(ids), 1))
     codes = codes[np.lexsort((-np.bincount(slots, weights[others]), rows))]
     leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-    return pa.record_batch({"user_id": users[rows[leading]], "neighbour_id": ids[codes[leading]]})
+    asking = batch.select(["user_id", "size"]).take(rows[leading])
+    return asking.append_column("neighbour_id", pa.array(ids[codes[leading]]))
 
 
 def _candidates(asking: DataFrame, entries: DataFrame, depth: int) -> DataFrame:
     """The users whom the movies in each piece of an asking user's set nominate most strongly."""
-    vote = F.struct("user_id", (1 / F.sqrt("size")).alias("weight"))
+    votes = F.collect_list(F.struct("user_id", F.col("size").cast("int").alias("size")))
     smallest = top_k(entries, depth, ["movie_id"], ["size", "user_id"])
-    nominees = smallest.groupBy("movie_id").agg(F.collect_list(vote).alias("votes"))
-    ballots = _by_piece(attach(asking, movie_id=materialize(nominees, "nominees"))).agg(
-        F.flatten(F.collect_list("votes")).alias("votes")
+    # Two plain arrays take a fraction of the bytes that an array of structs does.
+    lists = F.struct(votes["user_id"].alias("nominees"), votes["size"].alias("sizes"))
+    nominees = materialize(smallest.groupBy("movie_id").agg(lists.alias("votes")), "nominees")
+    ballots = _by_piece(attach(asking, movie_id=nominees)).agg(
+        *(F.flatten(F.collect_list("votes")[name]).alias(name) for name in ("nominees", "sizes"))
     )
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,16 +192,20 @@ def _candidates(asking: DataFrame, entries: DataFrame, depth: int) -> DataFrame:
             for first in range(0, len(batch), _TALLY_ROWS):
                 yield _tally(batch.slice(first, _TALLY_ROWS), _CHECKS_PER_DEPTH * depth)
 
-    return ballots.mapInArrow(tally, "user_id bigint, neighbour_id bigint").distinct()
+    return ballots.mapInArrow(tally, "user_id bigint, size bigint, neighbour_id bigint")
+
 
+def _checked(candidates: DataFrame, pieces: DataFrame, salts_users: bool = True) -> DataFrame:
+    """The similarity of distinct, stored candidates over their whole sets.
 
-def _checked(candidates: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The candidates' similarity over their whole sets."""
+    Users with few candidates need no salt, and are then summed and ranked without another shuffle.
+    """
     own = pieces.select("user_id", "size", "movies")
     theirs = own.toDF("neighbour_id", "neighbour_size", "neighbour_movies")
+    met = attach(candidates, neighbour_id=theirs)
+    met = attach(met, like=candidates, user_id=own) if salts_users else met.join(own, "user_id")
     return (
-        attach(materialize(candidates, "candidates"), neighbour_id=theirs, user_id=own)
-        .groupBy("user_id", "neighbour_id", "size", "neighbour_size")
+        met.groupBy("user_id", "neighbour_id", "size", "neighbour_size")
         .agg(F.sum(F.size(F.array_intersect("movies", "neighbour_movies"))).alias("common"))
         .select("user_id", "neighbour_id", _cosine("common", "size", "neighbour_size"))
     )
