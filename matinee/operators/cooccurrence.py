@@ -28,6 +28,7 @@ from matinee.operators.pair_tiles import (
     pack_sets,
     tile_stride,
     unpack_singles,
+    with_sizes,
 )
 from matinee.operators.partitioning import by_tile, stream_by_tile, task_count, tile_count
 from matinee.sources.scratch import materialize
@@ -73,6 +74,17 @@ def _block(movie: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(F.col(movie).cast("bigint")), F.lit(blocks))
 
 
+def _tile(one: Column, other: Column) -> Column:
+    low, high = F.least(one, other), F.greatest(one, other)
+    return (F.shiftright(high * (high + 1), 1) + low).alias("tile")
+
+
+def _in_its_tiles(movies: DataFrame, blocks: int) -> DataFrame:
+    """Each movie's row, once for every `tile` that its block is in."""
+    copies = movies.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return copies.select(*movies.columns, _tile(_block("movie_id", blocks), F.col("other")))
+
+
 def _shard_counts(entries: DataFrame, blocks: int) -> list[int]:
     """Into how many parts to cut each block, so that none has over twice its fair share."""
     if blocks <= 2:
@@ -90,6 +102,7 @@ def count_pairs(
     workload: Workload | None = None,
     pairs_per_tile: int = PAIRS_PER_TILE,
     pack_singles: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """`common_users` for each `movie_a` below `movie_b` that has at least `min_common` of them.
 
@@ -98,6 +111,8 @@ def count_pairs(
 
     Most pairs have a single user. With `pack_singles` nearly all of those take about two bytes each
     in rows that have only the columns of `PACKED_SINGLES`, for `singles_among` to look up.
+
+    With the `size` of every `movie_id` in `sizes`, pairs get `size_a` and `size_b` in their tile.
     """
     workload = workload or measure_workload(entries)
     tiles = tile_count(entries, workload.pairs, _FEWEST_PAIRS_PER_TILE, pairs_per_tile)
@@ -124,9 +139,19 @@ def count_pairs(
         def count(parcels: pa.Table) -> pa.Table:
             return count_tile(parcels, min_count, packs)
 
+        def count_with_sizes(parcels: pa.Table, movies: pa.Table) -> pa.Table:
+            return with_sizes(count(parcels) if len(parcels) else fields.empty_table(), movies)
+
+        fields = pa.unify_schemas([COUNTS, SINGLES]) if packs else COUNTS
         parcels = sets.mapInArrow(send, from_arrow_schema(PARCELS))
-        schema = from_arrow_schema(pa.unify_schemas([COUNTS, SINGLES]) if packs else COUNTS)
-        counts = by_tile(parcels, tile_stride(blocks)).applyInArrow(count, schema)
+        schema = from_arrow_schema(fields)
+        tiled = by_tile(parcels, tile_stride(blocks))
+        if sizes is None or sharded:
+            counts = tiled.applyInArrow(count, schema)
+        else:
+            tiled = tiled.cogroup(by_tile(_in_its_tiles(sizes, blocks), tile_stride(blocks)))
+            schema = schema.add("size_a", "long").add("size_b", "long")
+            counts = tiled.applyInArrow(count_with_sizes, schema)
         return counts.withColumn("blocks", F.lit(blocks)) if packs else counts
 
     whole = counted(sharded=False, min_count=min_common, packs=pack_singles)
@@ -135,6 +160,8 @@ def count_pairs(
     by_pair = counted(sharded=True, min_count=1).groupBy(*MOVIE_PAIR)
     summed = by_pair.agg(F.sum("common_users").alias("common_users"))
     summed = summed.where(F.col("common_users") >= min_common)
+    if sizes is not None:
+        summed = join_both_movies(summed, sizes, entries)
     return whole.unionByName(summed, allowMissingColumns=True)
 
 
@@ -142,14 +169,9 @@ def singles_among(packed: DataFrame, pairs: DataFrame, movies: DataFrame) -> Dat
     """As counts, the stored `PACKED_SINGLES` that are in `pairs` or join two of the `movies`."""
     packed = packed.where(F.col("tile").isNotNull())
     (blocks,) = packed.select("blocks").first() or (1,)
-    marks = movies.select(
-        F.col("movie_id").alias("movie_a"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-    )
-    wanted = pairs.select(*MOVIE_PAIR, _block("movie_b", blocks).alias("block"))
+    marks = _in_its_tiles(movies.select("movie_id"), blocks).toDF("movie_a", "tile")
+    wanted = pairs.select(*MOVIE_PAIR, _tile(*(_block(movie, blocks) for movie in MOVIE_PAIR)))
     wanted = wanted.unionByName(marks, allowMissingColumns=True)
-    low, high = (pick(_block("movie_a", blocks), "block") for pick in (F.least, F.greatest))
-    wanted = wanted.select(*MOVIE_PAIR, (F.shiftright(high * (high + 1), 1) + low).alias("tile"))
     tiles = blocks * (blocks + 1) // 2
     return stream_by_tile(packed, wanted, tiles, unpack_singles, from_arrow_schema(COUNTS))
 
@@ -203,7 +225,10 @@ def _heavy_users(workload: Workload) -> Collection[int]:
 
 
 def frequent_pairs(
-    entries: DataFrame, min_common: int = 2, pairs_per_tile: int = PAIRS_PER_TILE
+    entries: DataFrame,
+    min_common: int = 2,
+    pairs_per_tile: int = PAIRS_PER_TILE,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Like `count_pairs`, but without the cost of users who have rated nearly everything.
 
@@ -212,9 +237,10 @@ def frequent_pairs(
     """
     workload = measure_workload(entries)
     if min_common < 2 or not (heavy := _heavy_users(workload)):
-        return count_pairs(entries, min_common, workload, pairs_per_tile)
+        return count_pairs(entries, min_common, workload, pairs_per_tile, sizes=sizes)
     is_heavy, needed = F.col("user_id").isin(heavy), max(1, min_common - len(heavy))
     others = count_pairs(entries.where(~is_heavy), needed, pairs_per_tile=pairs_per_tile)
     common = (F.col("common_users") + common_voters("voters")).alias("common_users")
     pairs = pairs_with_voters(others, entries.where(is_heavy), entries, min_common)
-    return pairs.select(*MOVIE_PAIR, common).where(F.col("common_users") >= min_common)
+    pairs = pairs.select(*MOVIE_PAIR, common).where(F.col("common_users") >= min_common)
+    return pairs if sizes is None else join_both_movies(pairs, sizes, entries)

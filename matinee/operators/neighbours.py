@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matinee.concurrency import run_together
 from matinee.defaults import SEED
 from matinee.functions.ratings import tie_key
-from matinee.operators.cooccurrence import frequent_pairs, join_both_movies
+from matinee.operators.cooccurrence import frequent_pairs
 from matinee.operators.history import rated_pairs, user_history
 from matinee.operators.lookups import attach
 from matinee.operators.ordering import top_k
@@ -51,7 +51,7 @@ def movie_neighbours(ratings: DataFrame, k: int = 20, min_common: int = 2) -> Da
             for one, other in (("movie_a", "movie_b"), ("movie_b", "movie_a"))
         )
     )
-    pairs = join_both_movies(frequent_pairs(entries, min_common), sizes, entries).select(
+    pairs = frequent_pairs(entries, min_common, sizes=sizes).select(
         F.inline(directions), "common_users", _cosine("common_users", "size_a", "size_b")
     )
     return _nearest(pairs, "movie_id", k).select(

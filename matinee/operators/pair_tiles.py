@@ -148,6 +148,14 @@ def count_tile(parcels: pa.Table, min_count: int, pack_singles: bool = False) ->
     return pa.concat_tables([COUNTS.empty_table(), *found], promote_options="default")
 
 
+def with_sizes(counts: pa.Table, sizes: pa.Table) -> pa.Table:
+    """Add `size_a` and `size_b` from the `size` of each `movie_id` of the tile."""
+    for side in "ab":
+        rows = pc.index_in(counts[f"movie_{side}"], sizes["movie_id"].combine_chunks())
+        counts = counts.append_column(f"size_{side}", sizes["size"].take(rows))
+    return counts
+
+
 def unpack_singles(singles: pa.Table, wanted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Those of a tile's packed pairs that are wanted, each once.
 
