@@ -3,8 +3,7 @@
 import uuid
 
 
-def shuffled_bytes(spark, work):
-    """Run `work`, and add up what its stages write for shuffles."""
+def _stages_of(spark, work):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -15,4 +14,14 @@ def shuffled_bytes(spark, work):
     tracker, store = context.statusTracker(), spark._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_bytes(spark, work):
+    """Run `work`, and add up what its stages write for shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def shuffled_rows(spark, work):
+    """Run `work`, and count the rows that its stages write for shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
