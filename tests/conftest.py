@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from matinee.session import build_session
+from matinee.session import build_session, setting
 from matinee.sources.scratch import scratch_scope
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Tables
@@ -52,6 +52,12 @@ def released_scratch(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     folder = tmp_path_factory.mktemp(AWKWARD)
