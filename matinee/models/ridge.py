@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from matinee.defaults import RIDGE_MAX_ITERATIONS, RIDGE_PENALTY
 from matinee.models.linear import LinearRanker
 from matinee.models.moments import Moments
-from matinee.operators.features import INTERCEPT, FeatureSpace
+from matinee.operators.features import INTERCEPT, FeatureSpace, Ratings
 from matinee.operators.partitioning import spread
 from matinee.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ class TrainingReport:
 
 
 def fit_ranker(
-    ratings: DataFrame,
+    ratings: Ratings,
     space: FeatureSpace,
     penalty: float = RIDGE_PENALTY,
     elastic_net: float = 0.0,
@@ -37,7 +37,9 @@ def fit_ranker(
     A pure ridge penalty is solved in closed form from one pass over the ratings, and reported as
     MLlib does: no iterations, and an objective of 0. With a share of L1, MLlib iterates.
     """
-    examples = space.examples(spread(ratings)).select("label", "features")
+    if isinstance(ratings, DataFrame):
+        ratings = spread(ratings)
+    examples = space.examples(ratings).select("label", "features")
     if elastic_net:
         examples = materialize(examples, "examples")
     moments = Moments.of(examples, space.names)

@@ -29,7 +29,7 @@ def train_ranker(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store features and a split, train and save the ranker, reload it and score both splits."""
     workspace = inputs.workspace_with_features(spark, sf_dir, split=True)
     train_rank(spark, workspace)
-    scored = use_rank(spark, workspace, workspace.read_splits(spark))
+    scored = use_rank(spark, workspace, workspace.read_splits(spark).drop("rated_at"))
     return scored.select(*PAIR, "rating", "split_name", "prediction")
 
 
