@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import product
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,12 @@ _FEWEST_ROWS_PER_BUCKET, _ROWS_PER_BUCKET = 20_000, 1_000_000
 # The largest table, in compressed bytes, that is worth collecting anew for every batch of a stream.
 _REPEATED_BROADCAST_BYTES = 512 << 10
 
+# Adaptive execution follows the first of these only as long as the second is unset.
+_BROADCAST_THRESHOLDS = (
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+)
+
 # The hot keys of the plans that were looked at last. They only steer the salting, so an entry that
 # has gone stale cannot change a result.
 _REMEMBERED_PLANS = 64
@@ -32,6 +39,13 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _as_bytes(spark: SparkSession, size: str) -> int:
+    """A size setting such as `10MB` as a number; -1 if it is negative, which means off."""
+    if size.startswith("-"):
+        return -1
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def repeated_lookups(*sessions: SparkSession) -> Iterator[None]:
     """Within the block, broadcast only tiny tables. It is for joins that every batch runs again.
@@ -40,9 +54,10 @@ def repeated_lookups(*sessions: SparkSession) -> Iterator[None]:
     catalogue for each batch. A stream's batches have a session of their own, which is needed too.
     """
     with ExitStack() as settings:
-        for spark in sessions:
-            limit = str(min(_broadcast_threshold(spark), _REPEATED_BROADCAST_BYTES))
-            settings.enter_context(setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit))
+        for spark, key in product(sessions, _BROADCAST_THRESHOLDS):
+            if (size := spark.conf.get(key)) is not None:
+                limit = min(_as_bytes(spark, size), _REPEATED_BROADCAST_BYTES)
+                settings.enter_context(setting(spark, key, str(limit)))
         yield
 
 

@@ -6,12 +6,14 @@ from matinee import schemas
 from matinee.models.linear import LinearRanker
 from matinee.operators import recommend
 from matinee.operators.features import FeatureSpace
+from matinee.operators.lookups import repeated_lookups
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import small_table
 from matinee.streaming import learning, refresh
 
 PROFILES = 600_000
 RANKER = LinearRanker({"year": 1.0})
+ADAPTIVE_THRESHOLD = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture
@@ -28,6 +30,13 @@ def batch(spark, space):
     return small_table(spark, rows, schemas.LANDED_RATINGS)
 
 
+@pytest.fixture
+def adaptive_threshold(spark, request):
+    spark.conf.set(ADAPTIVE_THRESHOLD, request.param)
+    yield request.param
+    spark.conf.unset(ADAPTIVE_THRESHOLD)
+
+
 def largest_broadcast(spark, job, batch):
     """The most rows that any query broadcasts while the job handles the batch."""
     store = spark._jsparkSession.sharedState().statusStore()
@@ -72,3 +81,19 @@ def test_updating_the_ranker_does_not_broadcast_the_profiles(spark, tmp_path, sp
     large = space.profiles.select("user_id").crossJoin(batch.drop("user_id"))
     assert 0 < largest_broadcast(spark, job, large) < PROFILES
     assert dict(job.result().collect())["intercept"] == 4.0
+
+
+@pytest.mark.parametrize("adaptive_threshold", ["64m"], indirect=True)
+def test_adaptive_execution_does_not_broadcast_the_profiles_by_its_own_threshold(
+    spark, tmp_path, space, batch, adaptive_threshold
+):
+    job = learning.RankerErrors(spark, str(tmp_path), RANKER, space.profiles, space.catalogue)
+    assert 0 < largest_broadcast(spark, job, batch) < PROFILES
+    assert job.result().collect() == [(10, 1, 0, 3.0, 3.0)]
+    assert spark.conf.get(ADAPTIVE_THRESHOLD) == adaptive_threshold
+
+
+@pytest.mark.parametrize("adaptive_threshold", ["-1", "1024"], indirect=True)
+def test_a_stricter_adaptive_threshold_is_kept(spark, adaptive_threshold):
+    with repeated_lookups(spark):
+        assert spark.conf.get(ADAPTIVE_THRESHOLD) == adaptive_threshold
